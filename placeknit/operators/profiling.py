@@ -26,7 +26,7 @@ def field_profile(table: DataFrame, columns: LocationColumns) -> DataFrame:
     raw = [column(getattr(columns, field)).cast("string").alias(f"raw_{field}") for field in fields]
     stacked = [value for field in fields for value in (F.lit(field), F.col(f"raw_{field}"), F.col(field))]
     values = clean_locations(table, columns, raw).select(F.stack(F.lit(len(fields)), *stacked)).toDF("field", "raw", "clean")
-    spellings = values.groupBy("field", "raw", "clean").count()
+    spellings = values.groupBy("field", "raw", F.when(F.col("raw").isNotNull(), F.col("clean")).alias("clean")).count()
     cleaned = spellings.groupBy("field", "clean").agg(
         F.sum("count").alias("rows"),
         F.sum(F.when(F.col("raw") != F.col("clean"), F.col("count"))).alias("changed"),

@@ -30,7 +30,7 @@ def assert_same_rows(actual, expected):
     """Compare two bags of rows. Floats may differ in their last digits."""
 
     def in_order(rows):
-        return sorted(map(tuple, rows), key=lambda row: [f"{v:.5g}" if isinstance(v, float) else str(v) for v in row])
+        return sorted(map(tuple, rows), key=lambda row: [f"{v:.9g}" if isinstance(v, float) else str(v) for v in row])
 
     def same(a, b):
         if isinstance(a, float) and isinstance(b, float):
