@@ -1,7 +1,5 @@
 """Index arithmetic shared by the routines that run on Arrow batches."""
 
-from collections.abc import Iterator
-
 import numpy as np
 
 
@@ -17,6 +15,15 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(values, prepend=-1))
 
 
-def in_slices(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    size = max(1, size)
-    return (values[start : start + size] for start in range(0, len(values), size))
+def in_batches(values: np.ndarray, sizes: np.ndarray | int, budget: int) -> list[np.ndarray]:
+    """Cut ``values`` into non-empty, consecutive batches whose ``sizes`` add up to about ``budget``."""
+    filled = np.cumsum(np.broadcast_to(sizes, len(values))) - sizes
+    return np.split(values, run_starts(filled // budget))[1:]
+
+
+def sparse_nonzero(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The result of ``np.nonzero`` for a matrix that is nearly all false, found eight cells at a time."""
+    packed = np.packbits(marks, axis=None)
+    filled = np.flatnonzero(packed != 0)
+    bits = np.flatnonzero(np.unpackbits(packed[filled]).view(bool))
+    return np.divmod(filled[bits >> 3] * 8 + (bits & 7), marks.shape[1])

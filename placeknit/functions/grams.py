@@ -65,6 +65,19 @@ def minhash_bands(text: Column, width: int, padding: int, bands: int, band_size:
     return band_keys(text)
 
 
+def gram_bitmap(text: Column, width: int, words: int) -> Column:
+    """A text's unpadded grams hashed into 64-bit words. Two texts differ in at least as many grams as bits."""
+
+    @F.arrow_udf(_KEYS)
+    def set_bits(texts: pa.Array) -> pa.Array:
+        hashes, counts = _hashed_grams(texts, width, 0)
+        bitmaps = np.zeros((len(texts), words), np.uint64)
+        np.bitwise_or.at(bitmaps, (np.repeat(np.arange(len(texts)), counts), hashes // 64 % words), 1 << hashes % 64)
+        return _as_lists(bitmaps.ravel(), np.full(len(texts), words))
+
+    return set_bits(text)
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     values = (values + _GOLDEN_RATIO) * _GOLDEN_RATIO
     return values ^ (values >> np.uint64(32))

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from placeknit.functions.arrays import expand_ranges, in_slices, run_starts
+from placeknit.functions.arrays import expand_ranges, in_batches, run_starts, sparse_nonzero
 from placeknit.functions.similarity import TextBatch
 
 _SYMBOL_CLASSES = 64
@@ -68,7 +68,7 @@ class Screen:
         stop = np.searchsorted(places, left_block * stride + longest, "right")
 
         is_wide = stop - start > _WIDE_WINDOW
-        for rows in in_slices(np.flatnonzero(~is_wide), _PAIRS_AT_ONCE // _WIDE_WINDOW):
+        for rows in in_batches(np.flatnonzero(~is_wide), (stop - start)[~is_wide], _PAIRS_AT_ONCE):
             owner, place = expand_ranges(start[rows], stop[rows])
             yield rows[owner], order[place]
 
@@ -80,9 +80,9 @@ class Screen:
             window = slice(start[alike[0]], stop[alike[0]])
             edits = (lengths[left[alike[0]]] + right_lengths[window]) * (100 - self.threshold) / 100
             allowed = (edits + 1e-6).clip(max=64).astype(np.uint8)
-            for rows in in_slices(alike, _PAIRS_AT_ONCE // len(allowed)):
+            for rows in in_batches(alike, len(allowed), _PAIRS_AT_ONCE):
                 differing = np.bitwise_count(first_word[left[rows], None] ^ right_words[window])
-                owner, place = np.divmod(np.flatnonzero(differing <= allowed), len(allowed))
+                owner, place = sparse_nonzero(differing <= allowed)
                 yield rows[owner], order[window][place]
 
     def _may_pass(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:

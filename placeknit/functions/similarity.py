@@ -10,10 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from placeknit.functions.arrays import expand_ranges, in_slices
+from placeknit.functions.arrays import expand_ranges, in_batches
 
-_WORD_BITS = 64
-_PAIRS_AT_ONCE = 16_384
+# One bit of each 64-bit word is left free for the carry.
+_WORD_BITS = 63
+_FULL_WORD = np.uint64(2**_WORD_BITS - 1)
+_WORDS_AT_ONCE = 8_192
 _MASKS_AT_ONCE = 2_000_000
 
 
@@ -32,47 +34,48 @@ class TextBatch:
     def scores(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The similarity of texts ``a[k]`` and ``b[k]``, from 0 to 100."""
         common = np.minimum(self.lengths[a], self.lengths[b])
-        unsettled = (a != b) & (common > 0)
-        long = np.flatnonzero(unsettled & (common > _WORD_BITS))
-        short = np.flatnonzero(unsettled & (common <= _WORD_BITS))
-        common[long] = list(map(_common_length, self.strings[a[long]], self.strings[b[long]]))
-
         fits = self.lengths[a] <= _WORD_BITS
         pattern, scanned = np.where(fits, a, b), np.where(fits, b, a)
-        longest_first = short[np.argsort(-self.lengths[scanned[short]], kind="stable")]
-        for pairs in in_slices(longest_first, min(_PAIRS_AT_ONCE, _MASKS_AT_ONCE // self.alphabet)):
-            common[pairs] = self._common_lengths(pattern[pairs], scanned[pairs])
+        unsettled = np.flatnonzero((a != b) & (common > 0))
+        longest_first = unsettled[np.argsort(-self.lengths[scanned[unsettled]], kind="stable")]
+        words = -(-self.lengths[pattern] // _WORD_BITS)
+        words_at_once = min(_WORDS_AT_ONCE, 1 + _MASKS_AT_ONCE // self.alphabet)
+        for alike in (longest_first[words[longest_first] == 1], longest_first[words[longest_first] > 1]):
+            for pairs in in_batches(alike, words[alike], words_at_once):
+                common[pairs] = self._common_lengths(pattern[pairs], scanned[pairs], words[pairs])
 
         total = self.lengths[a] + self.lengths[b]
         return np.divide(200.0 * common, total, out=np.full(len(a), 100.0), where=total > 0)
 
-    def _common_lengths(self, pattern: np.ndarray, scanned: np.ndarray) -> np.ndarray:
-        """Step all pairs together. Patterns fit one machine word; scanned texts come longest first."""
-        patterns, slot = np.unique(pattern, return_inverse=True)
-        owner, place = expand_ranges(np.zeros_like(patterns), self.lengths[patterns])
-        masks = np.zeros(len(patterns) * self.alphabet, np.uint64)
-        symbol = self.symbols[self.starts[patterns][owner] + place]
-        np.add.at(masks, owner * self.alphabet + symbol, np.uint64(1) << place.astype(np.uint64))
-
-        lengths, starts, first_mask = self.lengths[scanned], self.starts[scanned], slot * self.alphabet
-        states = ~np.zeros(len(pattern), np.uint64)
-        for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
-            state = states[:running]
-            hits = state & masks.take(first_mask[:running] + self.symbols[step:].take(starts[:running]))
-            np.bitwise_or(state + hits, state - hits, out=state)
-        return np.bitwise_count(~states)
-
-
-def _common_length(a: str, b: str) -> int:
-    """The same recurrence on Python's unbounded integers, for two texts of any length."""
-    masks: dict[str, int] = {}
-    for place, character in enumerate(a):
-        masks[character] = masks.get(character, 0) | 1 << place
-    state = -1
-    for mask in filter(None, map(masks.get, b)):
-        hits = state & mask
-        state = (state + hits) | (state - hits)
-    return (~state).bit_count()
+    def _common_lengths(self, pattern: np.ndarray, scanned: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Step through all scanned texts together, longest first, with one state word per piece of a pattern.
+
+        The later words of a long pattern run one step behind the word before, and take its carry.
+        """
+        pair, lag = expand_ranges(np.zeros_like(words), words)
+        piece_starts = self.starts[pattern][pair] + lag * _WORD_BITS
+        masks, first_mask = self._masks(piece_starts, np.minimum(self.lengths[pattern][pair] - lag * _WORD_BITS, _WORD_BITS))
+        lengths, cursor, most_lag = self.lengths[scanned][pair], self.starts[scanned][pair] - lag, lag.max()
+        states, carries = np.full(len(pair), _FULL_WORD), np.zeros(len(pair) + 1, np.uint64)
+        for step, n in enumerate(np.searchsorted(-lengths, most_lag - np.arange(lengths[0] + most_lag))):
+            state = states[:n]
+            hits = state & masks.take(first_mask[:n] + self.symbols.take(cursor[:n] + step, mode="clip"), mode="clip")
+            if most_lag:
+                hits *= (lag[:n] <= step) & (step < lag[:n] + lengths[:n])
+                added = state + hits + carries[:n] * (lag[:n] > 0)
+                carries[1 : n + 1] = added >> _WORD_BITS
+                state[:] = (added & _FULL_WORD) | (state - hits)
+            else:
+                np.bitwise_or(state + hits, state - hits, out=state)
+        return np.bincount(pair, np.bitwise_count(~states & _FULL_WORD))
+
+    def _masks(self, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each distinct piece and symbol, the places where it occurs; and where each piece's masks begin."""
+        distinct, first, slot = np.unique(starts, return_index=True, return_inverse=True)
+        piece, place = expand_ranges(np.zeros_like(distinct), lengths[first])
+        masks = np.zeros(len(distinct) * self.alphabet, np.uint64)
+        np.add.at(masks, piece * self.alphabet + self.symbols[distinct[piece] + place], (1 << place).view(np.uint64))
+        return masks, slot * self.alphabet
 
 
 @F.arrow_udf(DoubleType())

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeknit.operators.cascade import WINNER, link
-from placeknit.operators.cleaning import MATCH_FIELDS
+from placeknit.operators.cleaning import MATCH_FIELDS, clean_locations
 from placeknit.operators.lineage import scratch_table
+from placeknit.roles import INCOMING_COLUMNS
 from placeknit.sources.stored import KeyedTable
 
 _KEY = ("zip", "match_key")
@@ -23,13 +24,14 @@ class Crosswalk:
         return self._table.loads()
 
     def add(self, loads: Mapping[str, DataFrame], candidates: DataFrame) -> None:
-        """Link named loads of cleaned locations, and fold their matches into the table.
+        """Link named loads of reported locations, and fold their matches into the table.
 
         A load whose name the table has seen is skipped, so a second delivery or a restart counts nothing twice.
         """
         candidates = scratch_table(candidates.select(*WINNER, *MATCH_FIELDS))
-        for name, rows in loads.items():
+        for name, reported in loads.items():
             if name not in self.loads():
+                rows = clean_locations(reported, INCOMING_COLUMNS, ["row_id", "observed_at"])
                 matches = link(rows.select("row_id", "observed_at", *MATCH_FIELDS), candidates).where("is_matched")
                 entries = matches.withColumnsRenamed({"row_id": "last_row_id", "observed_at": "last_seen"})
                 self._table.upsert(name, _latest(entries.withColumn("n_rows", F.lit(1))), _latest)

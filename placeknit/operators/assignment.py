@@ -8,23 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeknit.operators.cascade import STANDARD_TIERS, WINNER
+from placeknit.operators.cleaning import MATCH_FIELDS
 from placeknit.operators.graph import with_component
 from placeknit.operators.lineage import checkpoint, scratch_table
 from placeknit.operators.ranking import first_per_key
-from placeknit.operators.similarity_join import tier_number
-from placeknit.operators.spellings import similar_spellings, spellings
+from placeknit.operators.similarity_join import similar_pairs, tier_number
+from placeknit.operators.spellings import customer_spellings
 
 _ORDER = ("tier", "shortfall", "row_id", "master_row")
 
 
-def accepted_customers(members: DataFrame, candidates: DataFrame) -> DataFrame:
-    """For each distinct ``spelling`` of ``members``, every customer that its tier accepts, by their best row."""
-    entries = spellings(candidates, *WINNER).groupBy("spelling", "customer_id")
-    entries = checkpoint(entries.agg(F.min("master_row").alias("master_row")))
-    pairs = similar_spellings(checkpoint(members.select("spelling").distinct()), entries).drop("other_spelling")
-    return first_per_key(pairs, ["spelling", "customer_id"], [-F.col("match_score"), "master_row"])
-
-
 def match_one_to_one(incoming: DataFrame, candidates: DataFrame, links_per_task: int = 200_000) -> DataFrame:
     """The links that remain when all are taken best first, each only if its row and its seat are still free.
 
@@ -33,8 +26,9 @@ def match_one_to_one(incoming: DataFrame, candidates: DataFrame, links_per_task:
     the links that come first for both their row and their seat are taken, which no order of events
     could prevent, until the rest falls apart into small components.
     """
-    members = checkpoint(spellings(incoming, "row_id", "source_system"))
-    links = members.join(accepted_customers(members, candidates), "spelling").select(
+    customers = checkpoint(customer_spellings(candidates)).select("spelling.*", *WINNER)
+    rows = incoming.select("row_id", "source_system", *MATCH_FIELDS)
+    links = similar_pairs(rows, customers, STANDARD_TIERS, WINNER).select(
         "row_id",
         F.struct("source_system", "customer_id").alias("seat"),
         "match_score",

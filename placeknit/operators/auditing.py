@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from placeknit.functions.geo import distance_m
 from placeknit.functions.text import non_empty
-from placeknit.operators.assignment import accepted_customers
 from placeknit.operators.cascade import ADDRESS_IN_ZIP, GEO_CELL, STANDARD_TIERS, WINNER, however_low, link, matched_by
 from placeknit.operators.cleaning import MATCH_FIELDS
 from placeknit.operators.geocoding import link_with_points
 from placeknit.operators.lineage import checkpoint
 from placeknit.operators.ranking import first_per_key, top_per_key
 from placeknit.operators.similarity_join import best_per_tier, tier_number, top_matches
-from placeknit.operators.spellings import spellings
+from placeknit.operators.spellings import customer_spellings, similar_spellings, spellings
 
 
 def explain_misses(incoming: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -58,13 +57,15 @@ def top_candidates(incoming: DataFrame, candidates: DataFrame, count: int = 3, t
 def ambiguous_matches(incoming: DataFrame, candidates: DataFrame) -> DataFrame:
     """The matches whose deciding tier accepts further customers, with the strongest of these rivals."""
     members = checkpoint(spellings(incoming, "row_id"))
-    accepted = checkpoint(accepted_customers(members, candidates))
+    pairs = similar_spellings(checkpoint(members.select("spelling").distinct()), checkpoint(customer_spellings(candidates)))
+    by_score = [-F.col("match_score"), "master_row"]
+    accepted = checkpoint(first_per_key(pairs.drop("other_spelling"), ["spelling", "customer_id"], by_score))
     rivals = accepted.groupBy("spelling").agg((F.count("*") - 1).alias("n_rivals"))
 
     def ranked(rank: int, name: str) -> Column:
         return F.max(F.when(F.col("rank") == rank, F.col(name)))
 
-    leaders = top_per_key(accepted, ["spelling"], [-F.col("match_score"), "master_row"], 2)
+    leaders = top_per_key(accepted, ["spelling"], by_score, 2)
     contests = leaders.groupBy("spelling", "match_type").agg(
         ranked(1, "customer_id").alias("customer_id"),
         ranked(1, "match_score").alias("match_score"),

@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType
 from placeknit.functions.geo import point
 from placeknit.functions.numbers import MAX_DECIMALS, finite, read_number, round_binary
 from placeknit.functions.text import clean_address, clean_name, clean_zip, match_key
+from placeknit.operators.lineage import computed_once
 from placeknit.roles import LocationColumns, column
 
 DEFAULT_DECIMALS = 3
@@ -44,8 +45,8 @@ def clean_locations(
         clean_zip(_text(table, columns.zip, whole_numbers=True)).alias("zip"),
         clean_name(_text(table, columns.name)).alias("name"),
         clean_address(_text(table, columns.address)).alias("address"),
-        lat.alias("exact_lat"),
-        lon.alias("exact_lon"),
+        computed_once(lat).alias("exact_lat"),
+        computed_once(lon).alias("exact_lon"),
         (bad_lat | bad_lon).alias("_unreadable"),
     )
     exact = {name: F.when(~F.col("_unreadable"), finite(F.col(name)) + 0.0) for name in ("exact_lat", "exact_lon")}

@@ -8,11 +8,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeknit.functions.grams import minhash_bands
+from placeknit.functions.grams import gram_bitmap, minhash_bands
 from placeknit.functions.text import BLANK_ZIP, non_empty, trigrams
 from placeknit.operators.cascade import STANDARD_TIERS, WINNER
 from placeknit.operators.graph import with_component
-from placeknit.operators.lineage import checkpoint
+from placeknit.operators.lineage import checkpoint, computed_once
 from placeknit.operators.ranking import first_per_key
 from placeknit.operators.similarity_join import tier_number
 from placeknit.operators.spellings import is_identifiable, similar_spellings, spellings
@@ -124,19 +124,21 @@ def _similar_keys(rows: DataFrame, least_jaccard: float, recall: float) -> DataF
         F.min("master_row").alias("id"), F.struct(if_sole("zip"), if_sole("customer_id")).alias("sole")
     )
     band_keys = minhash_bands(F.col("match_key"), width=3, padding=0, bands=bands, band_size=_BAND_SIZE)
-    keys = checkpoint(keys.withColumn("bands", band_keys))
-    filed = keys.select("id", F.explode("bands").alias("band"))
-    met = tiled_join(filed.toDF("id_a", "band"), filed.toDF("id_b", "band"), ["band"], F.col("id_a") < F.col("id_b"))
+    keys = checkpoint(keys.withColumns({"bands": band_keys, "bitmap": gram_bitmap(F.col("match_key"), 3, words=2)}))
+    filed = keys.select("id", F.length("match_key") - 2, F.col("bitmap")[0], F.col("bitmap")[1], F.explode("bands"))
+    sides = (filed.toDF(f"id_{end}", f"size_{end}", f"low_{end}", f"high_{end}", "band") for end in "ab")
+    differing = sum(F.bit_count(F.col(f"{word}_a").bitwiseXOR(F.col(f"{word}_b"))) for word in ("low", "high"))
+    allowed = (F.col("size_a") + F.col("size_b")) * ((1 - least_jaccard) / (1 + least_jaccard) + 1e-9)
+    met = tiled_join(*sides, ["band"], (F.col("id_a") < F.col("id_b")) & (differing <= allowed))
     pairs = met.select("id_a", "id_b").distinct().union(keys.select("id", "id"))
     for end in "ab":
-        described = keys.select("id", "match_key", "sole", trigrams(F.col("match_key")).alias("grams"))
+        described = keys.select("id", "match_key", "sole")
         pairs = pairs.join(described.toDF(*(f"{name}_{end}" for name in described.columns)), f"id_{end}")
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    return (
-        pairs.where(_may_differ(F.col("sole_a"), F.col("sole_b")))
-        .select("match_key_a", "match_key_b", (shared / F.size(F.array_union("grams_a", "grams_b"))).alias("jaccard"))
-        .where(F.col("jaccard") >= least_jaccard)
-    )
+    a, b = F.col("match_key_a"), F.col("match_key_b")
+    pairs = pairs.where(_may_differ(F.col("sole_a"), F.col("sole_b"))).select(a, b, trigrams(a), trigrams(b))
+    jaccard = F.size(F.array_intersect("grams_a", "grams_b")) / F.size(F.array_union("grams_a", "grams_b"))
+    measured = pairs.toDF("match_key_a", "match_key_b", "grams_a", "grams_b").select(a, b, computed_once(jaccard).alias("jaccard"))
+    return measured.where(F.col("jaccard") >= least_jaccard)
 
 
 def _may_differ(a: Column, b: Column) -> Column:

@@ -1,10 +1,21 @@
 """Intermediate results that are computed once and survive the loss of executors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from placeknit.sources.folders import shared_folder, work_folder
 
 
+def computed_once(value: Column) -> Column:
+    """The same value, in a form that the optimiser leaves where it is.
+
+    When Spark pushes a filter down, it copies a column's whole expression into every mention of that
+    column, which for a rounded coordinate means parsing it dozens of times. It does not do so for
+    expressions that it takes to be non-deterministic, such as this one with its branch that never applies.
+    """
+    return F.coalesce(value, F.when(F.spark_partition_id() < 0, F.lit(None)))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Fix a result that several branches of a plan read, or whose values depend on the run."""
     shared_folder(rows.sparkSession)

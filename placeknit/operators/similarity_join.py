@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from placeknit.functions.arrays import expand_ranges, run_starts
+from placeknit.functions.arrays import expand_ranges, in_batches, run_starts
 from placeknit.functions.screening import Screen
 from placeknit.functions.similarity import TextBatch
 from placeknit.operators.lineage import checkpoint
@@ -33,7 +33,8 @@ MATCH_SCHEMA = (
 # From this threshold on, screening rejects nearly every pair; below it, most have to be scored.
 _SELECTIVE_THRESHOLD = 75
 # Measured costs of one pair, as shares of the cost of shuffling a row.
-_SCREENING_COST, _SCORING_COST = 0.0004, 0.03
+_SCREENING_COST, _SCORING_COST = 0.0002, 0.03
+_ROWS_AT_ONCE = 100_000
 
 ScoredPairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -233,16 +234,9 @@ def _compare(
         if count and len(i):
             kept = _best_of_runs(i, j, scores, j if entities is None else entities[j], count)
             i, j, scores = i[kept], j[kept], scores[kept]
-        yield from _for_all_copies(askers, bounds[i], bounds[i + 1], j, scores)
-
-
-def _for_all_copies(
-    askers: np.ndarray, start: np.ndarray, stop: np.ndarray, j: np.ndarray, scores: np.ndarray
-) -> Iterator[ScoredPairs]:
-    """Hand each result to the equal left rows ``askers[start:stop]``, in batches of bounded size."""
-    for batch in np.split(np.arange(len(j)), run_starts(np.cumsum(stop - start) // 100_000))[1:]:
-        pair, asker = expand_ranges(start[batch], stop[batch])
-        yield askers[asker], j[batch][pair], scores[batch][pair]
+        for batch in in_batches(np.arange(len(i)), bounds[i + 1] - bounds[i], _ROWS_AT_ONCE):
+            pair, asker = expand_ranges(bounds[i[batch]], bounds[i[batch] + 1])
+            yield askers[asker], j[batch[pair]], scores[batch[pair]]
 
 
 def _best_of_runs(i: np.ndarray, j: np.ndarray, scores: np.ndarray, entities: np.ndarray, count: int) -> np.ndarray:

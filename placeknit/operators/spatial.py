@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placeknit.functions.arrays import in_slices
+from placeknit.functions.arrays import in_batches
 from placeknit.functions.geo import EARTH_RADIUS_M, cartesian, distance_m
 from placeknit.operators.cascade import GEO_CELL, WINNER
 from placeknit.operators.lineage import checkpoint
@@ -30,14 +30,12 @@ SAME_SITE_M = 150.0
 _CUBE_IN_REACHES = 8
 # Distances are compared in whole millimetres, so targets this close behind the nearest may tie with it.
 _TIE_MARGIN_M = 0.002
-_DISTANCES_AT_ONCE = 131_072
+_DISTANCES_AT_ONCE = 32_768
 
 
 def located(rows: DataFrame) -> DataFrame:
     """The rows that have a ``point``, with its ``x``, ``y`` and ``z``."""
-    # Unlike a filter, a generator is not pushed below the cleaning, where it would repeat that work.
-    present = rows.withColumn("point", F.explode(F.when(F.col("point").isNotNull(), F.array("point"))))
-    return present.withColumns(cartesian(F.col("point")))
+    return rows.where(F.col("point").isNotNull()).withColumns(cartesian(F.col("point")))
 
 
 def in_cubes(rows: DataFrame, side_m: float, reach_m: float = 0.0, name: str = "cube") -> DataFrame:
@@ -121,7 +119,7 @@ def _contenders(block: Sequence[str], reach_m: float, left: pa.Table, right: pa.
     own = left.drop_columns([TILE, *AXES])
     searching, alone, width = first < end, np.ones(left.num_rows, bool), 16
     while searching.any():
-        for rows in in_slices(np.flatnonzero(searching), _DISTANCES_AT_ONCE // width):
+        for rows in in_batches(np.flatnonzero(searching), width, _DISTANCES_AT_ONCE):
             start = np.maximum(np.minimum(middle[rows] - width // 2, end[rows] - width), first[rows])
             window = start[:, None] + np.arange(width)
             gaps = target.take(window, axis=1, mode="clip") - probe[:, rows, None]

@@ -28,6 +28,12 @@ def spellings(rows: DataFrame, *keep: str | Column) -> DataFrame:
     return rows.select(*keep, F.explode(seen).alias("spelling")).where(F.col("spelling").isNotNull())
 
 
+def customer_spellings(candidates: DataFrame) -> DataFrame:
+    """Each customer's distinct spellings, with the first ``master_row`` that has them."""
+    rows = spellings(candidates, "master_row", "customer_id")
+    return rows.groupBy("spelling", "customer_id").agg(F.min("master_row").alias("master_row"))
+
+
 def similar_spellings(left: DataFrame, right: DataFrame) -> DataFrame:
     """The pairs of a left ``spelling`` and a right one, ``other_spelling``, that their tier accepts.
 

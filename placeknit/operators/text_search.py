@@ -24,7 +24,7 @@ _LONGEST_INDEXED = 256
 _FREQUENCY_SAMPLE = 200_000
 
 # Texts that barely score 85 share about this much of their trigrams, and should meet with this chance.
-_BORDERLINE_JACCARD, _BORDERLINE_RECALL = 0.55, 0.97
+_BORDERLINE_JACCARD, _BORDERLINE_RECALL = 0.55, 0.93
 _TEXTS_PER_KEY = 2_000
 # Each further hash in a band makes a chance meeting of two unrelated texts about this much rarer.
 _GAIN_PER_HASH = 10

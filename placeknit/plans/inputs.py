@@ -26,7 +26,8 @@ def master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master rows that have a customer id to give."""
-    return master(spark, data_dir).where(F.col("customer_id").isNotNull())
+    known = read_table(spark, data_dir, "master_locations").where(F.col("customer_id").isNotNull())
+    return clean_locations(known, MASTER_COLUMNS, ["*"])
 
 
 def linked(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:

@@ -9,11 +9,12 @@ from placeknit.functions.text import sorted_words, standard_address
 from placeknit.jobs.csv_linkage import first_rows
 from placeknit.operators import assignment, cascade, matching, propagation, word_matching
 from placeknit.operators.cascade import ADDRESS_ANYWHERE, MATCH_COLUMNS, NAME_IN_ZIP, STANDARD_TIERS, WINNER, link
-from placeknit.operators.cleaning import rewrite_field
+from placeknit.operators.cleaning import MATCH_FIELDS, clean_locations, rewrite_field
 from placeknit.operators.text_search import approximate_search
 from placeknit.operators.zip_order import link_in_zip_order
 from placeknit.plans import inputs
 from placeknit.roles import INCOMING_COLUMNS
+from placeknit.sources.tables import read_table
 
 TRUSTED_SOURCE = "map_listings"
 
@@ -117,9 +118,11 @@ def match_weighted_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_sources(spark: SparkSession, data_dir: str, trusted: str = TRUSTED_SOURCE) -> DataFrame:
     """Link all other senders to one trusted listing, where there is no customer master."""
-    rows, is_trusted = inputs.probes(spark, data_dir, "source_system"), F.col("source_system").eqNullSafe(trusted)
-    listings = rows.where(is_trusted).withColumnRenamed("row_id", "listing_row_id")
-    linked = link(rows.where(~is_trusted), listings, carry=["listing_row_id"]).where("is_matched")
+    reported, is_trusted = read_table(spark, data_dir, "incoming_locations"), F.col("source_system").eqNullSafe(trusted)
+    listings = clean_locations(reported.where(is_trusted), INCOMING_COLUMNS, [F.col("row_id").alias("listing_row_id")])
+    others = clean_locations(reported.where(~is_trusted), INCOMING_COLUMNS, ["row_id", "source_system"])
+    linked = link(others.select("row_id", "source_system", *MATCH_FIELDS), listings, carry=["listing_row_id"])
+    linked = linked.where("is_matched")
     return linked.select("row_id", "source_system", "listing_row_id", "best_match", "match_score", "match_type")
 
 

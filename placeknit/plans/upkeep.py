@@ -78,7 +78,7 @@ def rematch_after_changes(spark: SparkSession, data_dir: str, output: str | None
 def crosswalk_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored look-up table from reported spellings to customer ids, after all loads have been linked."""
     crosswalk = Crosswalk(spark, f"{output or work_folder(spark, 'upkeep')}/crosswalk")
-    loads = split_into_loads(inputs.incoming(spark, data_dir), "row_id", LOADS, crosswalk.loads())
+    loads = split_into_loads(read_table(spark, data_dir, "incoming_locations"), "row_id", LOADS, crosswalk.loads())
     crosswalk.add(loads, inputs.candidates(spark, data_dir))
     return crosswalk.read()
 
