@@ -1,7 +1,9 @@
 """Reading, rounding and profiling of coordinate values."""
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from placeknit.functions.text import strip
 
@@ -48,28 +50,19 @@ def round_binary(value: Column, decimals: int | Column) -> Column:
     ) + 0.0
 
 
-def _shortest_text(value: Column) -> Column:
-    """The fewest digits that read back as the same double; Java 17 at times prints more."""
+def ordinary_decimal_places(value: Column) -> Column:
+    """:func:`decimal_places` without leaving the JVM, for the values that it prints short and plain; else null."""
     text = value.cast("string")
-    shorter = [F.format_string(f"%.{decimals}E", value) for decimals in (0, 14, 15, 16)]
-    exact = [F.when(option.cast("double") == value, option) for option in shorter]
-    return F.when((F.length(text) < 16) & ~text.contains("E"), text).otherwise(F.coalesce(*exact, text))
+    return F.when((F.length(text) < 16) & text.rlike(r"\.[0-9]+\z"), F.length(text) - F.instr(text, "."))
 
 
-def decimal_places(value: Column) -> Column:
-    """How many characters follow the dot when a finite double is printed in its shortest form.
+@F.arrow_udf(IntegerType())
+def decimal_places(values: pa.Array) -> pa.Array:
+    """How many characters follow the dot when a double is printed with the fewest digits that identify it.
 
     That form is plain from 0.0001 to below 1e16, with at least one decimal. Outside this range it
-    reads like ``1.5e-05``, whose exponent counts too, or like ``1e-05``, which has no dot.
+    reads like ``1.5e-05``, whose exponent counts too, or like ``1e-05``, which has no dot. Java 17
+    switches to exponents elsewhere and at times prints a digit too many.
     """
-    size = F.abs(value)
-    text = _shortest_text(size)
-    fraction = F.length(F.regexp_extract(text, r"\.([0-9]*[1-9])", 1))
-    exponent = F.coalesce(F.regexp_extract(text, "E(.*)", 1).try_cast("int"), F.lit(0))
-    exponent_width = F.when(F.abs(exponent) < 100, len("e-05")).otherwise(len("e-100"))
-    plain = (size == 0) | ((size >= 1e-4) & (size < 1e16))
-    return (
-        F.when(plain, F.greatest(F.lit(1), fraction - exponent))
-        .when(fraction > 0, fraction + exponent_width)
-        .when(fraction == 0, 0)
-    )
+    places = [None if value is None else len(repr(value).partition(".")[2]) for value in values.to_pylist()]
+    return pa.array(places, pa.int32())

@@ -59,6 +59,9 @@ class AddressModel:
         tidy = checkpoint(distinct.select(F.transform(F.coalesce(*readings), _terms).alias("terms"))).dropna()
 
         labelled = tidy.select(F.posexplode("terms").alias("state", "term")).withColumn("term", F.explode("term"))
+        # A word that opens a bracket here may well stand without one elsewhere.
+        forms = F.array_distinct(F.array("term", F.regexp_replace("term", r"^\((?=.)", "")))
+        labelled = labelled.withColumn("term", F.explode(forms))
         per_state = F.array(*(F.count_if(F.col("state") == state) for state in range(_STATES)))
         frequent = labelled.groupBy("term").agg(per_state.alias("counts"), F.count("*").alias("total"))
         terms = frequent.orderBy(F.desc("total"), "term").limit(_VOCABULARY_SIZE).toArrow().to_pydict()

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeknit.functions.numbers import decimal_places, finite, read_number
+from placeknit.functions.numbers import decimal_places, ordinary_decimal_places, read_number
 from placeknit.functions.text import BLANK_ZIP, without_numbers
 from placeknit.functions.times import utc_week_start
 from placeknit.operators.cleaning import CELL, clean_locations
 from placeknit.operators.lineage import checkpoint
 from placeknit.operators.ranking import with_position
-from placeknit.operators.totals import at_levels, both_sides, rows_per_side, total, with_groups
+from placeknit.operators.totals import at_levels, both_sides, total, with_groups
 from placeknit.roles import LocationColumns, column
 
 TEXT_FIELDS = ("zip", "name", "address")
@@ -46,11 +46,18 @@ def field_profile(table: DataFrame, columns: LocationColumns) -> DataFrame:
 
 
 def coordinate_precision(table: DataFrame, by: str, axes: Sequence[str]) -> DataFrame:
-    """How many values of each raw coordinate column have how many decimals. Unreadable ones count as 0."""
-    values = table.unpivot(by, list(axes), "axis", "text").withColumn("number", read_number(F.col("text").cast("string")))
-    values = values.withColumn("number", finite(F.col("number")))
-    places = F.when(F.col("number").isNotNull(), decimal_places(F.col("number"))).when(F.col("text").isNotNull(), 0)
-    return values.groupBy(by, "axis", places.alias("places")).agg(F.count("*").alias("n_values"))
+    """How many values of each raw coordinate column have how many decimals. Unreadable ones count as 0.
+
+    Ordinary values are counted in the JVM; only the distinct others are printed in Python.
+    """
+    values = table.unpivot(by, list(axes), "axis", "text")
+    values = values.withColumn("number", read_number(F.col("text").cast("string")))
+    is_unreadable = F.col("text").isNotNull() & F.col("number").isNull()
+    values = values.withColumn("places", F.when(is_unreadable, 0).otherwise(ordinary_decimal_places(F.col("number"))))
+    unusual = F.when(F.col("places").isNull(), F.col("number")).alias("unusual")
+    counts = values.groupBy(by, "axis", "places", unusual).count()
+    counts = counts.withColumn("places", F.coalesce("places", decimal_places("unusual")))
+    return counts.groupBy(by, "axis", "places").agg(F.sum("count").alias("n_values"))
 
 
 def zips_in_order(master: DataFrame) -> DataFrame:

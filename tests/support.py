@@ -1,25 +1,16 @@
 """Helpers shared by the tests."""
 
 import importlib
-import inspect
 import math
-import pkgutil
 from contextlib import contextmanager
 
+import duckdb
+
 from placeknit import plans
+from placeknit.sources.tables import SCHEMAS
 from tests.brute_force import guarantees
 
 
-def all_queries():
-    modules = [importlib.import_module(f"{plans.__name__}.{m.name}") for m in pkgutil.iter_modules(plans.__path__)]
-    return [
-        function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ != "placeknit.plans.inputs" and not name.startswith("_")
-    ]
-
-
 def rows_of(result):
     """A DataFrame or an Arrow table as tuples, with timestamps in UTC."""
     table = result.toArrow() if hasattr(type(result), "toArrow") else result
@@ -51,6 +42,14 @@ def check_query(query, data, rows):
         assert_same_rows(rows, getattr(twins, query.__name__)(data))
 
 
+def run_sql(statement, folder):
+    """The Arrow table that DuckDB gives for a statement over the tables of a data folder."""
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        return database.sql(statement).to_arrow_table()
+
+
 @contextmanager
 def configured(spark, settings):
     """Change session settings for a while."""
