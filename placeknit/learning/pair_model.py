@@ -4,9 +4,9 @@ import json
 import math
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +21,8 @@ from placeknit.operators.lineage import checkpoint
 _SCORED = ("name", "sorted_name", "standard_address", "match_key")
 _COMPARED = ("zip", "house_number", "unit_number", "store_number")
 
-# The variance of the prior on standardised weights. It keeps a model from few reviews cautious.
-_PRIOR_VARIANCE = 0.25
+# Pulls the weights towards zero, which keeps a model from few reviews cautious.
+_SHRINKAGE = 10.0
 _PAIRS_PER_PARTITION = 500_000
 
 
@@ -56,8 +56,8 @@ def with_features(pairs: DataFrame, incoming: DataFrame, master: DataFrame) -> D
         features |= {
             f"{field}_missing": score.isNull(),
             f"{field}_score": score,
-            f"{field}_high_score": F.greatest(score - 0.75, F.lit(0.0)),
-            f"{field}_contained": F.greatest(contained - 0.75, F.lit(0.0)),
+            f"{field}_high_score": _top_quarter(score),
+            f"{field}_contained": _top_quarter(contained),
         }
     for field in _COMPARED:
         features |= {f"{field}_agrees": field_agrees(field), f"{field}_differs": ours[field] != theirs[field]}
@@ -67,6 +67,11 @@ def with_features(pairs: DataFrame, incoming: DataFrame, master: DataFrame) -> D
     return scored.select(*pairs.columns, F.struct(*filled).alias("features"))
 
 
+def _top_quarter(share: Column) -> Column:
+    """0 up to three quarters, then rising to 1. It lets a linear model value near-equality extra."""
+    return F.greatest(4 * share - 3, F.lit(0.0))
+
+
 @dataclass(frozen=True)
 class PairModel:
     """One weight per feature. Scoring is a plain column expression, so it needs neither Python nor MLlib."""
@@ -91,7 +96,9 @@ class PairModel:
         examples = ordered.sortWithinPartitions("row_id", "master_row").select(
             array_to_vector(F.array("features.*")).alias("features"), F.col("verdict").cast("double").alias("label")
         )
-        fitted = LogisticRegression(regParam=1 / (_PRIOR_VARIANCE * size), maxIter=40, tol=1e-4).fit(checkpoint(examples))
+        # With so few features, Newton steps need a fifth of the passes that LogisticRegression would make.
+        regression = GeneralizedLinearRegression(family="binomial", regParam=_SHRINKAGE / size, tol=1e-3)
+        fitted = regression.fit(checkpoint(examples))
         weights = {name: round(float(weight), 6) for name, weight in zip(names, fitted.coefficients.toArray())}
         return cls(round(fitted.intercept, 6), weights)
 

@@ -10,6 +10,7 @@ from placeknit.functions.text import non_empty
 from placeknit.operators.cascade import ADDRESS_IN_ZIP, GEO_CELL, STANDARD_TIERS, WINNER, however_low, link, matched_by
 from placeknit.operators.cleaning import MATCH_FIELDS
 from placeknit.operators.geocoding import link_with_points
+from placeknit.operators.joins import look_up
 from placeknit.operators.lineage import checkpoint
 from placeknit.operators.ranking import first_per_key, top_per_key
 from placeknit.operators.similarity_join import best_per_tier, tier_number, top_matches
@@ -72,7 +73,7 @@ def ambiguous_matches(incoming: DataFrame, candidates: DataFrame) -> DataFrame:
         ranked(2, "customer_id").alias("rival_customer_id"),
         ranked(2, "match_score").alias("rival_score"),
     )
-    per_tier = members.join(contests.join(rivals, "spelling"), "spelling").drop("spelling")
+    per_tier = look_up(members, contests.join(rivals, "spelling"), ["spelling"]).drop("spelling")
     return first_per_key(per_tier, ["row_id"], [tier_number(STANDARD_TIERS)]).where(F.col("n_rivals") > 0)
 
 

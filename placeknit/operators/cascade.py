@@ -62,7 +62,7 @@ def however_low(tier: Tier) -> tuple[Tier, ...]:
     Lowering the threshold in steps gives the same winner as dropping it at once, but most rows
     are settled while screening still works.
     """
-    return tuple(replace(tier, label="closest", threshold=step) for step in (70, 0) if step < tier.threshold)
+    return tuple(replace(tier, label="closest", threshold=step) for step in (72, 62, 0) if step < tier.threshold)
 
 
 def attach_matches(rows: DataFrame, matches: DataFrame, key: str = "row_id") -> DataFrame:

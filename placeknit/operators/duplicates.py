@@ -3,23 +3,17 @@
 Two rows are duplicates if both have a ZIP and a name, and a standard tier accepts them.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeknit.functions.grams import gram_bitmap, minhash_bands
-from placeknit.functions.text import BLANK_ZIP, non_empty, trigrams
+from placeknit.functions.text import BLANK_ZIP, non_empty
 from placeknit.operators.cascade import STANDARD_TIERS, WINNER
 from placeknit.operators.graph import with_component
-from placeknit.operators.lineage import checkpoint, computed_once
+from placeknit.operators.joins import look_up
+from placeknit.operators.lineage import checkpoint
 from placeknit.operators.ranking import first_per_key
 from placeknit.operators.similarity_join import tier_number
 from placeknit.operators.spellings import is_identifiable, similar_spellings, spellings
-from placeknit.operators.tiling import tiled_join
-
-_PAIR = ("master_row_a", "master_row_b")
-_BAND_SIZE = 5
 
 
 def duplicate_pairs(candidates: DataFrame) -> DataFrame:
@@ -39,7 +33,8 @@ def duplicate_pairs(candidates: DataFrame) -> DataFrame:
         for name in WINNER
         for end, own_first in (("a", in_order), ("b", ~in_order))
     ]
-    return first_per_key(rows.select(*ends, "match_type", "match_score"), _PAIR, [tier_number(STANDARD_TIERS)])
+    pairs = rows.select(*ends, "match_type", "match_score")
+    return first_per_key(pairs, ["master_row_a", "master_row_b"], [tier_number(STANDARD_TIERS)])
 
 
 def duplicate_edges(rows: DataFrame, node: str) -> DataFrame:
@@ -49,7 +44,7 @@ def duplicate_edges(rows: DataFrame, node: str) -> DataFrame:
     """
     members = checkpoint(spellings(rows.where(is_identifiable()), node))
     leaders = checkpoint(members.groupBy("spelling").agg(F.min(node).alias("leader")))
-    within = members.join(leaders, "spelling").select("leader", node)
+    within = look_up(members, leaders, ["spelling"]).select("leader", node)
     between = similar_spellings(leaders, leaders.withColumnRenamed("leader", node)).select("leader", node)
     return within.union(between).where(F.col("leader") < F.col(node))
 
@@ -69,7 +64,8 @@ def location_clusters(incoming: DataFrame) -> DataFrame:
 
 def golden_records(candidates: DataFrame, clusters: DataFrame) -> DataFrame:
     """One record per cluster: each text by majority of its rows, and the first usable point."""
-    rows = checkpoint(candidates.select(*WINNER, "zip", "name", "address", "point").join(clusters, "customer_id"))
+    fields = ["zip", "name", "address"]
+    rows = checkpoint(look_up(candidates.select(*WINNER, *fields, "point"), clusters, ["customer_id"]))
     first_point = F.min_by("point", F.when(F.col("point").isNotNull(), F.col("master_row")))
     totals = rows.groupBy("cluster_id").agg(
         first_point["lat"].alias("latitude"),
@@ -77,7 +73,6 @@ def golden_records(candidates: DataFrame, clusters: DataFrame) -> DataFrame:
         F.max("cluster_size").alias("n_customers"),
         F.count("*").alias("n_rows"),
     )
-    fields = ["zip", "name", "address"]
     votes = (
         rows.withColumn("zip", F.nullif("zip", F.lit(BLANK_ZIP)))
         .unpivot(["cluster_id", "master_row"], fields, "field", "value")
@@ -91,64 +86,9 @@ def golden_records(candidates: DataFrame, clusters: DataFrame) -> DataFrame:
     return totals.join(chosen, "cluster_id", "left").select("cluster_id", *fields, *totals.columns[1:])
 
 
-def cross_zip_duplicates(candidates: DataFrame, least_jaccard: float = 0.7, recall: float = 0.995) -> DataFrame:
-    """Pairs of master rows of different customers and ZIPs whose match keys share most of their trigrams.
-
-    MinHash bands propose pairs of distinct keys, and each is then checked exactly. ``recall`` is the
-    chance to find a pair right at ``least_jaccard``; it rises to 1 for equal trigram sets.
-    """
-    complete = candidates.where((F.col("name") != "") & (F.col("address") != ""))
-    rows = checkpoint(complete.select(*WINNER, "zip", "match_key"))
-    owner = F.struct("match_key", "zip", "customer_id")
-    owners = rows.select(owner.alias("owner")).distinct().select("owner", "owner.match_key")
-
-    # Copies within one ZIP or of one customer never qualify, so they are ruled out before rows are paired.
-    pairs = _similar_keys(rows, least_jaccard, recall)
-    for end in "ab":
-        pairs = pairs.join(owners.toDF(f"owner_{end}", f"match_key_{end}"), f"match_key_{end}")
-    once = (F.col("match_key_a") != F.col("match_key_b")) | (F.col("owner_a") < F.col("owner_b"))
-    pairs = pairs.where(once & _may_differ(F.col("owner_a"), F.col("owner_b")))
-    for end in "ab":
-        pairs = pairs.join(rows.select(owner.alias(f"owner_{end}"), F.col("master_row").alias(end)), f"owner_{end}")
-    return pairs.select(F.least("a", "b").alias(_PAIR[0]), F.greatest("a", "b").alias(_PAIR[1]), "jaccard")
-
-
-def _similar_keys(rows: DataFrame, least_jaccard: float, recall: float) -> DataFrame:
-    """Pairs of similar match keys, each key with itself too, whose rows are not all of one ZIP or customer."""
-
-    def if_sole(name: str) -> Column:
-        return F.when((F.min(name) == F.max(name)) & (F.count(name) == F.count("*")), F.min(name)).alias(name)
-
-    bands = math.ceil(math.log(1 - recall, max(1 - least_jaccard**_BAND_SIZE, 1e-9)))
-    keys = rows.groupBy("match_key").agg(
-        F.min("master_row").alias("id"), F.struct(if_sole("zip"), if_sole("customer_id")).alias("sole")
-    )
-    band_keys = minhash_bands(F.col("match_key"), width=3, padding=0, bands=bands, band_size=_BAND_SIZE)
-    keys = checkpoint(keys.withColumns({"bands": band_keys, "bitmap": gram_bitmap(F.col("match_key"), 3, words=2)}))
-    filed = keys.select("id", F.length("match_key") - 2, F.col("bitmap")[0], F.col("bitmap")[1], F.explode("bands"))
-    sides = (filed.toDF(f"id_{end}", f"size_{end}", f"low_{end}", f"high_{end}", "band") for end in "ab")
-    differing = sum(F.bit_count(F.col(f"{word}_a").bitwiseXOR(F.col(f"{word}_b"))) for word in ("low", "high"))
-    allowed = (F.col("size_a") + F.col("size_b")) * ((1 - least_jaccard) / (1 + least_jaccard) + 1e-9)
-    met = tiled_join(*sides, ["band"], (F.col("id_a") < F.col("id_b")) & (differing <= allowed))
-    pairs = met.select("id_a", "id_b").distinct().union(keys.select("id", "id"))
-    for end in "ab":
-        described = keys.select("id", "match_key", "sole")
-        pairs = pairs.join(described.toDF(*(f"{name}_{end}" for name in described.columns)), f"id_{end}")
-    a, b = F.col("match_key_a"), F.col("match_key_b")
-    pairs = pairs.where(_may_differ(F.col("sole_a"), F.col("sole_b"))).select(a, b, trigrams(a), trigrams(b))
-    jaccard = F.size(F.array_intersect("grams_a", "grams_b")) / F.size(F.array_union("grams_a", "grams_b"))
-    measured = pairs.toDF("match_key_a", "match_key_b", "grams_a", "grams_b").select(a, b, computed_once(jaccard).alias("jaccard"))
-    return measured.where(F.col("jaccard") >= least_jaccard)
-
-
-def _may_differ(a: Column, b: Column) -> Column:
-    """Whether two structs are not known to agree in their ZIP or in their customer."""
-    return ~F.coalesce((a["zip"] == b["zip"]) | (a["customer_id"] == b["customer_id"]), F.lit(False))
-
-
 def _clusters(rows: DataFrame, node: str, edges: DataFrame, *totals: Column) -> DataFrame:
     labelled = checkpoint(with_component(rows, node, edges))
     clusters = labelled.groupBy("component").agg(
         F.min(node).alias("cluster_id"), F.count("*").alias("cluster_size"), *totals
     )
-    return labelled.join(clusters, "component").drop("component")
+    return look_up(labelled, clusters, ["component"]).drop("component")

@@ -7,6 +7,7 @@ from placeknit.functions.geo import distance_m, point
 from placeknit.functions.text import non_empty, street_of
 from placeknit.operators.cascade import WINNER, left_unmatched, link
 from placeknit.operators.cleaning import MATCH_FIELDS
+from placeknit.operators.joins import look_up
 from placeknit.operators.lineage import checkpoint
 from placeknit.operators.ranking import exact_medians
 from placeknit.operators.spatial import SAME_SITE_M, nearest
@@ -67,28 +68,25 @@ def reverse_geocode(incoming: DataFrame, master: DataFrame, reach_m: float = 500
     return found.select("row_id", "master_row", "address", "zip", "distance_m")
 
 
-def link_with_points(incoming: DataFrame, candidates: DataFrame) -> DataFrame:
+def link_with_points(incoming: DataFrame, candidates: DataFrame, *keep: str) -> DataFrame:
     """The standard linkage, with the row's ``point`` and the winning row's ``master_point``."""
     targets = candidates.withColumnRenamed("point", "master_point")
-    return link(incoming.select("row_id", *MATCH_FIELDS, "address", "point"), targets, carry=[*WINNER, "master_point"])
+    return link(incoming.select("row_id", *MATCH_FIELDS, "point", *keep), targets, carry=[*WINNER, "master_point"])
 
 
 def geocode(incoming: DataFrame, master: DataFrame, postal_areas: DataFrame) -> DataFrame:
     """Give each row without a point that of its customer, else the middle of its street, else of its ZIP."""
     master = checkpoint(master.select(*WINNER, *MATCH_FIELDS, "address", "point"))
-    lacking = checkpoint(incoming.select("row_id", *MATCH_FIELDS, "address", "point")).where(F.col("point").isNull())
+    lacking = checkpoint(incoming.where(F.col("point").isNull()).select("row_id", *MATCH_FIELDS, "address", "point"))
     street = street_of(F.col("address")).alias("street")
     streets = (
         master.where(F.col("point").isNotNull())
         .groupBy("zip", street)
         .agg(F.struct(F.avg("point.lat").alias("lat"), F.avg("point.lon").alias("lon")).alias("street_point"))
     )
-    options = (
-        link_with_points(lacking, master.where(F.col("customer_id").isNotNull()))
-        .select("row_id", "zip", street, "master_point")
-        .join(streets, ["zip", "street"], "left")
-        .join(_areas(postal_areas), "zip", "left")
-    )
+    lacking = look_up(lacking.select("*", street), streets, ["zip", "street"], "left")
+    linked = link_with_points(lacking, master.where(F.col("customer_id").isNotNull()), "street_point")
+    options = linked.join(_areas(postal_areas), "zip", "left")
     sources = {"customer": F.col("master_point"), "street": F.col("street_point"), "zip": F.col("center")}
     method = F.coalesce(*(F.when(found.isNotNull(), name) for name, found in sources.items()), F.lit("none"))
     return options.select("row_id", method.alias("method"), *_coordinates(F.coalesce(*sources.values())))

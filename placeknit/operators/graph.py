@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placeknit.operators.joins import look_up
 from placeknit.operators.lineage import scratch_table
 
 # Arrow batches that a task contracts together; with Spark's default batch size, a million edges.
@@ -25,7 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, passes = edges.toDF("a", "b"), []
     for seed in count():
-        stars = edges.mapInArrow(partial(_stars, seed), "node bigint, root bigint")
+        # Sorted, a task that has to run again cuts its edges into the same chunks and finds the same stars.
+        stars = edges.sortWithinPartitions("a", "b").mapInArrow(partial(_stars, seed), "node bigint, root bigint")
+        # A node has at most one root per chunk, so these sets stay small.
         roots = scratch_table(stars.groupBy("node").agg(F.collect_set("root").alias("roots")))
         passes.append(roots.select("node", F.array_min("roots").alias("component")))
         torn = roots.where(F.size("roots") > 1)
@@ -38,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's node. A node without edges is a component of its own."""
     components = connected_components(edges).withColumnRenamed("node", node)
-    return rows.join(components, node, "left").withColumn("component", F.coalesce("component", node))
+    return look_up(rows, components, [node], "left").withColumn("component", F.coalesce("component", node))
 
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeknit.sources.folders import shared_folder, work_folder
+from placeknit.sources.folders import Folder, shared_folder, work_folder
 
 
 def computed_once(value: Column) -> Column:
@@ -28,7 +28,12 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table has a true size and lets readers skip columns. Loops use it,
     because the size estimates that checkpoints inherit are multiplied by every join and pass.
     """
+    return measured_scratch_table(rows)[0]
+
+
+def measured_scratch_table(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A :func:`scratch_table` and the size of its files in bytes."""
     spark = rows.sparkSession
     path = work_folder(spark, "scratch")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), Folder(spark, path).size_in_bytes()

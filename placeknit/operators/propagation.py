@@ -6,6 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placeknit.operators.joins import look_up
 from placeknit.operators.lineage import checkpoint, scratch_table
 from placeknit.operators.spellings import is_identifiable, similar_spellings, spellings
 
@@ -28,7 +29,7 @@ def propagate_matches(linked: DataFrame) -> DataFrame:
     for hops in count(1):
         offers = frontier.groupBy(F.col("spelling").alias("other_spelling")).agg(lowest)
         offered = offers.join(neighbours, "other_spelling").groupBy("spelling").agg(lowest)
-        reached = offered.join(waiting, "spelling").groupBy("row_id").agg(lowest)
+        reached = look_up(waiting, offered, ["spelling"]).groupBy("row_id").agg(lowest)
         # Being duplicates is mutual, so a step can only lead back into the two before it.
         for earlier in steps[-2:]:
             reached = reached.join(earlier, "row_id", "left_anti")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from placeknit.functions.geo import distance_m
 from placeknit.operators.graph import with_component
+from placeknit.operators.joins import look_up
 from placeknit.operators.lineage import checkpoint
 from placeknit.operators.spatial import AXES, SAME_SITE_M, in_cubes, located, nearest_in_block
 
@@ -47,7 +48,7 @@ def dense_sites(master: DataFrame, radius_m: float = SAME_SITE_M, least_rows: in
     touching = neighbours.join(cores, "place", "left_semi").join(other_cores, "other_place", "left_semi")
     edges = touching.select("patch", "other_patch").union(_touching_full_patches(places, adjacent, radius_m))
     cores = checkpoint(with_component(cores, "patch", edges))
-    cores = cores.join(cores.groupBy("component").agg(F.min("place").alias("site_id")), "component")
+    cores = look_up(cores, cores.groupBy("component").agg(F.min("place").alias("site_id")), ["component"])
 
     borders = neighbours.join(cores.select(F.col("place").alias("other_place"), "site_id"), "other_place")
     labels = (
@@ -56,7 +57,7 @@ def dense_sites(master: DataFrame, radius_m: float = SAME_SITE_M, least_rows: in
         .select("point", "own_site", "near_site")
     )
     kind = F.when(F.col("own_site").isNotNull(), "core").when(F.col("near_site").isNotNull(), "border").otherwise("alone")
-    return rows.join(labels, "point").select(
+    return look_up(rows, labels, ["point"]).select(
         "master_row", kind.alias("kind"), F.coalesce("own_site", "near_site").alias("site_id")
     )
 

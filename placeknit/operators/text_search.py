@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeknit.functions.grams import FREQUENCY_SLOTS, gram_hashes, minhash_bands, rare_grams
+from placeknit.operators.joins import look_up
 from placeknit.operators.lineage import checkpoint
 from placeknit.operators.ranking import first_per_key
 from placeknit.operators.similarity_join import Tier, best_matches, best_per_tier
@@ -85,4 +86,4 @@ def _search_by_keys(left: DataFrame, right: DataFrame, tier: Tier, carry: Sequen
     probes = left.select(tier.text).where(F.col(tier.text).isNotNull()).distinct()
     per_key = best_per_tier(filed(probes), filed(right), [replace(tier, block=("_key",))], [tier.text], carry)
     winners = first_per_key(per_key.drop("_key"), [tier.text], [-F.col("match_score"), carry[0]])
-    return left.join(winners, tier.text, "left")
+    return look_up(left, winners, [tier.text], "left")

@@ -1,6 +1,6 @@
 """Bring two tables together by block, in pieces of bounded size and even cost.
 
-Adaptive execution judges skew by bytes, but the cost of comparing a block grows with the product
+Adaptive execution measures skew in bytes, but the cost of comparing a block grows with the product
 of its two sides. So the blocks are counted first. A large or costly one is salted on both sides
 into a grid of tiles, such that each pair of its rows meets in exactly one tile. Ordinary blocks
 stay whole and are not copied.
@@ -9,6 +9,7 @@ stay whole and are not copied.
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from placeknit.operators.lineage import checkpoint
+from placeknit.operators.lineage import scratch_table
 
 TILE_ROWS_SETTING = "spark.placeknit.tileRows"
 DEFAULT_TILE_ROWS = 65_536
 TILE = "_tile"
 
+# The sizes of up to so many large blocks are collected and broadcast; those of more are joined from storage.
 MAX_BROADCAST_BLOCKS = 200_000
-_SMALL_BLOCK_ROWS = 1_000
+# A block that costs no more than shuffling so many rows is never cut.
+_SMALL_BLOCK_COST = 1_000
+# No task is started for less than this.
+_SMALL_TASK_COST = 8_000
 
 TileFunction = Callable[[pa.Table, pa.Table], Iterator[Sequence[pa.Array | pa.ChunkedArray]]]
 
@@ -35,23 +40,28 @@ class Tiling:
 
     block: tuple[str, ...]
     grids: DataFrame | None
-    """Row and column counts of the blocks that are cut, by block hash."""
+    """The number of left and right parts of each block that is cut."""
+    wanted: DataFrame | None
+    """The blocks that have left rows, if most of the input is right rows of other blocks."""
     splits_right: bool
     """Whether some left rows go to several tiles, so that their results have to be merged."""
     buckets: int
     partitions: int
 
-    def assign(self, rows: DataFrame, side: str, salt: Sequence[str]) -> DataFrame:
+    def assign(self, rows: DataFrame, side: Literal["left", "right"], salt: Sequence[str]) -> DataFrame:
         """Add the tile number. ``salt`` picks a row's part of its own side; it meets all parts of the other."""
+        keyed = rows.withColumn("_block", _block_hash(self.block))
+        if side == "right" and self.wanted is not None:
+            keyed = keyed.join(self.wanted, "_block", "left_semi")
         if self.grids is None:
-            return rows.withColumn(TILE, F.lit(0).cast("long"))
+            return keyed.select(*rows.columns, F.lit(0).cast("long").alias(TILE))
+
         left_parts, right_parts = F.coalesce("_left_parts", F.lit(1)), F.coalesce("_right_parts", F.lit(1))
         own_parts, other_parts = (left_parts, right_parts) if side == "left" else (right_parts, left_parts)
         own, other = F.pmod(F.xxhash64(*salt), own_parts), F.col("_other")
         row, column = (own, other) if side == "left" else (other, own)
         return (
-            rows.withColumn("_block", _block_hash(self.block))
-            .join(self.grids, "_block", "left")
+            keyed.join(self.grids, "_block", "left")
             .withColumn("_other", F.explode(F.sequence(F.lit(0), other_parts - 1)))
             .select(*rows.columns, (row * right_parts + column).alias(TILE))
         )
@@ -62,8 +72,8 @@ class Tiling:
         A bucket holds many whole tiles, which saves a Python call per block. The tiles of one
         block go to consecutive buckets.
         """
-        bucket = F.pmod(F.pmod(_block_hash(self.block), F.lit(self.buckets)) + F.col(TILE), F.lit(self.buckets))
-        bucket = bucket.cast("int").alias("bucket")
+        buckets = F.lit(self.buckets)
+        bucket = F.pmod(F.pmod(_block_hash(self.block), buckets) + F.col(TILE), buckets).cast("int").alias("bucket")
         both = left.select(bucket, F.struct("*").alias("left")).unionByName(
             right.select(bucket, F.struct("*").alias("right")), allowMissingColumns=True
         )
@@ -91,42 +101,21 @@ def plan_tiles(left: DataFrame, right: DataFrame, block: Sequence[str], pair_cos
     ``pair_cost`` is the cost of comparing two rows, as a share of the cost of shuffling one.
     """
     spark = left.sparkSession
-    limit = tile_rows(spark)
-    cores = spark.sparkContext.defaultParallelism
-    small_block = min(_SMALL_BLOCK_ROWS, limit)
-
-    sizes = _block_sizes(left, right, block, limit, small_block, pair_cost)
-    listed = sizes.limit(MAX_BROADCAST_BLOCKS + 1).toArrow()
-    if listed.num_rows <= MAX_BROADCAST_BLOCKS:
-        sizes, totals = F.broadcast(spark.createDataFrame(listed)), listed
-    else:
-        sizes = checkpoint(sizes)
-        totals = sizes.agg(*(F.sum(name).alias(name) for name in sizes.columns if name != "_block")).toArrow()
-    work, shuffled, large, split = (totals[name].to_numpy().sum() for name in ("work", "shuffled", "large", "split"))
-
-    # Cut until a tile is a small share of a core's load, but not until copying costs more than comparing.
-    for_balance = F.least(F.col("work") * (2 * cores / max(work, 1)), F.col("work") / (F.col("right_rows") + 1))
-    right_parts = F.greatest(F.ceil(F.col("right_rows") / limit), F.lit(1))
-    left_parts = F.greatest(F.ceil(F.col("left_rows") / limit), F.ceil(for_balance / right_parts), F.lit(1))
-    grids = sizes.where(F.col("_block").isNotNull() & (left_parts * right_parts > 1)).select(
-        "_block", left_parts.alias("_left_parts"), right_parts.alias("_right_parts")
-    )
-    tasks = min(cores, math.ceil((work + shuffled + 1) / (8 * _SMALL_BLOCK_ROWS)))
-    buckets = tasks * math.ceil((shuffled + 1) / (2 * limit * tasks))
-    most_partitions = max(4 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return Tiling(tuple(block), grids if large else None, bool(split), buckets, min(buckets, most_partitions))
-
-
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], condition: Column | None = None) -> DataFrame:
-    """An inner equi-join that stays even when both sides repeat a key many times."""
-    tiling = plan_tiles(left, right, on, pair_cost=0.05)
-    keys = [*on, TILE]
-    left, right = (
-        tiling.assign(rows, side, rows.columns).repartition(tiling.partitions, *keys)
-        for side, rows in (("left", left), ("right", right))
+    limit, cores = tile_rows(spark), spark.sparkContext.defaultParallelism
+    left_blocks, right_blocks = (side.select(_block_hash(block).alias("_block")) for side in (left, right))
+    sizes, totals = _fixed_with_totals(_block_sizes(left_blocks, right_blocks, limit, pair_cost))
+
+    tasks = min(cores, math.ceil((totals["work"] + totals["shuffled"] + 1) / _SMALL_TASK_COST))
+    buckets = tasks * math.ceil((totals["shuffled"] + 1) / (2 * limit * tasks))
+    mostly_idle = totals["idle"] > max(limit, totals["shuffled"] / 2)
+    return Tiling(
+        block=tuple(block),
+        grids=_grids(sizes, limit, (totals["work"] + 1) / (2 * cores)) if totals["large"] else None,
+        wanted=scratch_table(left_blocks.distinct()) if mostly_idle else None,
+        splits_right=bool(totals["oversize"]),
+        buckets=buckets,
+        partitions=min(buckets, max(4 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))),
     )
-    joined = left.join(right.hint("merge"), keys).drop(TILE)
-    return joined if condition is None else joined.where(condition)
 
 
 def number_groups(tables: Sequence[pa.Table], columns: Sequence[str]) -> list[np.ndarray]:
@@ -146,24 +135,46 @@ def _block_hash(block: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *block)
 
 
-def _block_sizes(
-    left: DataFrame, right: DataFrame, block: Sequence[str], limit: int, small_block: int, pair_cost: float
-) -> DataFrame:
+def _block_sizes(left_blocks: DataFrame, right_blocks: DataFrame, limit: int, pair_cost: float) -> DataFrame:
     """One row per large block, and one with a null hash that sums up all the small ones."""
-    key = _block_hash(block).alias("_block")
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    is_left, left_rows, right_rows = F.col("is_left"), F.col("left_rows"), F.col("right_rows")
+    sides = left_blocks.withColumn("is_left", F.lit(True)).union(right_blocks.withColumn("is_left", F.lit(False)))
     counts = sides.groupBy("_block").agg(
-        F.count_if("is_left").cast("double").alias("left_rows"),
-        F.count_if(~F.col("is_left")).cast("double").alias("right_rows"),
+        F.count_if(is_left).cast("double").alias("left_rows"), F.count_if(~is_left).cast("double").alias("right_rows")
     )
-    left_rows, right_rows = F.col("left_rows"), F.col("right_rows")
     work = left_rows * (1 + right_rows * pair_cost)
-    is_large = work + right_rows > small_block
+    is_large = work + right_rows > min(_SMALL_BLOCK_COST, limit)
     return counts.groupBy(F.when(is_large, F.col("_block")).alias("_block")).agg(
         F.sum(left_rows).alias("left_rows"),
         F.sum(right_rows).alias("right_rows"),
         F.sum(work).alias("work"),
-        F.sum(left_rows + right_rows + 2 * left_rows * right_rows / limit).alias("shuffled"),
+        F.sum(left_rows * _parts(right_rows / limit) + right_rows * _parts(left_rows / limit)).alias("shuffled"),
+        F.sum(F.when(left_rows == 0, right_rows).otherwise(0)).alias("idle"),
         F.count_if(is_large).alias("large"),
-        F.count_if(right_rows > limit).alias("split"),
+        F.count_if(right_rows > limit).alias("oversize"),
     )
+
+
+def _fixed_with_totals(sizes: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """The block sizes in a form that is cheap to join, and the sum of each of their columns."""
+    measures = sizes.drop("_block").columns
+    collected = sizes.limit(MAX_BROADCAST_BLOCKS + 1).toArrow()
+    if collected.num_rows <= MAX_BROADCAST_BLOCKS:
+        sizes = F.broadcast(sizes.sparkSession.createDataFrame(collected))
+    else:
+        sizes = scratch_table(sizes)
+        collected = sizes.agg(*(F.sum(name).alias(name) for name in measures)).toArrow()
+    return sizes, {name: float(collected[name].to_numpy().sum()) for name in measures}
+
+
+def _grids(sizes: DataFrame, limit: int, work_per_tile: float) -> DataFrame:
+    """Cut a block until its tiles fit ``limit``, and on towards ``work_per_tile`` while that outweighs the copying."""
+    tiles = F.col("work") / F.greatest(F.lit(work_per_tile), F.col("right_rows"))
+    right_parts = _parts(F.col("right_rows") / limit)
+    left_parts = _parts(F.greatest(F.col("left_rows") / limit, tiles / right_parts))
+    cut = sizes.where(F.col("_block").isNotNull() & (left_parts * right_parts > 1))
+    return cut.select("_block", left_parts.alias("_left_parts"), right_parts.alias("_right_parts"))
+
+
+def _parts(ratio: Column) -> Column:
+    return F.greatest(F.ceil(ratio), F.lit(1))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from placeknit.functions.text import words
 from placeknit.operators.cascade import WINNER
-from placeknit.operators.lineage import checkpoint
+from placeknit.operators.joins import look_up, salted_join
+from placeknit.operators.lineage import checkpoint, computed_once, scratch_table
 from placeknit.operators.ranking import first_per_key
-from placeknit.operators.tiling import tiled_join
 
 # So many of a probe's words are looked up in a candidate's word mask before the pair is kept.
 _WORDS_PROBED = 6
@@ -25,8 +25,8 @@ def match_exact_keys(incoming: DataFrame, candidates: DataFrame) -> DataFrame:
         first_customer.alias("anywhere"), F.count_distinct("customer_id").alias("n_customers")
     )
     nearby = known.groupBy(*text, "zip").agg(first_customer.alias("nearby"))
-    met = incoming.select("row_id", *text, "zip").join(anywhere, text).join(nearby, [*text, "zip"], "left")
-    return met.select(
+    met = checkpoint(look_up(checkpoint(incoming.select("row_id", *text, "zip")), anywhere, text))
+    return look_up(met, nearby, [*text, "zip"], "left").select(
         "row_id",
         F.coalesce("nearby", "anywhere").alias("customer_id"),
         F.col("nearby").isNotNull().alias("same_zip"),
@@ -54,11 +54,11 @@ def match_weighted_words(incoming: DataFrame, candidates: DataFrame, threshold:
     pairs = _promising_pairs(probes, targets, (threshold - 1e-6) ** 2)
     theirs = targets.select(*WINNER, F.col("words.word").alias("their_words"), F.col("mass").alias("their_mass"))
     shared = _mass(F.filter("words", lambda entry: F.array_contains("their_words", entry["word"])))
-    scored = pairs.join(probes, "probe").join(theirs, "master_row")
-    scored = scored.select("probe", *WINNER, (shared / F.sqrt(F.col("mass") * F.col("their_mass"))).alias("similarity"))
+    cosine = computed_once(shared / F.sqrt(F.col("mass") * F.col("their_mass"))).alias("similarity")
+    scored = pairs.join(probes, "probe").join(theirs, "master_row").select("probe", *WINNER, cosine)
     billionths = F.rint(F.col("similarity") * 1e9)
-    winners = first_per_key(scored, ["probe"], [-billionths, "master_row"]).where(billionths >= round(threshold * 1e9))
-    return rows.join(probe_keys.join(winners, "probe"), "match_key").select("row_id", *WINNER, "similarity")
+    winners = first_per_key(scored.where(billionths >= round(threshold * 1e9)), ["probe"], [-billionths, "master_row"])
+    return look_up(rows, probe_keys.join(winners, "probe"), ["match_key"]).select("row_id", *WINNER, "similarity")
 
 
 def _each_word() -> Column:
@@ -73,12 +73,12 @@ def _word_vectors(keys: DataFrame, ids: list[str], counts: DataFrame, population
     """Each text's ``words``, rarest first, with their squared weights; their sum ``mass``; and a 64-bit word ``mask``."""
     weight = 1 + F.log((1 + population) / (1 + F.coalesce("found_in", F.lit(0))))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash("word"))
-    entries = keys.select(*ids, _each_word()).join(counts, "word", "left")
+    entries = look_up(keys.select(*ids, _each_word()), counts, ["word"], "left")
     entries = entries.select(*ids, F.struct((weight * weight).alias("mass"), "word", bit.alias("bit")).alias("entry"))
     vectors = entries.groupBy(*ids).agg(
         F.sort_array(F.collect_list("entry"), asc=False).alias("words"), F.bit_or("entry.bit").alias("mask")
     )
-    return checkpoint(vectors.withColumn("mass", _mass(F.col("words"))))
+    return scratch_table(vectors.withColumn("mass", _mass(F.col("words"))))
 
 
 def _promising_pairs(probes: DataFrame, targets: DataFrame, least_product: float) -> DataFrame:
@@ -87,7 +87,7 @@ def _promising_pairs(probes: DataFrame, targets: DataFrame, least_product: float
     def leading_words(vectors: DataFrame) -> DataFrame:
         placed = vectors.select("*", F.posexplode("words.word").alias("place", "word"))
         rest = F.slice("words", F.col("place") + 1, F.size("words"))
-        shares = placed.withColumns({"rest": rest, "share": _mass(rest) / F.col("mass")})
+        shares = placed.withColumns({"rest": rest, "share": computed_once(_mass(rest) / F.col("mass"))})
         return shares.where(F.col("share") >= least_product)
 
     following, possible_share = [], F.col("share")
@@ -99,5 +99,5 @@ def _promising_pairs(probes: DataFrame, targets: DataFrame, least_product: float
 
     left = leading_words(probes).select("probe", "word", "share", *following)
     right = leading_words(targets).select("master_row", "word", "mask", F.col("share").alias("their_share"))
-    met = tiled_join(left, right, ["word"], possible_share * F.col("their_share") >= least_product)
-    return met.select("probe", "master_row").distinct()
+    met = salted_join(checkpoint(left), checkpoint(right), ["word"])
+    return met.where(possible_share * F.col("their_share") >= least_product).select("probe", "master_row").distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from placeknit.jobs.crosswalk import Crosswalk
 from placeknit.jobs.master_upkeep import StoredLinks, StoredMaster, deduplicate_master
-from placeknit.operators import duplicates, history
+from placeknit.operators import duplicates, history, near_copies
 from placeknit.operators.cascade import left_unmatched
 from placeknit.operators.lineage import checkpoint
 from placeknit.plans import inputs
@@ -36,7 +36,7 @@ def golden_records(spark: SparkSession, data_dir: str, output: str | None = None
 
 def approx_cross_zip_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-identical customer records under different or missing ZIPs, which ZIP blocking never pairs."""
-    return duplicates.cross_zip_duplicates(inputs.candidates(spark, data_dir))
+    return near_copies.cross_zip_duplicates(inputs.candidates(spark, data_dir))
 
 
 def new_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,14 @@ from pyspark.sql.types import StructType
 from placeknit.operators import tiling
 from placeknit.operators.assignment import match_one_to_one
 from placeknit.operators.graph import connected_components
+from placeknit.operators.joins import BROADCAST_BYTES_SETTING, look_up, salted_join
 from placeknit.operators.ranking import exact_medians, with_position
 from placeknit.plans import cleaning, inputs, linkage
 from tests.awkward_tables import awkward_rows, write_tables
 from tests.brute_force.data import Data
 from tests.brute_force.upkeep import components
 from tests.brute_force.values import grouped
-from tests.support import check_query, configured, rows_of
+from tests.support import assert_same_rows, check_query, configured, rows_of
 
 SEPARATE_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -57,10 +58,26 @@ def test_a_hot_block_is_cut_into_bounded_tiles_that_hold_each_pair_once(spark, m
     assert sum(a * b for a, b in sizes) == sum(ours[key] * theirs[key] for key in ours)
 
 
-def test_a_tiled_join_equals_a_plain_one(spark):
+def test_a_salted_join_equals_a_plain_one(spark):
     left, right = skewed(spark, 300, "a"), skewed(spark, 150, "b")
     with configured(spark, {tiling.TILE_ROWS_SETTING: "20"}):
-        assert sorted(rows_of(tiling.tiled_join(left, right, ["key"]))) == sorted(rows_of(left.join(right, "key")))
+        assert sorted(rows_of(salted_join(left, right, ["key"]))) == sorted(rows_of(left.join(right, "key")))
+
+
+@pytest.mark.parametrize(("limit", "join"), [("1000000", "BroadcastHashJoin"), ("0", "SortMergeJoin")])
+def test_a_look_up_broadcasts_only_a_table_that_is_small(spark, plan_of, limit, join):
+    rows, table = skewed(spark, 300, "a"), spark.range(20).selectExpr("id as key", "-id as b")
+    with configured(spark, {tiling.TILE_ROWS_SETTING: "20", BROADCAST_BYTES_SETTING: limit}):
+        found = look_up(rows, table, ["key"], "left")
+    assert re.search(r"\w+Join", plan_of(found))[0] == join
+    assert_same_rows(rows_of(found), rows_of(rows.join(table, "key", "left")))
+
+
+def test_blocks_that_a_small_batch_does_not_touch_stay_out_of_the_shuffle(spark):
+    batch, master = spark.range(1, 3).toDF("key"), skewed(spark, 3000, "b")
+    with configured(spark, {tiling.TILE_ROWS_SETTING: "100"}):
+        sent = tiling.plan_tiles(batch, master, ["key"], pair_cost=0.001).assign(master, "right", ["b"])
+    assert_same_rows(rows_of(sent.select("key", "b")), rows_of(master.where("key in (1, 2)")))
 
 
 def test_components_of_long_chains_and_hubs(spark, frame):
