@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from placeknit.jobs.csv_linkage import CsvInput, link_csv_files
 from placeknit.operators.cleaning import DEFAULT_DECIMALS
+from placeknit.operators.lineage import removing_scratch_tables
 from placeknit.operators.matching import MatchSettings
 from placeknit.plans import catalog
 from placeknit.roles import LocationColumns
@@ -29,7 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("placeknit").setLevel(logging.INFO)
     try:
-        options.command(options)
+        with removing_scratch_tables():
+            options.command(options)
     except (ValueError, FileExistsError) as problem:
         parser.exit(2, f"{parser.prog}: error: {problem}\n")
 
@@ -42,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a ready-made query and store its result as Parquet")
     run.add_argument("query", choices=list(catalog()), metavar="QUERY", help="one of those shown by 'list'")
     run.add_argument("--data", required=True, help="the folder that holds the input tables")
-    run.add_argument("--output", required=True, help="the folder for the result and for the tables that the query keeps")
+    run.add_argument("--output", required=True, help="the folder for the result and the query's own tables")
     run.set_defaults(command=_run)
 
     commands.add_parser("list", help="show the ready-made queries").set_defaults(command=_list)
@@ -53,7 +55,7 @@ def _add_link_options(link: argparse.ArgumentParser) -> None:
     link.set_defaults(command=_link)
     link.add_argument("--master", "--input_customers", required=True, help="CSV file or folder of known customers")
     link.add_argument("--incoming", "--input_unmatched", required=True, help="CSV file or folder of locations to link")
-    link.add_argument("--output", "--matched_results", required=True, help="folder for the result; replaces an earlier one")
+    link.add_argument("--output", "--matched_results", required=True, help="folder of the result, which is replaced")
     link.add_argument("--keep_all", action="store_true", help="write unmatched rows too")
     link.add_argument("--prefix", default="", help="put before the names of the match columns")
     link.add_argument("--single_line", action="store_true", help="no value holds a line break, so files can be split")
@@ -71,7 +73,7 @@ def _add_link_options(link: argparse.ArgumentParser) -> None:
     tiers.add_argument("--lat_long_tolerance", type=float, default=DEFAULT_DECIMALS, help="decimals of a geo cell")
     tiers.add_argument("--geo_threshold", type=float, default=usual.geo_threshold, help="default: %(default)s")
     tiers.add_argument("--address_threshold", type=float, default=usual.address_threshold, help="default: %(default)s")
-    tiers.add_argument("--name_threshold", type=float, help="also match on the name alone within a ZIP, from this score")
+    tiers.add_argument("--name_threshold", type=float, help="also match by name alone within a ZIP, from here on")
     tiers.add_argument("--cross_zip", action="store_true", help="also match on name and address across all ZIPs")
     tiers.add_argument("--zip_order", action="store_true", help="give the first-hit links of a ZIP-by-ZIP matcher")
 

@@ -24,6 +24,11 @@ def gram_hashes(text: Column, width: int) -> Column:
     return hash_grams(text)
 
 
+def widest_shared_gram(threshold: float) -> int:
+    """The width, up to 4, of the longest grams of which any two texts that reach ``threshold`` share some."""
+    return max(width for width in range(1, 5) if _shared_per_character(threshold, width) >= 0)
+
+
 def rare_grams(text: Column, threshold: float, width: int, frequency: np.ndarray) -> Column:
     """Gram hashes of which two texts that reach ``threshold`` always share one.
 
@@ -32,7 +37,7 @@ def rare_grams(text: Column, threshold: float, width: int, frequency: np.ndarray
     at the frequent end of any fixed order (Chaudhuri, Ganti and Kaushik, 2006). ``frequency`` gives
     the order by hash slot; it affects only the cost.
     """
-    shared_per_character = (2 * width - 1) * threshold / 200 - (width - 1)
+    shared_per_character = _shared_per_character(threshold, width)
     if width < 2 or shared_per_character < 0:
         raise ValueError(f"texts that score {threshold} need not share a run of {width} characters")
 
@@ -78,6 +83,10 @@ def gram_bitmap(text: Column, width: int, words: int) -> Column:
     return set_bits(text)
 
 
+def _shared_per_character(threshold: float, width: int) -> float:
+    return (2 * width - 1) * threshold / 200 - (width - 1)
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     values = (values + _GOLDEN_RATIO) * _GOLDEN_RATIO
     return values ^ (values >> np.uint64(32))

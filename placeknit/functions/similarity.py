@@ -54,7 +54,9 @@ class TextBatch:
         """
         pair, lag = expand_ranges(np.zeros_like(words), words)
         piece_starts = self.starts[pattern][pair] + lag * _WORD_BITS
-        masks, first_mask = self._masks(piece_starts, np.minimum(self.lengths[pattern][pair] - lag * _WORD_BITS, _WORD_BITS))
+        piece_lengths = np.minimum(self.lengths[pattern][pair] - lag * _WORD_BITS, _WORD_BITS)
+        masks, first_mask = self._masks(piece_starts, piece_lengths)
+
         lengths, cursor, most_lag = self.lengths[scanned][pair], self.starts[scanned][pair] - lag, lag.max()
         states, carries = np.full(len(pair), _FULL_WORD), np.zeros(len(pair) + 1, np.uint64)
         for step, n in enumerate(np.searchsorted(-lengths, most_lag - np.arange(lengths[0] + most_lag))):

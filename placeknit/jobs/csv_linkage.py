@@ -38,7 +38,7 @@ class CsvInput:
             return scratch_table(table.withColumn(key, column(key).cast("bigint")))
         replace(self.columns, row=self.columns.zip).check(table, side)
         if key.lower() in map(str.lower, table.columns):
-            raise ValueError(f"the {side} file has a column {key}: declare it as the key, or number rows under another name")
+            raise ValueError(f"the {side} file already has a column {key}; declare it as the key or rename it")
         return read_csv(spark, self.path, multiline=self.multiline, position=key)
 
 

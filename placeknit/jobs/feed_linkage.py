@@ -12,13 +12,20 @@ from pyspark.sql import functions as F
 from placeknit.operators.cascade import ADDRESS_IN_ZIP, GEO_CELL, MATCH_COLUMNS, link
 from placeknit.operators.cleaning import clean_locations, geo_cell
 from placeknit.operators.lineage import checkpoint, scratch_table
-from placeknit.sources.feeds import FEED_COLUMNS, bind_columns, check_feeds, invalid_settings, parse_records, rejected_records
+from placeknit.sources.feeds import (
+    FEED_COLUMNS,
+    bind_columns,
+    check_feeds,
+    invalid_settings,
+    parse_records,
+    rejected_records,
+)
 from placeknit.sources.folders import Folder
 from placeknit.sources.stored import save_table
 
 logger = logging.getLogger(__name__)
 
-# Feeds are read one partition of settings at a time, and linked in groups of this size.
+# So many feeds share one join with the master.
 _FEEDS_AT_ONCE = 100
 
 _RESULT_COLUMNS = ("record_id", "feed", *MATCH_COLUMNS)
@@ -78,10 +85,12 @@ def _link_together(group: Sequence[Row], feeds: DataFrame, records: DataFrame, c
     tiers, cells = [], []
     for decimals in sorted({feed.decimals for feed in group}):
         tiers.append(replace(GEO_CELL, block=("zip", f"lat{decimals}", f"lon{decimals}")))
-        candidates = candidates.withColumns({f"{axis}{decimals}": value for axis, value in geo_cell(decimals).items()})
-        cells += [F.when(F.col("decimals") == decimals, F.col(axis)).alias(f"{axis}{decimals}") for axis in ("lat", "lon")]
+        for axis, rounded in geo_cell(decimals).items():
+            candidates = candidates.withColumn(f"{axis}{decimals}", rounded)
+            cells.append(F.when(F.col("decimals") == decimals, F.col(axis)).alias(f"{axis}{decimals}"))
     match_key = F.when(F.col("address_col").isNotNull(), F.col("match_key")).alias("match_key")
-    rows = rows.select(F.col("record_id").alias("row_id"), "feed", "field_values", "keep_all", "zip", "name", match_key, *cells)
+    rows = rows.withColumnRenamed("record_id", "row_id")
+    rows = rows.select("row_id", "feed", "field_values", "keep_all", "zip", "name", match_key, *cells)
     linked = link(rows, candidates, [*tiers, ADDRESS_IN_ZIP]).where(F.col("is_matched") | F.col("keep_all"))
     linked = linked.withColumnRenamed("row_id", "record_id").select(*_RESULT_COLUMNS, "field_values")
     return scratch_table(linked.sortWithinPartitions("feed"))

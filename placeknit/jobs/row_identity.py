@@ -10,8 +10,10 @@ from placeknit.operators.matching import match_locations
 from placeknit.roles import INCOMING_COLUMNS, MASTER_COLUMNS, LocationColumns
 from placeknit.sources.folders import Folder
 
+KEYLESS_COLUMNS = replace(INCOMING_COLUMNS, row="new_id")
 
-def store_with_ids(rows: DataFrame, path: str, name: str = "new_id") -> DataFrame:
+
+def store_with_ids(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Store the rows with a unique id each, equal rows too, and return them as stored.
 
     Generated ids change whenever a task runs again, so only the stored copy may be used further.
@@ -28,8 +30,9 @@ def link_without_key(
     incoming: DataFrame,
     path: str,
     master_columns: LocationColumns = MASTER_COLUMNS,
-    incoming_columns: LocationColumns = replace(INCOMING_COLUMNS, row="new_id"),
+    incoming_columns: LocationColumns = KEYLESS_COLUMNS,
 ) -> DataFrame:
     """Store the incoming rows at ``path`` with ids in the ``row`` role; return them, still raw, with their matches."""
     stored = store_with_ids(incoming, path, incoming_columns.row)
-    return attach_matches(stored, match_locations(master, stored, master_columns, incoming_columns), incoming_columns.row)
+    matches = match_locations(master, stored, master_columns, incoming_columns)
+    return attach_matches(stored, matches, incoming_columns.row)

@@ -50,38 +50,10 @@ class AddressModel:
     @classmethod
     def fit(cls, rows: DataFrame, address: str) -> "AddressModel":
         """Learn from the distinct tidy addresses. Only counts of bounded size are collected."""
-        text = F.col("text")
         distinct = rows.select(F.array_join(words(F.col(address)), " ").alias("text")).distinct()
-        readings = (
-            F.when(text.rlike(pattern), F.array(*(F.regexp_extract(text, pattern, group + 1) for group in range(_STATES))))
-            for pattern in _TIDY_PATTERNS
-        )
-        tidy = checkpoint(distinct.select(F.transform(F.coalesce(*readings), _terms).alias("terms"))).dropna()
-
-        labelled = tidy.select(F.posexplode("terms").alias("state", "term")).withColumn("term", F.explode("term"))
-        # A word that opens a bracket here may well stand without one elsewhere.
-        forms = F.array_distinct(F.array("term", F.regexp_replace("term", r"^\((?=.)", "")))
-        labelled = labelled.withColumn("term", F.explode(forms))
-        per_state = F.array(*(F.count_if(F.col("state") == state) for state in range(_STATES)))
-        frequent = labelled.groupBy("term").agg(per_state.alias("counts"), F.count("*").alias("total"))
-        terms = frequent.orderBy(F.desc("total"), "term").limit(_VOCABULARY_SIZE).toArrow().to_pydict()
-        seen = np.array(terms["counts"], float).reshape(-1, _STATES)
-        # The more different terms a state has shown, the likelier it is to show a new one (Witten and Bell, 1991).
-        emissions = np.vstack([seen, (seen > 0).sum(axis=0)]) + _SMOOTHING
-
-        path = F.flatten(F.transform("terms", lambda part, state: F.array_repeat(state, F.size(part))))
-        edge = F.lit([_STATES])
-        walked = tidy.select(F.inline(F.arrays_zip(F.concat(edge, path), F.concat(path, edge))))
-        steps = np.triu(np.ones((_STATES + 1, _STATES + 1)))
-        steps[-1] = 1
-        for before, after, count in walked.groupBy(*walked.columns).count().collect():
-            steps[before, after] += count
-        with np.errstate(divide="ignore"):
-            return cls(
-                np.log(steps / steps.sum(axis=1, keepdims=True)),
-                {term: number for number, term in enumerate(terms["term"])},
-                np.log(emissions / emissions.sum(axis=0)),
-            )
+        parts = F.coalesce(*(_parts_by(pattern, F.col("text")) for pattern in _TIDY_PATTERNS))
+        tidy = checkpoint(distinct.select(F.transform(parts, _terms).alias("terms"))).dropna()
+        return cls(_learn_steps(tidy), *_learn_emissions(tidy))
 
     def split(self, rows: DataFrame, address: str) -> DataFrame:
         """Add the ``FIELDS``, null where absent, and ``core_address``: number and street, cleaned for scoring."""
@@ -97,7 +69,8 @@ class AddressModel:
             own_words = F.filter("_words", lambda _, place: F.get("_states", place).isin(states))
             return non_empty(F.rtrim(F.array_join(own_words, " "), F.lit(",")))
 
-        tagged = rows.withColumns({"_words": words(F.col(address)), "_states": likeliest_states(_terms(F.col(address)))})
+        text = F.col(address)
+        tagged = rows.withColumns({"_words": words(text), "_states": likeliest_states(_terms(text))})
         parsed = tagged.withColumns({name: field(name) for name in FIELDS}).drop("_words", "_states")
         return parsed.withColumn("core_address", clean_address(F.concat_ws(" ", "house_number", "street")))
 
@@ -114,6 +87,45 @@ class AddressModel:
         return path[::-1]
 
 
+def _learn_steps(tidy: DataFrame) -> np.ndarray:
+    """Count the steps between the states of neighbouring words. Any step forward stays possible."""
+    path = F.flatten(F.transform("terms", lambda part, state: F.array_repeat(state, F.size(part))))
+    edge = F.lit([_STATES])
+    walked = tidy.select(F.inline(F.arrays_zip(F.concat(edge, path), F.concat(path, edge))))
+    steps = np.triu(np.ones((_STATES + 1, _STATES + 1)))
+    steps[-1] = 1
+    for before, after, count in walked.groupBy(*walked.columns).count().collect():
+        steps[before, after] += count
+    with np.errstate(divide="ignore"):
+        return np.log(steps / steps.sum(axis=1, keepdims=True))
+
+
+def _learn_emissions(tidy: DataFrame) -> tuple[dict[str, int], np.ndarray]:
+    """Count how often each of the most frequent terms occurs in each state."""
+    labelled = tidy.select(F.posexplode("terms").alias("state", "term")).withColumn("term", F.explode("term"))
+    # A word that opens a bracket here may well stand without one elsewhere.
+    forms = F.array_distinct(F.array("term", F.regexp_replace("term", r"^\((?=.)", "")))
+    per_state = F.array(*(F.count_if(F.col("state") == state) for state in range(_STATES)))
+    frequent = (
+        labelled.withColumn("term", F.explode(forms))
+        .groupBy("term")
+        .agg(per_state.alias("counts"), F.count("*").alias("total"))
+        .orderBy(F.desc("total"), "term")
+        .limit(_VOCABULARY_SIZE)
+        .collect()
+    )
+    seen = np.array([row.counts for row in frequent], float).reshape(-1, _STATES)
+    # The more different terms a state has shown, the likelier it is to show a new one (Witten and Bell, 1991).
+    emissions = np.vstack([seen, (seen > 0).sum(axis=0)]) + _SMOOTHING
+    return {row.term: number for number, row in enumerate(frequent)}, np.log(emissions / emissions.sum(axis=0))
+
+
+def _parts_by(pattern: str, text: Column) -> Column:
+    """The text of each state, if the pattern fits."""
+    groups = (F.regexp_extract(text, pattern, state + 1) for state in range(_STATES))
+    return F.when(text.rlike(pattern), F.array(*groups))
+
+
 def _terms(text: Column) -> Column:
     """One term per word: in lower case, with 9 for any number, and with punctuation only in first place."""
     numbered = F.regexp_replace(F.lower(F.array_join(words(text), " ")), "[0-9]+", "9")

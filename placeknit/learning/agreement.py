@@ -5,6 +5,8 @@ Nearly all pairs agree in nothing, so they are never formed. Block sizes and sim
 distinct values count the pairs that agree in *at least* certain fields, and subtraction gives the rest.
 """
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -68,11 +70,12 @@ def count_agreements(incoming: DataFrame, candidates: DataFrame) -> np.ndarray:
 def _weighted_values(incoming: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per side and ZIP or cell, the distinct names, addresses and combinations of both, with their ``rows``."""
     keys = blocking_keys()
-    rows = both_sides(candidates, incoming, "name", "address", "match_key", F.array(keys["zip"], keys["cell"]).alias("blocks"))
+    blocks = F.array(keys["zip"], keys["cell"]).alias("blocks")
+    rows = both_sides(candidates, incoming, "name", "address", "match_key", blocks)
     blocked = rows.select("*", F.posexplode("blocks").alias(*_BLOCK), F.struct("name", "address").alias("parts"))
     shared, values = ["side", *_BLOCK], (["name"], ["address"], ["match_key", "parts"])
     sets = [shared + columns for columns in values]
-    grouped = blocked.where(F.col("block").isNotNull()).groupingSets(sets, *sum(values, shared))
+    grouped = blocked.where(F.col("block").isNotNull()).groupingSets(sets, *chain(shared, *values))
     return grouped.agg(F.count("*").alias("rows"))
 
 

@@ -61,9 +61,11 @@ def pairs_to_review(scored: DataFrame, reviews: DataFrame, budget: int = 500) ->
     doubt = 1 - F.abs(2 * F.col("probability") - 1)
     lesson = F.transform(F.array("features.*"), lambda value: F.rint(value * 4).cast("int"))
     pairs = unreviewed.select("row_id", *WINNER, "probability", doubt.alias("uncertainty"), lesson.alias("lesson"))
-    weight = F.count("*").alias("similar_pairs"), F.sum(F.col("uncertainty").cast("decimal(10, 9)")).cast("double").alias("priority")
-    lessons = first_per_key(pairs, ["lesson"], [-F.col("uncertainty"), *PAIR], *weight).drop("lesson")
+    # A decimal sum does not depend on the order of its terms, so every run chooses the same pairs.
+    priority = F.sum(F.col("uncertainty").cast("decimal(10, 9)")).cast("double").alias("priority")
+    most_doubtful = [-F.col("uncertainty"), *PAIR]
+    lessons = first_per_key(pairs, ["lesson"], most_doubtful, F.count("*").alias("similar_pairs"), priority)
     by_priority = [-F.col("priority"), *PAIR]
-    chosen = first_per_key(lessons, ["row_id"], by_priority).orderBy(*by_priority).limit(budget)
+    chosen = first_per_key(lessons.drop("lesson"), ["row_id"], by_priority).orderBy(*by_priority).limit(budget)
     ranked = with_position(chosen, by_priority, "review_rank")
     return ranked.select(F.col("review_rank").cast("int"), *chosen.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from placeknit.functions.text import words
 from placeknit.operators.evaluation import blocking_costs, blocking_coverage, field_score, verdicts, with_both_rows
 from placeknit.operators.ranking import first_per_key
-from placeknit.operators.totals import total
+from placeknit.operators.totals import stacked, total
 
 _RULE_ORDER = pa.schema(
     {
@@ -34,9 +34,8 @@ def learn_thresholds(incoming: DataFrame, master: DataFrame, reviews: DataFrame)
         incoming.select("row_id", "source_system", "match_key"),
         master.select("master_row", "match_key"),
     )
-    scored = pairs.select(
-        "incoming.source_system", is_held_out().alias("held_out"), "verdict", F.floor(field_score("match_key")).alias("score")
-    )
+    score = F.floor(field_score("match_key")).alias("score")
+    scored = pairs.select("incoming.source_system", is_held_out().alias("held_out"), "verdict", score)
     histogram = scored.groupBy(*scored.columns).count()
     predicted, verdict, held_out = F.col("score") >= F.col("threshold"), F.col("verdict"), F.col("held_out")
 
@@ -58,13 +57,15 @@ def learn_thresholds(incoming: DataFrame, master: DataFrame, reviews: DataFrame)
     return first_per_key(trained, ["source_system"], [-F.col("train_f1"), -F.col("threshold")])
 
 
-def learn_word_variants(incoming: DataFrame, master: DataFrame, reviews: DataFrame, least_masters: int = 2) -> DataFrame:
+def learn_word_variants(
+    incoming: DataFrame, master: DataFrame, reviews: DataFrame, least_masters: int = 2
+) -> DataFrame:
     """Words that stand for each other: the only difference between the two texts of confirmed pairs."""
     fields = ("name", "address")
     confirmed = verdicts(reviews).where("verdict")
     pairs = with_both_rows(confirmed, incoming.select("row_id", *fields), master.select("master_row", *fields))
-    stacked = [value for field in fields for value in (F.lit(field), F.col("incoming")[field], F.col("master")[field])]
-    texts = pairs.select("master_row", F.stack(F.lit(len(fields)), *stacked).alias("field", "a", "b"))
+    per_field = stacked("field", {field: {"a": f"incoming.{field}", "b": f"master.{field}"} for field in fields})
+    texts = pairs.select("master_row", per_field)
     aligned = texts.withColumns({side: words(F.col(side)) for side in "ab"})
     aligned = aligned.where((F.array_size("a") == F.array_size("b")) & (F.array_size("a") >= 2))
     differing = aligned.withColumn("places", F.filter(F.arrays_zip("a", "b"), lambda place: place["a"] != place["b"]))

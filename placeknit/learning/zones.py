@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from placeknit.operators.lineage import checkpoint, scratch_table
 from placeknit.operators.ranking import top_per_key
 from placeknit.operators.spatial import located
+from placeknit.operators.totals import total
 
 # Each region's first centers come from this many of its points; all points then refine them.
 _SEED_POINTS = 1000
@@ -30,50 +31,55 @@ def delivery_zones(master: DataFrame, zones: int = 8, misplaced_share: float = 0
     def first_centers(points: pa.Table) -> pa.Table:
         return _seed(zones, points)
 
-    centers = sample.groupBy("region").applyInArrow(first_centers, _CENTERS)
-    zone, _ = _closest("centers")
-    state = scratch_table(centers.withColumns({"means": F.col("centers"), "is_done": F.lit(False)}))
+    seeds = sample.groupBy("region").applyInArrow(first_centers, _CENTERS)
+    state = scratch_table(seeds.withColumns({"means": F.col("centers"), "is_done": F.lit(False)}))
     while not (unfinished := state.where(~F.col("is_done"))).isEmpty():
-        centers = unfinished.select("region", F.col("means").alias("centers"))
-        moved = scratch_table(_move_centers(places, centers))
-        misplaced = F.sum(F.when(zone != _closest("means")[0], F.col("weight")).otherwise(0))
-        settled = places.join(moved, "region").groupBy("region").agg(
-            (F.every("is_complete") & (misplaced <= F.sum("weight") * misplaced_share)).alias("is_done")
-        )
-        state = scratch_table(state.where("is_done").unionByName(moved.drop("is_complete").join(settled, "region")))
-
-    zoned = rows.join(state, "region").withColumn("zone", zone)
+        moved = scratch_table(_move_centers(places, unfinished.select("region", F.col("means").alias("centers"))))
+        is_misplaced = _nearest_zone("centers") != _nearest_zone("means")
+        is_stable = total(F.when(is_misplaced, F.col("weight"))) <= F.sum("weight") * misplaced_share
+        checked = places.join(moved, "region").groupBy("region").agg(is_stable.alias("is_stable"))
+        is_done = (F.col("is_complete") & F.col("is_stable")).alias("is_done")
+        stepped = moved.join(checked, "region").select("region", "centers", "means", is_done)
+        state = scratch_table(state.where("is_done").unionByName(stepped))
+
     mean = F.element_at("means", F.col("zone"))
-    return zoned.select("master_row", "region", "zone", mean["lat"].alias("zone_latitude"), mean["lon"].alias("zone_longitude"))
+    zoned = rows.join(state, "region").withColumn("zone", _nearest_zone("centers"))
+    return zoned.select(
+        "master_row", "region", "zone", mean["lat"].alias("zone_latitude"), mean["lon"].alias("zone_longitude")
+    )
 
 
-def _closest(centers: str) -> tuple[Column, Column]:
-    """The number, from 1, of the center nearest to ``point``, and the distance to it in degrees."""
+def _distances(centers: str) -> Column:
+    """From ``point`` to each center, in degrees."""
     lat, lon = F.col("point.lat"), F.col("point.lon")
-    distances = F.transform(centers, lambda center: F.hypot(center["lat"] - lat, center["lon"] - lon))
-    return F.array_position(distances, F.array_min(distances)).cast("int"), F.array_min(distances)
+    return F.transform(centers, lambda center: F.hypot(center["lat"] - lat, center["lon"] - lon))
 
 
-def _move_centers(places: DataFrame, centers: DataFrame) -> DataFrame:
-    """Add each region's zone ``means``. If a zone has run empty, it starts anew at the most remote point."""
-    zone, distance = _closest("centers")
-    assigned = places.join(centers, "region").select("region", "point", "weight", zone.alias("zone"), distance.alias("apart"))
+def _nearest_zone(centers: str) -> Column:
+    distances = _distances(centers)
+    return F.array_position(distances, F.array_min(distances)).cast("int")
 
-    def mean(axis: str) -> Column:
-        # Decimal sums do not depend on the order of rows, so every run finds the same zones.
-        value = F.col("point")[axis]
-        summed = F.sum(value.cast("decimal(20, 16)") * F.col("weight").cast("decimal(13, 0)")).cast("double")
-        return F.greatest(F.least(summed / F.sum("weight"), F.max(value)), F.min(value)).alias(axis)
 
-    zones = assigned.groupBy("region", "zone").agg(
-        F.struct(mean("lat"), mean("lon")).alias("mean"), F.max(F.struct("apart", "point")).alias("remote")
-    )
+def _move_centers(places: DataFrame, centers: DataFrame) -> DataFrame:
+    """Add each region's zone ``means``. If a zone has run empty, it starts anew at the most remote point."""
+    remoteness = F.struct(F.array_min(_distances("centers")), "point")
+    members = places.join(centers, "region").groupBy("region", _nearest_zone("centers").alias("zone"))
+    zones = members.agg(F.struct(_mean("lat"), _mean("lon")).alias("mean"), F.max(remoteness).alias("remote"))
     regions = zones.groupBy("region").agg(
-        F.map_from_entries(F.collect_list(F.struct("zone", "mean"))).alias("found"), F.max("remote").alias("remote")
+        F.map_from_entries(F.collect_list(F.struct("zone", "mean"))).alias("found"),
+        F.max("remote")["point"].alias("remote"),
+    )
+    means = F.transform("centers", lambda _, place: F.coalesce(F.try_element_at("found", place + 1), "remote"))
+    return regions.join(centers, "region").select(
+        "region", "centers", means.alias("means"), (F.size("found") == F.size("centers")).alias("is_complete")
     )
-    means = F.transform("centers", lambda _, place: F.coalesce(F.try_element_at("found", place + 1), F.col("remote.point")))
-    is_complete = F.size("found") == F.size("centers")
-    return regions.join(centers, "region").select("region", "centers", means.alias("means"), is_complete.alias("is_complete"))
+
+
+def _mean(axis: str) -> Column:
+    """The weighted mean. A decimal sum does not depend on the order of rows, so every run finds the same zones."""
+    value = F.col("point")[axis]
+    summed = F.sum(value.cast("decimal(20, 16)") * F.col("weight").cast("decimal(13, 0)")).cast("double")
+    return F.greatest(F.least(summed / F.sum("weight"), F.max(value)), F.min(value)).alias(axis)
 
 
 def _seed(zones: int, sample: pa.Table) -> pa.Table:

@@ -58,7 +58,8 @@ def top_candidates(incoming: DataFrame, candidates: DataFrame, count: int = 3, t
 def ambiguous_matches(incoming: DataFrame, candidates: DataFrame) -> DataFrame:
     """The matches whose deciding tier accepts further customers, with the strongest of these rivals."""
     members = checkpoint(spellings(incoming, "row_id"))
-    pairs = similar_spellings(checkpoint(members.select("spelling").distinct()), checkpoint(customer_spellings(candidates)))
+    reported = checkpoint(members.select("spelling").distinct())
+    pairs = similar_spellings(reported, checkpoint(customer_spellings(candidates)))
     by_score = [-F.col("match_score"), "master_row"]
     accepted = checkpoint(first_per_key(pairs.drop("other_spelling"), ["spelling", "customer_id"], by_score))
     rivals = accepted.groupBy("spelling").agg((F.count("*") - 1).alias("n_rivals"))
@@ -77,7 +78,7 @@ def ambiguous_matches(incoming: DataFrame, candidates: DataFrame) -> DataFrame:
     return first_per_key(per_tier, ["row_id"], [tier_number(STANDARD_TIERS)]).where(F.col("n_rivals") > 0)
 
 
-def verdicts_of_both_tiers(incoming: DataFrame, candidates: DataFrame, threshold: float | None = None) -> DataFrame:
+def winners_side_by_side(incoming: DataFrame, candidates: DataFrame, threshold: float | None = None) -> DataFrame:
     """Side by side, the customer and score that each standard tier gives a row on its own."""
     tiers = [tier if threshold is None else replace(tier, threshold=threshold) for tier in STANDARD_TIERS]
     winners = best_per_tier(incoming.select("row_id", *MATCH_FIELDS), candidates, tiers, ["row_id"], WINNER)
@@ -92,7 +93,7 @@ def verdicts_of_both_tiers(incoming: DataFrame, candidates: DataFrame, threshold
 
 def tier_conflicts(incoming: DataFrame, candidates: DataFrame) -> DataFrame:
     """The rows whose coordinates point to one customer and whose address points to another."""
-    return verdicts_of_both_tiers(incoming, candidates).where(F.col("geo_customer_id") != F.col("address_customer_id"))
+    return winners_side_by_side(incoming, candidates).where(F.col("geo_customer_id") != F.col("address_customer_id"))
 
 
 def distant_matches(incoming: DataFrame, candidates: DataFrame, beyond_m: float = 1000.0) -> DataFrame:

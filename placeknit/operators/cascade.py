@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from itertools import groupby
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from placeknit.operators.cleaning import CELL
 from placeknit.operators.lineage import checkpoint
 from placeknit.operators.similarity_join import MATCH_SCHEMA, Tier, best_matches
+from placeknit.operators.text_search import search_best
 
 GEO_CELL = Tier("lat-long", "name", 80, CELL)
 ADDRESS_IN_ZIP = Tier("address-zip", "match_key", 85, ("zip",))
@@ -27,24 +28,29 @@ def link(
     """Every incoming row, known by ``row_id``, with its match and ``is_matched``.
 
     The winner's columns in ``carry`` are added; the first of them breaks ties. Neighbouring tiers
-    that stay within a ZIP share one shuffle. A tier across ZIPs is far dearer, so it gets its own
+    with a block share one shuffle, by ZIP. A tier without one is far dearer, so it gets its own
     join, and only the rows that are still unmatched. All incoming columns travel through the
     shuffle: select the ones you need first.
     """
     candidates = candidates.where(F.col("zip").isNotNull())
-    stages = [list(stage) for _, stage in groupby(tiers, lambda tier: "zip" in tier.block)]
-    if not stages:
+    if not tiers:
         fields = [*MATCH_SCHEMA, *(candidates.schema[name] for name in carry)]
         nulls = {field.name: F.lit(None).cast(field.dataType) for field in fields}
         return incoming.withColumns({**nulls, "is_matched": F.lit(False)})
 
-    is_matched = F.col("match_type").isNotNull()
-    linked = best_matches(incoming, candidates, stages[0], ["row_id"], carry)
-    for stage in stages[1:]:
-        linked = checkpoint(linked)
-        remainder = linked.where(~is_matched).select(*incoming.columns)
-        linked = linked.where(is_matched).unionByName(best_matches(remainder, candidates, stage, ["row_id"], carry))
-    return linked.withColumn("is_matched", is_matched)
+    blocked = list(takewhile(lambda tier: tier.block, tiers))
+    if blocked:
+        linked = best_matches(incoming, candidates, blocked, ["row_id"], carry)
+    else:
+        linked = search_best(incoming, candidates, tiers[0], ["row_id"], carry)
+    linked = linked.withColumn("is_matched", F.col("match_type").isNotNull())
+
+    later_tiers = tiers[max(len(blocked), 1) :]
+    if not later_tiers:
+        return linked
+    linked = checkpoint(linked)
+    remainder = linked.where(~F.col("is_matched")).select(*incoming.columns)
+    return linked.where("is_matched").unionByName(link(remainder, candidates, later_tiers, carry))
 
 
 def left_unmatched(incoming: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -87,7 +87,8 @@ def blocking_costs(incoming: DataFrame, master: DataFrame) -> DataFrame:
     """How many ``pairs`` each rule would keep. They are counted from block sizes, never formed."""
     keys = blocking_keys()
     keyed = both_sides(master, incoming, *(key.alias(rule) for rule, key in keys.items()))
-    blocks = keyed.unpivot("side", list(keys), "rule_name", "key").dropna().groupBy("rule_name", "key").agg(*rows_per_side())
+    filed = keyed.unpivot("side", list(keys), "rule_name", "key").dropna()
+    blocks = filed.groupBy("rule_name", "key").agg(*rows_per_side())
     pairs = total(F.col("master_rows") * F.col("incoming_rows")).alias("pairs")
     return with_groups(blocks, "rule_name", list(keys)).groupBy("rule_name").agg(pairs)
 
@@ -104,7 +105,8 @@ def blocking_coverage(incoming: DataFrame, master: DataFrame, reviews: DataFrame
 
 def blocking_quality(incoming: DataFrame, master: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each blocking rule's cost in pairs, and the share of the confirmed pairs that it keeps."""
-    coverage = blocking_coverage(incoming, master, reviews).withColumn("rule_name", F.explode(F.lit(list(blocking_keys()))))
+    each_rule = F.explode(F.lit(list(blocking_keys())))
+    coverage = blocking_coverage(incoming, master, reviews).withColumn("rule_name", each_rule)
     kept = total(F.when(F.array_contains("rules", F.col("rule_name")), F.col("true_pairs")))
     return blocking_costs(incoming, master).join(coverage, "rule_name", "left").groupBy("rule_name", "pairs").agg(
         kept.alias("true_pairs_kept"), F.try_divide(kept, F.sum("true_pairs")).alias("pair_recall")

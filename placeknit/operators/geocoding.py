@@ -98,8 +98,8 @@ def match_repaired_zip(incoming: DataFrame, candidates: DataFrame, postal_areas:
     missed = left_unmatched(incoming.select("row_id", *MATCH_FIELDS, "point"), candidates)
     placed = nearest_postal_area(missed, postal_areas, ZIP_RADIUS_M)
     moved = placed.where(F.col("nearest_zip").isNotNull() & ~F.col("nearest_zip").eqNullSafe(F.col("zip")))
-    moved = moved.withColumnsRenamed({"zip": "old_zip", "nearest_zip": "zip"}).select("row_id", "old_zip", *MATCH_FIELDS)
-    return link(checkpoint(moved), candidates).select(
+    moved = moved.withColumnsRenamed({"zip": "old_zip", "nearest_zip": "zip"})
+    return link(checkpoint(moved.select("row_id", "old_zip", *MATCH_FIELDS)), candidates).select(
         "row_id", "old_zip", F.col("zip").alias("new_zip"), "customer_id", "match_score", "match_type"
     )
 
@@ -121,8 +121,8 @@ def propose_coordinates(incoming: DataFrame, candidates: DataFrame, least_points
 
 
 def _areas(postal_areas: DataFrame) -> DataFrame:
-    center = point(F.col("center_latitude"), F.col("center_longitude"))
-    return postal_areas.select(F.col("postal_code").alias("zip"), "town", "state_code", "state_name", center.alias("center"))
+    center = point(F.col("center_latitude"), F.col("center_longitude")).alias("center")
+    return postal_areas.select(F.col("postal_code").alias("zip"), "town", "state_code", "state_name", center)
 
 
 def _near_center(position: Column) -> Column:

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from placeknit.operators.joins import look_up
 from placeknit.operators.lineage import scratch_table
 
-# Arrow batches that a task contracts together; with Spark's default batch size, a million edges.
+# Arrow batches that a task reduces together; with Spark's default batch size, a million edges.
 _BATCHES_AT_ONCE = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node of a two-column table of edges.
 
-    A component is named after an arbitrary one of its nodes. In each pass every task contracts the
-    edges it holds into stars. A node that ends up in several stars joins their roots, and these
+    A component is named after an arbitrary one of its nodes. In each pass every task reduces the
+    edges it holds to stars. A node that ends up in several stars joins their roots, and these
     joins are the next pass's edges. Roots are drawn at random, so even a long chain shrinks by a
     constant share per pass, and a hub costs one edge per task however many it had.
     """

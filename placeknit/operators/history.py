@@ -38,15 +38,15 @@ def starting_state(master: DataFrame) -> DataFrame:
     )
 
 
-def deciding_changes(changes: DataFrame, *totals: Column) -> DataFrame:
+def deciding_changes(changes: DataFrame) -> DataFrame:
     """Each customer's change with the latest ``changed_at``, then the highest ``change_id``.
 
     Deletes stay in the result, so that an older change that comes late cannot revive a customer.
     Applying this to its own output and further changes equals applying it to all changes at once.
     """
     change = F.struct("change_id", "changed_at", "is_deleted", *RECORD_FIELDS)
-    latest = changes.groupBy("customer_id").agg(F.max_by(change, F.struct("changed_at", "change_id")).alias("latest"), *totals)
-    return latest.select("customer_id", "latest.*", *latest.columns[2:])
+    latest = F.max_by(change, F.struct("changed_at", "change_id")).alias("latest")
+    return changes.groupBy("customer_id").agg(latest).select("customer_id", "latest.*")
 
 
 def as_candidates(state: DataFrame) -> DataFrame:

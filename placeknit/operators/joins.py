@@ -29,14 +29,25 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     return left.join(right.hint("merge"), keys, how).drop(TILE)
 
 
-def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows that may repeat a key very often to a table with few rows per key.
+class LookupTable:
+    """A table with few rows per key, for joins with rows that may repeat a key very often.
 
-    The table is stored and measured first. A small one is broadcast, and a large one joined with
-    salt. Adaptive execution is no substitute: it does not split a hot key when the other side of the
-    join is an aggregate by that key, which is the usual case here.
+    It is stored and measured first. A small one is broadcast, and a large one joined with salt.
+    Adaptive execution is no substitute: it does not split a hot key when the other side of the join
+    is an aggregate by that key, which is the usual case here.
     """
-    table, size = measured_scratch_table(table)
-    if size <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
-        return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how)
+
+    def __init__(self, table: DataFrame, key: Sequence[str]):
+        limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self._table, size = measured_scratch_table(table)
+        self._key, self._is_small = list(key), size <= limit
+
+    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        if self._is_small:
+            return rows.join(F.broadcast(self._table), self._key, how)
+        return salted_join(rows, self._table, self._key, how)
+
+
+def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join through a :class:`LookupTable` that is needed only once."""
+    return LookupTable(table, on).attach(rows, how)

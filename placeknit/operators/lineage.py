@@ -1,9 +1,15 @@
 """Intermediate results that are computed once and survive the loss of executors."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeknit.sources.folders import Folder, shared_folder, work_folder
+from placeknit.sources.folders import ScratchFolder, shared_folder
+
+# The scratch tables that this process has written. They are the only thing that the library ever removes.
+_scratch_folders: list[ScratchFolder] = []
 
 
 def computed_once(value: Column) -> Column:
@@ -34,6 +40,21 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 def measured_scratch_table(rows: DataFrame) -> tuple[DataFrame, int]:
     """A :func:`scratch_table` and the size of its files in bytes."""
     spark = rows.sparkSession
-    path = work_folder(spark, "scratch")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), Folder(spark, path).size_in_bytes()
+    folder = ScratchFolder(spark)
+    rows.write.parquet(folder.path)
+    _scratch_folders.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path), folder.size_in_bytes()
+
+
+@contextmanager
+def removing_scratch_tables() -> Iterator[None]:
+    """Remove the scratch tables that this process writes meanwhile, so store your results before it ends.
+
+    Checkpoints need no such care: Spark's own cleaner removes them.
+    """
+    earlier = len(_scratch_folders)
+    try:
+        yield
+    finally:
+        while len(_scratch_folders) > earlier:
+            _scratch_folders.pop().remove()

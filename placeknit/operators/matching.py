@@ -6,13 +6,23 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeknit.operators.cascade import ADDRESS_ANYWHERE, ADDRESS_IN_ZIP, GEO_CELL, MATCH_COLUMNS, NAME_IN_ZIP, WINNER, link
+from placeknit.operators.cascade import (
+    ADDRESS_ANYWHERE,
+    ADDRESS_IN_ZIP,
+    GEO_CELL,
+    MATCH_COLUMNS,
+    NAME_IN_ZIP,
+    WINNER,
+    link,
+)
 from placeknit.operators.cleaning import DEFAULT_DECIMALS, MATCH_FIELDS, clean_locations
-from placeknit.operators.similarity_join import Tier
-from placeknit.operators.text_search import search
+from placeknit.operators.similarity_join import Tier, best_matches
+from placeknit.operators.text_search import search_best
 from placeknit.operators.zip_order import link_in_zip_order
 from placeknit.roles import INCOMING_COLUMNS, MASTER_COLUMNS, ColumnRoleError, LocationColumns, column, require_columns
 
+_PASSING = "_passing"
+
 
 @dataclass(frozen=True)
 class MatchSettings:
@@ -71,12 +81,11 @@ def match_locations(
     _refuse_clashes(incoming.columns, [prefix + name for name in MATCH_COLUMNS])
 
     roles = incoming_columns.shared_with(master_columns)
-    cleaned = {getattr(roles, role): role for role in ("zip", "name", "address", "lat", "lon") if getattr(roles, role)}
-    # Working names keep the caller's columns apart from the standard ones.
-    working = {name: f"_own{number}" for number, name in enumerate(incoming.columns)} | {roles.row: "row_id"} | cleaned
-    others = [column(name).alias(alias) for name, alias in working.items() if alias.startswith("_own")]
-    rows = clean_locations(incoming, roles, [column(roles.row).alias("row_id"), *others], decimals)
+    working = _working_names(incoming.columns, roles)
+    passing = [column(name).alias(alias) for name, alias in working.items() if alias.startswith(_PASSING)]
+    rows = clean_locations(incoming, roles, [column(roles.row).alias("row_id"), *passing], decimals)
     rows = rows.select(*dict.fromkeys(["row_id", *working.values(), *MATCH_FIELDS]))
+
     ids = [column(master_columns.row).alias("master_row"), column(master_columns.customer).alias("customer_id")]
     known = clean_locations(master, master_columns.shared_with(incoming_columns), ids, decimals)
 
@@ -120,12 +129,23 @@ def best_match(
     probes = bound(incoming, "incoming", {"row_id": row_id}, [incoming_text, *block_on])
     targets = bound(master, "master", dict(zip(WINNER, (master_row, customer_id))), [master_text, *block_on.values()])
     candidates = targets.where(F.col("customer_id").isNotNull())
-    found = search(probes, candidates, Tier("text", "text", threshold, block), ["row_id"], WINNER)
+    tier = Tier("text", "text", threshold, block)
+    if block:
+        found = best_matches(probes, candidates, [tier], ["row_id"], WINNER)
+    else:
+        found = search_best(probes, candidates, tier, ["row_id"], WINNER)
     return found.select(
         "row_id", "best_match", "match_score", "customer_id", F.col("match_type").isNotNull().alias("is_matched")
     )
 
 
+def _working_names(names: Sequence[str], roles: LocationColumns) -> dict[str, str]:
+    """What each of the caller's columns is called while matching: after its role, or so that it clashes with none."""
+    standard = {roles.row: "row_id", roles.zip: "zip", roles.name: "name", roles.address: "address"}
+    standard |= {roles.lat: "lat", roles.lon: "lon"}
+    return {name: standard.get(name, f"{_PASSING}{number}") for number, name in enumerate(names)}
+
+
 def _refuse_clashes(own: Sequence[str], added: Sequence[str]) -> None:
     """Spark ignores case in column names, so an incoming CUSTOMER_ID would hide the matched one."""
     clashes = [name for name in own if name.lower() in map(str.lower, added)]

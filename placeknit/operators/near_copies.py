@@ -33,8 +33,8 @@ def cross_zip_duplicates(candidates: DataFrame, least_jaccard: float = 0.7, reca
     owners = owned.select("owner").distinct().select("owner", "owner.match_key")
     once = (F.col("match_key_a") != F.col("match_key_b")) | (F.col("owner_a") < F.col("owner_b"))
     pairs = _at_both_ends(pairs, owners, "match_key").where(once & _may_differ(F.col("owner_a"), F.col("owner_b")))
-    ends = "master_row_a", "master_row_b"
-    return _at_both_ends(pairs, owned, "owner").select(F.least(*ends), F.greatest(*ends), "jaccard").toDF(*ends, "jaccard")
+    a, b = "master_row_a", "master_row_b"
+    return _at_both_ends(pairs, owned, "owner").select(F.least(a, b).alias(a), F.greatest(a, b).alias(b), "jaccard")
 
 
 def _keys(rows: DataFrame, least_jaccard: float, recall: float) -> DataFrame:

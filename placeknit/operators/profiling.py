@@ -11,7 +11,7 @@ from placeknit.functions.times import utc_week_start
 from placeknit.operators.cleaning import CELL, clean_locations
 from placeknit.operators.lineage import checkpoint
 from placeknit.operators.ranking import with_position
-from placeknit.operators.totals import at_levels, both_sides, total, with_groups
+from placeknit.operators.totals import at_levels, both_sides, stacked, total, with_groups
 from placeknit.roles import LocationColumns, column
 
 TEXT_FIELDS = ("zip", "name", "address")
@@ -24,8 +24,8 @@ def field_profile(table: DataFrame, columns: LocationColumns) -> DataFrame:
     """Per text field of a raw table: how often it is missing or blank, and how much cleaning changes it."""
     fields = [field for field in TEXT_FIELDS if getattr(columns, field)]
     raw = [column(getattr(columns, field)).cast("string").alias(f"raw_{field}") for field in fields]
-    stacked = [value for field in fields for value in (F.lit(field), F.col(f"raw_{field}"), F.col(field))]
-    values = clean_locations(table, columns, raw).select(F.stack(F.lit(len(fields)), *stacked)).toDF("field", "raw", "clean")
+    per_field = stacked("field", {field: {"raw": f"raw_{field}", "clean": field} for field in fields})
+    values = clean_locations(table, columns, raw).select(per_field)
     spellings = values.groupBy("field", "raw", F.when(F.col("raw").isNotNull(), F.col("clean")).alias("clean")).count()
     cleaned = spellings.groupBy("field", "clean").agg(
         F.sum("count").alias("rows"),
@@ -75,7 +75,8 @@ def zip_blocks(master: DataFrame, incoming: DataFrame) -> DataFrame:
     reported = incoming.groupBy("zip").agg(F.count("*").alias("incoming_rows")).where(F.col("zip").isNotNull())
     counts = ["master_rows", "incoming_rows", "candidates"]
     blocks = zips_in_order(master).join(reported, "zip", "full").fillna(0, counts)
-    return blocks.select("zip", *counts, (F.col("candidates") * F.col("incoming_rows")).alias("pairs"), "first_seen_rank")
+    pairs = F.col("candidates") * F.col("incoming_rows")
+    return blocks.select("zip", *counts, pairs.alias("pairs"), "first_seen_rank")
 
 
 def geo_cells(master: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeknit.operators.auditing import verdicts_of_both_tiers
+from placeknit.operators.auditing import winners_side_by_side
 from placeknit.operators.cascade import ADDRESS_IN_ZIP, GEO_CELL, WINNER, link, matched_by
 from placeknit.operators.cleaning import CELL, MATCH_FIELDS, geo_cell
 from placeknit.operators.lineage import checkpoint, scratch_table
 from placeknit.operators.ranking import top_per_key, with_position
 from placeknit.operators.similarity_join import best_per_tier
-from placeknit.operators.totals import at_levels, both_sides, rows_per_side, total, with_groups
+from placeknit.operators.totals import at_levels, both_sides, rows_per_side, stacked, total
 
 
 def tier_counts() -> list[Column]:
@@ -40,7 +40,9 @@ def match_counts(linked: DataFrame, state: str = "state_province_name") -> DataF
         *tier_counts(), F.sum("match_score").alias("scores")
     )
     levels = at_levels(states, {"source": "source_system", "state": "state"})
-    counts = levels.groupBy("level", "source_system", "state").agg(*summed_tier_counts(), F.sum("scores").alias("scores"))
+    counts = levels.groupBy("level", "source_system", "state").agg(
+        *summed_tier_counts(), F.sum("scores").alias("scores")
+    )
     mean_score = F.try_divide(F.col("scores"), _matches()).alias("mean_score")
     return counts.select("*", _unmatched(), match_rate(), mean_score).drop("scores")
 
@@ -63,7 +65,8 @@ def estimate_match_rates(incoming: DataFrame, candidates: DataFrame, sample_size
 
 def customer_coverage(linked: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per known customer: how often, by how many senders, when and under which name it was reported."""
-    matches = checkpoint(linked.where("is_matched").select("customer_id", "source_system", "observed_at", "match_score", "name"))
+    columns = "customer_id", "source_system", "observed_at", "match_score", "name"
+    matches = checkpoint(linked.where("is_matched").select(*columns))
     totals = matches.groupBy("customer_id").agg(
         F.count("*").alias("n_matches"),
         F.count_distinct("source_system").alias("n_sources"),
@@ -118,7 +121,7 @@ def threshold_sweep(
     grid is applied to a histogram of the scores.
     """
     lowest = min(*thresholds, GEO_CELL.threshold, ADDRESS_IN_ZIP.threshold)
-    histogram = verdicts_of_both_tiers(incoming, candidates, lowest).groupBy(
+    histogram = winners_side_by_side(incoming, candidates, lowest).groupBy(
         F.floor(F.coalesce("geo_score", F.lit(-1.0))).alias("geo"),
         F.floor(F.coalesce("address_score", F.lit(-1.0))).alias("address"),
         (F.col("geo_customer_id") != F.col("address_customer_id")).alias("tiers_disagree"),
@@ -151,26 +154,34 @@ def precision_sweep(incoming: DataFrame, candidates: DataFrame, precisions: Sequ
     fields = ["zip", "name", "match_key", *cells]
     incoming = checkpoint(incoming.withColumns(cells).select("row_id", *fields))
     candidates = checkpoint(candidates.withColumns(cells).select(*WINNER, *fields))
+    outcomes = _outcomes_by_precision(incoming, candidates, precisions)
+    report = outcomes.join(_cells_by_precision(incoming, candidates, precisions), "decimals", "left").fillna(0)
+    return report.select("decimals", "cells", "geo_pairs", "geo_matches", "address_matches", _unmatched())
 
+
+def _outcomes_by_precision(incoming: DataFrame, candidates: DataFrame, precisions: Sequence[int]) -> DataFrame:
+    """Count the rows by the set of tiers that accept them, and read each precision's outcome off those counts."""
     tiers = [replace(GEO_CELL, label=str(each), block=("zip", f"lat{each}", f"lon{each}")) for each in precisions]
-    winners = best_per_tier(incoming, candidates, [*tiers, ADDRESS_IN_ZIP], ["row_id"], WINNER[:1])
+    winners = best_per_tier(incoming, candidates, [*tiers, ADDRESS_IN_ZIP], ["row_id"], ["master_row"])
     accepting = winners.groupBy("row_id").agg(F.sort_array(F.collect_list("match_type")).alias("tiers"))
+    everything = incoming.agg(F.count("*").alias("n_rows"))
+    counts = accepting.groupBy("tiers").count().unionByName(everything, allowMissingColumns=True)
+
     by_cell = F.array_contains("tiers", F.col("decimals").cast("string"))
-    outcomes = accepting.groupBy("tiers").count().unionByName(incoming.agg(F.count("*").alias("n_rows")), True)
-    outcomes = outcomes.withColumn("decimals", F.explode(F.lit(list(precisions)))).groupBy("decimals").agg(
+    by_address = ~by_cell & F.array_contains("tiers", ADDRESS_IN_ZIP.label)
+    per_precision = counts.withColumn("decimals", F.explode(F.lit(list(precisions))))
+    return per_precision.groupBy("decimals").agg(
         total(F.when(by_cell, F.col("count"))).alias("geo_matches"),
-        total(F.when(~by_cell & F.array_contains("tiers", ADDRESS_IN_ZIP.label), F.col("count"))).alias("address_matches"),
+        total(F.when(by_address, F.col("count"))).alias("address_matches"),
         F.sum("n_rows").alias("n_rows"),
     )
 
-    stacked = [value for each in precisions for value in (F.lit(each), F.col(f"lat{each}"), F.col(f"lon{each}"))]
-    rows = both_sides(candidates, incoming, "zip", F.stack(F.lit(len(tiers)), *stacked).alias("decimals", "lat", "lon"))
-    occupied = rows.dropna().groupBy("decimals", *CELL).agg(*rows_per_side()).where(F.col("master_rows") > 0)
-    costs = occupied.groupBy("decimals").agg(
-        F.count("*").alias("cells"), F.sum(F.col("master_rows") * F.col("incoming_rows")).alias("geo_pairs")
-    )
-    report = outcomes.join(costs, "decimals", "left").fillna(0)
-    return report.select("decimals", "cells", "geo_pairs", "geo_matches", "address_matches", _unmatched())
+
+def _cells_by_precision(incoming: DataFrame, candidates: DataFrame, precisions: Sequence[int]) -> DataFrame:
+    cells = stacked("decimals", {each: {"lat": f"lat{each}", "lon": f"lon{each}"} for each in precisions})
+    sizes = both_sides(candidates, incoming, "zip", cells).dropna().groupBy("decimals", *CELL).agg(*rows_per_side())
+    pairs = F.sum(F.col("master_rows") * F.col("incoming_rows")).alias("geo_pairs")
+    return sizes.where(F.col("master_rows") > 0).groupBy("decimals").agg(F.count("*").alias("cells"), pairs)
 
 
 def _matches() -> Column:

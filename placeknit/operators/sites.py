@@ -28,37 +28,47 @@ def dense_sites(master: DataFrame, radius_m: float = SAME_SITE_M, least_rows: in
     """
     if radius_m < _SMALLEST_RADIUS_M:
         raise ValueError(f"the radius must be at least {_SMALLEST_RADIUS_M} metres")
-    rows = checkpoint(in_cubes(located(master.select("master_row", "point")), 0.99 * radius_m / math.sqrt(3), name="patch"))
+    patch_side_m = 0.99 * radius_m / math.sqrt(3)
+    rows = checkpoint(in_cubes(located(master.select("master_row", "point")), patch_side_m, name="patch"))
     places = checkpoint(
         rows.groupBy("patch", "point", *AXES).agg(F.count("*").alias("weight"), F.min("master_row").alias("place"))
     )
     adjacent = checkpoint(_adjacent_patches(places, radius_m, least_rows))
-
-    others = places.select(*(F.col(name).alias(f"other_{name}") for name in ("patch", "point", "weight", "place")))
-    neighbours = checkpoint(
-        places.join(adjacent.where(~F.col("is_full")), "patch")
-        .join(others, "other_patch")
-        .where(distance_m(F.col("point"), F.col("other_point")) <= radius_m)
-        .select("place", "patch", "other_place", "other_patch", "other_weight")
-    )
+    neighbours = checkpoint(_neighbours_outside_full_patches(places, adjacent, radius_m))
     sparse = neighbours.groupBy("place").agg(F.sum("other_weight").alias("rows")).where(F.col("rows") < least_rows)
     cores = checkpoint(places.join(sparse, "place", "left_anti").select("place", "patch"))
+    sites = _sites_of(cores, neighbours, _touching_full_patches(places, adjacent, radius_m))
 
-    other_cores = cores.select(F.col("place").alias("other_place"))
-    touching = neighbours.join(cores, "place", "left_semi").join(other_cores, "other_place", "left_semi")
-    edges = touching.select("patch", "other_patch").union(_touching_full_patches(places, adjacent, radius_m))
-    cores = checkpoint(with_component(cores, "patch", edges))
-    cores = look_up(cores, cores.groupBy("component").agg(F.min("place").alias("site_id")), ["component"])
-
-    borders = neighbours.join(cores.select(F.col("place").alias("other_place"), "site_id"), "other_place")
+    touched = neighbours.join(sites.toDF("other_place", "site_id"), "other_place")
     labels = (
-        places.join(cores.select("place", F.col("site_id").alias("own_site")), "place", "left")
-        .join(borders.groupBy("place").agg(F.min("site_id").alias("near_site")), "place", "left")
+        places.join(sites.toDF("place", "own_site"), "place", "left")
+        .join(touched.groupBy("place").agg(F.min("site_id").alias("near_site")), "place", "left")
         .select("point", "own_site", "near_site")
     )
-    kind = F.when(F.col("own_site").isNotNull(), "core").when(F.col("near_site").isNotNull(), "border").otherwise("alone")
+    own_site, near_site = F.col("own_site"), F.col("near_site")
+    kind = F.when(own_site.isNotNull(), "core").when(near_site.isNotNull(), "border").otherwise("alone")
     return look_up(rows, labels, ["point"]).select(
-        "master_row", kind.alias("kind"), F.coalesce("own_site", "near_site").alias("site_id")
+        "master_row", kind.alias("kind"), F.coalesce(own_site, near_site).alias("site_id")
+    )
+
+
+def _sites_of(cores: DataFrame, neighbours: DataFrame, full_patch_edges: DataFrame) -> DataFrame:
+    """Each core ``place`` with its ``site_id``. The cores of one patch belong together, so patches are the nodes."""
+    other_cores = cores.select(F.col("place").alias("other_place"))
+    touching = neighbours.join(cores, "place", "left_semi").join(other_cores, "other_place", "left_semi")
+    cores = checkpoint(with_component(cores, "patch", touching.select("patch", "other_patch").union(full_patch_edges)))
+    sites = cores.groupBy("component").agg(F.min("place").alias("site_id"))
+    return look_up(cores, sites, ["component"]).select("place", "site_id")
+
+
+def _neighbours_outside_full_patches(places: DataFrame, adjacent: DataFrame, radius_m: float) -> DataFrame:
+    """For each place of a patch that is not full, all places within the radius, itself included."""
+    others = places.select(*(F.col(name).alias(f"other_{name}") for name in ("patch", "point", "weight", "place")))
+    return (
+        places.join(adjacent.where(~F.col("is_full")), "patch")
+        .join(others, "other_patch")
+        .where(distance_m(F.col("point"), F.col("other_point")) <= radius_m)
+        .select("place", "patch", "other_place", "other_patch", "other_weight")
     )
 
 

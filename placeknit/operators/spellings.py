@@ -5,7 +5,6 @@ Jobs that need all accepted pairs, and not just the best, work on spellings. A m
 row are then one entry, not a million times a million pairs.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 

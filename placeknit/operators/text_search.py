@@ -1,89 +1,127 @@
-"""Best matches by text alone, where no ZIP or cell narrows the search.
+"""Similarity search by text alone, where no ZIP or cell narrows it.
 
-Both searches here file each distinct text under a few keys and compare only texts that share one.
+Each text is filed under a few keys, and only texts that share a key are compared. Its rarest grams
+are keys that lose no match; MinHash bands are far more selective, but lose a few.
+
+Filing copies a text once per key, so the exact searches estimate first whether it pays. While the
+tables are small it is cheaper to screen them against each other tile by tile.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeknit.functions.grams import FREQUENCY_SLOTS, gram_hashes, minhash_bands, rare_grams
+from placeknit.functions.grams import FREQUENCY_SLOTS, gram_hashes, minhash_bands, rare_grams, widest_shared_gram
 from placeknit.operators.joins import look_up
 from placeknit.operators.lineage import checkpoint
 from placeknit.operators.ranking import first_per_key
-from placeknit.operators.similarity_join import Tier, best_matches, best_per_tier
-from placeknit.operators.tiling import tile_rows
+from placeknit.operators.similarity_join import Tier, best_matches, best_per_tier, similar_pairs
 
-# Below this threshold most of a text's grams would be keys, and they would spare no comparison.
-_INDEXED_FROM = 90
-# A text is copied once per key, so longer ones share a single key instead.
+# Screening so many pairs costs as much as filing one text under one key.
+_PAIRS_PER_FILING = 10_000
+# No index has fewer keys per text than about this, so below it none is even considered.
+_FEWEST_KEYS = 5
+# Longer texts share a single key, because they would be copied hundreds of times.
 _LONGEST_INDEXED = 256
-_FREQUENCY_SAMPLE = 200_000
+_SAMPLE_TEXTS = 50_000
 
 # Texts that barely score 85 share about this much of their trigrams, and should meet with this chance.
 _BORDERLINE_JACCARD, _BORDERLINE_RECALL = 0.55, 0.93
-_TEXTS_PER_KEY = 2_000
+_TEXTS_PER_BAND = 2_000
 # Each further hash in a band makes a chance meeting of two unrelated texts about this much rarer.
 _GAIN_PER_HASH = 10
 
 
-def search(left: DataFrame, right: DataFrame, tier: Tier, key: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """The exact result of :func:`best_matches` for one tier, through an index of rare grams where that pays.
+@dataclass(frozen=True)
+class TextIndex:
+    """Runs a tier on the pairs of texts for which the expression ``keys`` gives a common key."""
 
-    It pays at high thresholds, once the distinct right texts outgrow two tiles.
-    """
-    if tier.threshold >= _INDEXED_FROM and not tier.block:
-        right = _distinct_targets(right, tier, carry)
-        size = right.count()
-        if size > 2 * tile_rows(right.sparkSession):
-            return _search_by_keys(left, right, tier, carry, _lossless_keys(right, size, tier))
-    return best_matches(left, right, [tier], key, carry)
+    tier: Tier
+    keys: Column
 
+    @classmethod
+    def of_rare_grams(cls, tier: Tier, sample: DataFrame) -> "TextIndex":
+        """An index that loses nothing. ``sample`` tells which grams are rare; one count per hash slot is collected."""
+        text, width = F.col(tier.text), widest_shared_gram(tier.threshold)
+        grams = sample.select(F.explode(gram_hashes(text, width)).alias("gram"))
+        slots = grams.groupBy(F.pmod("gram", F.lit(FREQUENCY_SLOTS)).alias("slot")).count().toArrow()
+        frequency = np.zeros(FREQUENCY_SLOTS, np.int32)
+        frequency[slots["slot"].to_numpy()] = slots["count"].to_numpy()
 
-def approximate_search(left: DataFrame, right: DataFrame, tier: Tier, carry: Sequence[str]) -> DataFrame:
-    """Every left row with the best right text among those that share a MinHash band with it.
+        is_short = F.length(text) <= _LONGEST_INDEXED
+        may_match_long = F.length(text) * (200 - tier.threshold) >= _LONGEST_INDEXED * tier.threshold
+        own_keys = F.when(is_short, rare_grams(F.when(is_short, text), tier.threshold, width, frequency))
+        long_key = F.when(may_match_long, F.lit([0]))
+        return cls(tier, F.concat(own_keys.otherwise(F.array()), long_key.otherwise(F.array())))
 
-    Scores are exact, so no pair is false, but a few borderline ones are missed. Bands grow longer
-    and more numerous with the right side, which keeps the number of texts per key about constant.
-    """
-    right = _distinct_targets(right, tier, carry)
-    band_size = max(2, round(math.log(max(right.count(), 1) / _TEXTS_PER_KEY, _GAIN_PER_HASH)))
-    bands = math.ceil(math.log(1 - _BORDERLINE_RECALL, 1 - _BORDERLINE_JACCARD**band_size))
-    keys = minhash_bands(F.col(tier.text), width=3, padding=1, bands=bands, band_size=band_size)
-    return _search_by_keys(left, right, tier, carry, keys)
+    @classmethod
+    def of_minhash_bands(cls, tier: Tier, size: int) -> "TextIndex":
+        """An index for ``size`` texts. Its bands grow with that, which keeps the texts per key about constant."""
+        band_size = max(2, round(math.log(max(size, 1) / _TEXTS_PER_BAND, _GAIN_PER_HASH)))
+        bands = math.ceil(math.log(1 - _BORDERLINE_RECALL, 1 - _BORDERLINE_JACCARD**band_size))
+        return cls(tier, minhash_bands(F.col(tier.text), width=3, padding=1, bands=bands, band_size=band_size))
 
+    def best_matches(self, left: DataFrame, right: DataFrame, carry: Sequence[str]) -> DataFrame:
+        """Every left row with its winner or with nulls. Each distinct left text is searched once."""
+        text = [self.tier.text]
+        probes = left.select(*text).dropna().distinct()
+        per_key = best_per_tier(self._filed(probes), self._filed(right), self._tiers(), text, carry).drop("_key")
+        return look_up(left, first_per_key(per_key, text, [-F.col("match_score"), carry[0]]), text, "left")
 
-def _distinct_targets(right: DataFrame, tier: Tier, carry: Sequence[str]) -> DataFrame:
-    texts = right.select(tier.text, *carry).where(F.col(tier.text).isNotNull())
-    return checkpoint(first_per_key(texts, [tier.text], carry[:1]))
+    def similar_pairs(self, left: DataFrame, right: DataFrame, carry: Sequence[str]) -> DataFrame:
+        """Every accepted pair of two tables of distinct rows."""
+        return similar_pairs(self._filed(left), self._filed(right), self._tiers(), carry).drop("_key").distinct()
+
+    def cost(self, sample: DataFrame) -> tuple[float, float]:
+        """The number of keys per text, and how often two texts meet on average."""
+        texts = sample.count()
+        per_key = sample.select(F.explode(F.array_distinct(self.keys)).alias("key")).groupBy("key").count()
+        filings, meetings = per_key.agg(F.sum("count"), F.sum(F.col("count") * (F.col("count") - 1))).first()
+        return filings / texts, meetings / texts**2
+
+    def _tiers(self) -> list[Tier]:
+        return [replace(self.tier, block=("_key",))]
+
+    def _filed(self, texts: DataFrame) -> DataFrame:
+        return checkpoint(texts.withColumn("_key", F.array_distinct(self.keys))).withColumn("_key", F.explode("_key"))
 
 
-def _lossless_keys(right: DataFrame, size: int, tier: Tier) -> Column:
-    text, width = F.col(tier.text), 4 if tier.threshold >= 93 else 3
-    sample = right.sample(min(1.0, _FREQUENCY_SAMPLE / size), seed=0)
-    grams = sample.select(F.explode(gram_hashes(text, width)).alias("gram"))
-    slots = grams.groupBy(F.pmod("gram", F.lit(FREQUENCY_SLOTS)).alias("slot")).count().toArrow()
-    frequency = np.zeros(FREQUENCY_SLOTS, np.int32)
-    frequency[slots["slot"].to_numpy()] = slots["count"].to_numpy()
+def search_best(left: DataFrame, right: DataFrame, tier: Tier, key: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """The exact result of :func:`best_matches` for a tier without a block."""
+    right = _first_per_text(right, tier, carry)
+    index = index_that_pays(left, right, tier)
+    return index.best_matches(left, right, carry) if index else best_matches(left, right, [tier], key, carry)
 
-    is_short = F.length(text) <= _LONGEST_INDEXED
-    may_match_long = F.length(text) * (200 - tier.threshold) >= _LONGEST_INDEXED * tier.threshold
-    own_keys = rare_grams(F.when(is_short, text), tier.threshold, width, frequency)
-    return F.concat(
-        F.when(is_short, own_keys).otherwise(F.array()), F.when(may_match_long, F.lit([0])).otherwise(F.array())
-    )
 
+def search_pairs(left: DataFrame, right: DataFrame, tier: Tier, carry: Sequence[str]) -> DataFrame:
+    """The exact result of :func:`similar_pairs` for distinct rows and a tier without a block."""
+    left, right = checkpoint(left), checkpoint(right)
+    index = index_that_pays(left, right, tier)
+    return index.similar_pairs(left, right, carry) if index else similar_pairs(left, right, [tier], carry)
+
+
+def search_approximately(left: DataFrame, right: DataFrame, tier: Tier, carry: Sequence[str]) -> DataFrame:
+    """Like :func:`search_best`, at almost linear cost. No pair is false, but a few borderline ones are missed."""
+    right = _first_per_text(right, tier, carry)
+    return TextIndex.of_minhash_bands(tier, right.count()).best_matches(left, right, carry)
+
+
+def _first_per_text(right: DataFrame, tier: Tier, carry: Sequence[str]) -> DataFrame:
+    texts = right.select(tier.text, *carry).where(F.col(tier.text).isNotNull())
+    return checkpoint(first_per_key(texts, [tier.text], carry[:1]))
 
-def _search_by_keys(left: DataFrame, right: DataFrame, tier: Tier, carry: Sequence[str], keys: Column) -> DataFrame:
-    def filed(texts: DataFrame) -> DataFrame:
-        keyed = checkpoint(texts.withColumn("_key", F.array_distinct(keys)))
-        return keyed.withColumn("_key", F.explode("_key"))
 
-    probes = left.select(tier.text).where(F.col(tier.text).isNotNull()).distinct()
-    per_key = best_per_tier(filed(probes), filed(right), [replace(tier, block=("_key",))], [tier.text], carry)
-    winners = first_per_key(per_key.drop("_key"), [tier.text], [-F.col("match_score"), carry[0]])
-    return look_up(left, winners, [tier.text], "left")
+def index_that_pays(left: DataFrame, right: DataFrame, tier: Tier) -> TextIndex | None:
+    """An index of rare grams, if the pairs that it spares outweigh the copies that it makes."""
+    probes, targets = left.count(), right.count()
+    screening_cost = probes * targets / _PAIRS_PER_FILING
+    if screening_cost <= _FEWEST_KEYS * (probes + targets) or widest_shared_gram(tier.threshold) < 2:
+        return None
+    sample = checkpoint(right.select(tier.text).sample(min(1.0, _SAMPLE_TEXTS / targets), seed=0))
+    index = TextIndex.of_rare_grams(tier, sample)
+    keys_per_text, meetings_per_pair = index.cost(sample)
+    return index if keys_per_text * (probes + targets) < (1 - meetings_per_pair) * screening_cost else None

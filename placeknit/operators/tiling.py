@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from placeknit.operators.lineage import scratch_table
+from placeknit.operators.lineage import checkpoint
 
 TILE_ROWS_SETTING = "spark.placeknit.tileRows"
 DEFAULT_TILE_ROWS = 65_536
@@ -110,8 +110,8 @@ def plan_tiles(left: DataFrame, right: DataFrame, block: Sequence[str], pair_cos
     mostly_idle = totals["idle"] > max(limit, totals["shuffled"] / 2)
     return Tiling(
         block=tuple(block),
-        grids=_grids(sizes, limit, (totals["work"] + 1) / (2 * cores)) if totals["large"] else None,
-        wanted=scratch_table(left_blocks.distinct()) if mostly_idle else None,
+        grids=_grids(sizes, limit, (totals["work"] + 1) / (8 * cores), buckets) if totals["large"] else None,
+        wanted=checkpoint(left_blocks.distinct()) if mostly_idle else None,
         splits_right=bool(totals["oversize"]),
         buckets=buckets,
         partitions=min(buckets, max(4 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))),
@@ -162,14 +162,14 @@ def _fixed_with_totals(sizes: DataFrame) -> tuple[DataFrame, dict[str, float]]:
     if collected.num_rows <= MAX_BROADCAST_BLOCKS:
         sizes = F.broadcast(sizes.sparkSession.createDataFrame(collected))
     else:
-        sizes = scratch_table(sizes)
+        sizes = checkpoint(sizes)
         collected = sizes.agg(*(F.sum(name).alias(name) for name in measures)).toArrow()
     return sizes, {name: float(collected[name].to_numpy().sum()) for name in measures}
 
 
-def _grids(sizes: DataFrame, limit: int, work_per_tile: float) -> DataFrame:
-    """Cut a block until its tiles fit ``limit``, and on towards ``work_per_tile`` while that outweighs the copying."""
-    tiles = F.col("work") / F.greatest(F.lit(work_per_tile), F.col("right_rows"))
+def _grids(sizes: DataFrame, limit: int, work_per_tile: float, buckets: int) -> DataFrame:
+    """Cut a block until its tiles fit ``limit``, and on towards ``work_per_tile`` while the copies stay cheap."""
+    tiles = F.least(F.col("work") / F.greatest(F.lit(work_per_tile), F.col("right_rows")), F.lit(buckets))
     right_parts = _parts(F.col("right_rows") / limit)
     left_parts = _parts(F.greatest(F.col("left_rows") / limit, tiles / right_parts))
     cut = sizes.where(F.col("_block").isNotNull() & (left_parts * right_parts > 1))

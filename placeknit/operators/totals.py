@@ -24,6 +24,15 @@ def rows_per_side() -> tuple[Column, Column]:
     return F.count_if(is_master).alias("master_rows"), F.count_if(~is_master).alias("incoming_rows")
 
 
+def stacked(name: str, cases: Mapping[str | int, Mapping[str, str]]) -> Column:
+    """One row per case, with the case in ``name`` and further columns taken from those that it maps them to."""
+    rows = (
+        F.struct(F.lit(case).alias(name), *(F.col(source).alias(target) for target, source in sources.items()))
+        for case, sources in cases.items()
+    )
+    return F.inline(F.array(*rows))
+
+
 def with_groups(rows: DataFrame, name: str, values: Sequence[str | int]) -> DataFrame:
     """Add a row of nulls for each value, so that a report shows these groups even if no data falls in them."""
     placeholders = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))

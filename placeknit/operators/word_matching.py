@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placeknit.functions.text import words
 from placeknit.operators.cascade import WINNER
-from placeknit.operators.joins import look_up, salted_join
+from placeknit.operators.joins import LookupTable, look_up, salted_join
 from placeknit.operators.lineage import checkpoint, computed_once, scratch_table
 from placeknit.operators.ranking import first_per_key
 
@@ -46,7 +46,8 @@ def match_weighted_words(incoming: DataFrame, candidates: DataFrame, threshold:
         first_per_key(candidates.select("match_key", *WINNER), ["match_key"], WINNER[:1], F.count("*").alias("copies"))
     )
     population = keys.agg(F.sum("copies")).first()[0] or 0
-    counts = checkpoint(keys.select(_each_word(), "copies").groupBy("word").agg(F.sum("copies").alias("found_in")))
+    vocabulary = keys.select(_each_word(), "copies").groupBy("word").agg(F.sum("copies").alias("found_in"))
+    counts = LookupTable(vocabulary, ["word"])
     probe_keys = checkpoint(rows.groupBy("match_key").agg(F.min("row_id").alias("probe")))
     probes = _word_vectors(probe_keys, ["probe"], counts, population)
     targets = _word_vectors(keys, list(WINNER), counts, population)
@@ -69,11 +70,11 @@ def _mass(entries: Column) -> Column:
     return F.aggregate(entries, F.lit(0.0), lambda total, entry: total + entry["mass"])
 
 
-def _word_vectors(keys: DataFrame, ids: list[str], counts: DataFrame, population: int) -> DataFrame:
-    """Each text's ``words``, rarest first, with their squared weights; their sum ``mass``; and a 64-bit word ``mask``."""
+def _word_vectors(keys: DataFrame, ids: list[str], counts: LookupTable, population: int) -> DataFrame:
+    """Each text's ``words``, rarest first, with squared weights; their sum, ``mass``; and a word ``mask``."""
     weight = 1 + F.log((1 + population) / (1 + F.coalesce("found_in", F.lit(0))))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash("word"))
-    entries = look_up(keys.select(*ids, _each_word()), counts, ["word"], "left")
+    entries = counts.attach(keys.select(*ids, _each_word()), "left")
     entries = entries.select(*ids, F.struct((weight * weight).alias("mass"), "word", bit.alias("bit")).alias("entry"))
     vectors = entries.groupBy(*ids).agg(
         F.sort_array(F.collect_list("entry"), asc=False).alias("words"), F.bit_or("entry.bit").alias("mask")

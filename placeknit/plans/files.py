@@ -20,7 +20,8 @@ def csv_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> D
     settings, records = _feeds(spark, data_dir)
     parsed = feeds.parse_records(records, feeds.check_feeds(settings)).dropna(subset="header")
     parsed = checkpoint(parsed.select("record_id", "feed", "status", "field_values", "record_text"))
-    save_table(feeds.rejected_records(parsed, "status", "malformed"), f"{output or work_folder(spark, 'feeds')}/quarantine")
+    quarantine = f"{output or work_folder(spark, 'feeds')}/quarantine"
+    save_table(feeds.rejected_records(parsed, "status", "malformed"), quarantine)
     return parsed.drop("record_text")
 
 
@@ -34,7 +35,8 @@ def bind_columns(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def feed_linkage_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All feeds linked to the master in one restartable run, each by its own roles and settings."""
-    return link_feeds(*_feeds(spark, data_dir), inputs.candidates(spark, data_dir), output or work_folder(spark, "feeds"))
+    settings, records = _feeds(spark, data_dir)
+    return link_feeds(settings, records, inputs.candidates(spark, data_dir), output or work_folder(spark, "feeds"))
 
 
 def export_matches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -46,9 +46,9 @@ def reverse_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_postal_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ZIP, town and state nearest to each reported point, and whether the stated ZIP agrees."""
     rows = inputs.incoming(spark, data_dir).select("row_id", "zip", "point")
-    found = geocoding.nearest_postal_area(rows, inputs.postal_areas(spark, data_dir))
+    found = geocoding.nearest_postal_area(rows, inputs.postal_areas(spark, data_dir)).dropna(subset="nearest_zip")
     agrees = found["zip"].eqNullSafe(found["nearest_zip"]).alias("zip_agrees")
-    return found.dropna(subset="nearest_zip").select("row_id", "nearest_zip", "town", "state_code", "distance_m", agrees)
+    return found.select("row_id", "nearest_zip", "town", "state_code", "distance_m", agrees)
 
 
 def master_coordinate_fixes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """The tables of a data folder, cleaned for the operators."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeknit.operators.cascade import link
+from placeknit.operators.cascade import STANDARD_TIERS, link
 from placeknit.operators.cleaning import MATCH_FIELDS, clean_locations
+from placeknit.operators.similarity_join import Tier
 from placeknit.roles import INCOMING_COLUMNS, MASTER_COLUMNS
 from placeknit.sources.tables import read_table
 
@@ -30,9 +33,9 @@ def candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_locations(known, MASTER_COLUMNS, ["*"])
 
 
-def linked(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    """The standard linkage of all reported locations, carrying their columns in ``keep``."""
-    return link(probes(spark, data_dir, *keep), candidates(spark, data_dir))
+def linked(spark: SparkSession, data_dir: str, *keep: str, tiers: Sequence[Tier] = STANDARD_TIERS) -> DataFrame:
+    """The linkage of all reported locations, carrying their columns in ``keep``."""
+    return link(probes(spark, data_dir, *keep), candidates(spark, data_dir), tiers)
 
 
 def raw_locations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -10,7 +10,7 @@ from placeknit.jobs.csv_linkage import first_rows
 from placeknit.operators import assignment, cascade, matching, propagation, word_matching
 from placeknit.operators.cascade import ADDRESS_ANYWHERE, MATCH_COLUMNS, NAME_IN_ZIP, STANDARD_TIERS, WINNER, link
 from placeknit.operators.cleaning import MATCH_FIELDS, clean_locations, rewrite_field
-from placeknit.operators.text_search import approximate_search
+from placeknit.operators.text_search import search_approximately
 from placeknit.operators.zip_order import link_in_zip_order
 from placeknit.plans import inputs
 from placeknit.roles import INCOMING_COLUMNS
@@ -55,22 +55,20 @@ def match_locations_zip_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_locations_cross_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cascade with a last tier across all ZIPs, for locations whose ZIP is wrong or missing."""
-    linked = link(inputs.probes(spark, data_dir), inputs.candidates(spark, data_dir), (*STANDARD_TIERS, ADDRESS_ANYWHERE))
-    return linked.select("row_id", *MATCH_COLUMNS)
+    return inputs.linked(spark, data_dir, tiers=(*STANDARD_TIERS, ADDRESS_ANYWHERE)).select("row_id", *MATCH_COLUMNS)
 
 
 def approx_cross_zip_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most of the matches across ZIPs, at a cost that grows almost linearly, and no false one."""
     candidates = inputs.candidates(spark, data_dir).where(F.col("zip").isNotNull())
     missed = cascade.left_unmatched(inputs.probes(spark, data_dir), candidates)
-    found = approximate_search(missed, candidates, ADDRESS_ANYWHERE, WINNER)
+    found = search_approximately(missed, candidates, ADDRESS_ANYWHERE, WINNER)
     return found.where(F.col("master_row").isNotNull()).select("row_id", *WINNER, "match_score")
 
 
 def match_locations_name_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cascade with a last tier on the name alone, within the ZIP."""
-    linked = link(inputs.probes(spark, data_dir), inputs.candidates(spark, data_dir), (*STANDARD_TIERS, NAME_IN_ZIP))
-    return linked.select("row_id", *MATCH_COLUMNS)
+    return inputs.linked(spark, data_dir, tiers=(*STANDARD_TIERS, NAME_IN_ZIP)).select("row_id", *MATCH_COLUMNS)
 
 
 def match_without_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,8 @@ def bind_columns(parsed: DataFrame, *keep: str) -> DataFrame:
         for role, name in ROLES.items()
     )
     others = F.filter("field_values", lambda _, place: ~F.array_contains(roles, F.get("header", place)))
-    return parsed.where(F.col("outcome") == "ok").select("record_id", "feed", *values, others.alias("other_values"), *keep)
+    good = parsed.where(F.col("outcome") == "ok")
+    return good.select("record_id", "feed", *values, others.alias("other_values"), *keep)
 
 
 def rejected_records(parsed: DataFrame, reason: str, *values: str) -> DataFrame:

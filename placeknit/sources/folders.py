@@ -1,4 +1,4 @@
-"""Folders on any file system that Spark can reach. Nothing here deletes anything."""
+"""Folders on any file system that Spark can reach."""
 
 import tempfile
 import uuid
@@ -80,3 +80,13 @@ class Folder:
         if self.exists():
             self.move_to(self.hidden_sibling("earlier"))
         draft.move_to(self)
+
+
+class ScratchFolder(Folder):
+    """A folder under a new random name. It cannot stand for a path from outside, so it alone can be removed."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, work_folder(spark, "scratch"))
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

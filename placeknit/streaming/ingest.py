@@ -13,6 +13,11 @@ from placeknit.sources.stored import BatchTable, KeyedTable
 from placeknit.sources.tables import SCHEMAS
 from placeknit.streaming.runner import BatchwiseJob, StreamingJob, first_deliveries
 
+_ROLE_COLUMNS = ", ".join(f"{name} string" for name in ROLES.values())
+_LOCATIONS = f"record_id bigint, feed string, {_ROLE_COLUMNS}, other_values array<string>"
+_QUARANTINE = "record_id bigint, feed string, reason string, record_text string"
+_LEDGER = "feed string, outcome string, n_records bigint, last_record_id bigint"
+
 
 class ResendFilter(StreamingJob):
     """Passes each report on once. Copies are equal in all but ``row_id``, and may be any time apart."""
@@ -37,12 +42,11 @@ class FeedIngest(BatchwiseJob):
 
     def __init__(self, feeds: DataFrame, folder: str):
         super().__init__(folder)
-        spark, record = feeds.sparkSession, "record_id bigint, feed string"
-        roles = ", ".join(f"{name} string" for name in ROLES.values())
+        spark = feeds.sparkSession
         self._feeds = check_feeds(feeds)
-        self.locations = BatchTable(spark, f"{folder}/locations", f"{record}, {roles}, other_values array<string>")
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", f"{record}, reason string, record_text string")
-        self._ledger = BatchTable(spark, f"{folder}/ledger", "feed string, outcome string, n_records bigint, last_record_id bigint")
+        self.locations = BatchTable(spark, f"{folder}/locations", _LOCATIONS)
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine", _QUARANTINE)
+        self._ledger = BatchTable(spark, f"{folder}/ledger", _LEDGER)
 
     def process(self, batch: DataFrame, number: int) -> None:
         parsed = checkpoint(parse_records(batch, self._feeds))

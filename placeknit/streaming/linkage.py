@@ -20,7 +20,14 @@ from placeknit.roles import INCOMING_COLUMNS, MASTER_COLUMNS
 from placeknit.sources.stored import BatchTable, KeyedTable
 from placeknit.streaming.runner import BatchwiseJob
 
-_FIELDS = "zip string, lat double, lon double, name string, match_key string"
+_MATCHES = (
+    "row_id bigint, best_match string, match_score double, customer_id bigint, is_matched boolean, match_type string"
+)
+_CHANGE = "change_id bigint, customer_id bigint, changed_at timestamp"
+_COMPARED = "moment bigint, zip string, lat double, lon double, name string, match_key string"
+_PENDING = f"row_id bigint, {_COMPARED}"
+_CHANGES = f"{_CHANGE}, {_COMPARED}"
+_FITS = f"row_id bigint, {_CHANGE}, match_type string, match_score double"
 
 
 class _LinkingJob(BatchwiseJob):
@@ -41,8 +48,7 @@ class MatchStream(_LinkingJob):
 
     def __init__(self, candidates: DataFrame, folder: str):
         super().__init__(candidates, folder)
-        schema = "row_id bigint, best_match string, match_score double, customer_id bigint, is_matched boolean, match_type string"
-        self._matches = BatchTable(self._spark, f"{folder}/matches", schema)
+        self._matches = BatchTable(self._spark, f"{folder}/matches", _MATCHES)
 
     def process(self, batch: DataFrame, number: int) -> None:
         self._matches.append(number, self._link(batch).select("row_id", *MATCH_COLUMNS))
@@ -83,10 +89,9 @@ class PendingMatchStream(_LinkingJob):
     def __init__(self, candidates: DataFrame, folder: str, wait: timedelta = timedelta(hours=168)):
         super().__init__(candidates, folder)
         self._wait = micros(wait)
-        change = "change_id bigint, customer_id bigint, changed_at timestamp"
-        self._pending = BatchTable(self._spark, f"{folder}/pending", f"row_id bigint, moment bigint, {_FIELDS}")
-        self._changes = BatchTable(self._spark, f"{folder}/changes", f"{change}, moment bigint, {_FIELDS}")
-        self._fits = BatchTable(self._spark, f"{folder}/fits", f"row_id bigint, {change}, match_type string, match_score double")
+        self._pending = BatchTable(self._spark, f"{folder}/pending", _PENDING)
+        self._changes = BatchTable(self._spark, f"{folder}/changes", _CHANGES)
+        self._fits = BatchTable(self._spark, f"{folder}/fits", _FITS)
 
     @staticmethod
     def combine(locations: DataFrame, changes: DataFrame) -> DataFrame:

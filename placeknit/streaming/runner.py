@@ -2,6 +2,8 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +13,13 @@ from pyspark.sql.types import StructType
 from placeknit.sources.folders import Folder
 from placeknit.sources.loads import split_into_loads
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _SALTS = 256
 
 
-def arriving_files(spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int = 1000) -> DataFrame:
+def arriving_files(
+    spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int = 1000
+) -> DataFrame:
     """The rows of the Parquet files that land in a folder or below it, as a stream."""
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
     return spark.readStream.schema(schema).options(**options).parquet(folder)
@@ -43,6 +48,22 @@ def first_deliveries(stream: DataFrame, identity: str) -> DataFrame:
     return salted.drop("_salt").dropDuplicates([identity])
 
 
+@contextmanager
+def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Stand in for ``spark.sql.shuffle.partitions`` where it is unset, while a stream copies its settings.
+
+    A stream keeps that many state stores for good, and adaptive execution cannot correct the number.
+    """
+    is_unset = spark.conf.get(_PARTITIONS_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_PARTITIONS_SETTING)
+
+
 class StreamingJob(ABC):
     """A job that keeps its tables and its checkpoint below one folder."""
 
@@ -60,7 +81,9 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: at an interval such as ``"1 minute"``, or else until all present input is done."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        with _one_partition_per_core(stream.sparkSession):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has arrived, and return the result."""

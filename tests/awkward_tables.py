@@ -8,6 +8,7 @@ import math
 import random
 from datetime import UTC, datetime, timedelta
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -17,9 +18,13 @@ ZIPS = ["99901"] * 6 + ["99902", "99902-1234", "99903", " 99904", "99905", "9990
 NAMES = ["Alpha Cafe", "Alpha Cafe North", "The Cafe Alpha Inc.", "abcde", "Beta Bistro #12", "Beta  Bistro 7"]
 ODD_NAMES = [None, "", "!!!", "N/A", "The Co", "　İSTANBUL ΟΔΟΣ\x1f", "Café 😀", "a b", "Long Name " * 30]
 ADDRESSES = ["100 Main St", "100 Main Street Suite 4", "900 North Main St.", "7 Oak Ave", "P.O. Box 9"]
-ODD_ADDRESSES = [None, "", ".", "null", '1 "A"\\ Rd\r\nrear', "12  Elm\tLane", "100 Main St (" + "ring twice; " * 200 + ")"]
+ODD_ADDRESSES = [
+    None, "", ".", "null", '1 "A"\\ Rd\r\nrear', "12  Elm\tLane", "100 Main St (" + "ring twice; " * 200 + ")"
+]
 SITES = [(10.0, 10.0)] * 5 + [(10.0005, 10.0015), (65.0, 179.9995), (89.9995, 20.0), (0.0, 0.0), (-0.0004, -35.0)]
-ODD_COORDINATES = [None, "", "NaN", "-inf", "1e999", "10.0° N", "10,0", " +1.0e1 ", "1.5d", "-10", "1e-05", "200", "-0.0"]
+ODD_COORDINATES = [
+    None, "", "NaN", "-inf", "1e999", "10.0° N", "10,0", " +1.0e1 ", "1.5d", "-10", "1e-05", "200", "-0.0"
+]
 SENDERS = ["map_listings", "field_app", "field_app", "Zeta", "é", None]
 START = datetime(2025, 3, 9, 23, 59, 59, 999_999, tzinfo=UTC)
 
@@ -67,6 +72,17 @@ def write_tables(sample, target, rows, keep_sample=False):
     return target
 
 
+def variants(seed, count, longest):
+    """Distinct texts that are a few random edits away from some common originals."""
+    draw = np.random.default_rng(seed)
+    originals = [list(draw.choice(list("abcdeф "), size)) for size in draw.integers(longest, size=6)]
+    edited = (
+        "".join(draw.choice([letter, "", letter + "x"], p=[0.88, 0.06, 0.06]) for letter in originals[number % 6])
+        for number in range(count)
+    )
+    return sorted({"", *edited})
+
+
 def awkward_rows(seed, size=120):
     draw = random.Random(seed)
 
@@ -103,9 +119,18 @@ def awkward_rows(seed, size=120):
     first = 2**40
     reports = [report() for _ in range(2 * size)]
     reports += draw.choices(reports[:5], k=size // 3)
-    changes = [(first + n, draw.choice([7, customer(), customer() + 30]), moment(), n % 4 == 0, *record()) for n in range(size)]
+    changes = [
+        (first + n, draw.choice([7, customer(), customer() + 30]), moment(), n % 4 == 0, *record()) for n in range(size)
+    ]
     reviews = [
-        (first + n, first + draw.randrange(-1, 40), first + draw.randrange(-1, 15), draw.choice([True, False, None]), None, START)
+        (
+            first + n,
+            first + draw.randrange(-1, 40),
+            first + draw.randrange(-1, 15),
+            draw.choice([True, False, None]),
+            None,
+            START,
+        )
         for n in range(size)
     ]
     return {

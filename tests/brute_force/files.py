@@ -6,7 +6,9 @@ from tests.brute_force.data import best, by_address, by_geo, by_zip, cleaned
 from tests.brute_force.linkage import match_locations
 from tests.brute_force.values import grouped
 
-MISSING = set(",NA,N/A,n/a,NULL,null,None,NaN,nan,-NaN,-nan,<NA>,#NA,#N/A,#N/A N/A,1.#IND,-1.#IND,1.#QNAN,-1.#QNAN".split(","))
+MISSING = set(
+    ",NA,N/A,n/a,NULL,null,None,NaN,nan,-NaN,-nan,<NA>,#NA,#N/A,#N/A N/A,1.#IND,-1.#IND,1.#QNAN,-1.#QNAN".split(",")
+)
 
 
 def split_record(text):

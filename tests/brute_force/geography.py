@@ -43,12 +43,16 @@ def reverse_geocode(data):
 
 def nearest_postal_area(data):
     found = _nearest(data.incoming, data.areas.values())
-    return [(r.row_id, a.postal_code, a.town, a.state_code, apart, r.zip == a.postal_code) for r, a, apart in found if a]
+    return [
+        (r.row_id, a.postal_code, a.town, a.state_code, apart, r.zip == a.postal_code) for r, a, apart in found if a
+    ]
 
 
 def match_repaired_zip(data):
     found = _nearest(data.unmatched, data.areas.values(), 25_000)
-    moved = [changed(r, old_zip=r.zip, zip=area.postal_code) for r, area, _ in found if area and area.postal_code != r.zip]
+    moved = [
+        changed(r, old_zip=r.zip, zip=area.postal_code) for r, area, _ in found if area and area.postal_code != r.zip
+    ]
     return [(r.row_id, r.old_zip, r.zip, m.customer, m.score, m.tier) for r, m in link(moved, data.candidates)]
 
 
@@ -112,6 +116,13 @@ def dense_sites(data):
     rows = [m for m in data.master if m.point]
     near = {a.master_row: [b.master_row for b in rows if within(a.point, b.point, 150)] for a in rows}
     cores = {row for row, others in near.items() if len(others) >= 5}
-    sites = {row: min(site) for row, site in components(cores, ((a, b) for a in cores for b in near[a] if b in cores)).items()}
-    touched = {row: min((sites[other] for other in others if other in cores), default=None) for row, others in near.items()}
-    return [(row, "core" if row in cores else "alone" if site is None else "border", site) for row, site in touched.items()]
+    sites = {
+        row: min(site)
+        for row, site in components(cores, ((a, b) for a in cores for b in near[a] if b in cores)).items()
+    }
+    touched = {
+        row: min((sites[other] for other in others if other in cores), default=None) for row, others in near.items()
+    }
+    return [
+        (row, "core" if row in cores else "alone" if site is None else "border", site) for row, site in touched.items()
+    ]

@@ -27,7 +27,9 @@ def approx_cross_zip_match(data, rows):
 
 
 def approx_cross_zip_duplicates(data, rows):
-    described = [(m, {m.key[k : k + 3] for k in range(len(m.key) - 2)}) for m in data.candidates if m.name and m.address]
+    described = [
+        (m, {m.key[k : k + 3] for k in range(len(m.key) - 2)}) for m in data.candidates if m.name and m.address
+    ]
     exact = {
         (a.master_row, b.master_row, shared / (len(x) + len(y) - shared))
         for (a, x), (b, y) in combinations(described, 2)
@@ -51,8 +53,12 @@ def approx_distinct_locations(data, rows):
 
 def approx_score_quantiles(data, rows):
     placed = grouped((r for r in data.incoming if r.zip in data.zips), lambda r: r.source_system)
-    scores = {source: sorted(best(by_address(r, data.zips, 0)).score for r in group) for source, group in placed.items()}
-    assert Counter(row[:3] for row in rows) == Counter((s, p, len(scores[s])) for s in scores for p in (5, 25, 50, 75, 95))
+    scores = {
+        source: sorted(best(by_address(r, data.zips, 0)).score for r in group) for source, group in placed.items()
+    }
+    assert Counter(row[:3] for row in rows) == Counter(
+        (s, p, len(scores[s])) for s in scores for p in (5, 25, 50, 75, 95)
+    )
     for source, percentile, count, value in rows:
         first, last = bisect_left(scores[source], value) + 1, bisect_right(scores[source], value)
         assert first <= last
@@ -61,7 +67,9 @@ def approx_score_quantiles(data, rows):
 
 def approx_match_rate(data, rows):
     senders = grouped(data.linked, lambda pair: pair[0].source_system)
-    assert Counter(row[:3] for row in rows) == Counter((s, len(pairs), min(len(pairs), 2000)) for s, pairs in senders.items())
+    assert Counter(row[:3] for row in rows) == Counter(
+        (s, len(pairs), min(len(pairs), 2000)) for s, pairs in senders.items()
+    )
     for source, count, drawn, rate in rows:
         assert rate == pytest.approx(fmean(bool(m) for _, m in senders[source]), abs=1e-12 if drawn == count else 0.05)
 
@@ -89,11 +97,15 @@ def delivery_zones(data, rows):
 def roc_area(cases):
     """Of (value, verdict) pairs: the chance that a true case has a higher value than a false one."""
     false = sorted(value for value, verdict in cases if not verdict)
-    return fmean((bisect_left(false, value) + bisect_right(false, value)) / 2 for value, verdict in cases if verdict) / len(false)
+    return fmean(
+        (bisect_left(false, value) + bisect_right(false, value)) / 2 for value, verdict in cases if verdict
+    ) / len(false)
 
 
 def learned_pair_classifier(data, rows):
-    assert Counter(row[:4] for row in rows) == Counter((r.row_id, m.master_row, v, r.row_id % 5 == 0) for r, m, v in data.reviewed)
+    assert Counter(row[:4] for row in rows) == Counter(
+        (r.row_id, m.master_row, v, r.row_id % 5 == 0) for r, m, v in data.reviewed
+    )
     assert all(0 <= probability <= 1 and predicted == (probability >= 0.5) for *_, probability, predicted in rows)
     model = [(row[4], row[2]) for row in rows if row[3] and row[2] is not None]
     rule = [(score(r.key, m.key), v) for r, m, v in data.reviewed if r.row_id % 5 == 0 and v is not None]

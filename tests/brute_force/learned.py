@@ -17,7 +17,9 @@ def f1(cases):
 def learned_thresholds(data):
     decided, result = [pair for pair in data.reviewed if pair[2] is not None], []
     for source, pairs in grouped(decided, lambda pair: pair[0].source_system).items():
-        train, test = ([(score(r.key, m.key), v) for r, m, v in pairs if (r.row_id % 5 == 0) == out] for out in (False, True))
+        train, test = (
+            [(score(r.key, m.key), v) for r, m, v in pairs if (r.row_id % 5 == 0) == out] for out in (False, True)
+        )
         if train:
             quality, threshold = max((f1((s >= t, v) for s, v in train), t) for t in range(50, 101))
             tested = f1((s >= threshold, v) for s, v in test) if test else None
@@ -55,7 +57,9 @@ def agreement_weights(data):
     )
 
     def posterior(flags):
-        match, other = (math.prod(p if flag else 1 - p for flag, p in zip(flags, rates)) for rates in (in_match, in_other))
+        match, other = (
+            math.prod(p if flag else 1 - p for flag, p in zip(flags, rates)) for rates in (in_match, in_other)
+        )
         return share * match / (share * match + (1 - share) * other)
 
     def limited(value):

@@ -3,7 +3,18 @@
 import math
 from collections import Counter
 
-from tests.brute_force.data import ADDRESS, accepted, best, by_address, by_geo, by_zip, changed, cleaned, duplicate, link
+from tests.brute_force.data import (
+    ADDRESS,
+    accepted,
+    best,
+    by_address,
+    by_geo,
+    by_zip,
+    changed,
+    cleaned,
+    duplicate,
+    link,
+)
 from tests.brute_force.values import grouped
 
 SHORT_FORMS = dict(
@@ -15,7 +26,18 @@ SHORT_FORMS = dict(
 
 def match_locations(data):
     return [
-        (r.row_id, r.zip, r.name, r.address, r.lat, r.lon, r.state_province_name, r.source_system, r.observed_at, *m.record)
+        (
+            r.row_id,
+            r.zip,
+            r.name,
+            r.address,
+            r.lat,
+            r.lon,
+            r.state_province_name,
+            r.source_system,
+            r.observed_at,
+            *m.record,
+        )
         for r, m in data.linked
     ]
 
@@ -41,9 +63,13 @@ def match_locations_zip_order(data):
     waiting, result = list(data.incoming), []
     for code, masters in by_zip(data.master).items():
         if any(row.zip == code for row in waiting):
-            attempts = [(r, best(by_geo(r, {code: masters}) or accepted(r, masters, "key", 85, ADDRESS))) for r in waiting]
+            attempts = [
+                (r, best(by_geo(r, {code: masters}) or accepted(r, masters, "key", 85, ADDRESS))) for r in waiting
+            ]
             waiting = [r for r, m in attempts if not m]
-            result += [(r.row_id, m.text, m.score, m.customer, m.tier, code) for r, m in attempts if m.customer is not None]
+            result += [
+                (r.row_id, m.text, m.score, m.customer, m.tier, code) for r, m in attempts if m.customer is not None
+            ]
     return result
 
 
@@ -144,6 +170,8 @@ def propagate_matches(data):
     while frontier:
         zips, hops = by_zip(frontier), hops + 1
         offers = [(r, [other.customer for other in zips.get(r.zip, []) if duplicate(r, other)]) for r in waiting]
-        frontier, waiting = [changed(r, customer=min(ids)) for r, ids in offers if ids], [r for r, ids in offers if not ids]
+        frontier, waiting = [
+            changed(r, customer=min(ids)) for r, ids in offers if ids
+        ], [r for r, ids in offers if not ids]
         result += [(r.row_id, r.customer, hops) for r in frontier]
     return result

@@ -13,7 +13,9 @@ def input_profile(data):
         for field, raw in (("zip", "postal_code"), ("name", "customer_desc"), ("address", "raw_address")):
             pairs = [(getattr(r, raw), getattr(r, field)) for r in rows if getattr(r, raw) is not None]
             before, after = [pair[0] for pair in pairs], [pair[1] for pair in pairs]
-            counts = len(rows) - len(pairs), after.count("00000" if field == "zip" else ""), sum(a != b for a, b in pairs)
+            counts = len(rows) - len(pairs), after.count(
+                "00000" if field == "zip" else ""
+            ), sum(a != b for a, b in pairs)
             longest = max(map(len, before), default=None)
             result.append((side, field, len(rows), *counts, len(set(before)), len(set(after)), longest))
     return result
@@ -42,7 +44,13 @@ def zip_blocks(data):
 def geo_cells(data):
     reported = Counter(r.cell for r in data.incoming)
     return [
-        (*cell, len(rows), len(distinct(m.customer_id for m in rows)), len(distinct(m.name for m in rows)), reported[cell])
+        (
+            *cell,
+            len(rows),
+            len(distinct(m.customer_id for m in rows)),
+            len(distinct(m.name for m in rows)),
+            reported[cell],
+        )
         for cell, rows in grouped(data.master, lambda m: m.cell).items()
         if cell
     ]
@@ -50,7 +58,13 @@ def geo_cells(data):
 
 def first_id_per_key(data):
     return [
-        (*key, first.master_row, first.customer_id, 1 + len(rest), sorted({m.customer_id for m in rest} - {first.customer_id}))
+        (
+            *key,
+            first.master_row,
+            first.customer_id,
+            1 + len(rest),
+            sorted({m.customer_id for m in rest} - {first.customer_id}),
+        )
         for key, (first, *rest) in grouped(data.candidates, lambda m: (m.zip, m.key)).items()
         if first.zip is not None
     ]

@@ -44,14 +44,18 @@ def customer_coverage(data):
         pairs = won.get(customer, [])
         names = Counter(r.name for r, _ in pairs if r.name)
         usual = min(names, key=lambda name: (-names[name], name), default=None)
-        result.append((customer, *sightings([r for r, _ in pairs]), ratio(sum(m.score for _, m in pairs), len(pairs)), usual))
+        result.append(
+            (customer, *sightings([r for r, _ in pairs]), ratio(sum(m.score for _, m in pairs), len(pairs)), usual)
+        )
     return result
 
 
 def source_overlap(data):
     senders = grouped(data.linked, lambda pair: pair[0].source_system)
     sets = [(name, distinct(m.customer for _, m in senders[name])) for name in sorted(distinct(senders))]
-    return [(a, b, len(x), len(y), len(x & y), ratio(len(x & y), len(x | y))) for (a, x), (b, y) in combinations(sets, 2)]
+    return [
+        (a, b, len(x), len(y), len(x & y), ratio(len(x & y), len(x | y))) for (a, x), (b, y) in combinations(sets, 2)
+    ]
 
 
 def threshold_sweep(data):
@@ -69,7 +73,9 @@ def precision_sweep(data):
     for decimals in range(6):
         rows, masters = ([cleaned(r, decimals) for r in side] for side in (data.incoming, data.candidates))
         cells = Counter(m.cell for m in masters if m.cell)
-        result.append((decimals, len(cells), sum(cells[r.cell] for r in rows), *outcomes(m for _, m in link(rows, masters))))
+        result.append(
+            (decimals, len(cells), sum(cells[r.cell] for r in rows), *outcomes(m for _, m in link(rows, masters)))
+        )
     return result
 
 
@@ -82,7 +88,9 @@ def threshold_filter(data):
 def unmatched_rows(data):
     result = []
     for r in data.unmatched:
-        reasons = {"no_zip": r.zip is None, "unknown_zip": r.zip not in data.zips, "no_name": not r.name, "low_score": True}
+        reasons = {
+            "no_zip": r.zip is None, "unknown_zip": r.zip not in data.zips, "no_name": not r.name, "low_score": True
+        }
         closest = best(by_address(r, data.zips, 0))
         result.append((r.row_id, next(filter(reasons.get, reasons)), closest.customer, closest.score))
     return result
@@ -111,7 +119,9 @@ def ambiguous_matches(data):
 
 def tier_conflicts(data):
     both = ((r, best(by_geo(r, data.zips)), best(by_address(r, data.zips))) for r in data.incoming)
-    return [(r.row_id, a.customer, a.score, b.customer, b.score) for r, a, b in both if a and b and a.customer != b.customer]
+    return [
+        (r.row_id, a.customer, a.score, b.customer, b.score) for r, a, b in both if a and b and a.customer != b.customer
+    ]
 
 
 def match_distance_audit(data):
@@ -167,5 +177,7 @@ def blocking_quality(data):
     confirmed, result = [(r, m) for r, m, verdict in data.reviewed if verdict], []
     for rule, key in BLOCKING_RULES.items():
         sizes, kept = Counter(map(key, data.master)), sum(keeps(rule, r, m) for r, m in confirmed)
-        result.append((rule, sum(sizes[key(r)] for r in data.incoming if keeps(rule, r, r)), kept, ratio(kept, len(confirmed))))
+        result.append(
+            (rule, sum(sizes[key(r)] for r in data.incoming if keeps(rule, r, r)), kept, ratio(kept, len(confirmed)))
+        )
     return result

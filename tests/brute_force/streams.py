@@ -26,7 +26,9 @@ def stream_pending_matches(data):
         (r.row_id, c.change_id, c.customer_id, c.changed_at, m.tier, m.score)
         for r in data.unmatched
         for c in zips.get(r.zip, [])
-        if r.observed_at and timedelta(0) <= c.changed_at - r.observed_at <= timedelta(hours=168) and (m := duplicate(r, c))
+        if r.observed_at
+        and timedelta(0) <= c.changed_at - r.observed_at <= timedelta(hours=168)
+        and (m := duplicate(r, c))
     ]
 
 

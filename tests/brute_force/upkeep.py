@@ -45,7 +45,9 @@ def golden_records(data):
 
     cluster_of, result = {row[0]: row[1] for row in master_duplicate_clusters(data)}, []
     for cluster, rows in grouped(data.candidates, lambda m: cluster_of[m.customer_id]).items():
-        texts = majority((m.zip for m in rows), "00000"), majority(m.name for m in rows), majority(m.address for m in rows)
+        texts = majority(
+            (m.zip for m in rows), "00000"
+        ), majority(m.name for m in rows), majority(m.address for m in rows)
         point = next((m.point for m in rows if m.point), (None, None))
         result.append((cluster, *texts, *point, len({m.customer_id for m in rows}), len(rows)))
     return result
@@ -62,7 +64,9 @@ def logs(data):
     start = {"change_id": None, "changed_at": None, "is_deleted": False}
     firsts = (rows[0] for rows in grouped(data.candidates, lambda m: m.customer_id).values())
     changes = sorted(data.changes, key=lambda change: (change.changed_at, change.change_id))
-    log = grouped([*(SimpleNamespace(**vars(m), **start) for m in firsts), *map(cleaned, changes)], lambda c: c.customer_id)
+    log = grouped(
+        [*(SimpleNamespace(**vars(m), **start) for m in firsts), *map(cleaned, changes)], lambda c: c.customer_id
+    )
     return dict(sorted(log.items()))
 
 
@@ -71,7 +75,11 @@ def _record(row):
 
 
 def merge_master_changes(data):
-    return [(customer, *_record(log[-1]), log[-1].change_id) for customer, log in logs(data).items() if not log[-1].is_deleted]
+    return [
+        (customer, *_record(log[-1]), log[-1].change_id)
+        for customer, log in logs(data).items()
+        if not log[-1].is_deleted
+    ]
 
 
 def versions(data):
@@ -103,7 +111,10 @@ def rematch_after_changes(data):
     before = link(data.incoming, [log[0] for log in logs(data).values() if log[0].change_id is None])
     after = link(data.incoming, [log[-1] for log in logs(data).values() if not log[-1].is_deleted])
     return [
-        (r.row_id, "switched" if old and new else "lost" if old else "gained", old.customer, new.customer, new.score, new.tier)
+        (
+            r.row_id, "switched" if old
+            and new else "lost" if old else "gained", old.customer, new.customer, new.score, new.tier
+        )
         for (r, old), (_, new) in zip(before, after)
         if old.customer != new.customer
     ]

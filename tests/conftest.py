@@ -20,8 +20,7 @@ def spark(tmp_path_factory):
         "spark.log.level": "ERROR",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        # On small inputs the optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
     }
     return build_session("local[*]", settings)

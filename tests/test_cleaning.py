@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from placeknit import LocationColumns, clean_locations
 from placeknit.functions.numbers import decimal_places, round_binary
-from placeknit.functions.text import WHITE_SPACE, clean_address, clean_name, clean_zip, standard_address, trigrams, words
+from placeknit.functions.text import (
+    WHITE_SPACE,
+    clean_address,
+    clean_name,
+    clean_zip,
+    standard_address,
+    trigrams,
+    words,
+)
 from tests.support import rows_of
 
 COLUMNS = LocationColumns("code", "title", lat="y", lon="x")

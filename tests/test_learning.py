@@ -56,12 +56,16 @@ def test_address_fields_are_found_without_the_punctuation_that_taught_them(frame
     draw = random.Random(0)
 
     def address():
-        street = draw.choice(["", "N ", "West "]) + "".join(draw.choices("aeklmor", k=7)) + draw.choice([" St", " Road", " AVE"])
+        street = draw.choice(["", "N ", "West "]) + "".join(
+            draw.choices("aeklmor", k=7)
+        ) + draw.choice([" St", " Road", " AVE"])
         unit = draw.choice([None, None, f"Suite {draw.randrange(200)}", f"#{draw.randrange(200)}"])
         notes = draw.choice([None, "ring twice", f"dock {draw.randrange(9)} only", "use the west door then ring twice"])
         return str(draw.randrange(1, 9000)), street, unit, notes
 
-    tidy = [" ".join(filter(None, (*parts[:3], parts[3] and f"({parts[3]})"))) for parts in (address() for _ in range(500))]
+    tidy = [
+        " ".join(filter(None, (*parts[:3], parts[3] and f"({parts[3]})"))) for parts in (address() for _ in range(500))
+    ]
     unseen = {" ".join(filter(None, parts)): parts for parts in (address() for _ in range(300))}
     model = AddressModel.fit(frame([(text,) for text in [*tidy, None, ""]], "text string"), "text")
     found = rows_of(model.split(frame([(text,) for text in unseen], "text string"), "text").select("text", *FIELDS))
@@ -71,7 +75,9 @@ def test_address_fields_are_found_without_the_punctuation_that_taught_them(frame
 def test_zones_recover_from_poor_first_centers(spark, data_root, tmp_path, monkeypatch):
     monkeypatch.setattr(zones, "_SEED_POINTS", 8)
     draw = random.Random(0)
-    rows = [(n, n, None, None, None, 40 + draw.random() ** 3, -90 + draw.random(), "A" if n > 3 else "B") for n in range(60)]
+    rows = [
+        (n, n, None, None, None, 40 + draw.random() ** 3, -90 + draw.random(), "A" if n > 3 else "B") for n in range(60)
+    ]
     data = Data(write_tables(data_root / "sf0.001", tmp_path, {"master_locations": rows}))
     check_query(learned.delivery_zones, data, rows_of(learned.delivery_zones(spark, data.folder)))
 
@@ -79,7 +85,9 @@ def test_zones_recover_from_poor_first_centers(spark, data_root, tmp_path, monke
 def test_distinct_estimates_hold_beyond_the_size_of_the_sketch(spark):
     columns = {"zip": F.lit("1"), "source_system": F.lit("a"), "observed_at": F.timestamp_seconds(F.col("id") * 10)}
     rows = spark.range(200_000).withColumns({**columns, "match_key": F.col("id").cast("string")})
-    once, twice = (estimate_distinct_locations(table).drop("n_rows") for table in (rows, rows.union(rows).repartition(3)))
+    once, twice = (
+        estimate_distinct_locations(table).drop("n_rows") for table in (rows, rows.union(rows).repartition(3))
+    )
     assert once.where("level = 'total'").first().n_locations == pytest.approx(200_000, rel=0.03)
     assert set(rows_of(once)) == set(rows_of(twice))
 

@@ -42,13 +42,18 @@ def outcomes(tables):
 
 def test_the_result_holds_cleaned_columns_and_the_match(tables):
     master, incoming = tables(
-        [("1", "12345", "Alpha Cafe", "100 Main St.", 34.05, -118.25), ("2", "54321", "Beta Bistro", "200 Oak Ave", 36.12, -115.17)],
+        [
+            ("1", "12345", "Alpha Cafe", "100 Main St.", 34.05, -118.25),
+            ("2", "54321", "Beta Bistro", "200 Oak Ave", 36.12, -115.17),
+        ],
         [("12345-6789", "ALPHA cafe!", None, 34.051, -118.25), ("99999", "Gamma Grill", "300 Pine Rd.", 40.0, -120.0)],
     )
     matched = (0, "12345", "alpha cafe", "", 34.05, -118.25, "alpha cafe", 100.0, "1", True, "lat-long")
     missed = (1, "99999", "gamma grill", "300 pine rd", 40.0, -120.0, None, None, None, False, None)
     everything = match_locations(master, incoming, MASTER, INCOMING, decimals=2, keep_all=True)
-    assert everything.columns == [*incoming.columns, "best_match", "match_score", "customer_id", "is_matched", "match_type"]
+    assert everything.columns == [
+        *incoming.columns, "best_match", "match_score", "customer_id", "is_matched", "match_type"
+    ]
     assert sorted(rows_of(everything)) == [matched, missed]
     assert rows_of(match_locations(master, incoming, MASTER, INCOMING, decimals=2)) == [matched]
 
@@ -60,7 +65,12 @@ def test_rows_that_the_geo_tier_cannot_place_go_on_to_the_address_tier(outcomes)
 
 
 def test_ties_go_to_the_earliest_master_row_that_has_an_id(outcomes):
-    masters = [(None, *place(name="abcde")), ("z", *place(name="abcdy")), ("b", *place(name="abcdx")), ("a", *place(name="abcdy"))]
+    masters = [
+        (None, *place(name="abcde")),
+        ("z", *place(name="abcdy")),
+        ("b", *place(name="abcdx")),
+        ("a", *place(name="abcdy")),
+    ]
     assert outcomes(masters, [place(name="abcde")]) == [("z", 80.0, "lat-long")]
 
 
@@ -103,7 +113,9 @@ def test_other_columns_pass_through_unchanged(frame, tables):
         "point struct<at: timestamp>, list array<int>, pairs map<string, string>, raw binary, row_id int"
     )
     master, _ = tables([("a", *place())], [])
-    incoming, columns = frame([("k", "11111", "Alpha Cafe", *others)], schema), LocationColumns("code", "title", row="line")
+    incoming, columns = frame(
+        [("k", "11111", "Alpha Cafe", *others)], schema
+    ), LocationColumns("code", "title", row="line")
     result = match_locations(master, incoming, MASTER, columns, settings=MatchSettings(name_threshold=75))
     assert rows_of(result) == [("k", "11111", "alpha cafe", *others, "alpha cafe", 100.0, "a", True, "name-zip")]
 
@@ -131,7 +143,9 @@ def test_a_prefix_resolves_a_clash_with_the_match_columns(tables):
 
 def test_best_match_takes_texts_as_they_are(tables):
     sides = tables([("a", *place())], [place(name=name) for name in ("Alpha Cafe", "Alpah Cafe", "alpha cafe", None)])
-    assert sorted(rows_of(best_match(*sides, "NAME", "NAME", 90, row_id="line", master_row="line", customer_id="ID"))) == [
+    assert sorted(
+        rows_of(best_match(*sides, "NAME", "NAME", 90, row_id="line", master_row="line", customer_id="ID"))
+    ) == [
         (0, "Alpha Cafe", 100.0, "a", True),
         (1, "Alpha Cafe", 90.0, "a", True),
         (2, *MISS, False),

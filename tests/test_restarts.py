@@ -53,7 +53,9 @@ def add_up(rows):
 
 def test_a_keyed_table_takes_each_load_once_and_hides_unfinished_ones(spark, frame, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], patches=2)
-    for load, keys in (("a", "xy"), ("b/1", ["x", None]), ("a", "x"), ("c", [None]), ("d", "z"), ("e", "x"), ("c", "y")):
+    for load, keys in (
+        ("a", "xy"), ("b/1", ["x", None]), ("a", "x"), ("c", [None]), ("d", "z"), ("e", "x"), ("c", "y")
+    ):
         table.upsert(load, frame([(key, 1) for key in keys], "key string, n bigint"), add_up)
     with stopped_at("-f"):
         table.upsert("f", frame([("y", 5)], "key string, n bigint"), add_up)
@@ -92,7 +94,9 @@ def test_a_stopped_job_finishes_with_the_same_result(spark, data, tmp_path, quer
     check_query(query, data, rows_of(query(spark, data.folder, str(tmp_path))))
 
 
-@pytest.mark.parametrize("query", [streams.stream_match_rates, streams.stream_master_index, streams.stream_drop_resends])
+@pytest.mark.parametrize(
+    "query", [streams.stream_match_rates, streams.stream_master_index, streams.stream_drop_resends]
+)
 def test_a_batch_that_runs_again_is_not_counted_again(spark, data, tmp_path, query):
     query(spark, data.folder, str(tmp_path))
     forget_last_commit(tmp_path)
@@ -103,10 +107,14 @@ def test_the_feed_stream_stores_every_record_once_where_it_belongs(spark, data,
     with stopped_at("ledger/batch=1"):
         streams.stream_feed_ingest(spark, data.folder, str(tmp_path))
     ledger = rows_of(streams.stream_feed_ingest(spark, data.folder, str(tmp_path)))
-    locations, quarantine = (spark.read.parquet(str(tmp_path / name)).drop("batch") for name in ("locations", "quarantine"))
+    locations, quarantine = (
+        spark.read.parquet(str(tmp_path / name)).drop("batch") for name in ("locations", "quarantine")
+    )
     check_query(streams.stream_feed_ingest, data, ledger)
     assert_same_rows(rows_of(locations), bind_columns(data))
-    assert quarantine.count() == sum(count for _, outcome, count, _ in ledger if outcome in ("malformed", "invalid_feed"))
+    assert quarantine.count() == sum(
+        count for _, outcome, count, _ in ledger if outcome in ("malformed", "invalid_feed")
+    )
 
 
 def test_the_feed_job_redoes_only_unfinished_feeds(spark, data, tmp_path):
@@ -126,7 +134,9 @@ def test_the_feed_job_redoes_only_unfinished_feeds(spark, data, tmp_path):
         ("too_fine", "lat_long_tolerance"),
         ("twice_named", "zip_col"),
     ]
-    assert_same_rows(rows_of(quarantine.drop("record_text")), [row[:3] for row in csv_scan(data) if row[2] == "malformed"])
+    assert_same_rows(
+        rows_of(quarantine.drop("record_text")), [row[:3] for row in csv_scan(data) if row[2] == "malformed"]
+    )
 
 
 def test_rows_without_a_key_keep_the_ids_they_were_first_given(spark, data, tmp_path):

@@ -15,8 +15,10 @@ from placeknit.operators.assignment import match_one_to_one
 from placeknit.operators.graph import connected_components
 from placeknit.operators.joins import BROADCAST_BYTES_SETTING, look_up, salted_join
 from placeknit.operators.ranking import exact_medians, with_position
+from placeknit.operators.similarity_join import Tier, best_matches, similar_pairs
+from placeknit.operators.text_search import TextIndex, index_that_pays
 from placeknit.plans import cleaning, inputs, linkage
-from tests.awkward_tables import awkward_rows, write_tables
+from tests.awkward_tables import awkward_rows, variants, write_tables
 from tests.brute_force.data import Data
 from tests.brute_force.upkeep import components
 from tests.brute_force.values import grouped
@@ -37,7 +39,9 @@ def plan_of(capsys):
 def skewed(spark, size, name):
     """A third of the rows have key 0; the others share their key with few."""
     number = F.col("id")
-    return spark.range(size).select(F.when(number % 3 == 0, 0).otherwise(number % (size // 10)).alias("key"), number.alias(name))
+    return spark.range(size).select(
+        F.when(number % 3 == 0, 0).otherwise(number % (size // 10)).alias("key"), number.alias(name)
+    )
 
 
 @pytest.mark.parametrize("broadcast_limit", [tiling.MAX_BROADCAST_BLOCKS, 0])
@@ -80,6 +84,24 @@ def test_blocks_that_a_small_batch_does_not_touch_stay_out_of_the_shuffle(spark)
     assert_same_rows(rows_of(sent.select("key", "b")), rows_of(master.where("key in (1, 2)")))
 
 
+@pytest.mark.parametrize("threshold", [85, 95])
+def test_the_gram_index_finds_what_the_tiles_find(frame, threshold):
+    texts = [*variants(1, 150, 12), *variants(2, 150, 60), *("ab" * size for size in range(105, 150, 4))]
+    left, right = frame(enumerate(texts), "row int, text string"), frame(enumerate(texts[::2]), "id int, text string")
+    tier = Tier("text", "text", threshold)
+    index = TextIndex.of_rare_grams(tier, right)
+    winners, pairs = best_matches(left, right, [tier], ["row"], ["id"]), similar_pairs(left, right, [tier], ["id"])
+    assert_same_rows(rows_of(index.best_matches(left, right, ["id"]).select(winners.columns)), rows_of(winners))
+    assert_same_rows(rows_of(index.similar_pairs(left, right, ["id"])), rows_of(pairs))
+
+
+def test_large_tables_are_searched_through_the_index_only_if_it_spares_pairs(spark):
+    texts = spark.range(400_000).select(F.sha1(F.col("id").cast("string")).alias("text"))
+    assert index_that_pays(texts, texts, Tier("text", "text", 95))
+    assert not index_that_pays(texts, texts, Tier("text", "text", 70))
+    assert not index_that_pays(texts.limit(1000), texts, Tier("text", "text", 95))
+
+
 def test_components_of_long_chains_and_hubs(spark, frame):
     draw = random.Random(0)
     edges = [(n, n + 1) for n in range(300)] + [(-(2**63), 1000 + n) for n in range(300)] + [(2**63 - 1, 2**63 - 1)]
@@ -88,7 +110,9 @@ def test_components_of_long_chains_and_hubs(spark, frame):
         found = rows_of(connected_components(frame(edges, "a bigint, b bigint").repartition(4)))
     expected = components({node for edge in edges for node in edge}, edges)
     assert len(found) == len(expected)
-    assert all({node for node, _ in rows} == expected[rows[0][0]] for rows in grouped(found, lambda row: row[1]).values())
+    assert all(
+        {node for node, _ in rows} == expected[rows[0][0]] for rows in grouped(found, lambda row: row[1]).values()
+    )
 
 
 def test_positions_and_medians_span_partitions(spark):
@@ -98,12 +122,16 @@ def test_positions_and_medians_span_partitions(spark):
         medians = rows_of(exact_medians(rows, ["key"], "value"))
     assert all(position == 1000 - value for _, value, position in numbered)
     groups = grouped(numbered, lambda row: row[0])
-    assert sorted(medians) == sorted((key, len(group), median(row[1] for row in group)) for key, group in groups.items())
+    assert sorted(medians) == sorted(
+        (key, len(group), median(row[1] for row in group)) for key, group in groups.items()
+    )
 
 
 def test_one_to_one_links_when_components_are_too_large_for_a_task(spark, data_root, tmp_path):
     data = Data(write_tables(data_root / "sf0.001", tmp_path, awkward_rows(seed=3)))
-    links = match_one_to_one(inputs.incoming(spark, data.folder), inputs.candidates(spark, data.folder), links_per_task=2)
+    links = match_one_to_one(
+        inputs.incoming(spark, data.folder), inputs.candidates(spark, data.folder), links_per_task=2
+    )
     check_query(linkage.one_to_one_match, data, rows_of(links))
 
 

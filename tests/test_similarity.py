@@ -13,6 +13,7 @@ from placeknit import indel_score
 from placeknit.functions.grams import FREQUENCY_SLOTS, rare_grams
 from placeknit.functions.screening import Screen
 from placeknit.functions.similarity import TextBatch
+from tests.awkward_tables import variants
 from tests.brute_force.values import lcs, score, textbook_lcs
 from tests.support import rows_of
 
@@ -22,17 +23,6 @@ TEXTS = st.sampled_from([0, 1, 5, 20, 62, 63, 64, 126, 127, 200]).flatmap(
 )
 
 
-def variants(seed, count, longest):
-    """Distinct texts that are a few random edits away from some common originals."""
-    draw = np.random.default_rng(seed)
-    originals = [list(draw.choice(list("abcdeф "), size)) for size in draw.integers(longest, size=6)]
-    edited = (
-        "".join(draw.choice([letter, "", letter + "x"], p=[0.88, 0.06, 0.06]) for letter in originals[number % 6])
-        for number in range(count)
-    )
-    return sorted({"", *edited})
-
-
 @given(st.lists(TEXTS, min_size=1, max_size=5, unique=True))
 @settings(deadline=None, max_examples=40, database=None)
 def test_scores_equal_the_textbook_table(texts):
@@ -47,9 +37,13 @@ def test_scores_equal_the_textbook_table(texts):
 def test_screening_loses_no_pair(threshold, blocks, longest):
     texts = variants(blocks, 500, longest)
     numbers = np.arange(len(texts))
-    batches = Screen(TextBatch(pa.array(texts)), threshold).accepted(numbers, numbers % blocks, numbers, numbers % blocks)
+    batches = Screen(TextBatch(pa.array(texts)), threshold).accepted(
+        numbers, numbers % blocks, numbers, numbers % blocks
+    )
     every_pair = ((i, j, score(texts[i], texts[j])) for i, j in product(numbers, repeat=2) if (i - j) % blocks == 0)
-    assert sorted(pair for batch in batches for pair in zip(*batch)) == [pair for pair in every_pair if pair[2] >= threshold]
+    assert sorted(pair for batch in batches for pair in zip(*batch)) == [
+        pair for pair in every_pair if pair[2] >= threshold
+    ]
 
 
 def test_known_scores(frame):
