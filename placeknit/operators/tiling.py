@@ -13,7 +13,7 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,7 +24,8 @@ TILE_ROWS_SETTING = "spark.placeknit.tileRows"
 DEFAULT_TILE_ROWS = 65_536
 TILE = "_tile"
 
-# The sizes of up to so many large blocks are collected and broadcast; those of more are joined from storage.
+# How large blocks are cut is written into the plan for a few, broadcast for many, and else joined from storage.
+MAX_INLINE_BLOCKS = 32
 MAX_BROADCAST_BLOCKS = 200_000
 # A block that costs no more than shuffling so many rows is never cut.
 _SMALL_BLOCK_COST = 1_000
@@ -39,8 +40,8 @@ class Tiling:
     """How the blocks of two tables are cut. Made by :func:`plan_tiles`."""
 
     block: tuple[str, ...]
-    grids: DataFrame | None
-    """The number of left and right parts of each block that is cut."""
+    grids: list[Row] | DataFrame
+    """The hash and the number of left and right parts of each block that is cut: a list, if they are few."""
     wanted: DataFrame | None
     """The blocks that have left rows, if most of the input is right rows of other blocks."""
     splits_right: bool
@@ -53,18 +54,20 @@ class Tiling:
         keyed = rows.withColumn("_block", _block_hash(self.block))
         if side == "right" and self.wanted is not None:
             keyed = keyed.join(self.wanted, "_block", "left_semi")
-        if self.grids is None:
+        if isinstance(self.grids, DataFrame):
+            keyed = keyed.join(self.grids, "_block", "left")
+        elif self.grids:
+            cases = " ".join(f"WHEN {block}L THEN array({left}L, {right}L)" for block, (left, right) in self.grids)
+            keyed = keyed.withColumn("_parts", F.expr(f"CASE _block {cases} END"))
+        else:
             return keyed.select(*rows.columns, F.lit(0).cast("long").alias(TILE))
 
-        left_parts, right_parts = F.coalesce("_left_parts", F.lit(1)), F.coalesce("_right_parts", F.lit(1))
+        left_parts, right_parts = (F.coalesce(F.get("_parts", place), F.lit(1)) for place in (0, 1))
         own_parts, other_parts = (left_parts, right_parts) if side == "left" else (right_parts, left_parts)
         own, other = F.pmod(F.xxhash64(*salt), own_parts), F.col("_other")
         row, column = (own, other) if side == "left" else (other, own)
-        return (
-            keyed.join(self.grids, "_block", "left")
-            .withColumn("_other", F.explode(F.sequence(F.lit(0), other_parts - 1)))
-            .select(*rows.columns, (row * right_parts + column).alias(TILE))
-        )
+        copies = keyed.withColumn("_other", F.explode(F.sequence(F.lit(0), other_parts - 1)))
+        return copies.select(*rows.columns, (row * right_parts + column).alias(TILE))
 
     def apply(self, left: DataFrame, right: DataFrame, function: TileFunction, schema: StructType) -> DataFrame:
         """Shuffle both assigned sides once, and stream the columns that ``function`` yields for each bucket.
@@ -108,9 +111,11 @@ def plan_tiles(left: DataFrame, right: DataFrame, block: Sequence[str], pair_cos
     tasks = min(cores, math.ceil((totals["work"] + totals["shuffled"] + 1) / _SMALL_TASK_COST))
     buckets = tasks * math.ceil((totals["shuffled"] + 1) / (2 * limit * tasks))
     mostly_idle = totals["idle"] > max(limit, totals["shuffled"] / 2)
+    grids = _grids(sizes, limit, (totals["work"] + 1) / (4 * cores), buckets)
+    first_grids = grids.take(MAX_INLINE_BLOCKS + 1)
     return Tiling(
         block=tuple(block),
-        grids=_grids(sizes, limit, (totals["work"] + 1) / (8 * cores), buckets) if totals["large"] else None,
+        grids=first_grids if len(first_grids) <= MAX_INLINE_BLOCKS else grids,
         wanted=checkpoint(left_blocks.distinct()) if mostly_idle else None,
         splits_right=bool(totals["oversize"]),
         buckets=buckets,
@@ -150,7 +155,6 @@ def _block_sizes(left_blocks: DataFrame, right_blocks: DataFrame, limit: int, pa
         F.sum(work).alias("work"),
         F.sum(left_rows * _parts(right_rows / limit) + right_rows * _parts(left_rows / limit)).alias("shuffled"),
         F.sum(F.when(left_rows == 0, right_rows).otherwise(0)).alias("idle"),
-        F.count_if(is_large).alias("large"),
         F.count_if(right_rows > limit).alias("oversize"),
     )
 
@@ -173,7 +177,7 @@ def _grids(sizes: DataFrame, limit: int, work_per_tile: float, buckets: int) ->
     right_parts = _parts(F.col("right_rows") / limit)
     left_parts = _parts(F.greatest(F.col("left_rows") / limit, tiles / right_parts))
     cut = sizes.where(F.col("_block").isNotNull() & (left_parts * right_parts > 1))
-    return cut.select("_block", left_parts.alias("_left_parts"), right_parts.alias("_right_parts"))
+    return cut.select("_block", F.array(left_parts, right_parts).alias("_parts"))
 
 
 def _parts(ratio: Column) -> Column:

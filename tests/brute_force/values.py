@@ -43,7 +43,8 @@ def score(a, b):
 
 
 def reaches(a, b, threshold):
-    return a is not None and b is not None and score(a, b) >= threshold
+    long_enough = a is not None and b is not None and 200 * min(len(a), len(b)) >= threshold * (len(a) + len(b))
+    return long_enough and score(a, b) >= threshold
 
 
 def clean_zip(text):

@@ -44,9 +44,10 @@ def skewed(spark, size, name):
     )
 
 
-@pytest.mark.parametrize("broadcast_limit", [tiling.MAX_BROADCAST_BLOCKS, 0])
-def test_a_hot_block_is_cut_into_bounded_tiles_that_hold_each_pair_once(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(tiling, "MAX_BROADCAST_BLOCKS", broadcast_limit)
+@pytest.mark.parametrize(("inline", "broadcast"), [(10, 10), (0, 10), (0, 0)])
+def test_a_hot_block_is_cut_into_bounded_tiles_that_hold_each_pair_once(spark, monkeypatch, inline, broadcast):
+    monkeypatch.setattr(tiling, "MAX_INLINE_BLOCKS", inline)
+    monkeypatch.setattr(tiling, "MAX_BROADCAST_BLOCKS", broadcast)
     left, right = skewed(spark, 30_000, "a"), skewed(spark, 9_000, "b")
     with configured(spark, {tiling.TILE_ROWS_SETTING: "1000"}):
         plan = tiling.plan_tiles(left, right, ["key"], pair_cost=0.001)
