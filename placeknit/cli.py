@@ -77,6 +77,10 @@ def _add_link_options(link: argparse.ArgumentParser) -> None:
     tiers.add_argument("--cross_zip", action="store_true", help="also match on name and address across all ZIPs")
     tiers.add_argument("--zip_order", action="store_true", help="give the first-hit links of a ZIP-by-ZIP matcher")
 
+    ignored = link.add_argument_group("accepted so that existing scripts keep running, but without effect")
+    ignored.add_argument("--threshold", help="each tier has its own")
+    ignored.add_argument("--output_path", help="the result goes to --output")
+
 
 def _link(options: argparse.Namespace) -> None:
     given = vars(options)

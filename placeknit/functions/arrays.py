@@ -15,6 +15,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(values, prepend=-1))
 
 
+def in_groups(rows: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
+    """Sort row numbers into groups of equal, non-negative ``keys[row]``."""
+    rows = rows[np.argsort(keys[rows])]
+    return np.split(rows, run_starts(keys[rows]))[1:]
+
+
 def in_batches(values: np.ndarray, sizes: np.ndarray | int, budget: int) -> list[np.ndarray]:
     """Cut ``values`` into non-empty, consecutive batches whose ``sizes`` add up to about ``budget``."""
     filled = np.cumsum(np.broadcast_to(sizes, len(values))) - sizes

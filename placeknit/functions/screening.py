@@ -1,4 +1,4 @@
-"""Lossless screening of the texts in one tile, so that only promising pairs are scored.
+"""Lossless screening of the texts in one tile, so that only promising pairs are listed and scored.
 
 A pair can reach a threshold only if the two lengths are close, and if the texts hold nearly the
 same characters. The second test uses bitmaps, after Sandes, Teodoro and Melo (2020): each bit says
@@ -9,33 +9,32 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from placeknit.functions.arrays import expand_ranges, in_batches, run_starts, sparse_nonzero
-from placeknit.functions.similarity import TextBatch
+from placeknit.functions.arrays import expand_ranges, in_batches, in_groups, sparse_nonzero
+from placeknit.functions.similarity import WORD_BITS, TextBatch
+
+# From this threshold on, the bitmaps reject most pairs.
+SELECTIVE_THRESHOLD = 70
 
 _SYMBOL_CLASSES = 64
 _DEEPEST_COUNT = 16
 _BITMAP_BITS = 192
 _PAIRS_AT_ONCE = 262_144
+_ROWS_PER_GRID = 64
+# Left texts with more possible partners than this are compared with all of them at once.
 _WIDE_WINDOW = 128
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
 class Screen:
-    """Finds the pairs among a batch of texts that reach a threshold."""
-
-    def __init__(self, texts: TextBatch, threshold: float):
-        self.texts, self.threshold = texts, threshold
-        count = len(texts.lengths)
-        cell = np.repeat(np.arange(count) * _SYMBOL_CLASSES, texts.lengths) + texts.symbols % _SYMBOL_CLASSES
-        counts = np.bincount(cell, minlength=count * _SYMBOL_CLASSES).reshape(count, -1)
-        counts = counts.clip(max=_DEEPEST_COUNT, out=counts).astype(np.uint8)
-
-        # Bits that are set in about half of the texts tell the most, and fill the first word.
-        share = (counts[:: 1 + count // 512, :, None] > np.arange(_DEEPEST_COUNT, dtype=np.uint8)).mean(axis=0)
-        symbol, depth = np.divmod(np.argsort(abs(share - 0.5), axis=None)[:_BITMAP_BITS], _DEEPEST_COUNT)
-        bits = counts.take(symbol, axis=1) > depth.astype(np.uint8)
-        self.bitmaps = np.packbits(bits, axis=1).view(np.uint64).T.copy()
+    """Finds the pairs among a batch of texts that reach a threshold.
+
+    With ``best_only``, it may leave out pairs that another pair of the same left text beats.
+    """
+
+    def __init__(self, texts: TextBatch, threshold: float, best_only: bool = False):
+        self.texts, self.threshold, self.best_only = texts, threshold, best_only
+        self.bitmaps = _bitmaps(texts)
         self.unmapped = texts.lengths - np.bitwise_count(self.bitmaps).sum(axis=0, dtype=np.int64)
 
     def accepted(
@@ -56,34 +55,47 @@ class Screen:
     def _candidates(
         self, left: np.ndarray, left_block: np.ndarray, right: np.ndarray, right_block: np.ndarray
     ) -> Iterator[Pairs]:
-        """Look up each left text's window of right lengths, and thin out the wide windows."""
-        lengths, ratio = self.texts.lengths, max(self.threshold / (200 - self.threshold) - 1e-9, 1e-12)
-        stride = int(lengths.max()) + 1
-        places = right_block * stride + lengths[right]
+        """Look up each left text's window of right texts by block and length, and thin out the wide windows."""
+        lengths, stride = self.texts.lengths[left], int(self.texts.lengths.max()) + 1
+        places = right_block * stride + self.texts.lengths[right]
         order = np.argsort(places)
-        places = places[order]
-        shortest = np.ceil(lengths[left] * ratio - 1e-3).astype(np.int64)
-        longest = np.minimum((lengths[left] + 1e-3) / ratio, stride - 1).astype(np.int64)
-        start = np.searchsorted(places, left_block * stride + shortest, "left")
-        stop = np.searchsorted(places, left_block * stride + longest, "right")
+        ratio = max(self.threshold / (200 - self.threshold) - 1e-9, 1e-12)
+        shortest = np.ceil(lengths * ratio - 1e-3).astype(np.int64)
+        longest = np.minimum((lengths + 1e-3) / ratio, stride - 1).astype(np.int64)
+        start = np.searchsorted(places[order], left_block * stride + shortest, "left")
+        stop = np.searchsorted(places[order], left_block * stride + longest, "right")
 
         is_wide = stop - start > _WIDE_WINDOW
         for rows in in_batches(np.flatnonzero(~is_wide), (stop - start)[~is_wide], _PAIRS_AT_ONCE):
             owner, place = expand_ranges(start[rows], stop[rows])
             yield rows[owner], order[place]
 
-        first_word = self.bitmaps[0]
-        right_words, right_lengths = first_word[right[order]], lengths[right[order]]
-        windows = left_block * stride + lengths[left]
-        wide = np.flatnonzero(is_wide)[np.argsort(windows[is_wide])]
-        for alike in np.split(wide, run_starts(windows[wide]))[1:]:
-            window = slice(start[alike[0]], stop[alike[0]])
-            edits = (lengths[left[alike[0]]] + right_lengths[window]) * (100 - self.threshold) / 100
-            allowed = (edits + 1e-6).clip(max=64).astype(np.uint8)
-            for rows in in_batches(alike, len(allowed), _PAIRS_AT_ONCE):
-                differing = np.bitwise_count(first_word[left[rows], None] ^ right_words[window])
-                owner, place = sparse_nonzero(differing <= allowed)
-                yield rows[owner], order[window][place]
+        is_dense = is_wide & (self.threshold < SELECTIVE_THRESHOLD) & (lengths > 0) & (lengths <= WORD_BITS)
+        for same_block in in_groups(np.flatnonzero(is_dense), left_block):
+            for rows in in_batches(same_block, 1, _ROWS_PER_GRID):
+                window = order[start[rows].min() : stop[rows].max()]
+                owner, place = self._close_by_score(left[rows], right[window])
+                yield rows[owner], window[place]
+
+        for same_window in in_groups(np.flatnonzero(is_wide & ~is_dense), left_block * stride + lengths):
+            window = order[start[same_window[0]] : stop[same_window[0]]]
+            for owner, place in self._close_by_bitmap(left[same_window], right[window]):
+                yield same_window[owner], window[place]
+
+    def _close_by_bitmap(self, a: np.ndarray, b: np.ndarray) -> Iterator[Pairs]:
+        """Among equally long texts ``a`` and any texts ``b``, the pairs whose first bitmap words differ little."""
+        edits = (self.texts.lengths[a[0]] + self.texts.lengths[b]) * (100 - self.threshold) / 100
+        allowed, theirs = (edits + 1e-6).clip(max=64).astype(np.uint8), self.bitmaps[0, b]
+        for rows in in_batches(np.arange(len(a)), len(b), _PAIRS_AT_ONCE):
+            owner, place = sparse_nonzero(np.bitwise_count(self.bitmaps[0, a[rows], None] ^ theirs) <= allowed)
+            yield rows[owner], place
+
+    def _close_by_score(self, a: np.ndarray, b: np.ndarray) -> Pairs:
+        """Where bitmaps reject little, scoring a whole grid is cheaper. The few long ``b`` just stay candidates."""
+        gridded = np.searchsorted(self.texts.lengths[b], 4 * WORD_BITS)
+        scores = self.texts.score_grid(a, b[:gridded])
+        least = scores.max(axis=1, keepdims=True, initial=self.threshold) if self.best_only else self.threshold
+        return sparse_nonzero(np.hstack([scores >= least, np.ones((len(a), len(b) - gridded), bool)]))
 
     def _may_pass(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether the characters that two texts can have in common would be enough."""
@@ -93,6 +105,18 @@ class Screen:
         return 200 * shared + 1e-6 >= self.threshold * (self.texts.lengths[a] + self.texts.lengths[b])
 
 
+def _bitmaps(texts: TextBatch) -> np.ndarray:
+    """The bitmap words of all texts. Bits that are set in about half of them tell the most, and come first."""
+    count = len(texts.lengths)
+    cell = np.repeat(np.arange(count) * _SYMBOL_CLASSES, texts.lengths) + texts.symbols % _SYMBOL_CLASSES
+    counts = np.bincount(cell, minlength=count * _SYMBOL_CLASSES).reshape(count, -1)
+    counts = counts.clip(max=_DEEPEST_COUNT, out=counts).astype(np.uint8)
+    share = (counts[:: 1 + count // 512, :, None] > np.arange(_DEEPEST_COUNT, dtype=np.uint8)).mean(axis=0)
+    symbol, depth = np.divmod(np.argsort(abs(share - 0.5), axis=None)[:_BITMAP_BITS], _DEEPEST_COUNT)
+    bits = counts.take(symbol, axis=1) > depth.astype(np.uint8)
+    return np.packbits(bits, axis=1).view(np.uint64).T.copy()
+
+
 def _gathered(pieces: Iterator[Pairs]) -> Iterator[Pairs]:
     """Join small pieces into batches that are worth a pass of the scorer."""
     held, size = [], 0

@@ -13,8 +13,8 @@ from pyspark.sql.types import DoubleType
 from placeknit.functions.arrays import expand_ranges, in_batches
 
 # One bit of each 64-bit word is left free for the carry.
-_WORD_BITS = 63
-_FULL_WORD = np.uint64(2**_WORD_BITS - 1)
+WORD_BITS = 63
+_FULL_WORD = np.uint64(2**WORD_BITS - 1)
 _WORDS_AT_ONCE = 8_192
 _MASKS_AT_ONCE = 2_000_000
 
@@ -34,11 +34,11 @@ class TextBatch:
     def scores(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The similarity of texts ``a[k]`` and ``b[k]``, from 0 to 100."""
         common = np.minimum(self.lengths[a], self.lengths[b])
-        fits = self.lengths[a] <= _WORD_BITS
+        fits = self.lengths[a] <= WORD_BITS
         pattern, scanned = np.where(fits, a, b), np.where(fits, b, a)
         unsettled = np.flatnonzero((a != b) & (common > 0))
         longest_first = unsettled[np.argsort(-self.lengths[scanned[unsettled]], kind="stable")]
-        words = -(-self.lengths[pattern] // _WORD_BITS)
+        words = -(-self.lengths[pattern] // WORD_BITS)
         words_at_once = min(_WORDS_AT_ONCE, 1 + _MASKS_AT_ONCE // self.alphabet)
         for alike in (longest_first[words[longest_first] == 1], longest_first[words[longest_first] > 1]):
             for pairs in in_batches(alike, words[alike], words_at_once):
@@ -47,29 +47,41 @@ class TextBatch:
         total = self.lengths[a] + self.lengths[b]
         return np.divide(200.0 * common, total, out=np.full(len(a), 100.0), where=total > 0)
 
+    def score_grid(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The similarity of every ``a``, of 1 to ``WORD_BITS`` characters, with every ``b``, given shortest first."""
+        masks, first_mask = self._masks(self.starts[a], self.lengths[a])
+        by_symbol = masks[np.arange(self.alphabet)[:, None] + first_mask]
+        scores = np.empty((len(a), len(b)))
+        for columns in in_batches(np.arange(len(b)), len(a), 2 * _WORDS_AT_ONCE):
+            starts, lengths = self.starts[b[columns]], self.lengths[b[columns]]
+            states = np.full((len(columns), len(a)), _FULL_WORD)
+            for step, ended in enumerate(np.searchsorted(lengths, np.arange(lengths[-1]), "right")):
+                _advance(states[ended:], by_symbol.take(self.symbols[starts[ended:] + step], axis=0))
+            scores[:, columns] = (200.0 * _matched(states) / (lengths[:, None] + self.lengths[a])).T
+        return scores
+
     def _common_lengths(self, pattern: np.ndarray, scanned: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Step through all scanned texts together, longest first, with one state word per piece of a pattern.
 
         The later words of a long pattern run one step behind the word before, and take its carry.
         """
         pair, lag = expand_ranges(np.zeros_like(words), words)
-        piece_starts = self.starts[pattern][pair] + lag * _WORD_BITS
-        piece_lengths = np.minimum(self.lengths[pattern][pair] - lag * _WORD_BITS, _WORD_BITS)
+        piece_starts = self.starts[pattern][pair] + lag * WORD_BITS
+        piece_lengths = np.minimum(self.lengths[pattern][pair] - lag * WORD_BITS, WORD_BITS)
         masks, first_mask = self._masks(piece_starts, piece_lengths)
 
         lengths, cursor, most_lag = self.lengths[scanned][pair], self.starts[scanned][pair] - lag, lag.max()
         states, carries = np.full(len(pair), _FULL_WORD), np.zeros(len(pair) + 1, np.uint64)
         for step, n in enumerate(np.searchsorted(-lengths, most_lag - np.arange(lengths[0] + most_lag))):
-            state = states[:n]
-            hits = state & masks.take(first_mask[:n] + self.symbols.take(cursor[:n] + step, mode="clip"), mode="clip")
+            places = masks.take(first_mask[:n] + self.symbols.take(cursor[:n] + step, mode="clip"))
             if most_lag:
-                hits *= (lag[:n] <= step) & (step < lag[:n] + lengths[:n])
-                added = state + hits + carries[:n] * (lag[:n] > 0)
-                carries[1 : n + 1] = added >> _WORD_BITS
-                state[:] = (added & _FULL_WORD) | (state - hits)
+                hits = states[:n] & places * ((lag[:n] <= step) & (step < lag[:n] + lengths[:n]))
+                added = states[:n] + hits + carries[:n] * (lag[:n] > 0)
+                carries[1 : n + 1] = added >> WORD_BITS
+                states[:n] = (added & _FULL_WORD) | (states[:n] - hits)
             else:
-                np.bitwise_or(state + hits, state - hits, out=state)
-        return np.bincount(pair, np.bitwise_count(~states & _FULL_WORD))
+                _advance(states[:n], places)
+        return np.bincount(pair, _matched(states))
 
     def _masks(self, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each distinct piece and symbol, the places where it occurs; and where each piece's masks begin."""
@@ -80,6 +92,19 @@ class TextBatch:
         return masks, slot * self.alphabet
 
 
+def _advance(states: np.ndarray, places: np.ndarray) -> None:
+    """Read one more character, given the ``places`` where it occurs in each pattern. Both arrays are overwritten."""
+    hits = np.bitwise_and(states, places, out=places)
+    rest = states - hits
+    states += hits
+    states |= rest
+
+
+def _matched(states: np.ndarray) -> np.ndarray:
+    """Each zero bit of a state stands for one character of the longest common subsequence."""
+    return np.bitwise_count(~states & _FULL_WORD)
+
+
 @F.arrow_udf(DoubleType())
 def _indel_score(a: pa.Array, b: pa.Array) -> pa.Array:
     encoded = pa.concat_arrays([a, b]).fill_null("").dictionary_encode()

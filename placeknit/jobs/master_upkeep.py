@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from placeknit.operators.cascade import WINNER, link
 from placeknit.operators.cleaning import MATCH_FIELDS
+from placeknit.operators.drift import changed_links
 from placeknit.operators.duplicates import customer_clusters, golden_records
 from placeknit.operators.history import RECORD_FIELDS, deciding_changes, starting_state
 from placeknit.operators.lineage import checkpoint, scratch_table
@@ -72,18 +73,7 @@ class StoredLinks:
             stale = self.read().join(touched, "zip", "left_semi").withColumn("stored", outcome)
             fresh = _links(stale, after.join(touched, "zip", "left_semi"), "stored")
             self._table.upsert(load, fresh.where(outcome != F.col("stored")).drop("stored"))
-
-        old = self._table.read(before=load).select("row_id", F.col("customer_id").alias("old_customer_id"))
-        was, now = F.col("old_customer_id"), F.col("customer_id")
-        kind = F.when(was.isNull(), "gained").when(now.isNull(), "lost").otherwise("switched")
-        return self.read().join(old, "row_id").where(~was.eqNullSafe(now)).select(
-            "row_id",
-            kind.alias("change_kind"),
-            was,
-            now.alias("new_customer_id"),
-            F.col("match_score").alias("new_score"),
-            F.col("match_type").alias("new_match_type"),
-        )
+        return changed_links(self._table.read(before=load), self.read())
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -6,7 +6,7 @@ form a hidden Markov model. It also splits what the pattern cannot read, such as
 typos, without a number, or with notes that nothing sets apart.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from placeknit.functions.text import ADDRESS_SHORT_FORMS, UNIT_WORDS, clean_address, non_empty, words
+from placeknit.functions.text import ADDRESS_SHORT_FORMS, UNIT_WORDS, clean_address, match_key, non_empty, words
+from placeknit.operators.cascade import ADDRESS_IN_ZIP, STANDARD_TIERS, WINNER, link
+from placeknit.operators.cleaning import MATCH_FIELDS
 from placeknit.operators.lineage import checkpoint
 
 # The field of each state, in the only order in which states occur: house number, street name,
@@ -33,6 +35,8 @@ _TIDY_PATTERNS = (
     rf"(?i)\A()(p\.? ?o\.? box )([0-9]+)()(){_NOTES}",
 )
 
+CORE_ADDRESS = replace(ADDRESS_IN_ZIP, label="core-address", text="core_key")
+
 _VOCABULARY_SIZE = 100_000
 _SMOOTHING = 0.1
 
@@ -87,6 +91,21 @@ class AddressModel:
         return path[::-1]
 
 
+def link_core_addresses(incoming: DataFrame, candidates: DataFrame, address: str) -> DataFrame:
+    """The cascade with a further tier that leaves units and delivery notes out of the match key.
+
+    Both cleaned tables also hold their raw ``address``, whose punctuation the model needs.
+    """
+    model = AddressModel.fit(incoming.select(address).union(candidates.select(address)), address)
+    core_key = match_key(F.col("name"), F.col("core_address"))
+    core_key = F.when((F.col("name") != "") & (F.col("core_address") != ""), core_key).alias("core_key")
+    sides = (
+        checkpoint(model.split(rows, address).select(*ids, *MATCH_FIELDS, core_key))
+        for rows, ids in ((incoming, ["row_id"]), (candidates, WINNER))
+    )
+    return link(*sides, (*STANDARD_TIERS, CORE_ADDRESS))
+
+
 def _learn_steps(tidy: DataFrame) -> np.ndarray:
     """Count the steps between the states of neighbouring words. Any step forward stays possible."""
     path = F.flatten(F.transform("terms", lambda part, state: F.array_repeat(state, F.size(part))))

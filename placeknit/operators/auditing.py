@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placeknit.functions.geo import distance_m
 from placeknit.functions.text import non_empty
-from placeknit.operators.cascade import ADDRESS_IN_ZIP, GEO_CELL, STANDARD_TIERS, WINNER, however_low, link, matched_by
+from placeknit.operators.cascade import ADDRESS_IN_ZIP, GEO_CELL, STANDARD_TIERS, WINNER, link, matched_by
 from placeknit.operators.cleaning import MATCH_FIELDS
 from placeknit.operators.geocoding import link_with_points
 from placeknit.operators.joins import look_up
@@ -16,10 +16,13 @@ from placeknit.operators.ranking import first_per_key, top_per_key
 from placeknit.operators.similarity_join import best_per_tier, tier_number, top_matches
 from placeknit.operators.spellings import customer_spellings, similar_spellings, spellings
 
+# Accepts any score. It comes after the address tier, which settles most rows far more cheaply.
+_CLOSEST_IN_ZIP = replace(ADDRESS_IN_ZIP, label="closest", threshold=0)
+
 
 def explain_misses(incoming: DataFrame, candidates: DataFrame) -> DataFrame:
     """The rows that the standard tiers miss, each with the reason and the closest candidate of its ZIP."""
-    tiers = (*STANDARD_TIERS, *however_low(ADDRESS_IN_ZIP))
+    tiers = (*STANDARD_TIERS, _CLOSEST_IN_ZIP)
     linked = link(incoming.select("row_id", *MATCH_FIELDS), candidates, tiers)
     reason = (
         F.when(F.col("zip").isNull(), "no_zip")
@@ -37,7 +40,7 @@ def explain_misses(incoming: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def closest_in_zip(incoming: DataFrame, candidates: DataFrame) -> DataFrame:
     """The rows whose ZIP has candidates, each with the closest by match key, however low its score."""
-    return link(incoming, candidates, (ADDRESS_IN_ZIP, *however_low(ADDRESS_IN_ZIP))).where("is_matched")
+    return link(incoming, candidates, (ADDRESS_IN_ZIP, _CLOSEST_IN_ZIP)).where("is_matched")
 
 
 def score_quantiles(scored: DataFrame, by: str, percentiles: tuple[int, ...] = (5, 25, 50, 75, 95)) -> DataFrame:

@@ -1,7 +1,6 @@
 """The matching cascade on cleaned tables."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
@@ -62,15 +61,6 @@ def matched_by(tier: Tier) -> Column:
     return F.col("match_type").eqNullSafe(tier.label)
 
 
-def however_low(tier: Tier) -> tuple[Tier, ...]:
-    """Tiers, labelled ``closest``, that find the best candidate of the rows that ``tier`` rejects.
-
-    Lowering the threshold in steps gives the same winner as dropping it at once, but most rows
-    are settled while screening still works.
-    """
-    return tuple(replace(tier, label="closest", threshold=step) for step in (72, 62, 0) if step < tier.threshold)
-
-
 def attach_matches(rows: DataFrame, matches: DataFrame, key: str = "row_id") -> DataFrame:
     """Join match records back to all rows; those without one are marked as unmatched."""
     attached = rows.join(matches.select(key, *MATCH_COLUMNS), key, "left")

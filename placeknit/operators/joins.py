@@ -23,7 +23,7 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     """
     tiling, keys = plan_tiles(left, right, on, _PAIR_COST), [*on, TILE]
     left, right = (
-        tiling.assign(rows, side, rows.columns).repartition(tiling.partitions, *keys)
+        tiling.assign(rows, side, _hashable_columns(rows)).repartition(tiling.partitions, *keys)
         for side, rows in (("left", left), ("right", right))
     )
     return left.join(right.hint("merge"), keys, how).drop(TILE)
@@ -51,3 +51,7 @@ class LookupTable:
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join through a :class:`LookupTable` that is needed only once."""
     return LookupTable(table, on).attach(rows, how)
+
+
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from placeknit.functions.arrays import expand_ranges, in_batches, run_starts
-from placeknit.functions.screening import Screen
+from placeknit.functions.screening import SELECTIVE_THRESHOLD, Screen
 from placeknit.functions.similarity import TextBatch
 from placeknit.operators.lineage import checkpoint
 from placeknit.operators.ranking import first_per_key, top_per_key
@@ -30,10 +30,8 @@ MATCH_SCHEMA = (
     StructField("match_score", DoubleType()),
 )
 
-# From this threshold on, screening rejects nearly every pair; below it, most have to be scored.
-_SELECTIVE_THRESHOLD = 75
 # Measured costs of one pair, as shares of the cost of shuffling a row.
-_SCREENING_COST, _SCORING_COST = 0.0002, 0.03
+_SCREENING_COST, _SCORING_COST = 0.0002, 0.01
 _ROWS_AT_ONCE = 100_000
 
 ScoredPairs = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -141,7 +139,7 @@ def _right_side(right: DataFrame, tiers: Sequence[Tier], carry: Sequence[str]) -
 
 
 def _plan(left: DataFrame, right: DataFrame, tiers: Sequence[Tier]) -> Tiling:
-    selective = min(tier.threshold for tier in tiers) >= _SELECTIVE_THRESHOLD
+    selective = min(tier.threshold for tier in tiers) >= SELECTIVE_THRESHOLD
     return plan_tiles(left, right, _common_block(tiers), _SCREENING_COST if selective else _SCORING_COST)
 
 
@@ -224,7 +222,7 @@ def _compare(
     texts = pa.concat_arrays(left[tier.text].take(probes).chunks + right[tier.text].take(targets).chunks)
     encoded = texts.dictionary_encode()
     probe_texts, target_texts = np.split(encoded.indices.to_numpy().astype(np.int64), [len(probes)])
-    screen = Screen(TextBatch(encoded.dictionary), tier.threshold)
+    screen = Screen(TextBatch(encoded.dictionary), tier.threshold, best_only=count == 1 and not tier.condition)
     for i, j, scores in screen.accepted(probe_texts, left_block[probes], target_texts, right_block[targets]):
         j = targets[j]
         if tier.condition:

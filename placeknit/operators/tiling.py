@@ -103,6 +103,8 @@ def plan_tiles(left: DataFrame, right: DataFrame, block: Sequence[str], pair_cos
 
     ``pair_cost`` is the cost of comparing two rows, as a share of the cost of shuffling one.
     """
+    if block and left.select(*block).dtypes != right.select(*block).dtypes:
+        raise TypeError(f"the columns {list(block)} need the same types on both sides, or their hashes would differ")
     spark = left.sparkSession
     limit, cores = tile_rows(spark), spark.sparkContext.defaultParallelism
     left_blocks, right_blocks = (side.select(_block_hash(block).alias("_block")) for side in (left, right))

@@ -25,7 +25,7 @@ def match_exact_keys(incoming: DataFrame, candidates: DataFrame) -> DataFrame:
         first_customer.alias("anywhere"), F.count_distinct("customer_id").alias("n_customers")
     )
     nearby = known.groupBy(*text, "zip").agg(first_customer.alias("nearby"))
-    met = checkpoint(look_up(checkpoint(incoming.select("row_id", *text, "zip")), anywhere, text))
+    met = look_up(incoming.select("row_id", *text, "zip"), anywhere, text)
     return look_up(met, nearby, [*text, "zip"], "left").select(
         "row_id",
         F.coalesce("nearby", "anywhere").alias("customer_id"),

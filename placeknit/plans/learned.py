@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placeknit.jobs.model_training import train_pair_model
 from placeknit.learning import agreement, learned_matching, rules, zones
-from placeknit.learning.address_fields import AddressModel
+from placeknit.learning.address_fields import AddressModel, link_core_addresses
 from placeknit.learning.pair_model import PairModel, comparable, with_features
+from placeknit.operators.cascade import MATCH_COLUMNS
 from placeknit.operators.evaluation import verdicts
 from placeknit.operators.lineage import checkpoint, scratch_table
 from placeknit.operators.totals import both_sides
@@ -60,6 +61,13 @@ def learned_address_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return AddressModel.fit(addresses, "street_address").split(addresses, "street_address")
 
 
+def match_core_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cascade with a last tier on learned address fields, for rows whose notes or unit spoil their score."""
+    incoming = inputs.incoming(spark, data_dir).withColumnRenamed("street_address_line_1", "street_address")
+    linked = link_core_addresses(incoming, inputs.candidates(spark, data_dir), "street_address")
+    return linked.select("row_id", "core_key", *MATCH_COLUMNS)
+
+
 def delivery_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's customer locations clustered into eight compact zones."""
     return zones.delivery_zones(inputs.master(spark, data_dir))

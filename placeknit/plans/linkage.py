@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placeknit.functions.text import sorted_words, standard_address
 from placeknit.jobs.csv_linkage import first_rows
-from placeknit.operators import assignment, cascade, matching, propagation, word_matching
+from placeknit.operators import assignment, cascade, drift, matching, propagation, word_matching
 from placeknit.operators.cascade import ADDRESS_ANYWHERE, MATCH_COLUMNS, NAME_IN_ZIP, STANDARD_TIERS, WINNER, link
 from placeknit.operators.cleaning import MATCH_FIELDS, clean_locations, rewrite_field
 from placeknit.operators.text_search import search_approximately
@@ -58,6 +58,12 @@ def match_locations_cross_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.linked(spark, data_dir, tiers=(*STANDARD_TIERS, ADDRESS_ANYWHERE)).select("row_id", *MATCH_COLUMNS)
 
 
+def zip_order_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links that would change on moving from ZIP-by-ZIP linkage to the cascade with its tier across ZIPs."""
+    old = link_in_zip_order(inputs.probes(spark, data_dir), inputs.master(spark, data_dir))
+    return drift.changed_links(old, match_locations_cross_zip(spark, data_dir))
+
+
 def approx_cross_zip_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most of the matches across ZIPs, at a cost that grows almost linearly, and no false one."""
     candidates = inputs.candidates(spark, data_dir).where(F.col("zip").isNotNull())

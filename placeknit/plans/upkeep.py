@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from placeknit.jobs.crosswalk import Crosswalk
 from placeknit.jobs.master_upkeep import StoredLinks, StoredMaster, deduplicate_master
-from placeknit.operators import duplicates, history, near_copies
+from placeknit.operators import drift, duplicates, history, near_copies
 from placeknit.operators.cascade import left_unmatched
 from placeknit.operators.lineage import checkpoint
 from placeknit.plans import inputs
@@ -45,6 +45,11 @@ def new_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.location_clusters(missed)
 
 
+def suspected_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who seem to trade under a new name: it took over from theirs in the reports on their address."""
+    return drift.suspected_renames(inputs.incoming(spark, data_dir), inputs.candidates(spark, data_dir))
+
+
 def merge_master_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored master after the log of inserts, updates and deletes has been merged into it, load by load."""
     master, changes = _master_and_changes(spark, data_dir)

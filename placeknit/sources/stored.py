@@ -53,19 +53,20 @@ class KeyedTable:
 
     An upsert writes only the rows of the keys that it touches. After ``patches`` of those, the next
     one writes the whole table again, so a reader never has more than that many to lay over it.
+    An instance sees the loads that were finished when it was made, and its own.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], patches: int = 8):
         self._spark, self._path, self._keys, self._patches = spark, path, list(keys), patches
+        self._writes = [_Write(*name.split("-", 2)) for name in Folder(spark, path).names() if name[0].isdigit()]
 
     def loads(self) -> list[str]:
         """The names of the finished loads, oldest first."""
-        return [unquote(write.load) for write in self._writes()]
+        return [unquote(write.load) for write in self._writes]
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is now, or as it was before the named load."""
-        writes = self._writes()
-        return self._read(writes[: self.loads().index(before)] if before else writes)
+        return self._read(self._writes[: self.loads().index(before)] if before else self._writes)
 
     def upsert(self, load: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Apply a load of one row per key, unless that has been done before.
@@ -75,7 +76,7 @@ class KeyedTable:
         """
         if load in self.loads():
             return
-        writes = self._writes()
+        writes = self._writes
         kind = "patch" if writes and len(_since_last_whole(writes)) <= self._patches else "whole"
         if writes:
             stored, rows = self._read(writes), checkpoint(rows)
@@ -83,10 +84,7 @@ class KeyedTable:
             rows = merged if kind == "patch" else self._among(stored, rows, "left_anti").unionByName(merged)
         write = _Write(f"{len(writes):010d}", kind, quote(load, safe=""))
         Folder(self._spark, self._folder(write)).publish(rows.write.parquet)
-
-    def _writes(self) -> list[_Write]:
-        names = Folder(self._spark, self._path).names()
-        return [_Write(*name.split("-", 2)) for name in names if name[0].isdigit()]
+        writes.append(write)
 
     def _folder(self, write: _Write) -> str:
         return f"{self._path}/{'-'.join(write)}"

@@ -43,7 +43,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = f"{data_dir}/{name}.parquet"
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    few_files = 2 * len(table.inputFiles()) <= cores
-    if few_files and _WORTH_SPREADING_BYTES < Folder(spark, path).size_in_bytes() < cores * _ROW_GROUP_BYTES / 2:
+    is_middling = _WORTH_SPREADING_BYTES < Folder(spark, path).size_in_bytes() < cores * _ROW_GROUP_BYTES / 2
+    if is_middling and len(table.inputFiles()) <= cores / 2:
         return table.repartition(cores, table.columns[0])
     return table

@@ -119,6 +119,10 @@ def awkward_rows(seed, size=120):
     first = 2**40
     reports = [report() for _ in range(2 * size)]
     reports += draw.choices(reports[:5], k=size // 3)
+    # One customer is reported under their own name, and from the next day on under another.
+    renamed = (first - 2, 999, "99907", "Old Mill", "5 Weir Rd", None, None, None)
+    for day, name in enumerate(["Old Mill", "Riverside Bar", "Riverside Bar"]):
+        reports[day + 50] = ("99907", name, "5 Weir Rd", None, None, None, f"sender_{day}", START + timedelta(day))
     changes = [
         (first + n, draw.choice([7, customer(), customer() + 30]), moment(), n % 4 == 0, *record()) for n in range(size)
     ]
@@ -133,8 +137,9 @@ def awkward_rows(seed, size=120):
         )
         for n in range(size)
     ]
+    masters = [(first + n, customer() if n % 12 else None, *record()) for n in range(size)]
     return {
-        "master_locations": [(first + n, customer() if n % 12 else None, *record()) for n in range(size)][::-1],
+        "master_locations": [*reversed(masters), renamed],
         "incoming_locations": [(first + n, *row) for n, row in enumerate(reports)],
         "master_changes": changes + changes[::7],
         "reviewed_pairs": reviews + reviews[::5],

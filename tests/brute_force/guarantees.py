@@ -146,3 +146,22 @@ def learned_address_fields(data, rows):
     assert sorted(row[:2] for row in rows) == sorted(expected)
     for _, _, address, *fields, _ in rows:
         assert " ".join(filter(None, fields)).replace(",", "").split() == (address or "").replace(",", "").split()
+
+
+def match_core_addresses(data, rows):
+    assert sorted(row[0] for row in rows) == [r.row_id for r in data.incoming]
+    for (r, usual), (_, core_key, *record) in zip(data.linked, sorted(rows, key=lambda row: row[0])):
+        text, found, customer, _, tier = record
+        if tier == "core-address":
+            assert not usual and 85 <= found == score(core_key, text)
+            assert any(m.customer_id == customer and text.startswith(f"{m.name} ") for m in data.zips[r.zip])
+        else:
+            assert tuple(record) == usual.record
+        if r.name and any(r.name == m.name and _adds_bracketed_notes(r, m) for m in data.zips.get(r.zip, [])):
+            assert customer is not None
+
+
+def _adds_bracketed_notes(row, master):
+    return master.address[:1].isdigit() and (row.raw_address or "").lower().startswith(
+        f"{master.raw_address.lower()} ("
+    )

@@ -85,6 +85,15 @@ def match_locations_cross_zip(data):
     return [(r.row_id, *(m or anywhere(data, r)).record) for r, m in data.linked]
 
 
+def zip_order_differences(data):
+    old = {row[0]: row[3] for row in match_locations_zip_order(data)}
+    return [
+        (row, "gained" if row not in old else "switched" if matched else "lost", old.get(row), customer, score, tier)
+        for row, _, score, customer, matched, tier in match_locations_cross_zip(data)
+        if customer != old.get(row)
+    ]
+
+
 def match_locations_name_fallback(data):
     return [(r.row_id, *(m or by_name(data, r)).record) for r, m in data.linked]
 

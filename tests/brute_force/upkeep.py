@@ -4,7 +4,8 @@ from collections import Counter
 from itertools import combinations
 from types import SimpleNamespace
 
-from tests.brute_force.data import by_zip, cleaned, duplicate, link
+from tests.brute_force.data import accepted, best, by_zip, cleaned, duplicate, link
+from tests.brute_force.profiles import sightings
 from tests.brute_force.values import distinct, grouped
 
 RECORD = ("postal_code", "customer_desc", "street_address", "latitude_coordinate", "longitude_coordinate", "region")
@@ -59,6 +60,21 @@ def new_customer_clusters(data):
     return [(row, min(ids), len(ids), len(distinct(rows[i].source_system for i in ids))) for row, ids in sets.items()]
 
 
+def suspected_renames(data):
+    def at_whose_address(row):
+        return best(accepted(row, data.zips.get(row.zip, []), "address", 95, "")).customer, row.name
+
+    result = []
+    for (customer, name), rows in grouped(
+        (r for r in data.unmatched if r.name and r.address), at_whose_address
+    ).items():
+        count, senders, first, _ = sightings(rows)
+        last_matched = sightings([r for r, m in data.matched if m.customer == customer])[3]
+        if senders >= 2 and first and last_matched and first > last_matched:
+            result.append((customer, name, count, senders, first, last_matched))
+    return result
+
+
 def logs(data):
     """Each customer's records in the order in which they took effect, from their first master row on."""
     start = {"change_id": None, "changed_at": None, "is_deleted": False}

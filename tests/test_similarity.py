@@ -46,6 +46,18 @@ def test_screening_loses_no_pair(threshold, blocks, longest):
     ]
 
 
+def test_screening_for_the_best_keeps_all_that_tie_for_it():
+    probes, targets = variants(1, 60, 80), [*variants(2, 400, 40), "abc" * 100]
+    texts = sorted({*probes, *targets})
+    left, right = (np.array([texts.index(text) for text in side]) for side in (probes, targets))
+    batches = Screen(TextBatch(pa.array(texts)), 0, best_only=True).accepted(left, 0 * left, right, 0 * right)
+    found = {pair for batch in batches for pair in zip(*batch)}
+    for i, probe in enumerate(probes):
+        scores = [score(probe, target) for target in targets]
+        assert {(i, j, value) for j, value in enumerate(scores) if value == max(scores)} <= found
+    assert len(found) < len(probes) * len(targets) / 2
+
+
 def test_known_scores(frame):
     cases = [
         ("alpha cafe", "alpah cafe", 90.0),
