@@ -23,16 +23,17 @@ class TextBatch:
     """Distinct texts as one flat array of symbol numbers. A text is known by its position."""
 
     def __init__(self, texts: pa.Array):
-        self.strings = texts.to_numpy(zero_copy_only=False)
-        self.lengths = np.fromiter(map(len, self.strings), np.int64, len(texts))
+        strings = texts.to_numpy(zero_copy_only=False)
+        self.lengths = np.fromiter(map(len, strings), np.int64, len(texts))
         self.starts = np.cumsum(self.lengths) - self.lengths
-        code_points = np.frombuffer("".join(self.strings).encode("utf-32-le"), np.uint32)
+        code_points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
         numbering = np.cumsum(np.bincount(code_points, minlength=1) > 0, dtype=np.int32)
         self.alphabet = int(numbering[-1]) + 1
         self.symbols = numbering[code_points]
 
     def scores(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The similarity of texts ``a[k]`` and ``b[k]``, from 0 to 100."""
+        # This is already right for equal and for empty texts.
         common = np.minimum(self.lengths[a], self.lengths[b])
         fits = self.lengths[a] <= WORD_BITS
         pattern, scanned = np.where(fits, a, b), np.where(fits, b, a)
@@ -72,10 +73,12 @@ class TextBatch:
 
         lengths, cursor, most_lag = self.lengths[scanned][pair], self.starts[scanned][pair] - lag, lag.max()
         states, carries = np.full(len(pair), _FULL_WORD), np.zeros(len(pair) + 1, np.uint64)
-        for step, n in enumerate(np.searchsorted(-lengths, most_lag - np.arange(lengths[0] + most_lag))):
+        still_running = np.searchsorted(-lengths, most_lag - np.arange(lengths[0] + most_lag))
+        for step, n in enumerate(still_running):
             places = masks.take(first_mask[:n] + self.symbols.take(cursor[:n] + step, mode="clip"))
             if most_lag:
-                hits = states[:n] & places * ((lag[:n] <= step) & (step < lag[:n] + lengths[:n]))
+                is_reading = (lag[:n] <= step) & (step < lag[:n] + lengths[:n])
+                hits = states[:n] & (places * is_reading)
                 added = states[:n] + hits + carries[:n] * (lag[:n] > 0)
                 carries[1 : n + 1] = added >> WORD_BITS
                 states[:n] = (added & _FULL_WORD) | (states[:n] - hits)

@@ -63,6 +63,7 @@ def link_feeds(feeds: DataFrame, records: DataFrame, candidates: DataFrame, outp
                 result = linked.where(F.col("feed") == feed.feed).select("record_id", "feed", *own, *MATCH_COLUMNS)
                 targets[feed.feed].publish(result.write.parquet)
 
+    # Linking no rows by no tiers gives the empty result with the right types.
     nothing = link(records.select("record_id", "feed").limit(0), candidates, []).select(*_RESULT_COLUMNS)
     return spark.read.schema(nothing.schema).parquet(*folders) if folders else nothing
 

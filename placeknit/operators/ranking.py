@@ -1,5 +1,6 @@
-"""First rows, top rows and row numbers, without gathering a group in one task."""
+"""First rows, top rows, samples, row numbers and medians, without gathering a group in one task."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -7,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placeknit.operators.joins import look_up
 from placeknit.operators.lineage import checkpoint
 
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
@@ -34,6 +36,19 @@ def top_per_key(
     return numbered.where(F.col(rank) <= count)
 
 
+def sample_per_key(rows: DataFrame, key: str, row_id: str, size: int) -> DataFrame:
+    """A repeatable uniform sample of each key's rows, those with the lowest hashes, with the key's ``n_rows``.
+
+    Only hashes near the cut are ranked, so a hot key sends little more than its sample to one task.
+    The margin of 12 standard deviations makes a short sample less likely than 1e-30.
+    """
+    keyed = rows.withColumn("_key", F.struct(key))
+    counted = look_up(keyed, keyed.groupBy("_key").agg(F.count("*").alias("n_rows")), ["_key"])
+    draw = F.xxhash64(row_id) / 2.0**64 + 0.5
+    shortlist = counted.where(draw * F.col("n_rows") <= (math.sqrt(size) + 12) ** 2)
+    return top_per_key(shortlist, [key], [draw, row_id], size).select(*rows.columns, "n_rows")
+
+
 def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
     """Add unique ids, fixed so that every later reader and every retried task sees the same ones."""
     return checkpoint(rows.withColumn(name, F.monotonically_increasing_id()))

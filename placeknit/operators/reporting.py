@@ -1,6 +1,5 @@
 """Summaries of a linkage run, and what other settings would have given."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -9,11 +8,12 @@ from pyspark.sql import functions as F
 
 from placeknit.operators.auditing import winners_side_by_side
 from placeknit.operators.cascade import ADDRESS_IN_ZIP, GEO_CELL, WINNER, link, matched_by
-from placeknit.operators.cleaning import CELL, MATCH_FIELDS, geo_cell
-from placeknit.operators.lineage import checkpoint, scratch_table
-from placeknit.operators.ranking import top_per_key, with_position
+from placeknit.operators.cleaning import CELL, MATCH_FIELDS, clean_locations, geo_cell
+from placeknit.operators.lineage import checkpoint
+from placeknit.operators.ranking import sample_per_key, with_position
 from placeknit.operators.similarity_join import best_per_tier
 from placeknit.operators.totals import at_levels, both_sides, rows_per_side, stacked, total
+from placeknit.roles import INCOMING_COLUMNS
 
 
 def tier_counts() -> list[Column]:
@@ -47,18 +47,12 @@ def match_counts(linked: DataFrame, state: str = "state_province_name") -> DataF
     return counts.select("*", _unmatched(), match_rate(), mean_score).drop("scores")
 
 
-def estimate_match_rates(incoming: DataFrame, candidates: DataFrame, sample_size: int = 2000) -> DataFrame:
-    """Each sender's match rate in a repeatable uniform sample: its rows with the lowest hashes.
-
-    Only hashes near the cut are ranked, so a large sender sends a few thousand rows to one task and
-    not all of them. The margin of 12 standard deviations makes a short sample less likely than 1e-30.
-    """
-    rows = incoming.select("row_id", F.struct("source_system").alias("sender"), *MATCH_FIELDS)
-    senders = scratch_table(rows.groupBy("sender").agg(F.count("*").alias("n_rows")))
-    draw = F.xxhash64("row_id") / 2.0**64 + 0.5
-    shortlist = rows.join(senders, "sender").where(draw * F.col("n_rows") <= (math.sqrt(sample_size) + 12) ** 2)
-    sample = checkpoint(top_per_key(shortlist, ["sender"], [draw, "row_id"], sample_size))
-    return link(sample, candidates).groupBy("sender.source_system", "n_rows").agg(
+def estimate_match_rates(reported: DataFrame, candidates: DataFrame, sample_size: int = 2000) -> DataFrame:
+    """Each sender's match rate in a sample of its raw rows. Only the sample is cleaned and linked."""
+    sample = checkpoint(sample_per_key(reported, "source_system", "row_id", sample_size))
+    keep = ["row_id", "source_system", "n_rows"]
+    linked = link(clean_locations(sample, INCOMING_COLUMNS, keep).select(*keep, *MATCH_FIELDS), candidates)
+    return linked.groupBy("source_system", "n_rows").agg(
         F.count("*").alias("sample_rows"), F.avg(F.col("is_matched").cast("double")).alias("est_match_rate")
     )
 

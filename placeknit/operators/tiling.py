@@ -108,16 +108,14 @@ def plan_tiles(left: DataFrame, right: DataFrame, block: Sequence[str], pair_cos
     spark = left.sparkSession
     limit, cores = tile_rows(spark), spark.sparkContext.defaultParallelism
     left_blocks, right_blocks = (side.select(_block_hash(block).alias("_block")) for side in (left, right))
-    sizes, totals = _fixed_with_totals(_block_sizes(left_blocks, right_blocks, limit, pair_cost))
+    sizes, totals, is_bounded = _fixed_with_totals(_block_sizes(left_blocks, right_blocks, limit, pair_cost))
 
     tasks = min(cores, math.ceil((totals["work"] + totals["shuffled"] + 1) / _SMALL_TASK_COST))
     buckets = tasks * math.ceil((totals["shuffled"] + 1) / (2 * limit * tasks))
     mostly_idle = totals["idle"] > max(limit, totals["shuffled"] / 2)
-    grids = _grids(sizes, limit, (totals["work"] + 1) / (4 * cores), buckets)
-    first_grids = grids.take(MAX_INLINE_BLOCKS + 1)
     return Tiling(
         block=tuple(block),
-        grids=first_grids if len(first_grids) <= MAX_INLINE_BLOCKS else grids,
+        grids=_cheapest_form(_grids(sizes, limit, (totals["work"] + 1) / (4 * cores), buckets), is_bounded),
         wanted=checkpoint(left_blocks.distinct()) if mostly_idle else None,
         splits_right=bool(totals["oversize"]),
         buckets=buckets,
@@ -161,16 +159,17 @@ def _block_sizes(left_blocks: DataFrame, right_blocks: DataFrame, limit: int, pa
     )
 
 
-def _fixed_with_totals(sizes: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """The block sizes in a form that is cheap to join, and the sum of each of their columns."""
+def _fixed_with_totals(sizes: DataFrame) -> tuple[DataFrame, dict[str, float], bool]:
+    """The block sizes computed once, the sum of each of their columns, and whether they are few enough to broadcast."""
     measures = sizes.drop("_block").columns
     collected = sizes.limit(MAX_BROADCAST_BLOCKS + 1).toArrow()
-    if collected.num_rows <= MAX_BROADCAST_BLOCKS:
-        sizes = F.broadcast(sizes.sparkSession.createDataFrame(collected))
+    is_bounded = collected.num_rows <= MAX_BROADCAST_BLOCKS
+    if is_bounded:
+        sizes = sizes.sparkSession.createDataFrame(collected)
     else:
         sizes = checkpoint(sizes)
         collected = sizes.agg(*(F.sum(name).alias(name) for name in measures)).toArrow()
-    return sizes, {name: float(collected[name].to_numpy().sum()) for name in measures}
+    return sizes, {name: float(collected[name].to_numpy().sum()) for name in measures}, is_bounded
 
 
 def _grids(sizes: DataFrame, limit: int, work_per_tile: float, buckets: int) -> DataFrame:
@@ -182,5 +181,12 @@ def _grids(sizes: DataFrame, limit: int, work_per_tile: float, buckets: int) ->
     return cut.select("_block", F.array(left_parts, right_parts).alias("_parts"))
 
 
+def _cheapest_form(grids: DataFrame, is_bounded: bool) -> list[Row] | DataFrame:
+    first = grids.take(MAX_INLINE_BLOCKS + 1)
+    if len(first) <= MAX_INLINE_BLOCKS:
+        return first
+    return F.broadcast(grids) if is_bounded else grids
+
+
 def _parts(ratio: Column) -> Column:
     return F.greatest(F.ceil(ratio), F.lit(1))

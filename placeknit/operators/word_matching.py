@@ -1,16 +1,17 @@
 """Matching across all ZIPs on whole words: on equal texts, or on shared rare words."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from placeknit.functions.text import words
 from placeknit.operators.cascade import WINNER
 from placeknit.operators.joins import LookupTable, look_up, salted_join
-from placeknit.operators.lineage import checkpoint, computed_once, scratch_table
+from placeknit.operators.lineage import checkpoint, scratch_table
 from placeknit.operators.ranking import first_per_key
+from placeknit.operators.totals import total
 
-# So many of a probe's words are looked up in a candidate's word mask before the pair is kept.
-_WORDS_PROBED = 6
+# When two texts meet on a word, these next words of the probe are looked up in the other's mask.
+_NEXT_WORDS = range(1, 5)
 
 
 def match_exact_keys(incoming: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -42,63 +43,73 @@ def match_weighted_words(incoming: DataFrame, candidates: DataFrame, threshold:
     their leading words only, and trade or street words seldom become join keys. The result is exact.
     """
     rows = checkpoint(incoming.select("row_id", "match_key"))
-    keys = checkpoint(
-        first_per_key(candidates.select("match_key", *WINNER), ["match_key"], WINNER[:1], F.count("*").alias("copies"))
-    )
-    population = keys.agg(F.sum("copies")).first()[0] or 0
+    probe_keys = checkpoint(rows.groupBy("match_key").agg(F.min("row_id").alias("probe")))
+    copies = F.count("*").alias("copies")
+    keys = checkpoint(first_per_key(candidates.select("match_key", *WINNER), ["match_key"], ["master_row"], copies))
+
+    population = keys.agg(total("copies")).first()[0]
     vocabulary = keys.select(_each_word(), "copies").groupBy("word").agg(F.sum("copies").alias("found_in"))
     counts = LookupTable(vocabulary, ["word"])
-    probe_keys = checkpoint(rows.groupBy("match_key").agg(F.min("row_id").alias("probe")))
-    probes = _word_vectors(probe_keys, ["probe"], counts, population)
-    targets = _word_vectors(keys, list(WINNER), counts, population)
-
-    pairs = _promising_pairs(probes, targets, (threshold - 1e-6) ** 2)
-    theirs = targets.select(*WINNER, F.col("words.word").alias("their_words"), F.col("mass").alias("their_mass"))
-    shared = _mass(F.filter("words", lambda entry: F.array_contains("their_words", entry["word"])))
-    cosine = computed_once(shared / F.sqrt(F.col("mass") * F.col("their_mass"))).alias("similarity")
-    scored = pairs.join(probes, "probe").join(theirs, "master_row").select("probe", *WINNER, cosine)
+    probes = scratch_table(_with_next_words(_word_shares(probe_keys, "probe", counts, population)))
+    targets = _word_shares(keys, "master_row", counts, population).select("master_row", "word", "mask", "share", "rest")
+    targets = scratch_table(targets.withColumnsRenamed({"share": "their_share", "rest": "their_rest"}))
+
+    cosines = (
+        _promising_pairs(probes, targets, (threshold - 1e-6) ** 2)
+        .join(probes.select("probe", "word", "share"), "probe")
+        .join(targets.select("master_row", "word", "their_share"), ["master_row", "word"])
+        .groupBy("probe", "master_row")
+        .agg(F.least(F.sum(F.sqrt(F.col("share") * F.col("their_share"))), F.lit(1.0)).alias("similarity"))
+    )
     billionths = F.rint(F.col("similarity") * 1e9)
-    winners = first_per_key(scored.where(billionths >= round(threshold * 1e9)), ["probe"], [-billionths, "master_row"])
-    return look_up(rows, probe_keys.join(winners, "probe"), ["match_key"]).select("row_id", *WINNER, "similarity")
+    winners = first_per_key(cosines.where(billionths >= round(threshold * 1e9)), ["probe"], [-billionths, "master_row"])
+    winners = winners.join(probe_keys, "probe").join(keys.select(*WINNER), "master_row")
+    return look_up(rows, winners, ["match_key"]).select("row_id", *WINNER, "similarity")
 
 
 def _each_word() -> Column:
     return F.explode(F.array_distinct(words(F.col("match_key")))).alias("word")
 
 
-def _mass(entries: Column) -> Column:
-    return F.aggregate(entries, F.lit(0.0), lambda total, entry: total + entry["mass"])
+def _rarest_first(text_id: str) -> WindowSpec:
+    return Window.partitionBy(text_id).orderBy("found_in", "word")
 
 
-def _word_vectors(keys: DataFrame, ids: list[str], counts: LookupTable, population: int) -> DataFrame:
-    """Each text's ``words``, rarest first, with squared weights; their sum, ``mass``; and a word ``mask``."""
+def _word_shares(keys: DataFrame, text_id: str, counts: LookupTable, population: int) -> DataFrame:
+    """One row per text and word, with these columns:
+
+    ``share``
+        The word's part of the squared length of the text's vector.
+    ``rest``
+        The shares of this word and of all more common ones together.
+    ``bit``, ``mask``
+        One of 64 bits, by the word's hash; and the bits of all the text's words.
+    """
     weight = 1 + F.log((1 + population) / (1 + F.coalesce("found_in", F.lit(0))))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash("word"))
-    entries = counts.attach(keys.select(*ids, _each_word()), "left")
-    entries = entries.select(*ids, F.struct((weight * weight).alias("mass"), "word", bit.alias("bit")).alias("entry"))
-    vectors = entries.groupBy(*ids).agg(
-        F.sort_array(F.collect_list("entry"), asc=False).alias("words"), F.bit_or("entry.bit").alias("mask")
+    entries = counts.attach(keys.select(text_id, _each_word()), "left").withColumns({"mass": weight**2, "bit": bit})
+    so_far = _rarest_first(text_id).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = _rarest_first(text_id).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    mass, all_mass = F.col("mass"), F.sum("mass").over(whole)
+    rest = 1 - (F.sum("mass").over(so_far) - mass) / all_mass
+    return entries.withColumns({"share": mass / all_mass, "rest": rest, "mask": F.bit_or("bit").over(whole)})
+
+
+def _with_next_words(probes: DataFrame) -> DataFrame:
+    following = (
+        F.lead(name, step).over(_rarest_first("probe")).alias(f"{name}{step}")
+        for step in _NEXT_WORDS
+        for name in ("bit", "share")
     )
-    return scratch_table(vectors.withColumn("mass", _mass(F.col("words"))))
-
+    return probes.select("probe", "word", "share", "rest", *following)
 
-def _promising_pairs(probes: DataFrame, targets: DataFrame, least_product: float) -> DataFrame:
-    """The ids of the pairs whose squared cosine can reach ``least_product``."""
 
-    def leading_words(vectors: DataFrame) -> DataFrame:
-        placed = vectors.select("*", F.posexplode("words.word").alias("place", "word"))
-        rest = F.slice("words", F.col("place") + 1, F.size("words"))
-        shares = placed.withColumns({"rest": rest, "share": computed_once(_mass(rest) / F.col("mass"))})
-        return shares.where(F.col("share") >= least_product)
-
-    following, possible_share = [], F.col("share")
-    for step in range(1, _WORDS_PROBED + 1):
-        entry = F.get("rest", step)
-        following += [entry["bit"].alias(f"bit{step}"), (entry["mass"] / F.col("mass")).alias(f"share{step}")]
+def _promising_pairs(probes: DataFrame, targets: DataFrame, least_square: float) -> DataFrame:
+    """The ids of the pairs whose squared cosine can reach ``least_square``."""
+    possible_share = F.col("rest")
+    for step in _NEXT_WORDS:
         is_absent = F.col(f"bit{step}").bitwiseAND(F.col("mask")) == 0
         possible_share -= F.when(is_absent, F.col(f"share{step}")).otherwise(0.0)
-
-    left = leading_words(probes).select("probe", "word", "share", *following)
-    right = leading_words(targets).select("master_row", "word", "mask", F.col("share").alias("their_share"))
-    met = salted_join(checkpoint(left), checkpoint(right), ["word"])
-    return met.where(possible_share * F.col("their_share") >= least_product).select("probe", "master_row").distinct()
+    leading = probes.where(F.col("rest") >= least_square), targets.where(F.col("their_rest") >= least_square)
+    met = salted_join(*leading, ["word"]).where(possible_share * F.col("their_rest") >= least_square)
+    return met.select("probe", "master_row").distinct()

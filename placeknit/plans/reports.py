@@ -13,7 +13,8 @@ def match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's match rate from a random sample, before paying for the full run."""
-    return reporting.estimate_match_rates(*_sides(spark, data_dir))
+    _, reported = inputs.raw_locations(spark, data_dir)
+    return reporting.estimate_match_rates(reported, inputs.candidates(spark, data_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """CSV files with a header and RFC 4180 quoting, read and written without changing a character."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,6 +42,25 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
 }
 
+# One field. The quantifiers are possessive, which keeps matching linear and off the stack for long records.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,\r\n]*+)'
+_IRREGULAR = "_irregular_record"
+
+
+def is_well_formed(record: Column) -> Column:
+    """Whether a record's quoting is in order. Spark's own parser would repair it silently."""
+    return record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+
+
+def split_fields(record: Column) -> Column:
+    """The fields of a well-formed record, still in their quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+
+
+def unquote(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
 
 def null_if_missing(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_TOKENS), text)
@@ -52,10 +71,15 @@ def read_csv(spark: SparkSession, path: str, *, multiline: bool = True, position
 
     A file whose values may hold line breaks cannot be split among tasks: deliver large inputs as
     many files, or turn ``multiline`` off. ``position`` names a further column that numbers the rows
-    by file name and line.
+    by file name and line. Short records are padded with nulls; one with too many fields is an error.
     """
-    table = _reader(spark, path, multiline).option("enforceSchema", False).csv(path)
-    values = [null_if_missing(column(name)).alias(name) for name in table.columns]
+    reader = _reader(spark, path, multiline).options(enforceSchema=False, columnNameOfCorruptRecord=_IRREGULAR)
+    header = reader.csv(path).schema
+    table = reader.csv(path, StructType(list(header)).add(_IRREGULAR, "string"))
+    is_too_long = F.array_size(split_fields(F.col(_IRREGULAR))) > len(header)
+    complaint = F.raise_error(F.concat(F.lit(f"a record of {path} has more fields than the header: "), _IRREGULAR))
+    table = table.where(F.when(is_too_long, complaint).otherwise(True))
+    values = [null_if_missing(column(name)).alias(name) for name in header.names]
     if position is None:
         return table.select(*values)
     file = table.metadataColumn("_metadata")
@@ -74,7 +98,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     Folder(rows.sparkSession, path).replace(rows.write.options(**options).csv)
 
 
-def _reader(spark: SparkSession, path: str, multiline: bool):
+def _reader(spark: SparkSession, path: str, multiline: bool) -> DataFrameReader:
     """Left to guess the line end, the parser would also rewrite the line breaks inside quotes."""
     reader = spark.read.options(**_DIALECT, multiLine=multiline)
     if not multiline:

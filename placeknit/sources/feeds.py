@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placeknit.operators.cleaning import DEFAULT_DECIMALS
 from placeknit.roles import LocationColumns
-from placeknit.sources.csv_files import null_if_missing
+from placeknit.sources.csv_files import is_well_formed, null_if_missing, split_fields, unquote
 
 # The setting that names each role's column, and what that column is called in the common schema.
 ROLES = {
@@ -18,11 +18,6 @@ ROLES = {
 FEED_COLUMNS = LocationColumns(*ROLES.values(), row="record_id")
 MAX_TOLERANCE = 10
 
-# Spark's CSV parser repairs broken quoting silently, so records are checked against the grammar.
-# The quantifiers are possessive, which keeps matching linear and off the stack for long records.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,\r\n]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-
 
 def check_feeds(feeds: DataFrame) -> DataFrame:
     """Add each feed's ``header`` as an array, its ``decimals``, and ``faults``: the settings that make it invalid."""
@@ -65,13 +60,13 @@ def parse_records(records: DataFrame, checked_feeds: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("header").isNull(), F.lit(None))
         .when(text.isNull() | text.rlike(r"\A[ \t]*+\z"), "blank")
-        .when(~text.rlike(_RECORD) | (F.size("_fields") > width), "malformed")
+        .when(~is_well_formed(text) | (F.size("_fields") > width), "malformed")
         .otherwise("ok")
     )
-    unquoted = F.transform("header", lambda _, place: _unquote(F.get("_fields", place)))
+    unquoted = F.transform("header", lambda _, place: unquote(F.get("_fields", place)))
     is_usable = F.array_size("faults") == 0
     return (
-        records.withColumn("_fields", F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), 1))
+        records.withColumn("_fields", split_fields(text))
         .join(checked_feeds, "feed", "left")
         .withColumn("status", status)
         .withColumn("field_values", F.when(F.col("status") == "ok", F.transform(unquoted, null_if_missing)))
@@ -96,8 +91,3 @@ def rejected_records(parsed: DataFrame, reason: str, *values: str) -> DataFrame:
     """The records, with their raw text, whose column ``reason`` has one of the given values."""
     rejected = parsed.where(F.col(reason).isin(*values))
     return rejected.select("record_id", "feed", F.col(reason).alias("reason"), "record_text")
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -95,7 +95,7 @@ def test_distinct_estimates_hold_beyond_the_size_of_the_sketch(spark):
 def test_a_sample_estimates_the_match_rate_of_a_larger_sender(spark, data_root):
     data = Data(data_root / "sf0.01")
     senders = grouped(data.linked, lambda pair: pair[0].source_system)
-    sides = inputs.incoming(spark, data.folder), inputs.candidates(spark, data.folder)
+    sides = inputs.raw_locations(spark, data.folder)[1], inputs.candidates(spark, data.folder)
     for sender, size, drawn, rate in rows_of(estimate_match_rates(*sides, sample_size=600)):
         assert (size, drawn) == (len(senders[sender]), min(size, 600))
         assert rate == pytest.approx(fmean(bool(match) for _, match in senders[sender]), abs=0.05)

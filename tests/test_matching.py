@@ -113,9 +113,8 @@ def test_other_columns_pass_through_unchanged(frame, tables):
         "point struct<at: timestamp>, list array<int>, pairs map<string, string>, raw binary, row_id int"
     )
     master, _ = tables([("a", *place())], [])
-    incoming, columns = frame(
-        [("k", "11111", "Alpha Cafe", *others)], schema
-    ), LocationColumns("code", "title", row="line")
+    incoming = frame([("k", "11111", "Alpha Cafe", *others)], schema)
+    columns = LocationColumns("code", "title", row="line")
     result = match_locations(master, incoming, MASTER, columns, settings=MatchSettings(name_threshold=75))
     assert rows_of(result) == [("k", "11111", "alpha cafe", *others, "alpha cafe", 100.0, "a", True, "name-zip")]
 
@@ -143,9 +142,8 @@ def test_a_prefix_resolves_a_clash_with_the_match_columns(tables):
 
 def test_best_match_takes_texts_as_they_are(tables):
     sides = tables([("a", *place())], [place(name=name) for name in ("Alpha Cafe", "Alpah Cafe", "alpha cafe", None)])
-    assert sorted(
-        rows_of(best_match(*sides, "NAME", "NAME", 90, row_id="line", master_row="line", customer_id="ID"))
-    ) == [
+    found = best_match(*sides, "NAME", "NAME", 90, row_id="line", master_row="line", customer_id="ID")
+    assert sorted(rows_of(found)) == [
         (0, "Alpha Cafe", 100.0, "a", True),
         (1, "Alpha Cafe", 90.0, "a", True),
         (2, *MISS, False),
