@@ -10,6 +10,10 @@ from placeknit import build_session
 
 pytest.register_assert_rewrite("tests.brute_force")
 
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +24,7 @@ def spark(tmp_path_factory):
         "spark.log.level": "ERROR",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.driver.memory": "4g",
     }
     return build_session("local[*]", settings)
