@@ -23,7 +23,7 @@ from placeknit.operators.similarity_join import Tier, best_matches, best_per_tie
 
 # Screening so many pairs costs as much as filing one text under one key.
 _PAIRS_PER_FILING = 10_000
-# No index has fewer keys per text than about this, so below it none is even considered.
+# No index has fewer keys per text than about this, which rules one out for small tables.
 _FEWEST_KEYS = 5
 # Longer texts share a single key, because they would be copied hundreds of times.
 _LONGEST_INDEXED = 256
@@ -117,10 +117,12 @@ def _first_per_text(right: DataFrame, tier: Tier, carry: Sequence[str]) -> DataF
 
 def index_that_pays(left: DataFrame, right: DataFrame, tier: Tier) -> TextIndex | None:
     """An index of rare grams, if the pairs that it spares outweigh the copies that it makes."""
-    probes, targets = left.count(), right.count()
-    screening_cost = probes * targets / _PAIRS_PER_FILING
-    if screening_cost <= _FEWEST_KEYS * (probes + targets) or widest_shared_gram(tier.threshold) < 2:
+    too_few = _FEWEST_KEYS * _PAIRS_PER_FILING
+    if widest_shared_gram(tier.threshold) < 2:
+        return None
+    if (targets := right.count()) <= too_few or (probes := left.count()) <= too_few:
         return None
+    screening_cost = probes * targets / _PAIRS_PER_FILING
     sample = checkpoint(right.select(tier.text).sample(min(1.0, _SAMPLE_TEXTS / targets), seed=0))
     index = TextIndex.of_rare_grams(tier, sample)
     keys_per_text, meetings_per_pair = index.cost(sample)

@@ -64,13 +64,12 @@ def suspected_renames(data):
     def at_whose_address(row):
         return best(accepted(row, data.zips.get(row.zip, []), "address", 95, "")).customer, row.name
 
-    result = []
-    for (customer, name), rows in grouped(
-        (r for r in data.unmatched if r.name and r.address), at_whose_address
-    ).items():
+    strangers, result = grouped((r for r in data.unmatched if r.name and r.address), at_whose_address), []
+    for (customer, name), rows in strangers.items():
         count, senders, first, _ = sightings(rows)
+        first_stranger = sightings([r for key, others in strangers.items() if key[0] == customer for r in others])[2]
         last_matched = sightings([r for r, m in data.matched if m.customer == customer])[3]
-        if senders >= 2 and first and last_matched and first > last_matched:
+        if senders >= 2 and first_stranger and last_matched and first_stranger > last_matched:
             result.append((customer, name, count, senders, first, last_matched))
     return result
 
