@@ -12,6 +12,8 @@ from placeknit.plans import files, inputs, streams, upkeep
 from placeknit.sources.folders import Folder
 from placeknit.sources.loads import split_into_loads
 from placeknit.sources.stored import KeyedTable
+from placeknit.streaming.linkage import MatchStream
+from placeknit.streaming.runner import arriving_files
 from tests.awkward_tables import awkward_rows, write_tables
 from tests.brute_force.data import Data
 from tests.brute_force.files import bind_columns, csv_scan
@@ -103,6 +105,20 @@ def test_a_batch_that_runs_again_is_not_counted_again(spark, data, tmp_path, que
     check_query(query, data, rows_of(query(spark, data.folder, str(tmp_path))))
 
 
+def test_a_running_stream_takes_up_files_as_they_land(spark, data, tmp_path):
+    _, reported = inputs.raw_locations(spark, data.folder)
+    job, landing = MatchStream(inputs.candidates(spark, data.folder), str(tmp_path / "job")), tmp_path / "landing"
+    landing.mkdir()
+    running = job.start(arriving_files(spark, str(landing), reported.schema), every="200 milliseconds")
+    try:
+        for name, rows in split_into_loads(reported, "row_id", 2).items():
+            Folder(spark, str(landing / name)).publish(rows.write.parquet)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    check_query(streams.stream_match_locations, data, rows_of(job.result()))
+
+
 def test_the_feed_stream_stores_every_record_once_where_it_belongs(spark, data, tmp_path):
     with stopped_at("ledger/batch=1"):
         streams.stream_feed_ingest(spark, data.folder, str(tmp_path))
