@@ -33,3 +33,13 @@ def sparse_nonzero(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     filled = np.flatnonzero(packed != 0)
     bits = np.flatnonzero(np.unpackbits(packed[filled]).view(bool))
     return np.divmod(filled[bits >> 3] * 8 + (bits & 7), marks.shape[1])
+
+
+def lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` nodes, the lowest node that it reaches over the edges from ``a`` to ``b``."""
+    root = np.arange(count)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placeknit.functions.arrays import lowest_connected
 from placeknit.operators.joins import look_up
 from placeknit.operators.lineage import scratch_table
 
@@ -54,9 +55,5 @@ def _stars(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for chunk in batched(batches, _BATCHES_AT_ONCE):
         ids = np.concatenate([side.to_numpy() for side in pa.Table.from_batches(chunk).columns])
         _, first, ends = np.unique(ids * priority, return_index=True, return_inverse=True)
-        (a, b), root = np.split(ends, 2), np.arange(len(first))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = lowest_connected(*np.split(ends, 2), len(first))
         yield pa.record_batch({"node": ids[first], "root": ids[first][root]})

@@ -5,14 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeknit.operators.lineage import measured_scratch_table
-from placeknit.operators.tiling import TILE, plan_tiles
+from placeknit.operators.lineage import measured_scratch_table, scratch_table
+from placeknit.operators.tiling import TILE, plan_tiles, tile_rows
 
 BROADCAST_BYTES_SETTING = "spark.placeknit.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 8 * 2**20
 
 # The cost of testing one pair inside a join, as a share of the cost of shuffling a row.
 _PAIR_COST = 0.05
+# However well it compresses, a row counts as so many bytes of a broadcast.
+_LEAST_ROW_BYTES = 16
+# Any further key holds less than one in so many rows, and is joined without salt.
+_MAX_HOT_KEYS = 10_000
+_SAMPLED_ROWS_PER_PART = 64
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,20 +37,28 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
 class LookupTable:
     """A table with few rows per key, for joins with rows that may repeat a key very often.
 
-    It is stored and measured first. A small one is broadcast, and a large one joined with salt.
-    Adaptive execution is no substitute: it does not split a hot key when the other side of the join
-    is an aggregate by that key, which is the usual case here.
+    It is stored and measured first. One that is small in bytes and in rows is broadcast, and any other
+    joined with salt. Adaptive execution is no substitute: it does not split a hot key when the other side
+    of the join is an aggregate by that key, which is the usual case here.
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
         limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self._table, size = measured_scratch_table(table)
-        self._key, self._is_small = list(key), size <= limit
+        self.rows, size = measured_scratch_table(table)
+        self._key = list(key)
+        self._is_small = size <= limit and self.rows.count() * _LEAST_ROW_BYTES <= limit
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to the table. A large table has their keys read twice, so those should be cheap or stored."""
         if self._is_small:
-            return rows.join(F.broadcast(self._table), self._key, how)
-        return salted_join(rows, self._table, self._key, how)
+            return rows.join(F.broadcast(self.rows), self._key, how)
+        hot = F.broadcast(_hot_keys(rows, self._key))
+        parts = F.coalesce("_parts", F.lit(1))
+        numbers = [name for name, kind in rows.dtypes if kind in ("int", "bigint", "double")]
+        left = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *numbers)).join(hot, self._key, "left")
+        left = left.withColumn("_salt", F.pmod("_salt", parts)).drop("_parts")
+        right = self.rows.join(hot, self._key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+        return left.join(right.drop("_parts").hint("merge"), [*self._key, "_salt"], how).drop("_salt")
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -53,5 +66,15 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     return LookupTable(table, on).attach(rows, how)
 
 
+def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The commonest keys, and the ``_parts`` to cut each into. A sample will do, since no result depends on it."""
+    spark = rows.sparkSession
+    limit, tasks = tile_rows(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = min(1.0, _SAMPLED_ROWS_PER_PART / limit)
+    parts = F.least(F.ceil(F.count("*") / (share * limit)), F.lit(4 * tasks)).alias("_parts")
+    counted = rows.select(*key).sample(share, seed=0).groupBy(*key).agg(parts)
+    return scratch_table(counted.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(_MAX_HOT_KEYS))
+
+
 def _hashable_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]

@@ -1,15 +1,17 @@
 """Intermediate results that are computed once and survive the loss of executors."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeknit.sources.folders import ScratchFolder, shared_folder
 
-# The scratch tables that this process has written. They are the only thing that the library ever removes.
-_scratch_folders: list[ScratchFolder] = []
+# The scratch tables of the job that this thread is running. They are the only thing that the library ever removes.
+_job_folders: ContextVar[list[ScratchFolder] | None] = ContextVar("job_folders", default=None)
 
 
 def computed_once(value: Column) -> Column:
@@ -28,6 +30,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_folder(rows: DataFrame) -> ScratchFolder:
+    """A new folder for ``rows`` that goes when the running job ends, or else when the application does."""
+    folder, owned = ScratchFolder(rows.sparkSession), _job_folders.get()
+    if owned is not None:
+        owned.append(folder)
+    return folder
+
+
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Fix a result as Parquet in the shared folder.
 
@@ -39,22 +49,48 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 def measured_scratch_table(rows: DataFrame) -> tuple[DataFrame, int]:
     """A :func:`scratch_table` and the size of its files in bytes."""
-    spark = rows.sparkSession
-    folder = ScratchFolder(spark)
-    rows.write.parquet(folder.path)
-    _scratch_folders.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.path), folder.size_in_bytes()
+    folder = scratch_folder(rows)
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path), folder.size_in_bytes()
 
 
 @contextmanager
 def removing_scratch_tables() -> Iterator[None]:
-    """Remove the scratch tables that this process writes meanwhile, so store your results before it ends.
+    """Remove the scratch tables that this thread writes meanwhile, so store your results before it ends.
 
     Checkpoints need no such care: Spark's own cleaner removes them.
     """
-    earlier = len(_scratch_folders)
+    with _removed_afterwards() as folders, _gathered_in(folders):
+        yield
+
+
+def stores_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator of many steps return a scratch table, and remove those that it needed on the way."""
+
+    @wraps(operator)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        with _removed_afterwards() as folders:
+            with _gathered_in(folders):
+                result = operator(*arguments, **options)
+            return scratch_table(result)
+
+    return run
+
+
+@contextmanager
+def _gathered_in(folders: list[ScratchFolder]) -> Iterator[None]:
+    outer = _job_folders.set(folders)
     try:
         yield
     finally:
-        while len(_scratch_folders) > earlier:
-            _scratch_folders.pop().remove()
+        _job_folders.reset(outer)
+
+
+@contextmanager
+def _removed_afterwards() -> Iterator[list[ScratchFolder]]:
+    folders = []
+    try:
+        yield folders
+    finally:
+        for folder in folders:
+            folder.remove()

@@ -83,10 +83,16 @@ class Folder:
 
 
 class ScratchFolder(Folder):
-    """A folder under a new random name. It cannot stand for a path from outside, so it alone can be removed."""
+    """A folder made under a new random name. It cannot stand for a path from outside, so it alone can be removed.
+
+    At the latest, that happens when the application ends.
+    """
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, work_folder(spark, "scratch"))
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -35,13 +35,17 @@ _ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table by its declared schema.
+    """Read a table by its declared schema."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
 
-    A table of a few row groups is read by as few tasks, which would then do all the cleaning, so
+
+def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a Parquet file or folder for work that is heavy per row.
+
+    A table of a few row groups is read by as few tasks, which would then do all that work, so
     such a table is spread over the cores. Large tables are read as they lie.
     """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    table = spark.read.load(path, "parquet", schema)
     cores = spark.sparkContext.defaultParallelism
     is_middling = _WORTH_SPREADING_BYTES < Folder(spark, path).size_in_bytes() < cores * _ROW_GROUP_BYTES / 2
     if is_middling and len(table.inputFiles()) <= cores / 2:
