@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from placeknit.functions.text import BLANK_ZIP, non_empty
 from placeknit.operators.cascade import STANDARD_TIERS, WINNER
 from placeknit.operators.graph import with_component
-from placeknit.operators.joins import look_up
-from placeknit.operators.lineage import checkpoint
+from placeknit.operators.joins import look_up, salted_join
+from placeknit.operators.lineage import checkpoint, scratch_table
 from placeknit.operators.ranking import first_per_key
 from placeknit.operators.similarity_join import tier_number
 from placeknit.operators.spellings import is_identifiable, similar_spellings, spellings
@@ -22,11 +22,9 @@ def duplicate_pairs(candidates: DataFrame) -> DataFrame:
     groups = checkpoint(members.select("spelling", "customer_id").distinct())
     linked = similar_spellings(groups, groups.withColumnRenamed("customer_id", "other_customer_id"))
     others = members.toDF(*(f"other_{name}" for name in members.columns))
-    rows = (
-        linked.where(F.col("customer_id") < F.col("other_customer_id"))
-        .join(members, ["spelling", "customer_id"])
-        .join(others, ["other_spelling", "other_customer_id"])
-    )
+    rows = linked.where(F.col("customer_id") < F.col("other_customer_id"))
+    for side, prefix in ((members, ""), (others, "other_")):
+        rows = salted_join(scratch_table(rows), side, [f"{prefix}spelling", f"{prefix}customer_id"])
     in_order = F.col("master_row") < F.col("other_master_row")
     ends = [
         F.when(own_first, F.col(name)).otherwise(F.col(f"other_{name}")).alias(f"{name}_{end}")

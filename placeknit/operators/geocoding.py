@@ -28,7 +28,7 @@ def check_addresses(incoming: DataFrame, postal_areas: DataFrame, state: str = "
         "point_agrees": _near_center(F.col("point")),
     }
     failed = F.array_compact(F.array(*(F.when(~F.col(name), name) for name in ADDRESS_CHECKS)))
-    checked = incoming.join(_areas(postal_areas), "zip", "left").withColumns(checks)
+    checked = _with_area(incoming, postal_areas).withColumns(checks)
     return checked.withColumn("failed_checks", failed).withColumn("is_valid", F.size("failed_checks") == 0)
 
 
@@ -49,7 +49,7 @@ def repair_coordinates(incoming: DataFrame, postal_areas: DataFrame) -> DataFram
         .when(status == "sign", F.col("mirrored"))
         .when(status != "missing", F.struct(lat.alias("lat"), lon.alias("lon")))
     )
-    diagnosed = options.join(_areas(postal_areas), "zip", "left").withColumn("status", diagnosis)
+    diagnosed = _with_area(options, postal_areas).withColumn("status", diagnosis)
     return diagnosed.select("row_id", "status", *_coordinates(mended))
 
 
@@ -85,8 +85,8 @@ def geocode(incoming: DataFrame, master: DataFrame, postal_areas: DataFrame) ->
         .agg(F.struct(F.avg("point.lat").alias("lat"), F.avg("point.lon").alias("lon")).alias("street_point"))
     )
     lacking = look_up(lacking.select("*", street), streets, ["zip", "street"], "left")
-    linked = link_with_points(lacking, master.where(F.col("customer_id").isNotNull()), "street_point")
-    options = linked.join(_areas(postal_areas), "zip", "left")
+    candidates = master.where(F.col("customer_id").isNotNull())
+    options = link_with_points(_with_area(lacking, postal_areas), candidates, "street_point", "center")
     sources = {"customer": F.col("master_point"), "street": F.col("street_point"), "zip": F.col("center")}
     method = F.coalesce(*(F.when(found.isNotNull(), name) for name, found in sources.items()), F.lit("none"))
     return options.select("row_id", method.alias("method"), *_coordinates(F.coalesce(*sources.values())))
@@ -125,6 +125,10 @@ def _areas(postal_areas: DataFrame) -> DataFrame:
     return postal_areas.select(F.col("postal_code").alias("zip"), "town", "state_code", "state_name", center)
 
 
+def _with_area(rows: DataFrame, postal_areas: DataFrame) -> DataFrame:
+    return look_up(rows, _areas(postal_areas), ["zip"], "left")
+
+
 def _near_center(position: Column) -> Column:
     return distance_m(position, F.col("center")) <= ZIP_RADIUS_M
 

@@ -46,7 +46,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    merged = earlier.join(later.toDF("component", "merged_into"), "component", "left")
+    merged = look_up(earlier, later.toDF("component", "merged_into"), ["component"], "left")
     return merged.select("node", F.coalesce("merged_into", "component").alias("component"))
 
 

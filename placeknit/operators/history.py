@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from placeknit.functions.times import period_number
 from placeknit.operators.cascade import STANDARD_TIERS, link
 from placeknit.operators.cleaning import MATCH_FIELDS, clean_locations
-from placeknit.operators.lineage import checkpoint, scratch_table
+from placeknit.operators.joins import LookupTable
+from placeknit.operators.lineage import checkpoint
 from placeknit.operators.ranking import first_per_key
 from placeknit.operators.similarity_join import Condition, Tier
 from placeknit.roles import MASTER_COLUMNS
@@ -106,15 +107,15 @@ def link_as_of(incoming: DataFrame, history: DataFrame) -> DataFrame:
         F.min(changed).alias("first_change"),
         (F.max(changed) - F.min(changed) + 1).alias("span"),
     )
-    eras = scratch_table(eras.where(F.col("eras") > 1))
+    eras = LookupTable(eras.where(F.col("eras") > 1), ["zip"])
 
     def era(moment: str) -> Column:
         elapsed = F.greatest((F.col(moment) - F.col("first_change")) / F.col("span"), F.lit(0.0))
         return F.coalesce(F.floor(F.least(elapsed * F.col("eras"), F.col("eras") - 1)), F.lit(0))
 
     rows = incoming.select("row_id", seen, *MATCH_FIELDS)
-    rows = rows.join(eras, "zip", "left").select(*rows.columns, era("seen").alias("era"))
-    versions = versions.join(eras, "zip", "left").withColumn("era", F.explode(F.sequence(era("since"), era("until"))))
+    rows = eras.attach(rows, "left").select(*rows.columns, era("seen").alias("era"))
+    versions = eras.attach(versions, "left").withColumn("era", F.explode(F.sequence(era("since"), era("until"))))
     valid = Condition(("seen",), ("since", "until"), _is_valid)
     tiers = [Tier(tier.label, tier.text, tier.threshold, (*tier.block, "era"), valid) for tier in STANDARD_TIERS]
     linked = link(rows, versions, tiers, carry=["customer_id", "version_no"])

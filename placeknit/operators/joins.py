@@ -1,8 +1,8 @@
 """Equi-joins that stay even when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeknit.operators.lineage import measured_scratch_table, scratch_table
@@ -27,8 +27,10 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     and matched from another.
     """
     tiling, keys = plan_tiles(left, right, on, _PAIR_COST), [*on, TILE]
+    # Tiles are hashed to partitions, so it takes spare ones to keep the tiles of a hot key apart.
+    partitions = tiling.partitions * (1 if tiling.grids == [] else 8)
     left, right = (
-        tiling.assign(rows, side, _hashable_columns(rows)).repartition(tiling.partitions, *keys)
+        tiling.assign(rows, side, _hashable_columns(rows)).repartition(partitions, *keys)
         for side, rows in (("left", left), ("right", right))
     )
     return left.join(right.hint("merge"), keys, how).drop(TILE)
@@ -66,6 +68,21 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     return LookupTable(table, on).attach(rows, how)
 
 
+def with_key_totals(rows: DataFrame, key: str, totals: Mapping[str, Column]) -> DataFrame:
+    """Add aggregates over the rows of each non-null key, for the price of one shuffle. ``rows`` should be stored.
+
+    Ordinary keys go through a window. The few hot ones are aggregated first and broadcast, so their rows do not move.
+    """
+    over_key = {name: total.over(Window.partitionBy(key)) for name, total in totals.items()}
+    hot = _hot_keys(rows, [key])
+    if hot.isEmpty():
+        return rows.withColumns(over_key)
+    ordinary, crowded = (rows.join(F.broadcast(hot), key, how) for how in ("left_anti", "left_semi"))
+    per_key = crowded.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
+    both = ordinary.withColumns(over_key).unionByName(crowded.join(F.broadcast(per_key), key))
+    return both.select(*rows.columns, *totals)
+
+
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The commonest keys, and the ``_parts`` to cut each into. A sample will do, since no result depends on it."""
     spark = rows.sparkSession

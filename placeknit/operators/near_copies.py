@@ -79,4 +79,7 @@ def _for_end(table: DataFrame, end: str) -> DataFrame:
 
 
 def _at_both_ends(pairs: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    return pairs.join(_for_end(table, "a"), f"{key}_a").join(_for_end(table, "b"), f"{key}_b")
+    """One pair of keys with many rows at each end makes their product, so both joins are salted."""
+    for end in "ab":
+        pairs = salted_join(scratch_table(pairs), _for_end(table, end), [f"{key}_{end}"])
+    return pairs

@@ -55,11 +55,11 @@ def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
 
 
 def with_position(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
-    """Number all rows 1, 2, 3 and so on by ``order``, through a distributed sort.
+    """Number all rows 1, 2, 3 and so on by ``order``, through a distributed sort. Without an order, as they lie.
 
     Only one count per partition is collected, to find where each partition starts.
     """
-    ordered = with_row_ids(rows.orderBy(*order), name)
+    ordered = with_row_ids(rows.orderBy(*order) if order else rows, name)
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
@@ -67,6 +67,13 @@ def with_position(rows: DataFrame, order: Sequence[str | Column], name: str) ->
     return ordered.withColumn(name, start + F.col(name).bitwiseAND(2**_PLACE_BITS - 1))
 
 
+def with_rank(rows: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:
+    """Add each row's ``rank`` among the ``n_rows`` of its non-null key, from 0. Unlike a window, it splits hot keys."""
+    ordered = with_position(rows, [key, *order], "rank")
+    spans = ordered.groupBy(key).agg(F.min("rank").alias("_start"), F.count("*").alias("n_rows"))
+    return look_up(ordered, spans, [key]).withColumn("rank", F.col("rank") - F.col("_start")).drop("_start")
+
+
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``median`` and ``n_values`` of each key's non-null values.
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeknit.operators.cleaning import DEFAULT_DECIMALS
+from placeknit.operators.joins import look_up
 from placeknit.roles import LocationColumns
 from placeknit.sources.csv_files import is_well_formed, null_if_missing, split_fields, unquote
 
@@ -66,8 +67,8 @@ def parse_records(records: DataFrame, checked_feeds: DataFrame) -> DataFrame:
     unquoted = F.transform("header", lambda _, place: unquote(F.get("_fields", place)))
     is_usable = F.array_size("faults") == 0
     return (
-        records.withColumn("_fields", split_fields(text))
-        .join(checked_feeds, "feed", "left")
+        look_up(records, checked_feeds, ["feed"], "left")
+        .withColumn("_fields", split_fields(text))
         .withColumn("status", status)
         .withColumn("field_values", F.when(F.col("status") == "ok", F.transform(unquoted, null_if_missing)))
         .withColumn("outcome", F.when(is_usable, F.col("status")).otherwise("invalid_feed"))
