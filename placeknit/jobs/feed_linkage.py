@@ -2,16 +2,16 @@
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from itertools import batched
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from placeknit.operators.cascade import ADDRESS_IN_ZIP, GEO_CELL, MATCH_COLUMNS, link
+from placeknit.operators.cascade import ADDRESS_IN_ZIP, GEO_CELL, MATCH_COLUMNS, WINNER, link
 from placeknit.operators.cleaning import clean_locations, geo_cell
-from placeknit.operators.lineage import checkpoint, scratch_table
+from placeknit.operators.lineage import checkpoint, scratch_folder
 from placeknit.sources.feeds import (
     FEED_COLUMNS,
     bind_columns,
@@ -21,12 +21,13 @@ from placeknit.sources.feeds import (
     rejected_records,
 )
 from placeknit.sources.folders import Folder
+from placeknit.sources.loads import fingerprint, row_checksum
 from placeknit.sources.stored import save_table
 
 logger = logging.getLogger(__name__)
 
-# So many feeds share one join with the master.
-_FEEDS_AT_ONCE = 100
+# Each feed's result has its own columns, and so needs a write of its own. So many of these run side by side.
+_WRITES_AT_ONCE = 16
 
 _RESULT_COLUMNS = ("record_id", "feed", *MATCH_COLUMNS)
 
@@ -41,28 +42,29 @@ def link_feeds(feeds: DataFrame, records: DataFrame, candidates: DataFrame, outp
     """Link every valid feed by its own settings, and return the match columns of all of them.
 
     Below ``output``, ``invalid_feeds`` lists faulty settings, ``quarantine`` holds malformed records, and
-    ``results`` has one folder per feed with the feed's own columns too. A feed whose folder exists
-    is finished, and a restart leaves it alone.
+    ``results`` has one folder per feed with the feed's own columns too. Each such folder notes the settings,
+    records and master that it was made from. A later run leaves a feed alone only if all three are unchanged.
     """
     spark = feeds.sparkSession
     feeds = check_feeds(feeds)
     report_invalid_feeds(feeds, f"{output}/invalid_feeds")
-    malformed = rejected_records(parse_records(records, feeds), "status", "malformed")
-    Folder(spark, f"{output}/quarantine").publish(malformed.write.parquet)
-
-    folders = []
-    valid = feeds.where(F.size("faults") == 0).select("feed", "header", "decimals")
-    for group in batched(valid.toLocalIterator(), _FEEDS_AT_ONCE):
-        targets = {feed.feed: Folder(spark, result_folder(output, feed.feed)) for feed in group}
-        folders += [target.path for target in targets.values()]
-        unfinished = [feed for feed in group if not targets[feed.feed].exists()]
-        if unfinished:
-            linked = _link_together(unfinished, feeds, records, candidates)
-            for feed in unfinished:
-                own = (F.col("field_values")[place].alias(name) for place, name in enumerate(_own_names(feed.header)))
-                result = linked.where(F.col("feed") == feed.feed).select("record_id", "feed", *own, *MATCH_COLUMNS)
-                targets[feed.feed].publish(result.write.parquet)
+    save_table(rejected_records(parse_records(records, feeds), "status", "malformed"), f"{output}/quarantine")
 
+    valid = _valid_feeds(feeds, records, candidates)
+    targets = {feed.feed: Folder(spark, result_folder(output, feed.feed)) for feed in valid}
+    if unfinished := [feed for feed in valid if not targets[feed.feed].was_made_from(feed.source)]:
+        linked = _link_together(unfinished, feeds, records, candidates)
+
+        def store(feed: Row) -> None:
+            own = (F.col("field_values")[place].alias(name) for place, name in enumerate(_own_names(feed.header)))
+            rows = linked.where((F.col("feed_hash") == F.xxhash64(F.lit(feed.feed))) & (F.col("feed") == feed.feed))
+            result = rows.select("record_id", "feed", *own, *MATCH_COLUMNS)
+            targets[feed.feed].replace(result.write.parquet, feed.source)
+
+        with ThreadPoolExecutor(_WRITES_AT_ONCE) as writers:
+            list(writers.map(store, unfinished))
+
+    folders = [target.path for target in targets.values()]
     # Linking no rows by no tiers gives the empty result with the right types.
     nothing = link(records.select("record_id", "feed").limit(0), candidates, []).select(*_RESULT_COLUMNS)
     return spark.read.schema(nothing.schema).parquet(*folders) if folders else nothing
@@ -72,11 +74,19 @@ def result_folder(output: str, feed: str) -> str:
     return f"{output}/results/feed-{quote(feed, safe='')}"
 
 
+def _valid_feeds(feeds: DataFrame, records: DataFrame, candidates: DataFrame) -> list[Row]:
+    """One row of settings per valid feed, with a name for all that its result depends on, ``source``."""
+    master = fingerprint(candidates.select(*WINNER, "zip", "name", "match_key", "exact_lat", "exact_lon"))
+    contents = records.groupBy("feed").agg(row_checksum("record_id", "record_text").alias("records"))
+    described = feeds.where(F.size("faults") == 0).join(contents, "feed", "left").withColumn("master", F.lit(master))
+    return described.select("feed", "header", "decimals", F.md5(F.to_json(F.struct("*"))).alias("source")).collect()
+
+
 def _link_together(group: Sequence[Row], feeds: DataFrame, records: DataFrame, candidates: DataFrame) -> DataFrame:
     """Link several feeds in one join, so that the master is shuffled once for all of them.
 
     There is a geo tier for each number of decimals in use. A record has nulls in the columns of the
-    tiers that its feed does not run. The result is sorted by feed, which lets readers skip the others.
+    tiers that its feed does not run. The result is stored by feed, so that reading one feed skips the others.
     """
     wanted = records.where(F.col("feed").isin([feed.feed for feed in group]))
     settings = ["field_values", "decimals", "keep_all", "address_col"]
@@ -94,7 +104,9 @@ def _link_together(group: Sequence[Row], feeds: DataFrame, records: DataFrame, c
     rows = rows.select("row_id", "feed", "field_values", "keep_all", "zip", "name", match_key, *cells)
     linked = link(rows, candidates, [*tiers, ADDRESS_IN_ZIP]).where(F.col("is_matched") | F.col("keep_all"))
     linked = linked.withColumnRenamed("row_id", "record_id").select(*_RESULT_COLUMNS, "field_values")
-    return scratch_table(linked.sortWithinPartitions("feed"))
+    linked, stored = linked.withColumn("feed_hash", F.xxhash64("feed")), scratch_folder(linked)
+    linked.write.mode("append").partitionBy("feed_hash").parquet(stored.path)
+    return linked.sparkSession.read.schema(linked.schema).parquet(stored.path)
 
 
 def _own_names(header: Sequence[str]) -> list[str]:

@@ -9,6 +9,7 @@ from placeknit.operators.cascade import attach_matches
 from placeknit.operators.matching import match_locations
 from placeknit.roles import INCOMING_COLUMNS, MASTER_COLUMNS, LocationColumns
 from placeknit.sources.folders import Folder
+from placeknit.sources.loads import fingerprint
 
 KEYLESS_COLUMNS = replace(INCOMING_COLUMNS, row="new_id")
 
@@ -17,11 +18,13 @@ def store_with_ids(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Store the rows with a unique id each, equal rows too, and return them as stored.
 
     Generated ids change whenever a task runs again, so only the stored copy may be used further.
-    If ``path`` already holds one, its ids are kept.
+    If ``path`` already holds these very rows, their ids are kept. If it holds others, the call is refused.
     """
-    spark = rows.sparkSession
+    spark, folder = rows.sparkSession, Folder(rows.sparkSession, path)
+    if folder.exists() and fingerprint(spark.read.parquet(path).drop(name)) != fingerprint(rows):
+        raise FileExistsError(f"{folder.path} holds the ids of other rows; store these rows under a new path")
     numbered = rows.select(F.monotonically_increasing_id().alias(name), "*")
-    Folder(spark, path).publish(numbered.write.parquet)
+    folder.publish(numbered.write.parquet)
     return spark.read.schema(numbered.schema).parquet(path)
 
 

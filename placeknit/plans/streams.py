@@ -1,7 +1,7 @@
 """Backfills: each query streams a stored table through a streaming job and returns what the job has stored.
 
 The job's tables, checkpoint and landing folder lie below ``output``, or else in a new folder under the
-session's shared one. Files that land there later are taken up by the next run.
+session's shared one. Files that land there later, and rows that the table has gained, are taken up by the next run.
 """
 
 from pyspark.sql import DataFrame, SparkSession

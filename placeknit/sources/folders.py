@@ -6,6 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+_SOURCE_MARK = "_SOURCE-"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This session's checkpoint folder, below ``spark.checkpoint.dir``.
@@ -66,8 +68,19 @@ class Folder:
             write(draft.path)
             draft.move_to(self)
 
-    def replace(self, write: Callable[[str], None]) -> None:
-        """Let ``write`` fill this folder anew.
+    def was_made_from(self, source: str) -> bool:
+        """Whether the folder notes this name for its input."""
+        return _SOURCE_MARK + source in self.names()
+
+    def reserve_for(self, source: str) -> None:
+        """Note the name of a job's input in its folder, and refuse a folder that was begun with other input."""
+        if not self.was_made_from(source):
+            if any(name.startswith(_SOURCE_MARK) for name in self.names()):
+                raise FileExistsError(f"{self.path} was begun with other input; use a new folder")
+            self._files.create(self._path.suffix(f"/{_SOURCE_MARK}{source}")).close()
+
+    def replace(self, write: Callable[[str], None], source: str | None = None) -> None:
+        """Let ``write`` fill this folder anew, and note the name of its input if ``source`` gives one.
 
         An earlier result stays readable until the new one is complete, and is then kept as a hidden
         sibling. Anything at the path that is not a result of Spark's is refused.
@@ -77,6 +90,8 @@ class Folder:
             raise FileExistsError(f"{self.path} exists and is not the result of an earlier run")
         draft = self.hidden_sibling("draft")
         write(draft.path)
+        if source:
+            draft.reserve_for(source)
         if self.exists():
             self.move_to(self.hidden_sibling("earlier"))
         draft.move_to(self)

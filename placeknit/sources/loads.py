@@ -1,23 +1,51 @@
 """Work off a backlog in pieces, so that a stop loses one piece of work and not all."""
 
-from collections.abc import Iterable
+import hashlib
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placeknit.operators.lineage import scratch_table
+from placeknit.sources.folders import Folder
 
-def split_into_loads(rows: DataFrame, serial: str, count: int, finished: Iterable[str] = ()) -> dict[str, DataFrame]:
-    """Cut a table into ``count`` equal ranges of an ascending whole number, each named after its end.
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
-    Rows up to the end of a ``finished`` load are left out, so a table that has grown since the last
-    run yields only its new rows. Without any rows there is one empty load.
+
+def split_into_loads(rows: DataFrame, serial: str, count: int) -> dict[str, DataFrame]:
+    """Cut a table into at most ``count`` equal ranges of a whole number, each named after its end."""
+    low, high, unnumbered = rows.agg(F.min(serial), F.max(serial), F.count_if(F.col(serial).isNull())).first()
+    if unnumbered:
+        raise ValueError(f"{unnumbered} rows have no {serial}")
+    cuts = [] if low is None else sorted({low + (high + 1 - low) * step // count for step in range(count + 1)})
+    ranges = ((start, stop - 1) for start, stop in pairwise(cuts))
+    return {f"{serial}_up_to_{last}": rows.where(F.col(serial).between(first, last)) for first, last in ranges}
+
+
+def deliver_loads(rows: DataFrame, serial: str, count: int, landing: str) -> dict[str, DataFrame]:
+    """Add the rows that ``landing`` lacks to it, in ``count`` loads. Returns all its loads by name, oldest first.
+
+    The folder is the record of what has been delivered, and a row is known by its ``serial``. So each row is in
+    exactly one load, however late it comes and however low its number. Without any rows there is one empty load.
     """
-    prefix = f"{serial}_up_to_"
-    ends = [int(name.removeprefix(prefix)) for name in finished if name.startswith(prefix)]
-    rows = rows.where(F.col(serial) > max(ends)) if ends else rows
-    low, high = rows.agg(F.min(serial), F.max(serial)).first()
-    if low is None:
-        return {} if ends else {"nothing": rows}
-    cuts = sorted({low + (high + 1 - low) * step // count for step in range(count + 1)})
-    return {f"{prefix}{stop - 1}": rows.where(F.col(serial).between(start, stop - 1)) for start, stop in pairwise(cuts)}
+    spark = rows.sparkSession
+    reader = spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+    names = [name for name in Folder(spark, landing).names() if name.startswith("load_")]
+    if Folder(spark, landing).exists():
+        rows = scratch_table(rows.join(reader.parquet(landing), serial, "left_anti").select(*rows.columns))
+    for label, load in (split_into_loads(rows, serial, count) or ({} if names else {"nothing": rows})).items():
+        names.append(f"load_{len(names):08d}_{label}")
+        Folder(spark, f"{landing}/{names[-1]}").publish(load.write.parquet)
+    return {name: reader.parquet(f"{landing}/{name}") for name in names}
+
+
+def row_checksum(*columns: str | Column) -> Column:
+    """An aggregate that changes with any value, and with any added or lost row, but not with the order of rows."""
+    hashed = F.xxhash64(F.to_json(F.struct(*columns), _EXACT_JSON)).cast("decimal(20, 0)")
+    return F.concat_ws(":", F.count("*"), F.sum(hashed))
+
+
+def fingerprint(*tables: DataFrame) -> str:
+    """A short name for the content of some tables, by which a job can tell whether its input has changed."""
+    checksums = [table.agg(row_checksum("*")).first()[0] for table in tables]
+    return hashlib.sha256(repr(checksums).encode()).hexdigest()[:32]

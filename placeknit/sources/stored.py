@@ -26,13 +26,19 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 class BatchTable:
-    """A table that grows by numbered batches. Any Parquet reader can read it, as partitioned by ``batch``."""
+    """A table that grows by numbered batches.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark, self._path, self._schema = spark, path, schema
+    Any Parquet reader can read it, as partitioned by ``batch`` and then by the columns in ``split_by``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, split_by: Sequence[str] = ()):
+        self._spark, self._path, self._schema, self._split_by = spark, path, schema, list(split_by)
 
     def append(self, batch: int, rows: DataFrame) -> None:
-        Folder(self._spark, f"{self._path}/batch={batch}").publish(rows.write.parquet)
+        Folder(self._spark, f"{self._path}/batch={batch}").publish(rows.write.partitionBy(self._split_by).parquet)
+
+    def has(self, batch: int) -> bool:
+        return Folder(self._spark, f"{self._path}/batch={batch}").exists()
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before the given one."""

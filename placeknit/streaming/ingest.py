@@ -9,6 +9,8 @@ from placeknit.operators.history import starting_state
 from placeknit.operators.lineage import checkpoint
 from placeknit.roles import MASTER_COLUMNS
 from placeknit.sources.feeds import ROLES, bind_columns, check_feeds, parse_records, rejected_records
+from placeknit.sources.folders import Folder
+from placeknit.sources.loads import fingerprint
 from placeknit.sources.stored import BatchTable, KeyedTable
 from placeknit.sources.tables import SCHEMAS
 from placeknit.streaming.runner import BatchwiseJob, StreamingJob, first_deliveries
@@ -69,6 +71,7 @@ class MasterIndexStream(BatchwiseJob):
 
     def __init__(self, master: DataFrame, folder: str):
         super().__init__(folder)
+        Folder(master.sparkSession, f"{folder}/index").reserve_for(fingerprint(master))
         self._index = KeyedTable(master.sparkSession, f"{folder}/index", ["customer_id"])
         self._index.upsert("start", self._entries(starting_state(master)))
 

@@ -5,10 +5,10 @@ from datetime import timedelta
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeknit.functions.times import micros, utc_day
+from placeknit.functions.times import micros, period_number, utc_day
 from placeknit.operators.cascade import MATCH_COLUMNS, STANDARD_TIERS, WINNER, link
 from placeknit.operators.cleaning import MATCH_FIELDS, clean_locations
 from placeknit.operators.lineage import checkpoint, scratch_table
@@ -24,10 +24,11 @@ _MATCHES = (
     "row_id bigint, best_match string, match_score double, customer_id bigint, is_matched boolean, match_type string"
 )
 _CHANGE = "change_id bigint, customer_id bigint, changed_at timestamp"
-_COMPARED = "moment bigint, zip string, lat double, lon double, name string, match_key string"
+_COMPARED = "moment bigint, zip string, lat double, lon double, name string, match_key string, week bigint"
 _PENDING = f"row_id bigint, {_COMPARED}"
 _CHANGES = f"{_CHANGE}, {_COMPARED}"
 _FITS = f"row_id bigint, {_CHANGE}, match_type string, match_score double"
+_WEEK = timedelta(weeks=1)
 
 
 class _LinkingJob(BatchwiseJob):
@@ -82,15 +83,15 @@ class PendingMatchStream(_LinkingJob):
     """Holds unmatched locations, and announces each change to the master that fits one within ``wait``.
 
     Its input is made by :meth:`combine`. Either side may come first and arbitrarily late, so both are
-    kept in tables and not in the state of a stream-stream join, which would need a watermark. A
-    batch reads only the stored rows that are close enough in time to its own.
+    kept in tables and not in the state of a stream-stream join, which would need a watermark. The
+    tables are split by week, and a batch reads only the weeks in which its own rows can find a partner.
     """
 
     def __init__(self, candidates: DataFrame, folder: str, wait: timedelta = timedelta(hours=168)):
         super().__init__(candidates, folder)
         self._wait = micros(wait)
-        self._pending = BatchTable(self._spark, f"{folder}/pending", _PENDING)
-        self._changes = BatchTable(self._spark, f"{folder}/changes", _CHANGES)
+        self._pending = BatchTable(self._spark, f"{folder}/pending", _PENDING, ["week"])
+        self._changes = BatchTable(self._spark, f"{folder}/changes", _CHANGES, ["week"])
         self._fits = BatchTable(self._spark, f"{folder}/fits", _FITS)
 
     @staticmethod
@@ -107,8 +108,8 @@ class PendingMatchStream(_LinkingJob):
         self._changes.append(number, new_changes)
 
         # New rows meet all changes, and old rows only the new ones, so no fit is announced twice.
-        old_rows = _between(old_rows, new_changes, self._wait, 0)
-        all_changes = _between(old_changes, new_rows, 0, self._wait).unionByName(new_changes)
+        old_rows = _weeks_around(old_rows, new_changes, self._wait, 0)
+        all_changes = _weeks_around(old_changes, new_rows, 0, self._wait).unionByName(new_changes)
         in_time = Condition(("moment",), ("moment",), partial(_follows_within, self._wait))
         tiers = [replace(tier, block=(*tier.block, "for_new_rows"), condition=in_time) for tier in STANDARD_TIERS]
         change = ["change_id", "customer_id", "changed_at"]
@@ -122,20 +123,27 @@ class PendingMatchStream(_LinkingJob):
     def _unmatched(self, batch: DataFrame) -> DataFrame:
         locations = batch.select("location.*").where(F.col("observed_at").isNotNull())
         missed = self._link(locations, "observed_at").where(~F.col("is_matched") & is_identifiable())
-        return checkpoint(missed.select("row_id", F.unix_micros("observed_at").alias("moment"), *MATCH_FIELDS))
+        return checkpoint(missed.select("row_id", *_dated("observed_at"), *MATCH_FIELDS))
 
     @staticmethod
     def _first_deliveries(batch: DataFrame, known: DataFrame) -> DataFrame:
         edits = batch.select("change.*").where(~F.col("is_deleted")).dropDuplicates(["change_id"])
-        keep = ["change_id", "customer_id", "changed_at", F.unix_micros("changed_at").alias("moment")]
-        records = clean_locations(edits.join(known, "change_id", "left_anti"), MASTER_COLUMNS, keep)
-        return checkpoint(records.where(is_identifiable()).select(*known.columns))
+        keep = ["change_id", "customer_id", "changed_at", *_dated("changed_at")]
+        records = clean_locations(edits, MASTER_COLUMNS, keep).where(is_identifiable())
+        records = checkpoint(records.select(*known.columns))
+        # A second delivery has the time of the first.
+        return checkpoint(records.join(_weeks_around(known, records, 0, 0), "change_id", "left_anti"))
 
 
-def _between(stored: DataFrame, arrived: DataFrame, before: int, after: int) -> DataFrame:
-    """The stored rows from ``before`` the first arrived moment to ``after`` the last, as a filter on the scan."""
-    first, last = arrived.agg(F.min("moment"), F.max("moment")).first()
-    return stored.limit(0) if first is None else stored.where(F.col("moment").between(first - before, last + after))
+def _dated(timestamp: str) -> tuple[Column, Column]:
+    return F.unix_micros(timestamp).alias("moment"), period_number(F.col(timestamp), _WEEK).alias("week")
+
+
+def _weeks_around(stored: DataFrame, arrived: DataFrame, before: int, after: int) -> DataFrame:
+    """The stored weeks from ``before`` some arrived moment to ``after`` it, as a filter on the folders."""
+    first, last = (period_number(F.timestamp_micros(F.col("moment") + shift), _WEEK) for shift in (-before, after))
+    weeks = arrived.select(F.explode(F.sequence(first, last))).distinct().collect()
+    return stored.where(F.col("week").isin([week for (week,) in weeks]))
 
 
 def _tagged(for_new_rows: DataFrame, for_old_rows: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from placeknit.sources.folders import Folder
-from placeknit.sources.loads import split_into_loads
+from placeknit.operators.lineage import removing_scratch_tables
+from placeknit.sources.loads import deliver_loads
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _SALTS = 256
@@ -28,14 +28,10 @@ def arriving_files(
 def backfill(table: DataFrame, serial: str, landing: str, batches: int = 3) -> DataFrame:
     """Stream a stored table, to bring a new job up to date with the rows that came before it.
 
-    The table is delivered to ``landing`` in ranges of ``serial``, and read in about ``batches`` batches.
+    The rows that ``landing`` lacks are delivered there in ranges of ``serial``, and read in about ``batches`` batches.
     """
-    spark, files = table.sparkSession, 0
-    for name, rows in split_into_loads(table, serial, batches, Folder(spark, landing).names()).items():
-        delivery = Folder(spark, f"{landing}/{name}")
-        delivery.publish(rows.write.parquet)
-        files += sum(entry.endswith(".parquet") for entry in delivery.names())
-    return arriving_files(spark, landing, table.schema, max(1, math.ceil(files / batches)))
+    files = sum(len(load.inputFiles()) for load in deliver_loads(table, serial, batches, landing).values())
+    return arriving_files(table.sparkSession, landing, table.schema, max(1, math.ceil(files / batches)))
 
 
 def first_deliveries(stream: DataFrame, identity: str) -> DataFrame:
@@ -103,4 +99,4 @@ class BatchwiseJob(StreamingJob):
         """Store the effect of one batch."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.process)
+        return stream.writeStream.foreachBatch(removing_scratch_tables()(self.process))
