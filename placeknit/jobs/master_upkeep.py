@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from placeknit.operators.cascade import WINNER, link
 from placeknit.operators.cleaning import MATCH_FIELDS
-from placeknit.operators.drift import changed_links
+from placeknit.operators.drift import changed_clusters, changed_links
 from placeknit.operators.duplicates import customer_clusters, golden_records
 from placeknit.operators.history import RECORD_FIELDS, deciding_changes, starting_state
+from placeknit.operators.joins import LookupTable
 from placeknit.operators.lineage import checkpoint, scratch_table
 from placeknit.sources.folders import Folder
+from placeknit.sources.loads import fingerprint
 from placeknit.sources.stored import KeyedTable, save_table
 
 START = "start"
@@ -22,13 +24,11 @@ class StoredMaster:
     """The customer master as a table that loads of changes are merged into."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, ["customer_id"])
-
-    def loads(self) -> list[str]:
-        return self._table.loads()
+        self._folder, self._table = Folder(spark, path), KeyedTable(spark, path, ["customer_id"])
 
     def start(self, master: DataFrame) -> None:
-        """Store each customer's first row of the master file, unless the table has been started before."""
+        """Store each customer's first row of the master file, once. A table begun with another file refuses it."""
+        self._folder.reserve_for(fingerprint(master))
         self._table.upsert(START, starting_state(master), deciding_changes)
 
     def merge(self, loads: Mapping[str, DataFrame]) -> None:
@@ -54,7 +54,9 @@ class StoredLinks:
         self._table = KeyedTable(spark, f"{folder}/links", ["row_id"])
 
     def start(self, incoming: DataFrame, customers: DataFrame) -> None:
-        """Link all rows, unless the table has been started before."""
+        """Link all rows, once. A table begun with other rows or customers refuses them."""
+        incoming = scratch_table(incoming.select("row_id", *MATCH_FIELDS))
+        Folder(self._spark, f"{self._folder}/links").reserve_for(fingerprint(incoming, customers))
         if START not in self._table.loads():
             self._table.upsert(START, _links(incoming, self._customers_at(START, customers)))
 
@@ -67,11 +69,10 @@ class StoredLinks:
         finished = self._table.loads()
         if load not in finished:
             before, after = (self._customers_at(name, customers) for name in (finished[-1], load))
-            either = before.unionByName(after).groupBy("customer_id", *MATCH_FIELDS).count()
-            touched = scratch_table(either.where(F.col("count") == 1).select("zip").distinct())
+            touched = _touched_zips(before, after)
             outcome = F.struct("customer_id", "match_score", "match_type")
-            stale = self.read().join(touched, "zip", "left_semi").withColumn("stored", outcome)
-            fresh = _links(stale, after.join(touched, "zip", "left_semi"), "stored")
+            stale = _in_zips(self.read(), touched).withColumn("stored", outcome)
+            fresh = _links(stale, _in_zips(after, touched), "stored")
             self._table.upsert(load, fresh.where(outcome != F.col("stored")).drop("stored"))
         return changed_links(self._table.read(before=load), self.read())
 
@@ -85,6 +86,33 @@ class StoredLinks:
         return self._spark.read.schema(customers.schema).parquet(folder.path)
 
 
+class StoredClusters:
+    """Each customer's ``cluster_id``, as a table that follows changes to the master.
+
+    The customers' cleaned fields are stored too, so that an update needs nothing but the new customers.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+
+    def start(self, customers: DataFrame) -> None:
+        """Cluster all customers, who have one record each, in place of any earlier table."""
+        save_table(_clustered(scratch_table(customers)), self._path)
+
+    def update(self, customers: DataFrame) -> DataFrame:
+        """Follow the master to a new state, and return the customers whose cluster has other members now.
+
+        With one record per customer, no cluster spans two ZIPs. So only the ZIPs in which a cleaned
+        record came or went are clustered again.
+        """
+        stored, customers = self._spark.read.parquet(self._path), scratch_table(customers)
+        touched = _touched_zips(stored.drop("cluster_id"), customers)
+        before = scratch_table(_in_zips(stored, touched))
+        after = scratch_table(_clustered(_in_zips(customers, touched)))
+        save_table(_in_zips(stored, touched, "left_anti").unionByName(after), self._path)
+        return changed_clusters(before, after)
+
+
 def deduplicate_master(candidates: DataFrame, output: str) -> DataFrame:
     """Write ``id_map`` and ``golden_records`` below ``output``, and return the latter."""
     candidates = checkpoint(candidates.select(*WINNER, *MATCH_FIELDS, "address", "point"))
@@ -95,3 +123,17 @@ def deduplicate_master(candidates: DataFrame, output: str) -> DataFrame:
 def _links(rows: DataFrame, customers: DataFrame, *keep: str) -> DataFrame:
     linked = link(rows.select("row_id", *MATCH_FIELDS, *keep), customers, carry=["customer_id"])
     return linked.drop("best_match", "is_matched")
+
+
+def _clustered(customers: DataFrame) -> DataFrame:
+    return customer_clusters(customers).select("customer_id", "cluster_id").join(customers, "customer_id")
+
+
+def _touched_zips(before: DataFrame, after: DataFrame) -> LookupTable:
+    """The ZIPs in which a cleaned record came or went. As an array, a null ZIP matches itself."""
+    either = before.unionByName(after).groupBy("customer_id", *MATCH_FIELDS).count()
+    return LookupTable(either.where(F.col("count") == 1).select(F.array("zip").alias("_zip")).distinct(), ["_zip"])
+
+
+def _in_zips(rows: DataFrame, zips: LookupTable, how: str = "left_semi") -> DataFrame:
+    return zips.attach(rows.withColumn("_zip", F.array("zip")), how).drop("_zip")

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeknit.jobs.crosswalk import Crosswalk
-from placeknit.jobs.master_upkeep import StoredLinks, StoredMaster, deduplicate_master
-from placeknit.operators import drift, duplicates, history, near_copies
+from placeknit.jobs.master_upkeep import StoredClusters, StoredLinks, StoredMaster, deduplicate_master
+from placeknit.jobs.onboarding import onboard_customers
+from placeknit.operators import drift, duplicates, history, near_copies, overrides
 from placeknit.operators.cascade import left_unmatched
 from placeknit.operators.lineage import checkpoint
 from placeknit.plans import inputs
 from placeknit.sources.folders import work_folder
-from placeknit.sources.loads import split_into_loads
+from placeknit.sources.loads import deliver_loads
+from placeknit.sources.stored import save_table
 from placeknit.sources.tables import read_table
 
 LOADS = 3
@@ -53,9 +55,10 @@ def suspected_renames(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_master_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored master after the log of inserts, updates and deletes has been merged into it, load by load."""
     master, changes = _master_and_changes(spark, data_dir)
-    stored = StoredMaster(spark, f"{output or work_folder(spark, 'upkeep')}/master")
+    output = output or work_folder(spark, "upkeep")
+    stored = StoredMaster(spark, f"{output}/master")
     stored.start(master)
-    stored.merge(split_into_loads(changes, "change_id", LOADS, stored.loads()))
+    stored.merge(deliver_loads(changes, "change_id", LOADS, f"{output}/landing/master_changes"))
     return stored.read()
 
 
@@ -82,11 +85,34 @@ def rematch_after_changes(spark: SparkSession, data_dir: str, output: str | None
 
 def crosswalk_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored look-up table from reported spellings to customer ids, after all loads have been linked."""
-    crosswalk = Crosswalk(spark, f"{output or work_folder(spark, 'upkeep')}/crosswalk")
-    loads = split_into_loads(read_table(spark, data_dir, "incoming_locations"), "row_id", LOADS, crosswalk.loads())
+    output, reported = output or work_folder(spark, "upkeep"), read_table(spark, data_dir, "incoming_locations")
+    crosswalk = Crosswalk(spark, f"{output}/crosswalk")
+    loads = deliver_loads(reported, "row_id", LOADS, f"{output}/landing/incoming_locations")
     crosswalk.add(loads, inputs.candidates(spark, data_dir))
     return crosswalk.read()
 
 
+def recluster_after_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The customers whose cluster of duplicates changes when the stored clusters catch up with the log."""
+    master, changes = _master_and_changes(spark, data_dir)
+    start = checkpoint(history.starting_state(master))
+    clusters = StoredClusters(spark, f"{output or work_folder(spark, 'upkeep')}/clusters")
+    clusters.start(history.as_candidates(start))
+    return clusters.update(history.as_candidates(history.deciding_changes(start.unionByName(changes))))
+
+
+def onboard_new_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each location's link when, month by month, unknown places that several senders report become customers."""
+    sides = inputs.incoming(spark, data_dir), inputs.candidates(spark, data_dir)
+    return onboard_customers(*sides, f"{output or work_folder(spark, 'upkeep')}/onboarding")
+
+
+def apply_review_verdicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The stored final links: a confirmed customer overrides the cascade, and a rejected one gives way to the next."""
+    sides = inputs.incoming(spark, data_dir), inputs.candidates(spark, data_dir)
+    final = overrides.apply_verdicts(*sides, inputs.reviews(spark, data_dir))
+    return save_table(final, f"{output or work_folder(spark, 'upkeep')}/final_links")
+
+
 def _master_and_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "master_locations"), read_table(spark, data_dir, "master_changes")
