@@ -27,7 +27,7 @@ def train_pair_model(pairs: DataFrame, output: str) -> DataFrame:
     Folder(spark, f"{output}/model").replace(partial(model.save, spark))
 
     scored = pairs.select(*PAIR, "verdict", is_held_out().alias("held_out"), model.probability().alias("probability"))
-    quality = json.dumps(held_out_quality(scored))
+    quality = json.dumps({"is_learned": model.is_learned, **held_out_quality(scored)})
     logger.info("Quality on held-out pairs: %s", quality)
     Folder(spark, f"{output}/quality").replace(spark.range(1, numPartitions=1).select(F.lit(quality)).write.text)
     return scored.withColumn("predicted", F.col("probability") >= 0.5)

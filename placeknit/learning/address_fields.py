@@ -1,13 +1,12 @@
-"""Split free-text addresses into house number, street, unit and delivery notes.
+"""Split free-text addresses into house number, street, unit and delivery notes, by a hidden Markov model.
 
-Nobody has labelled any addresses, but tidy ones label themselves: a pattern reads their fields off
-the punctuation. Spark counts which words and which changes of field occur in these, and the counts
-form a hidden Markov model. It also splits what the pattern cannot read, such as addresses with
-typos, without a number, or with notes that nothing sets apart.
+It learns from addresses that people have split, and from tidy ones, which label themselves: a pattern reads their
+fields off the punctuation. Spark counts which words and which changes of field occur in these. The counts of the
+words stay a table, however many there are, and are joined to the addresses that are to be split.
 """
 
 from dataclasses import dataclass, replace
-from functools import lru_cache
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,27 +17,41 @@ from pyspark.sql.types import ArrayType, IntegerType
 from placeknit.functions.text import ADDRESS_SHORT_FORMS, UNIT_WORDS, clean_address, match_key, non_empty, words
 from placeknit.operators.cascade import ADDRESS_IN_ZIP, STANDARD_TIERS, WINNER, link
 from placeknit.operators.cleaning import MATCH_FIELDS
-from placeknit.operators.lineage import checkpoint
+from placeknit.operators.joins import LookupTable, look_up
+from placeknit.operators.lineage import checkpoint, computed_once, scratch_table
 
-# The field of each state, in the only order in which states occur: house number, street name,
-# street type, unit marker, unit number and notes.
-_STATE_FIELDS = ("house_number", "street", "street", "unit", "unit", "notes")
-_STATES = len(_STATE_FIELDS)
-FIELDS = tuple(dict.fromkeys(_STATE_FIELDS))
+FIELDS = ("house_number", "street", "unit", "notes")
+CORE_ADDRESS = replace(ADDRESS_IN_ZIP, label="core-address", text="core_key")
+
+# A state is a field and a word's place in it. The street comes first, so that it gets what the model cannot tell.
+_STATE_FIELDS = ("street", "house_number", "unit", "notes")
+_BEGINS, _ENDS, _PLACES = 1, 2, 4
+_STATES = len(_STATE_FIELDS) * _PLACES
+_SMOOTHING = 0.1
+_NO_MARK = "^"
 
-# Tidy street addresses and post boxes, with one group per state.
+# Tidy street addresses and post boxes, with one group per field.
 _STREET_TYPE = "|".join(word for pair in ADDRESS_SHORT_FORMS.items() if len(pair[1]) > 1 for word in pair)
-_UNIT = rf"(?: ((?:{'|'.join(UNIT_WORDS)})\.? |(?=#))(#?[0-9]+[a-z]?))?"
+_UNIT = rf"(?: ((?:(?:{'|'.join(UNIT_WORDS)})\.? |(?=#))#?[0-9]+[a-z]?))?"
 _NOTES = r"(?: ((?:\(|- |attn).*))?\z"
 _TIDY_PATTERNS = (
-    rf"(?i)\A([0-9]+) ((?:[\p{{L}}\p{{M}}0-9]+\.? ){{1,4}}?)((?:{_STREET_TYPE})[.,]{{0,2}}){_UNIT}{_NOTES}",
-    rf"(?i)\A()(p\.? ?o\.? box )([0-9]+)()(){_NOTES}",
+    rf"(?i)\A([0-9]+) ((?:[\p{{L}}\p{{M}}0-9]+\.? ){{1,4}}?(?:{_STREET_TYPE})[.,]{{0,2}}){_UNIT}{_NOTES}",
+    rf"(?i)\A()(p\.? ?o\.? box [0-9]+)(){_NOTES}",
 )
 
-CORE_ADDRESS = replace(ADDRESS_IN_ZIP, label="core-address", text="core_key")
 
-_VOCABULARY_SIZE = 100_000
-_SMOOTHING = 0.1
+def tidy_labels(rows: DataFrame, address: str) -> DataFrame:
+    """The distinct addresses that a pattern can split, as ``street_address`` and the ``FIELDS``."""
+    text = F.col("street_address")
+    distinct = rows.select(F.array_join(words(F.col(address)), " ").alias("street_address")).distinct()
+    splits = (
+        F.when(
+            text.rlike(pattern),
+            F.struct(*(F.regexp_extract(text, pattern, group).alias(name) for group, name in enumerate(FIELDS, 1))),
+        )
+        for pattern in _TIDY_PATTERNS
+    )
+    return distinct.withColumn("parts", computed_once(F.coalesce(*splits))).dropna().select(text, "parts.*")
 
 
 @dataclass(frozen=True)
@@ -47,105 +60,137 @@ class AddressModel:
 
     steps: np.ndarray
     """By state before and state after. The last row is the start, and the last column the end."""
-    vocabulary: dict[str, int]
-    emissions: np.ndarray
-    """By term and state. The last row stands for every term outside the vocabulary."""
+    emissions: LookupTable
+    """For every ``term`` that was seen, its ``weights`` by state."""
+    unseen: list[float]
+    """The weights of any other term."""
 
     @classmethod
-    def fit(cls, rows: DataFrame, address: str) -> "AddressModel":
-        """Learn from the distinct tidy addresses. Only counts of bounded size are collected."""
-        distinct = rows.select(F.array_join(words(F.col(address)), " ").alias("text")).distinct()
-        parts = F.coalesce(*(_parts_by(pattern, F.col("text")) for pattern in _TIDY_PATTERNS))
-        tidy = checkpoint(distinct.select(F.transform(parts, _terms).alias("terms"))).dropna()
-        return cls(_learn_steps(tidy), *_learn_emissions(tidy))
+    def fit(cls, labels: DataFrame) -> "AddressModel":
+        """Learn from the rows whose ``FIELDS`` add up to their ``street_address``. Only totals are collected."""
+        tagged = scratch_table(_tagged(labels))
+        pairs = tagged.select(F.inline(F.arrays_zip("terms", "states")).alias("terms", "state"))
+        by_state = F.array(*(F.count_if(F.col("state") == state) for state in range(_STATES)))
+        # A word that opens with a mark here may well stand without one elsewhere.
+        term = F.explode(F.array_union("terms", F.lit([_NO_MARK])))
+        counts = scratch_table(pairs.withColumn("term", term).groupBy("term").agg(by_state.alias("n")))
+
+        # The more different terms a state has shown, the likelier it is to show any other (Witten and Bell, 1991).
+        columns = [F.col("n")[state] for state in range(_STATES)]
+        sums = counts.agg(*map(F.sum, columns), *(F.count_if(column > 0) for column in columns)).first()
+        seen, kinds = np.reshape([value or 0 for value in sums], (2, _STATES)) + _SMOOTHING
+        overall = sum(columns) / seen.sum()
+        weights = F.array(*(F.log((n + overall * k) / (s + k)) for n, s, k in zip(columns, seen, kinds)))
+        emissions = LookupTable(counts.select("term", weights.alias("weights")), ["term"])
+        return cls(_learn_steps(tagged), emissions, np.log(kinds / (seen + kinds)).tolist())
 
     def split(self, rows: DataFrame, address: str) -> DataFrame:
-        """Add the ``FIELDS``, null where absent, and ``core_address``: number and street, cleaned for scoring."""
+        """Add the ``FIELDS``, null where absent, and ``core_address``: number and street, cleaned for scoring.
+
+        Addresses that differ only in their numbers and their case are decoded once.
+        """
+        decode = partial(_viterbi, self.steps)
 
         @F.arrow_udf(ArrayType(IntegerType()))
-        def likeliest_states(addresses: pa.Array) -> pa.Array:
-            decode = lru_cache(maxsize=None)(self._viterbi)
-            paths = [decode(tuple(terms)) if terms else [] for terms in addresses.to_pylist()]
-            return pa.array(paths, pa.list_(pa.int32()))
+        def likeliest_states(weights: pa.Array) -> pa.Array:
+            return decode(weights)
 
         def field(name: str) -> Column:
-            states = [state for state, owner in enumerate(_STATE_FIELDS) if owner == name]
-            own_words = F.filter("_words", lambda _, place: F.get("_states", place).isin(states))
-            return non_empty(F.rtrim(F.array_join(own_words, " "), F.lit(",")))
+            def belongs(_: Column, place: Column) -> Column:
+                return F.floor(F.get("_states", place) / _PLACES) == _STATE_FIELDS.index(name)
 
-        text = F.col(address)
-        tagged = rows.withColumns({"_words": words(text), "_states": likeliest_states(_terms(text))})
-        parsed = tagged.withColumns({name: field(name) for name in FIELDS}).drop("_words", "_states")
-        return parsed.withColumn("core_address", clean_address(F.concat_ws(" ", "house_number", "street")))
+            return non_empty(F.rtrim(F.array_join(F.filter("_words", belongs), " "), F.lit(",")))
+
+        worded = rows.withColumn("_words", words(F.col(address))).withColumn("_terms", F.flatten(_terms("_words")))
+        worded = scratch_table(worded.withColumn("_form", F.unhex(F.md5(F.array_join("_terms", " ")))))
+        terms = worded.select("_form", "_terms").distinct().select("_form", F.posexplode("_terms").alias("at", "term"))
+        weighed = F.struct("at", F.coalesce("weights", F.lit(self.unseen)).cast("array<float>").alias("weights"))
+        forms = self.emissions.attach(terms, "left").groupBy("_form").agg(F.collect_list(weighed).alias("terms"))
+        paths = forms.select("_form", likeliest_states(F.sort_array("terms")["weights"]).alias("_states"))
 
-    def _viterbi(self, terms: tuple[str, ...]) -> list[int]:
-        emissions = self.emissions[[self.vocabulary.get(term, -1) for term in terms]]
-        best, origins = self.steps[-1, :-1] + emissions[0], []
-        for emission in emissions[1:]:
-            options = best[:, None] + self.steps[:-1, :-1]
-            origins.append(options.argmax(axis=0))
-            best = options.max(axis=0) + emission
-        path = [int((best + self.steps[:-1, -1]).argmax())]
-        for origin in reversed(origins):
-            path.append(int(origin[path[-1]]))
-        return path[::-1]
+        parsed = look_up(worded, paths, ["_form"], "left").select(*rows.columns, *(field(n).alias(n) for n in FIELDS))
+        return parsed.withColumn("core_address", clean_address(F.concat_ws(" ", "house_number", "street")))
 
 
-def link_core_addresses(incoming: DataFrame, candidates: DataFrame, address: str) -> DataFrame:
+def link_core_addresses(incoming: DataFrame, candidates: DataFrame, address: str, model: AddressModel) -> DataFrame:
     """The cascade with a further tier that leaves units and delivery notes out of the match key.
 
-    Both cleaned tables also hold their raw ``address``, whose punctuation the model needs.
+    Both cleaned tables also hold their raw ``address``, whose punctuation helps the model.
     """
-    model = AddressModel.fit(incoming.select(address).union(candidates.select(address)), address)
     core_key = match_key(F.col("name"), F.col("core_address"))
     core_key = F.when((F.col("name") != "") & (F.col("core_address") != ""), core_key).alias("core_key")
     sides = (
-        checkpoint(model.split(rows, address).select(*ids, *MATCH_FIELDS, core_key))
-        for rows, ids in ((incoming, ["row_id"]), (candidates, WINNER))
+        checkpoint(model.split(rows.select(*kept, address), address).select(*kept, core_key))
+        for rows, kept in ((incoming, ("row_id", *MATCH_FIELDS)), (candidates, (*WINNER, *MATCH_FIELDS)))
     )
     return link(*sides, (*STANDARD_TIERS, CORE_ADDRESS))
 
 
-def _learn_steps(tidy: DataFrame) -> np.ndarray:
-    """Count the steps between the states of neighbouring words. Any step forward stays possible."""
-    path = F.flatten(F.transform("terms", lambda part, state: F.array_repeat(state, F.size(part))))
+def _terms(own_words: str | Column) -> Column:
+    """Two terms per word: the mark that it opens with, if any; and the rest in lower case, with 9 for any number."""
+
+    def of_word(word: Column) -> Column:
+        bare = F.regexp_replace(F.regexp_replace(F.lower(word), r"\p{Punct}+", ""), "[0-9]+", "9")
+        return F.array(F.concat(F.lit(_NO_MARK), F.regexp_extract(word, r"^\p{Punct}?", 0)), bare)
+
+    return F.transform(own_words, of_word)
+
+
+def _tagged(labels: DataFrame) -> DataFrame:
+    """The ``terms`` and the ``states`` of the words of each consistent label."""
+
+    def plain(name: str) -> Column:
+        return words(F.replace(F.coalesce(name, F.lit("")), F.lit(",")))
+
+    def add_next_part(states: Column, _: Column) -> Column:
+        """Of the parts with which the rest of the address begins, take the longest."""
+        rest = F.slice("words", F.size(states) + 1, F.size("words"))
+        sizes = F.transform("parts", lambda part: F.when(F.slice(rest, 1, F.size(part)) == part, F.size(part)))
+        size = F.coalesce(F.array_max(sizes), F.lit(0))
+        inner = ((F.array_position(sizes, size) - 1) * _PLACES).cast("int")
+        return F.concat(states, F.array_repeat(inner, size))
+
+    def with_place(state: Column, place: Column) -> Column:
+        begins, ends = ((~state.eqNullSafe(F.get("inner", place + step))).cast("int") for step in (-1, 1))
+        return state + begins * _BEGINS + ends * _ENDS
+
+    parts = F.array(*map(plain, _STATE_FIELDS))
+    split = labels.select(computed_once(plain("street_address")).alias("words"), parts.alias("parts"))
+    laid = split.withColumn("inner", computed_once(F.aggregate("parts", F.array().cast("array<int>"), add_next_part)))
+    whole = laid.where((F.size("inner") == F.size("words")) & (F.size("inner") == F.size(F.flatten("parts"))))
+    return whole.select(_terms("words").alias("terms"), F.transform("inner", with_place).alias("states"))
+
+
+def _learn_steps(tagged: DataFrame) -> np.ndarray:
+    """Count the steps between neighbouring words. A field may begin wherever another has ended, and only there."""
     edge = F.lit([_STATES])
-    walked = tidy.select(F.inline(F.arrays_zip(F.concat(edge, path), F.concat(path, edge))))
-    steps = np.triu(np.ones((_STATES + 1, _STATES + 1)))
-    steps[-1] = 1
+    walked = tagged.select(F.inline(F.arrays_zip(F.concat(edge, "states"), F.concat("states", edge))))
+    begins, ends = (np.append(np.arange(_STATES) & mark > 0, True) for mark in (_BEGINS, _ENDS))
+    fields = np.arange(_STATES + 1) // _PLACES
+    steps = _SMOOTHING * (np.outer(ends, begins) | np.outer(~ends, ~begins) & np.equal.outer(fields, fields))
     for before, after, count in walked.groupBy(*walked.columns).count().collect():
         steps[before, after] += count
     with np.errstate(divide="ignore"):
         return np.log(steps / steps.sum(axis=1, keepdims=True))
 
 
-def _learn_emissions(tidy: DataFrame) -> tuple[dict[str, int], np.ndarray]:
-    """Count how often each of the most frequent terms occurs in each state."""
-    labelled = tidy.select(F.posexplode("terms").alias("state", "term")).withColumn("term", F.explode("term"))
-    # A word that opens a bracket here may well stand without one elsewhere.
-    forms = F.array_distinct(F.array("term", F.regexp_replace("term", r"^\((?=.)", "")))
-    per_state = F.array(*(F.count_if(F.col("state") == state) for state in range(_STATES)))
-    frequent = (
-        labelled.withColumn("term", F.explode(forms))
-        .groupBy("term")
-        .agg(per_state.alias("counts"), F.count("*").alias("total"))
-        .orderBy(F.desc("total"), "term")
-        .limit(_VOCABULARY_SIZE)
-        .collect()
-    )
-    seen = np.array([row.counts for row in frequent], float).reshape(-1, _STATES)
-    # The more different terms a state has shown, the likelier it is to show a new one (Witten and Bell, 1991).
-    emissions = np.vstack([seen, (seen > 0).sum(axis=0)]) + _SMOOTHING
-    return {row.term: number for number, row in enumerate(frequent)}, np.log(emissions / emissions.sum(axis=0))
-
-
-def _parts_by(pattern: str, text: Column) -> Column:
-    """The text of each state, if the pattern fits."""
-    groups = (F.regexp_extract(text, pattern, state + 1) for state in range(_STATES))
-    return F.when(text.rlike(pattern), F.array(*groups))
-
-
-def _terms(text: Column) -> Column:
-    """One term per word: in lower case, with 9 for any number, and with punctuation only in first place."""
-    numbered = F.regexp_replace(F.lower(F.array_join(words(text), " ")), "[0-9]+", "9")
-    return words(F.regexp_replace(numbered, r"(?<=[^ ])\p{Punct}+", ""))
+def _viterbi(steps: np.ndarray, weights: pa.ListArray) -> pa.ListArray:
+    """The likeliest states of a batch of addresses, which are walked together, word by word."""
+    scores = weights.flatten().flatten().to_numpy().reshape(-1, 2, _STATES).sum(axis=1, dtype=float)
+    lengths = weights.value_lengths().to_numpy() // 2
+    stops = np.cumsum(lengths)
+    longest_first = np.argsort(-lengths)
+    starts = (stops - lengths)[longest_first]
+    running = np.searchsorted(-lengths[longest_first], -np.arange(1, lengths.max(initial=0)))
+    later_words = [starts[:count] + place for place, count in enumerate(running, 1)]
+
+    origins, states = np.zeros(scores.shape, np.int8), np.zeros(len(scores), np.int32)
+    scores[starts] += steps[-1, :-1]
+    for word in later_words:
+        options = scores[word - 1, :, None] + steps[:-1, :-1]
+        origins[word] = options.argmax(axis=1)
+        scores[word] += options.max(axis=1)
+    states[stops - 1] = (scores[stops - 1] + steps[:-1, -1]).argmax(axis=1)
+    for word in reversed(later_words):
+        states[word - 1] = origins[word, states[word]]
+    return pa.ListArray.from_arrays(np.append(0, stops).astype(np.int32), states)

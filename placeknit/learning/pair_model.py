@@ -1,6 +1,7 @@
 """A logistic model of whether an incoming row and a master row show one business."""
 
 import json
+import logging
 import math
 from dataclasses import asdict, dataclass
 
@@ -18,6 +19,8 @@ from placeknit.operators.cleaning import MATCH_FIELDS
 from placeknit.operators.evaluation import field_agrees, field_score, with_both_rows
 from placeknit.operators.lineage import checkpoint
 
+logger = logging.getLogger(__name__)
+
 _SCORED = ("name", "sorted_name", "standard_address", "match_key")
 _COMPARED = ("zip", "house_number", "unit_number", "store_number")
 
@@ -78,17 +81,20 @@ class PairModel:
 
     intercept: float
     weights: dict[str, float]
+    is_learned: bool = True
 
     @classmethod
     def fit(cls, pairs: DataFrame) -> "PairModel":
         """Learn from the pairs with ``features`` that have a ``verdict`` and are not held out.
 
-        Until both verdicts have been seen, the model is a smooth form of the address tier's threshold.
+        Until both verdicts have been seen, the model is a smooth form of the address tier's threshold,
+        and ``is_learned`` is false.
         """
         training = pairs.where(F.col("verdict").isNotNull() & ~is_held_out())
         size, confirmed = training.agg(F.count("*"), F.count_if("verdict")).first()
         if confirmed in (0, size):
-            return cls(-ADDRESS_IN_ZIP.threshold / 4, {"match_key": 100 / 4})
+            logger.warning("%d of %d training pairs are true, so a fixed rule stands in for the model", confirmed, size)
+            return cls(-ADDRESS_IN_ZIP.threshold / 4, {"match_key": 100 / 4}, is_learned=False)
 
         names = pairs.schema["features"].dataType.names
         # A fixed layout of the training rows fixes the order of floating-point sums, and so the model.

@@ -5,13 +5,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placeknit.operators.joins import LookupTable, look_up
 from placeknit.operators.lineage import checkpoint, scratch_table
-from placeknit.operators.ranking import top_per_key
+from placeknit.operators.ranking import with_rank
 from placeknit.operators.spatial import located
 from placeknit.operators.totals import total
 
-# Each region's first centers come from this many of its points; all points then refine them.
+# To find a region's first centers, all its points are merged with their neighbours into at most so many.
 _SEED_POINTS = 1000
+_CURVE_BITS = 24
 _SEED_STEPS = 100
 
 _CENTERS = "region string, centers array<struct<lat: double, lon: double>>"
@@ -20,35 +22,50 @@ _CENTERS = "region string, centers array<struct<lat: double, lon: double>>"
 def delivery_zones(master: DataFrame, zones: int = 8, misplaced_share: float = 0.01) -> DataFrame:
     """Split the located rows of each ``region`` into ``zones`` compact, non-empty zones, or one per point.
 
-    Lloyd's iteration runs on distinct points. A region is finished once at most ``misplaced_share`` of
-    its rows are nearer to the mean of another zone than to that of their own.
+    The first centers come from a summary to which every point adds its weight. Lloyd's iteration then runs
+    on the distinct points. A region is finished once at most ``misplaced_share`` of its rows are nearer to the
+    mean of another zone than to that of their own.
     """
     rows = located(master.where(F.col("region").isNotNull()).select("master_row", "region", "point"))
     rows = checkpoint(rows.select("master_row", "region", "point"))
     places = checkpoint(rows.groupBy("region", "point").agg(F.count("*").alias("weight")))
-    sample = top_per_key(places, ["region"], [F.xxhash64("point"), "point"], max(zones, _SEED_POINTS))
+    summary = _summary(places, max(zones, _SEED_POINTS))
 
     def first_centers(points: pa.Table) -> pa.Table:
         return _seed(zones, points)
 
-    seeds = sample.groupBy("region").applyInArrow(first_centers, _CENTERS)
+    seeds = summary.groupBy("region").applyInArrow(first_centers, _CENTERS)
     state = scratch_table(seeds.withColumns({"means": F.col("centers"), "is_done": F.lit(False)}))
     while not (unfinished := state.where(~F.col("is_done"))).isEmpty():
-        moved = scratch_table(_move_centers(places, unfinished.select("region", F.col("means").alias("centers"))))
+        centers = unfinished.select("region", F.col("means").alias("centers"))
+        moved = LookupTable(_move_centers(places, centers), ["region"])
         is_misplaced = _nearest_zone("centers") != _nearest_zone("means")
         is_stable = total(F.when(is_misplaced, F.col("weight"))) <= F.sum("weight") * misplaced_share
-        checked = places.join(moved, "region").groupBy("region").agg(is_stable.alias("is_stable"))
+        checked = moved.attach(places).groupBy("region").agg(is_stable.alias("is_stable"))
         is_done = (F.col("is_complete") & F.col("is_stable")).alias("is_done")
-        stepped = moved.join(checked, "region").select("region", "centers", "means", is_done)
+        stepped = moved.rows.join(checked, "region").select("region", "centers", "means", is_done)
         state = scratch_table(state.where("is_done").unionByName(stepped))
 
     mean = F.element_at("means", F.col("zone"))
-    zoned = rows.join(state, "region").withColumn("zone", _nearest_zone("centers"))
+    zoned = look_up(rows, state, ["region"]).withColumn("zone", _nearest_zone("centers"))
     return zoned.select(
         "master_row", "region", "zone", mean["lat"].alias("zone_latitude"), mean["lon"].alias("zone_longitude")
     )
 
 
+def _summary(places: DataFrame, size: int) -> DataFrame:
+    """Cut each region's points into ``size`` equal runs along a Z-order curve, and give each run's mean and weight."""
+    steps = [F.floor((F.col("point")[axis] + 180) * (2**_CURVE_BITS / 361)) for axis in ("lat", "lon")]
+    bits = F.sequence(F.lit(_CURVE_BITS - 1), F.lit(0))
+
+    def interleave(code: Column, bit: Column) -> Column:
+        return 4 * code + 2 * F.getbit(steps[0], bit) + F.getbit(steps[1], bit)
+
+    ranked = with_rank(places, "region", [F.aggregate(bits, F.lit(0).cast("long"), interleave), "point"])
+    runs = ranked.groupBy("region", F.floor(F.col("rank") * size / F.col("n_rows")).alias("run"))
+    return runs.agg(F.struct(_mean("lat"), _mean("lon")).alias("mean"), F.sum("weight").alias("run_weight"))
+
+
 def _distances(centers: str) -> Column:
     """From ``point`` to each center, in degrees."""
     lat, lon = F.col("point.lat"), F.col("point.lon")
@@ -63,7 +80,7 @@ def _nearest_zone(centers: str) -> Column:
 def _move_centers(places: DataFrame, centers: DataFrame) -> DataFrame:
     """Add each region's zone ``means``. If a zone has run empty, it starts anew at the most remote point."""
     remoteness = F.struct(F.array_min(_distances("centers")), "point")
-    members = places.join(centers, "region").groupBy("region", _nearest_zone("centers").alias("zone"))
+    members = look_up(places, centers, ["region"]).groupBy("region", _nearest_zone("centers").alias("zone"))
     zones = members.agg(F.struct(_mean("lat"), _mean("lon")).alias("mean"), F.max(remoteness).alias("remote"))
     regions = zones.groupBy("region").agg(
         F.map_from_entries(F.collect_list(F.struct("zone", "mean"))).alias("found"),
@@ -82,15 +99,15 @@ def _mean(axis: str) -> Column:
     return F.greatest(F.least(summed / F.sum("weight"), F.max(value)), F.min(value)).alias(axis)
 
 
-def _seed(zones: int, sample: pa.Table) -> pa.Table:
-    """k-means++ and Lloyd's iteration on one region's sample."""
-    sample = sample.sort_by("rank").flatten()
-    points = sample["point.lat"].to_numpy() + 1j * sample["point.lon"].to_numpy()
-    weights, random = sample["weight"].to_numpy(), np.random.default_rng(0)
-    centers = points[:1]
+def _seed(zones: int, summary: pa.Table) -> pa.Table:
+    """k-means++ and Lloyd's iteration on one region's summary."""
+    summary = summary.sort_by("run").flatten()
+    points = summary["mean.lat"].to_numpy() + 1j * summary["mean.lon"].to_numpy()
+    weights, random = summary["run_weight"].to_numpy(), np.random.default_rng(0)
+    centers = random.choice(points, 1, p=weights / weights.sum())
     while len(centers) < min(zones, len(points)):
         apart = abs(points[:, None] - centers).min(axis=1)
-        pull = weights * (apart / apart.max()) ** 2
+        pull = weights * (apart / apart.max()) ** 2 if apart.any() else weights
         centers = np.append(centers, random.choice(points, p=pull / pull.sum()))
     for _ in range(_SEED_STEPS):
         members = (abs(points[:, None] - centers).argmin(axis=1) == np.arange(len(centers))[:, None]) * weights
@@ -99,4 +116,4 @@ def _seed(zones: int, sample: pa.Table) -> pa.Table:
             break
         centers = means
     listed = [{"lat": center.real, "lon": center.imag} for center in np.sort(centers)]
-    return pa.table({"region": sample["region"][:1], "centers": [listed]})
+    return pa.table({"region": summary["region"][:1], "centers": [listed]})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placeknit.jobs.model_training import train_pair_model
 from placeknit.learning import agreement, learned_matching, rules, zones
-from placeknit.learning.address_fields import AddressModel, link_core_addresses
+from placeknit.learning.address_fields import AddressModel, link_core_addresses, tidy_labels
 from placeknit.learning.pair_model import PairModel, comparable, with_features
 from placeknit.operators.cascade import MATCH_COLUMNS
 from placeknit.operators.evaluation import verdicts
@@ -12,6 +12,7 @@ from placeknit.operators.lineage import checkpoint, scratch_table
 from placeknit.operators.totals import both_sides
 from placeknit.plans import inputs
 from placeknit.sources.folders import work_folder
+from placeknit.sources.tables import read_table
 
 
 def learned_pair_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -55,16 +56,14 @@ def agreement_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_address_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address of both tables split into house number, street, unit and delivery notes."""
-    master, incoming = inputs.raw_locations(spark, data_dir)
-    incoming = incoming.withColumnsRenamed({"row_id": "row_no", "street_address_line_1": "street_address"})
-    addresses = both_sides(master.withColumnRenamed("master_row", "row_no"), incoming, "row_no", "street_address")
-    return AddressModel.fit(addresses, "street_address").split(addresses, "street_address")
+    return _address_model(spark, data_dir).split(_addresses(spark, data_dir), "street_address")
 
 
 def match_core_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cascade with a last tier on learned address fields, for rows whose notes or unit spoil their score."""
     incoming = inputs.incoming(spark, data_dir).withColumnRenamed("street_address_line_1", "street_address")
-    linked = link_core_addresses(incoming, inputs.candidates(spark, data_dir), "street_address")
+    candidates, model = inputs.candidates(spark, data_dir), _address_model(spark, data_dir)
+    linked = link_core_addresses(incoming, candidates, "street_address", model)
     return linked.select("row_id", "core_key", *MATCH_COLUMNS)
 
 
@@ -73,6 +72,17 @@ def delivery_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.delivery_zones(inputs.master(spark, data_dir))
 
 
+def _addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    master, incoming = inputs.raw_locations(spark, data_dir)
+    incoming = incoming.withColumnsRenamed({"row_id": "row_no", "street_address_line_1": "street_address"})
+    return both_sides(master.withColumnRenamed("master_row", "row_no"), incoming, "row_no", "street_address")
+
+
+def _address_model(spark: SparkSession, data_dir: str) -> AddressModel:
+    by_people = read_table(spark, data_dir, "labelled_addresses").drop("label_id")
+    return AddressModel.fit(by_people.unionByName(tidy_labels(_addresses(spark, data_dir), "street_address")))
+
+
 def _reviewed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return inputs.incoming(spark, data_dir), inputs.master(spark, data_dir), inputs.reviews(spark, data_dir)
 

@@ -24,6 +24,9 @@ SCHEMAS = {
     ),
     "feed_records": "record_id bigint, feed string, record_text string",
     "reviewed_pairs": "review_id bigint, row_id bigint, master_row bigint, is_same boolean",
+    "labelled_addresses": (
+        "label_id bigint, street_address string, house_number string, street string, unit string, notes string"
+    ),
     "postal_areas": (
         "postal_code string, town string, state_code string, state_name string, "
         "center_latitude double, center_longitude double"
