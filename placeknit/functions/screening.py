@@ -22,6 +22,9 @@ _PAIRS_AT_ONCE = 262_144
 _ROWS_PER_GRID = 64
 # Left texts with more possible partners than this are compared with all of them at once.
 _WIDE_WINDOW = 128
+# The cost of scoring a pair in a grid, as a share of the cost of scoring it from a list.
+_GRID_COST = 0.2
+_TRIALS_PER_PLACE = 16
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -29,23 +32,30 @@ Pairs = tuple[np.ndarray, np.ndarray]
 class Screen:
     """Finds the pairs among a batch of texts that reach a threshold.
 
-    With ``best_only``, it may leave out pairs that another pair of the same left text beats.
+    With ``best``, it may leave out a pair if the left text has better ones with so many different owners.
     """
 
-    def __init__(self, texts: TextBatch, threshold: float, best_only: bool = False):
-        self.texts, self.threshold, self.best_only = texts, threshold, best_only
+    def __init__(self, texts: TextBatch, threshold: float, best: int | None = None):
+        self.texts, self.threshold, self.best = texts, threshold, best
         self.bitmaps = _bitmaps(texts)
         self.unmapped = texts.lengths - np.bitwise_count(self.bitmaps).sum(axis=0, dtype=np.int64)
 
     def accepted(
-        self, left: np.ndarray, left_block: np.ndarray, right: np.ndarray, right_block: np.ndarray
+        self,
+        left: np.ndarray,
+        left_block: np.ndarray,
+        right: np.ndarray,
+        right_block: np.ndarray,
+        owners: np.ndarray | None = None,
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Positions in ``left`` and ``right``, and scores, of the accepted pairs of equal block.
 
         They come in batches of bounded size. All pairs of one left text are adjacent in one batch.
+        Without ``owners``, each right text has an owner of its own.
         """
-        for i, j in _gathered(self._candidates(left, left_block, right, right_block)):
-            possible = self._may_pass(left[i], right[j])
+        owners = np.arange(len(right)) if owners is None else owners
+        for i, j in _gathered(self._candidates(left, left_block, right, right_block, owners)):
+            possible = self._upper_bounds(left[i], right[j]) >= self.threshold
             i, j = i[possible], j[possible]
             scores = self.texts.scores(left[i], right[j])
             passed = scores >= self.threshold
@@ -53,7 +63,7 @@ class Screen:
                 yield i[passed], j[passed], scores[passed]
 
     def _candidates(
-        self, left: np.ndarray, left_block: np.ndarray, right: np.ndarray, right_block: np.ndarray
+        self, left: np.ndarray, left_block: np.ndarray, right: np.ndarray, right_block: np.ndarray, owners: np.ndarray
     ) -> Iterator[Pairs]:
         """Look up each left text's window of right texts by block and length, and thin out the wide windows."""
         lengths, stride = self.texts.lengths[left], int(self.texts.lengths.max()) + 1
@@ -70,11 +80,11 @@ class Screen:
             owner, place = expand_ranges(start[rows], stop[rows])
             yield rows[owner], order[place]
 
-        is_dense = is_wide & (self.threshold < SELECTIVE_THRESHOLD) & (lengths > 0) & (lengths <= WORD_BITS)
+        is_dense = is_wide & (self.threshold < SELECTIVE_THRESHOLD)
         for same_block in in_groups(np.flatnonzero(is_dense), left_block):
             for rows in in_batches(same_block, 1, _ROWS_PER_GRID):
                 window = order[start[rows].min() : stop[rows].max()]
-                owner, place = self._close_by_score(left[rows], right[window])
+                owner, place = self._close_by_score(left[rows], right[window], owners[window])
                 yield rows[owner], window[place]
 
         for same_window in in_groups(np.flatnonzero(is_wide & ~is_dense), left_block * stride + lengths):
@@ -90,19 +100,38 @@ class Screen:
             owner, place = sparse_nonzero(np.bitwise_count(self.bitmaps[0, a[rows], None] ^ theirs) <= allowed)
             yield rows[owner], place
 
-    def _close_by_score(self, a: np.ndarray, b: np.ndarray) -> Pairs:
-        """Where bitmaps reject little, scoring a whole grid is cheaper. The few long ``b`` just stay candidates."""
-        gridded = np.searchsorted(self.texts.lengths[b], 4 * WORD_BITS)
-        scores = self.texts.score_grid(a, b[:gridded])
-        least = scores.max(axis=1, keepdims=True, initial=self.threshold) if self.best_only else self.threshold
-        return sparse_nonzero(np.hstack([scores >= least, np.ones((len(a), len(b) - gridded), bool)]))
+    def _close_by_score(self, a: np.ndarray, b: np.ndarray, owners: np.ndarray) -> Pairs:
+        """Where the threshold rejects little: the pairs whose upper bound reaches what the text is sure to get.
 
-    def _may_pass(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether the characters that two texts can have in common would be enough."""
+        A text that keeps many partners even so is scored against all as a grid, which is cheaper per pair.
+        """
+        bounds = self._upper_bounds(a[:, None], b)
+        floors = self._floors(a, b, owners, bounds)
+        is_close, lengths = bounds >= floors, self.texts.lengths[a]
+        crowded = np.flatnonzero((is_close.mean(axis=1) > _GRID_COST) & (lengths > 0) & (lengths <= WORD_BITS))
+        if len(crowded):
+            gridded = np.searchsorted(self.texts.lengths[b], 4 * WORD_BITS)
+            scores = self.texts.score_grid(a[crowded], b[:gridded])
+            highest = scores.max(axis=1, keepdims=True, initial=0) if self.best == 1 else 0
+            is_close[crowded, :gridded] = scores >= np.maximum(floors[crowded], highest)
+        return sparse_nonzero(is_close)
+
+    def _floors(self, a: np.ndarray, b: np.ndarray, owners: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Per text, the score below which a pair is of no use. Its most promising partners are scored to find it."""
+        if not self.best or _TRIALS_PER_PLACE * self.best >= len(b):
+            return np.full((len(a), 1), self.threshold)
+        trials = np.argpartition(-bounds, _TRIALS_PER_PLACE * self.best, axis=1)[:, : _TRIALS_PER_PLACE * self.best]
+        scores = self.texts.scores(a.repeat(trials.shape[1]), b[trials].ravel()).reshape(trials.shape)
+        for _ in range(self.best - 1):
+            leader = np.take_along_axis(owners[trials], scores.argmax(axis=1, keepdims=True), axis=1)
+            scores[owners[trials] == leader] = 0
+        return scores.max(axis=1, keepdims=True, initial=self.threshold)
+
+    def _upper_bounds(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The score that two texts would get if all the characters that they can have in common were in order."""
         shared = np.minimum(self.unmapped[a], self.unmapped[b])
-        for word in self.bitmaps:
-            shared += np.bitwise_count(word[a] & word[b])
-        return 200 * shared + 1e-6 >= self.threshold * (self.texts.lengths[a] + self.texts.lengths[b])
+        shared += sum(np.bitwise_count(word[a] & word[b]) for word in self.bitmaps)
+        return (200 * shared + 1e-6) / (self.texts.lengths[a] + 1e-9 + self.texts.lengths[b])
 
 
 def _bitmaps(texts: TextBatch) -> np.ndarray:

@@ -123,6 +123,15 @@ def top_matches(
     return top_per_key(per_entity, key, by_score, count)
 
 
+def earliest_matches(left: DataFrame, right: DataFrame, tier: Tier, carry: Sequence[str], count: int) -> DataFrame:
+    """Per left row and tile, the best pair for each of the ``count`` lowest values of ``carry[0]`` that have one.
+
+    Ties go to the lowest value of ``carry[1]``.
+    """
+    right = _right_side(right, [tier], carry)
+    return _join(_plan(left, right, [tier]), left, left.columns, right, carry, partial(_earliest, tier, carry, count))
+
+
 def _common_block(tiers: Sequence[Tier]) -> list[str]:
     return [name for name in tiers[0].block if all(name in tier.block for tier in tiers)]
 
@@ -132,7 +141,7 @@ def _compared(tiers: Sequence[Tier]) -> list[str]:
 
 
 def _right_side(right: DataFrame, tiers: Sequence[Tier], carry: Sequence[str]) -> DataFrame:
-    right = right.select(*_compared(tiers), *carry)
+    right = right.select(*dict.fromkeys([*_compared(tiers), *carry]))
     for name in _common_block(tiers):
         right = right.where(F.col(name).isNotNull())
     return right
@@ -195,6 +204,16 @@ def _leaders(tier: Tier, carry: Sequence[str], count: int, left: pa.Table, right
         yield _columns(left, right, tier, carry, pairs)
 
 
+def _earliest(tier: Tier, carry: Sequence[str], count: int, left: pa.Table, right: pa.Table) -> Iterator[list]:
+    right = right.sort_by(carry[1])
+    stages = np.unique(right[carry[0]].to_numpy(), return_inverse=True)[1]
+    for i, j, scores in _compare(left, right, tier, None):
+        order = np.lexsort((j, -scores, stages[j], i))
+        best = order[run_starts((i * len(stages) + stages[j])[order])]
+        kept = best[np.arange(len(best)) - np.searchsorted(i[best], i[best]) < count]
+        yield _columns(left, right, tier, carry, (i[kept], j[kept], scores[kept]))
+
+
 def _columns(left: pa.Table, right: pa.Table, tier: Tier, carry: Sequence[str], pairs: ScoredPairs) -> list:
     i, j, scores = pairs
     match = [pa.repeat(tier.label, len(i)), right[tier.text].take(j), pa.array(scores)]
@@ -222,8 +241,9 @@ def _compare(
     texts = pa.concat_arrays(left[tier.text].take(probes).chunks + right[tier.text].take(targets).chunks)
     encoded = texts.dictionary_encode()
     probe_texts, target_texts = np.split(encoded.indices.to_numpy().astype(np.int64), [len(probes)])
-    screen = Screen(TextBatch(encoded.dictionary), tier.threshold, best_only=count == 1 and not tier.condition)
-    for i, j, scores in screen.accepted(probe_texts, left_block[probes], target_texts, right_block[targets]):
+    screen = Screen(TextBatch(encoded.dictionary), tier.threshold, best=None if tier.condition else count)
+    owners = None if entities is None else entities[targets]
+    for i, j, scores in screen.accepted(probe_texts, left_block[probes], target_texts, right_block[targets], owners):
         j = targets[j]
         if tier.condition:
             left_values = (left[name].to_numpy()[probes[i]] for name in tier.condition.left)

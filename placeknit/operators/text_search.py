@@ -3,13 +3,14 @@
 Each text is filed under a few keys, and only texts that share a key are compared. Its rarest grams
 are keys that lose no match; MinHash bands are far more selective, but lose a few.
 
-Filing copies a text once per key, so the exact searches estimate first whether it pays. While the
-tables are small it is cheaper to screen them against each other tile by tile.
+Filing copies a text once per key, so the exact searches estimate first whether it pays. Where it does
+not, the right side is cut into bands, and a text is screened against those that can hold its partner.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 
 from placeknit.functions.grams import FREQUENCY_SLOTS, gram_hashes, minhash_bands, rare_grams, widest_shared_gram
 from placeknit.operators.joins import look_up
-from placeknit.operators.lineage import checkpoint
+from placeknit.operators.lineage import checkpoint, scratch_table
 from placeknit.operators.ranking import first_per_key
-from placeknit.operators.similarity_join import Tier, best_matches, best_per_tier, similar_pairs
+from placeknit.operators.similarity_join import Tier, best_matches, best_per_tier
+from placeknit.operators.tiling import tile_rows
 
 # Screening so many pairs costs as much as filing one text under one key.
 _PAIRS_PER_FILING = 10_000
@@ -29,11 +31,12 @@ _FEWEST_KEYS = 5
 _LONGEST_INDEXED = 256
 _SAMPLE_TEXTS = 50_000
 
-# Texts that barely score 85 share about this much of their trigrams, and should meet with this chance.
-_BORDERLINE_JACCARD, _BORDERLINE_RECALL = 0.55, 0.93
-_TEXTS_PER_BAND = 2_000
-# Each further hash in a band makes a chance meeting of two unrelated texts about this much rarer.
-_GAIN_PER_HASH = 10
+# From this score on, rare grams are selective. About this share of the searched texts is expected to reach it.
+_CLOSE_SCORE, _CLOSE_SHARE = 93, 0.1
+_MAX_BANDS = 64
+
+# Texts that barely score 85 share about 55% of their trigrams. They meet in 19 of 20 cases with these.
+BANDS, BAND_SIZE = 32, 4
 
 
 @dataclass(frozen=True)
@@ -59,22 +62,21 @@ class TextIndex:
         return cls(tier, F.concat(own_keys.otherwise(F.array()), long_key.otherwise(F.array())))
 
     @classmethod
-    def of_minhash_bands(cls, tier: Tier, size: int) -> "TextIndex":
-        """An index for ``size`` texts. Its bands grow with that, which keeps the texts per key about constant."""
-        band_size = max(2, round(math.log(max(size, 1) / _TEXTS_PER_BAND, _GAIN_PER_HASH)))
-        bands = math.ceil(math.log(1 - _BORDERLINE_RECALL, 1 - _BORDERLINE_JACCARD**band_size))
+    def of_minhash_bands(cls, tier: Tier, bands: int, band_size: int) -> "TextIndex":
+        """An index in which texts whose trigrams have the Jaccard similarity J share a band with chance J ** size."""
         return cls(tier, minhash_bands(F.col(tier.text), width=3, padding=1, bands=bands, band_size=band_size))
 
     def best_matches(self, left: DataFrame, right: DataFrame, carry: Sequence[str]) -> DataFrame:
         """Every left row with its winner or with nulls. Each distinct left text is searched once."""
         text = [self.tier.text]
         probes = left.select(*text).dropna().distinct()
-        per_key = best_per_tier(self._filed(probes), self._filed(right), self._tiers(), text, carry).drop("_key")
+        filed, targets, tier = self.blocked(probes, right)
+        per_key = best_per_tier(filed, targets, [tier], text, carry).drop("_key")
         return look_up(left, first_per_key(per_key, text, [-F.col("match_score"), carry[0]]), text, "left")
 
-    def similar_pairs(self, left: DataFrame, right: DataFrame, carry: Sequence[str]) -> DataFrame:
-        """Every accepted pair of two tables of distinct rows."""
-        return similar_pairs(self._filed(left), self._filed(right), self._tiers(), carry).drop("_key").distinct()
+    def blocked(self, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, Tier]:
+        """Both sides with a row per ``_key``, and the tier with that as its block."""
+        return self._filed(left), self._filed(right), replace(self.tier, block=("_key",))
 
     def cost(self, sample: DataFrame) -> tuple[float, float]:
         """The number of keys per text, and how often two texts meet on average."""
@@ -83,31 +85,79 @@ class TextIndex:
         filings, meetings = per_key.agg(F.sum("count"), F.sum(F.col("count") * (F.col("count") - 1))).first()
         return filings / texts, meetings / texts**2
 
-    def _tiers(self) -> list[Tier]:
-        return [replace(self.tier, block=("_key",))]
-
     def _filed(self, texts: DataFrame) -> DataFrame:
         return checkpoint(texts.withColumn("_key", F.array_distinct(self.keys))).withColumn("_key", F.explode("_key"))
 
 
 def search_best(left: DataFrame, right: DataFrame, tier: Tier, key: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """The exact result of :func:`best_matches` for a tier without a block."""
-    right = _first_per_text(right, tier, carry)
+    """The exact result of :func:`best_matches` for a tier without a block.
+
+    Once the right texts outgrow a tile, each distinct left text is settled by the cheapest means that proves its
+    winner: an equal text, then an index that holds all close ones, and only then the bands of fitting lengths.
+    """
+    right, text = _first_per_text(right, tier, carry), [tier.text]
+    if right.count() <= tile_rows(left.sparkSession):
+        return best_matches(left, right, [tier], key, carry)
+    probes, found = scratch_table(left.select(*text).dropna().distinct()), []
+
+    def settle(winners: DataFrame) -> DataFrame:
+        found.append(scratch_table(winners.dropna(subset="match_type")))
+        return scratch_table(probes.join(found[-1], text, "left_anti"))
+
+    equal = {"match_type": F.lit(tier.label), "best_match": F.col(tier.text), "match_score": F.lit(100.0)}
+    probes = settle(probes.join(right, text).select(*text, *(v.alias(name) for name, v in equal.items()), *carry))
+    if index := index_that_pays(probes, right, tier):
+        rest = index.best_matches(probes, right, carry).dropna(subset="match_type")
+    else:
+        close = replace(tier, threshold=_CLOSE_SCORE)
+        if tier.threshold < close.threshold and (index := index_that_pays(probes, right, close, _CLOSE_SHARE)):
+            probes = settle(index.best_matches(probes, right, carry))
+        length, ratio = F.length(tier.text), max(tier.threshold / (200 - tier.threshold) - 1e-9, 1e-12)
+        probes, targets, banded = in_bands(probes, right, tier, length, (length * ratio, (length + 1e-3) / ratio))
+        per_band = best_per_tier(probes, targets, [banded], text, carry).drop("_key")
+        rest = first_per_key(per_band, text, [-F.col("match_score"), carry[0]])
+    return look_up(left, reduce(DataFrame.unionByName, [*found, rest]), text, "left")
+
+
+def narrowed(
+    left: DataFrame, right: DataFrame, tier: Tier, measure: Column, span: tuple[Column, Column]
+) -> tuple[DataFrame, DataFrame, Tier]:
+    """A search without a block as one with a block, losing no pair: by rare grams, or else :func:`in_bands`."""
+    if right.count() <= tile_rows(left.sparkSession):
+        return left, right, tier
     index = index_that_pays(left, right, tier)
-    return index.best_matches(left, right, carry) if index else best_matches(left, right, [tier], key, carry)
+    return index.blocked(left, right) if index else in_bands(left, right, tier, measure, span)
 
 
-def search_pairs(left: DataFrame, right: DataFrame, tier: Tier, carry: Sequence[str]) -> DataFrame:
-    """The exact result of :func:`similar_pairs` for distinct rows and a tier without a block."""
-    left, right = checkpoint(left), checkpoint(right)
-    index = index_that_pays(left, right, tier)
-    return index.similar_pairs(left, right, carry) if index else similar_pairs(left, right, [tier], carry)
+def in_bands(
+    left: DataFrame, right: DataFrame, tier: Tier, measure: Column, span: tuple[Column, Column]
+) -> tuple[DataFrame, DataFrame, Tier]:
+    """Cut the right rows into bands of their ``measure``, and send each left row to those that its ``span`` touches.
+
+    A null end leaves a span open. Returns both sides with the band as ``_key``, and the tier with that block.
+    """
+    bands = min(math.ceil(right.count() / (0.8 * tile_rows(left.sparkSession))), _MAX_BANDS)
+    quantiles = F.percentile_approx(measure, [step / bands for step in range(1, bands)] or [1.0])
+    edges = F.lit(sorted(set(right.agg(quantiles).first()[0] or [0])))
+
+    def band(value: Column) -> Column:
+        return F.size(F.filter(edges, lambda edge: edge < value))
+
+    touched = F.sequence(band(span[0]), F.when(span[1].isNull(), F.size(edges)).otherwise(band(span[1])))
+    sides = left.withColumn("_key", F.explode(touched)), right.withColumn("_key", band(measure))
+    return *sides, replace(tier, block=("_key",))
+
 
+def search_approximately(
+    left: DataFrame, right: DataFrame, tier: Tier, carry: Sequence[str], bands: int = BANDS, band_size: int = BAND_SIZE
+) -> DataFrame:
+    """Like :func:`search_best`, but far cheaper. No pair is false, and a few borderline ones are missed.
 
-def search_approximately(left: DataFrame, right: DataFrame, tier: Tier, carry: Sequence[str]) -> DataFrame:
-    """Like :func:`search_best`, at almost linear cost. No pair is false, but a few borderline ones are missed."""
-    right = _first_per_text(right, tier, carry)
-    return TextIndex.of_minhash_bands(tier, right.count()).best_matches(left, right, carry)
+    Whether two texts meet depends on them, on ``bands`` and on ``band_size``, and on no other row. Each further hash
+    in a band makes chance meetings about ten times rarer, and needs 1.8 times the bands for the same recall.
+    """
+    index = TextIndex.of_minhash_bands(tier, bands, band_size)
+    return index.best_matches(left, _first_per_text(right, tier, carry), carry)
 
 
 def _first_per_text(right: DataFrame, tier: Tier, carry: Sequence[str]) -> DataFrame:
@@ -115,14 +165,14 @@ def _first_per_text(right: DataFrame, tier: Tier, carry: Sequence[str]) -> DataF
     return checkpoint(first_per_key(texts, [tier.text], carry[:1]))
 
 
-def index_that_pays(left: DataFrame, right: DataFrame, tier: Tier) -> TextIndex | None:
-    """An index of rare grams, if the pairs that it spares outweigh the copies that it makes."""
+def index_that_pays(left: DataFrame, right: DataFrame, tier: Tier, share: float = 1.0) -> TextIndex | None:
+    """An index of rare grams, if the pairs that it spares for this ``share`` of the left texts outweigh its copies."""
     too_few = _FEWEST_KEYS * _PAIRS_PER_FILING
     if widest_shared_gram(tier.threshold) < 2:
         return None
     if (targets := right.count()) <= too_few or (probes := left.count()) <= too_few:
         return None
-    screening_cost = probes * targets / _PAIRS_PER_FILING
+    screening_cost = share * probes * targets / _PAIRS_PER_FILING
     sample = checkpoint(right.select(tier.text).sample(min(1.0, _SAMPLE_TEXTS / targets), seed=0))
     index = TextIndex.of_rare_grams(tier, sample)
     keys_per_text, meetings_per_pair = index.cost(sample)
