@@ -1,70 +1,191 @@
-"""Linkage in which a customer takes at most one row from each sender."""
+"""Linkage in which a customer takes at most one row from each sender.
 
-from collections.abc import Iterator
+A seat is a customer together with a sender. Links between rows and seats are never listed. Rows and seats are
+grouped by sender and spelling instead, and only the groups are linked, at the ``level`` of their tier and score.
+"""
+
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator
 from functools import reduce
+from heapq import heapify, heappop, heappush
+from itertools import batched, groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeknit.operators.cascade import STANDARD_TIERS, WINNER
-from placeknit.operators.cleaning import MATCH_FIELDS
-from placeknit.operators.graph import with_component
-from placeknit.operators.lineage import checkpoint, scratch_table
-from placeknit.operators.ranking import first_per_key
-from placeknit.operators.similarity_join import similar_pairs, tier_number
-from placeknit.operators.spellings import customer_spellings
+from placeknit.operators.cascade import STANDARD_TIERS
+from placeknit.operators.graph import connected_components
+from placeknit.operators.joins import LookupTable, look_up
+from placeknit.operators.lineage import scratch_table
+from placeknit.operators.ranking import first_per_key, top_per_key, with_rank
+from placeknit.operators.similarity_join import tier_number
+from placeknit.operators.spellings import customer_spellings, similar_spellings, spellings
+
+_KEPT = ("row_id", "source_system", "customer_id", "tier", "shortfall")
+_KEPT_AT_ONCE = 10_000
+
 
-_ORDER = ("tier", "shortfall", "row_id", "master_row")
+class _Contest(NamedTuple):
+    rows: DataFrame
+    """The free rows: ``row_group`` and ``row_id``, once for each tier."""
+    seats: DataFrame
+    """The free seats: ``seat_group``, ``seat`` and ``master_row``, once for each of their spellings."""
+    links: DataFrame
+    """``row_group``, ``seat_group`` and ``level``, the lowest of which is the best."""
 
 
 def match_one_to_one(incoming: DataFrame, candidates: DataFrame, links_per_task: int = 200_000) -> DataFrame:
     """The links that remain when all are taken best first, each only if its row and its seat are still free.
 
-    A seat is a customer together with a sender. Links compete only within their connected component,
-    so components of up to ``links_per_task`` links are settled in one sorted pass. From larger ones,
-    the links that come first for both their row and their seat are taken, which no order of events
-    could prevent, until the rest falls apart into small components.
+    Links compete only within their connected component. One task settles a component that has at most
+    ``links_per_task`` rows, seats and links between groups. From larger ones, whole runs of certain pairs are
+    taken by rank, until the rest falls apart into small components.
     """
-    customers = checkpoint(customer_spellings(candidates)).select("spelling.*", *WINNER)
-    rows = incoming.select("row_id", "source_system", *MATCH_FIELDS)
-    links = similar_pairs(rows, customers, STANDARD_TIERS, WINNER).select(
-        "row_id",
-        F.struct("source_system", "customer_id").alias("seat"),
-        "match_score",
-        "match_type",
-        "master_row",
-        tier_number(STANDARD_TIERS).alias("tier"),
-        (-F.col("match_score")).alias("shortfall"),
-    )
-    columns, kept = links.columns, []
+    contest, kept = _contest(incoming, candidates), []
     while True:
-        links = scratch_table(links)
-        # A seat whose hash collides with another node only merges two components, which is harmless.
-        labelled = checkpoint(with_component(links, "row_id", links.select("row_id", F.xxhash64("seat"))))
-        large = scratch_table(labelled.groupBy("component").count().where(F.col("count") > links_per_task))
-        small = labelled.join(large, "component", "left_anti")
-        in_order = small.repartition("component").sortWithinPartitions("component", *_ORDER)
-        kept.append(in_order.mapInArrow(_take_in_order, in_order.schema).select(*columns))
-        if large.isEmpty():
-            return reduce(DataFrame.union, kept).select("row_id", "seat.*", "match_score", "match_type")
-
-        links = checkpoint(labelled.join(large, "component", "left_semi").select(*columns))
-        row_firsts, seat_firsts = (first_per_key(links, [end], _ORDER) for end in ("row_id", "seat"))
-        certain = scratch_table(row_firsts.join(seat_firsts, ["row_id", "seat"], "left_semi").select(*columns))
-        kept.append(certain)
-        links = links.join(certain, "row_id", "left_anti").join(certain, "seat", "left_anti").select(*columns)
-
-
-def _take_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current, taken = None, set()
-    for batch in batches:
-        seats = zip(*(field.to_pylist() for field in batch["seat"].flatten()))
-        keep = []
-        for component, row, seat in zip(batch["component"].to_pylist(), batch["row_id"].to_pylist(), seats):
-            if component != current:
-                current, taken = component, set()
-            keep.append(taken.isdisjoint((row, seat)))
-            if keep[-1]:
-                taken.update((row, seat))
-        yield batch.filter(pa.array(keep, pa.bool_()))
+        entries = _by_component(contest)
+        sizes = entries.groupBy("component").count()
+        large = LookupTable(sizes.where(F.col("count") > links_per_task).drop("count"), ["component"])
+        kept.append(_settle_in_tasks(large.attach(entries, "left_anti")))
+        if large.rows.isEmpty():
+            break
+        rest = large.attach(entries, "left_semi")
+        contest = _Contest(*(rest.where(F.col("kind") == k).select(*t.columns) for k, t in enumerate(contest)))
+        certain = scratch_table(_certain_pairs(contest))
+        kept.append(certain.select("row_id", "seat.*", "level.*"))
+        contest = _without(contest, certain)
+
+    label = F.element_at(F.lit([tier.label for tier in STANDARD_TIERS]), F.col("tier").cast("int"))
+    return reduce(DataFrame.union, kept).select(
+        "row_id", "source_system", "customer_id", (-F.col("shortfall")).alias("match_score"), label.alias("match_type")
+    )
+
+
+def _contest(incoming: DataFrame, candidates: DataFrame) -> _Contest:
+    def group(spelling: str, name: str) -> Column:
+        described = F.struct(F.lit(name), "source_system", F.col(spelling).alias("spelling"))
+        return F.unhex(F.substring(F.sha2(F.to_json(described), 256), 1, 32)).alias(name)
+
+    reported = scratch_table(spellings(incoming, "row_id", "source_system"))
+    customers = scratch_table(customer_spellings(candidates))
+    pairs = similar_spellings(reported.drop("row_id").distinct(), customers.select("spelling").distinct())
+    pairs = scratch_table(pairs)
+    wanted = pairs.select("source_system", F.col("other_spelling").alias("spelling")).distinct()
+    seat = F.struct("source_system", "customer_id").alias("seat")
+    level = F.struct(tier_number(STANDARD_TIERS).alias("tier"), (-F.col("match_score")).alias("shortfall"))
+    return _Contest(
+        reported.select(group("spelling", "row_group"), "row_id"),
+        look_up(customers, wanted, ["spelling"]).select(group("spelling", "seat_group"), seat, "master_row"),
+        pairs.select(group("spelling", "row_group"), group("other_spelling", "seat_group"), level.alias("level")),
+    )
+
+
+def _by_component(contest: _Contest) -> DataFrame:
+    """The three tables as one, told apart by ``kind``. Hashes that collide only merge two components."""
+    ends = (("row_group", "row_id"), ("seat_group", "seat"), ("row_group", "seat_group"))
+    tables = (
+        table.withColumns({"kind": F.lit(kind), "node": F.xxhash64(a), "other": F.xxhash64(b)})
+        for kind, (table, (a, b)) in enumerate(zip(contest, ends))
+    )
+    entries = scratch_table(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables))
+    edges = entries.select("node", "other").hint("rebalance", "node")
+    return scratch_table(look_up(entries, connected_components(edges), ["node"]).drop("node", "other"))
+
+
+def _certain_pairs(contest: _Contest) -> DataFrame:
+    """``row_id``, ``seat`` and ``level`` of pairs that no order of events could prevent.
+
+    Rows whose best links lead to the same seat groups form a pool. Left alone, a pool's first row would take its
+    first seat, the second the second, and so on. That holds up to the first seat on which a row of another pool
+    has an earlier claim. The pool of the best link of all always gets at least one seat.
+    """
+    rows, seats, links = contest
+    choices = links.groupBy("row_group", "level").agg(
+        F.struct("level", *(F.bit_xor(F.xxhash64("seat_group", F.lit(n))).alias(n) for n in "ab")).alias("pool")
+    )
+    choices = LookupTable(choices.groupBy("row_group").agg(F.min("pool").alias("pool")), ["row_group"])
+    queued = scratch_table(choices.attach(rows).groupBy("row_id").agg(F.min("pool").alias("pool")))
+
+    heads = rows.join(queued, "row_id").groupBy("row_group", "pool").agg(F.min("row_id").alias("row_id"))
+    heads = top_per_key(heads, ["row_group"], ["row_id"], 2).drop("rank")
+    claim = F.struct("level", "row_id")
+    claims = look_up(links, heads, ["row_group"]).groupBy("seat_group", "pool").agg(F.min(claim).alias("claim"))
+    claims = LookupTable(top_per_key(claims, ["seat_group"], ["claim"], 2), ["seat_group"])
+
+    # Only a pool that has the earliest claim on each of its seat groups takes part.
+    wanted = choices.attach(links).where(F.col("level") == F.col("pool.level")).select("pool", "seat_group").distinct()
+    standing = claims.attach(wanted.withColumnRenamed("pool", "own")).where(F.col("rank") == 1)
+    beaten = standing.where(F.col("pool") != F.col("own")).select("own").distinct()
+    leading = look_up(standing.select("own", "seat_group"), beaten, ["own"], "left_anti")
+    offered = first_per_key(look_up(seats, leading, ["seat_group"]).drop("seat_group"), ["own", "seat"], ["master_row"])
+
+    on_seats = claims.attach(seats).groupBy("seat", "pool").agg(F.min("claim").alias("claim"))
+    rival = F.min(F.when(F.col("pool") != F.col("own"), F.col("claim"))).alias("rival")
+    offered = look_up(offered, top_per_key(on_seats, ["seat"], ["claim"], 2), ["seat"]).groupBy(*offered.columns)
+    offered = scratch_table(offered.agg(rival).withColumnRenamed("own", "pool"))
+
+    ranked = with_rank(queued, "pool", ["row_id"]), with_rank(offered, "pool", ["master_row"]).drop("n_rows")
+    pairs = scratch_table(DataFrame.join(*ranked, ["pool", "rank"]).withColumn("level", F.col("pool.level")))
+    doubts = pairs.where(F.col("rival") < claim).groupBy("pool").agg(F.min("rank").alias("first_doubt"))
+    certain = look_up(pairs, doubts, ["pool"], "left").where(F.expr("first_doubt IS NULL OR rank < first_doubt"))
+    return certain.select("row_id", "seat", "level")
+
+
+def _without(contest: _Contest, pairs: DataFrame) -> _Contest:
+    """The rows and seats that are still free, and the links between groups that still have both."""
+    rows = scratch_table(contest.rows.join(pairs, "row_id", "left_anti"))
+    seats = scratch_table(look_up(contest.seats, pairs.select("seat"), ["seat"], "left_anti"))
+    links = contest.links
+    for members, group in ((rows, "row_group"), (seats, "seat_group")):
+        links = look_up(links, members.select(group).distinct(), [group], "left_semi")
+    rows, seats = (
+        look_up(members, links.select(group).distinct(), [group], "left_semi")
+        for members, group in ((rows, "row_group"), (seats, "seat_group"))
+    )
+    return _Contest(rows, seats, links)
+
+
+def _settle_in_tasks(entries: DataFrame) -> DataFrame:
+    flat = entries.select("component", "kind", "level.*", "row_group", "seat_group", "row_id", "master_row", "seat.*")
+    in_order = flat.repartition("component").sortWithinPartitions(*flat.columns[:4], "row_id", "master_row")
+    return in_order.mapInArrow(_settle_components, in_order.select(*_KEPT).schema)
+
+
+def _settle_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for schema, alike in groupby(batches, lambda batch: batch.select(_KEPT).schema):
+        entries = (entry for batch in alike for entry in zip(*batch.to_pydict().values()))
+        kept = (pair for _, component in groupby(entries, itemgetter(0)) for pair in _take_in_order(component))
+        for some in batched(kept, _KEPT_AT_ONCE):
+            yield pa.record_batch(list(zip(*some)), schema)
+
+
+def _take_in_order(entries: Iterable[tuple]) -> Iterator[tuple]:
+    """Level by level, the free rows take, lowest first, the first free seat that they are linked to."""
+    queues, levels, taken = defaultdict(deque), defaultdict(lambda: defaultdict(list)), set()
+    for _, _, tier, shortfall, row_group, seat_group, row_id, master_row, *seat in entries:
+        if seat_group is None:
+            queues[row_group].append((row_id, row_id))
+        elif row_group is None:
+            queues[seat_group].append((master_row, tuple(seat)))
+        else:
+            levels[tier, shortfall][row_group].append(seat_group)
+
+    def first_free(group: bytes) -> tuple | None:
+        queue = queues[group]
+        while queue and queue[0][1] in taken:
+            queue.popleft()
+        return queue[0] if queue else None
+
+    for level, targets in levels.items():
+        waiting = [(row, group) for group in targets if (row := first_free(group))]
+        heapify(waiting)
+        while waiting:
+            (_, row_id), group = heappop(waiting)
+            if offer := min(filter(None, map(first_free, targets[group])), default=None):
+                taken.update((row_id, offer[1]))
+                yield row_id, *offer[1], *level
+                if row := first_free(group):
+                    heappush(waiting, (row, group))
