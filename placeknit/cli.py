@@ -1,10 +1,13 @@
-"""The command line: link two CSV files, or run a ready-made query on a folder of tables."""
+"""The command line: link two CSV inputs, which is the default, or run a ready-made query on a folder of tables."""
 
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from placeknit.jobs.csv_linkage import CsvInput, link_csv_files
 from placeknit.operators.cleaning import DEFAULT_DECIMALS
 from placeknit.operators.lineage import removing_scratch_tables
@@ -24,9 +27,12 @@ _MASTER_DEFAULTS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
-    options = parser.parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run a command, in the given session or in one of its own."""
+    parser, arguments = _parser(), list(sys.argv[1:] if arguments is None else arguments)
+    if arguments and arguments[0].startswith("--") and arguments[0] != "--help":
+        arguments.insert(0, "link")
+    options = parser.parse_args(arguments, argparse.Namespace(spark=spark))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("placeknit").setLevel(logging.INFO)
     try:
@@ -57,8 +63,9 @@ def _add_link_options(link: argparse.ArgumentParser) -> None:
     link.add_argument("--incoming", "--input_unmatched", required=True, help="CSV file or folder of locations to link")
     link.add_argument("--output", "--matched_results", required=True, help="folder of the result, which is replaced")
     link.add_argument("--keep_all", action="store_true", help="write unmatched rows too")
+    link.add_argument("--keep_raw", action="store_true", help="write the incoming values as read, and not cleaned")
     link.add_argument("--prefix", default="", help="put before the names of the match columns")
-    link.add_argument("--single_line", action="store_true", help="no value holds a line break, so files can be split")
+    link.add_argument("--master_row_col", help="add a column of this name with the winner's key or place in the master")
 
     master = link.add_argument_group("columns of the master; pass '' for a role that it lacks")
     incoming = link.add_argument_group("columns of the incoming file")
@@ -80,6 +87,7 @@ def _add_link_options(link: argparse.ArgumentParser) -> None:
     ignored = link.add_argument_group("accepted so that existing scripts keep running, but without effect")
     ignored.add_argument("--threshold", help="each tier has its own")
     ignored.add_argument("--output_path", help="the result goes to --output")
+    ignored.add_argument("--single_line", action="store_true", help="files are always split among tasks")
 
 
 def _link(options: argparse.Namespace) -> None:
@@ -87,27 +95,30 @@ def _link(options: argparse.Namespace) -> None:
 
     def csv_input(path: str, side: int, numbering: str, customer: str | None = None) -> CsvInput:
         key, roles = given[f"key_col{side}"], (given[f"{role}_col{side}"] or None for role in _MASTER_DEFAULTS)
-        return CsvInput(path, LocationColumns(*roles, key or numbering, customer), bool(key), not options.single_line)
+        return CsvInput(path, LocationColumns(*roles, key or numbering, customer), bool(key))
 
     inputs = csv_input(options.master, 1, "_file_order", options.id_col1), csv_input(options.incoming, 2, "row_id")
     settings = MatchSettings(
         options.geo_threshold, options.address_threshold, options.name_threshold, options.cross_zip, options.zip_order
     )
     link_csv_files(
-        build_session(),
+        options.spark or build_session(),
         *inputs,
         options.output,
         lat_long_tolerance=options.lat_long_tolerance,
         keep_all=options.keep_all,
+        keep_raw=options.keep_raw,
         settings=settings,
         prefix=options.prefix,
+        master_row=options.master_row_col,
     )
 
 
 def _run(options: argparse.Namespace) -> None:
     query = catalog()[options.query]
     kept_tables = {"output": options.output} if "output" in inspect.signature(query).parameters else {}
-    save_table(query(build_session(), options.data, **kept_tables), f"{options.output}/result").show(5)
+    result = query(options.spark or build_session(), options.data, **kept_tables)
+    save_table(result, f"{options.output}/result").show(5)
 
 
 def _list(_: argparse.Namespace) -> None:

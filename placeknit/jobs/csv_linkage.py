@@ -3,14 +3,13 @@
 import logging
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placeknit.operators.cleaning import DEFAULT_DECIMALS
-from placeknit.operators.lineage import checkpoint, scratch_table
 from placeknit.operators.matching import MatchSettings, match_locations
 from placeknit.roles import LocationColumns, column
-from placeknit.sources.csv_files import read_csv, read_written_csv, write_csv
+from placeknit.sources.csv_files import CsvFiles, read_written_csv, write_csv
 
 logger = logging.getLogger(__name__)
 
@@ -28,18 +27,20 @@ class CsvInput:
     path: str
     columns: LocationColumns
     has_key: bool = False
-    multiline: bool = True
+
+    def __post_init__(self) -> None:
+        if not self.columns.row:
+            raise ValueError("the row role must name the file's key, or the column that is to number its rows")
 
     def read(self, spark: SparkSession, side: str) -> DataFrame:
-        """Check the roles, and parse the text once for all later passes."""
-        key, table = self.columns.row, read_csv(spark, self.path, multiline=self.multiline)
+        """Check the roles against the header, and parse the text once for all later passes."""
+        key, files = self.columns.row, CsvFiles(spark, self.path)
+        (self.columns if self.has_key else replace(self.columns, row=None)).check(files.columns, side)
         if self.has_key:
-            self.columns.check(table, side)
-            return scratch_table(table.withColumn(key, column(key).cast("bigint")))
-        replace(self.columns, row=self.columns.zip).check(table, side)
-        if key.lower() in map(str.lower, table.columns):
+            return files.read().withColumn(key, column(key).cast("bigint"))
+        if key.lower() in map(str.lower, files.columns):
             raise ValueError(f"the {side} file already has a column {key}; declare it as the key or rename it")
-        return read_csv(spark, self.path, multiline=self.multiline, position=key)
+        return files.read(key)
 
 
 def link_csv_files(
@@ -50,8 +51,10 @@ def link_csv_files(
     *,
     lat_long_tolerance: float = DEFAULT_DECIMALS,
     keep_all: bool = False,
+    keep_raw: bool = False,
     settings: MatchSettings = MatchSettings(),
     prefix: str = "",
+    master_row: str | None = None,
 ) -> DataFrame:
     """Link the two inputs, write the result as CSV in place of any earlier one, and return it as read back.
 
@@ -65,15 +68,17 @@ def link_csv_files(
         incoming.columns,
         decimals=int(lat_long_tolerance),
         keep_all=keep_all,
+        keep_raw=keep_raw,
         settings=settings,
         prefix=prefix,
+        master_row=master_row,
     )
-    result = checkpoint(result)
-    write_csv(result, output)
-    written, matched = result.agg(F.count("*"), F.count_if(column(prefix + "is_matched"))).first()
-    logger.info("Matched %d rows; wrote %d rows to %s", matched, written, output)
-    first_rows(result, incoming.columns.row).show(truncate=40)
-    return read_written_csv(spark, output, result.schema)
+    counts, matched = Observation(), F.count_if(column(prefix + "is_matched"))
+    write_csv(result.observe(counts, matched.alias("matched"), F.count("*").alias("written")), output)
+    logger.info("Matched %(matched)d rows; wrote %(written)d rows to %(output)s", {**counts.get, "output": output})
+    written = read_written_csv(spark, output, result.schema)
+    first_rows(written, incoming.columns.row).show(truncate=40)
+    return written
 
 
 def first_rows(result: DataFrame, key: str = "row_id", count: int = PREVIEW_ROWS) -> DataFrame:

@@ -1,5 +1,6 @@
 """Matching of raw tables, whatever their column names: the main entry points of the library."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -16,12 +17,16 @@ from placeknit.operators.cascade import (
     link,
 )
 from placeknit.operators.cleaning import DEFAULT_DECIMALS, MATCH_FIELDS, clean_locations
+from placeknit.operators.ranking import with_position, with_row_ids
 from placeknit.operators.similarity_join import Tier, best_matches
 from placeknit.operators.text_search import search_best
 from placeknit.operators.zip_order import link_in_zip_order
 from placeknit.roles import INCOMING_COLUMNS, MASTER_COLUMNS, ColumnRoleError, LocationColumns, column, require_columns
 
+logger = logging.getLogger(__name__)
+
 _PASSING = "_passing"
+_ORDER = "_row_order"
 
 
 @dataclass(frozen=True)
@@ -62,26 +67,37 @@ def match_locations(
     *,
     decimals: int = DEFAULT_DECIMALS,
     keep_all: bool = False,
+    keep_raw: bool = False,
     settings: MatchSettings = MatchSettings(),
     prefix: str = "",
+    master_row: str | None = None,
 ) -> DataFrame:
     """Give each incoming location its known customer.
 
     A row is matched by name among the customers of its geo cell, else by name and address among
-    those of its ZIP. A role that only one side names is ignored, and so is the tier that needs it.
+    those of its ZIP. A role that only one side names is ignored, and the tier that needs it is logged and skipped.
 
     The result has the incoming columns, cleaned where they play a role, and then ``best_match``,
     ``match_score``, ``customer_id``, ``is_matched`` and ``match_type``, each behind ``prefix``.
-    Unmatched rows appear only with ``keep_all``.
+    ``master_row`` names a last column for the winner's key. Unmatched rows appear only with ``keep_all``,
+    and with ``keep_raw`` the incoming values stay as they were.
     """
     if not master_columns.customer:
         raise ColumnRoleError("the master's customer role must name a column")
-    master_columns.check(master, "master")
-    incoming_columns.check(incoming, "incoming")
-    _refuse_clashes(incoming.columns, [prefix + name for name in MATCH_COLUMNS])
+    master_columns.check(master.columns, "master")
+    incoming_columns.check(incoming.columns, "incoming")
+    added = {name: prefix + name for name in MATCH_COLUMNS} | ({"master_row": master_row} if master_row else {})
+    _refuse_clashes(incoming.columns, list(added.values()))
 
     roles = incoming_columns.shared_with(master_columns)
-    working = _working_names(incoming.columns, roles)
+    for tier, needs, is_named in ((GEO_CELL, "coordinates", roles.lat), (ADDRESS_IN_ZIP, "an address", roles.address)):
+        if not is_named:
+            logger.warning("The tier %s is skipped, because not both sides name %s", tier.label, needs)
+    working = _working_names(incoming.columns, roles, keep_raw)
+    if not roles.row:
+        incoming, roles = with_row_ids(incoming, _ORDER), replace(roles, row=_ORDER)
+    if not master_columns.row:
+        master, master_columns = with_position(master, [], _ORDER), replace(master_columns, row=_ORDER)
     passing = [column(name).alias(alias) for name, alias in working.items() if alias.startswith(_PASSING)]
     rows = clean_locations(incoming, roles, [column(roles.row).alias("row_id"), *passing], decimals)
     rows = rows.select(*dict.fromkeys(["row_id", *working.values(), *MATCH_FIELDS]))
@@ -97,7 +113,7 @@ def match_locations(
         linked = link(rows, known.where(F.col("customer_id").isNotNull()), tiers)
     return (linked if keep_all else linked.where("is_matched")).select(
         *(F.col(alias).alias(name) for name, alias in working.items()),
-        *(F.col(name).alias(prefix + name) for name in MATCH_COLUMNS),
+        *(F.col(name).alias(alias) for name, alias in added.items()),
     )
 
 
@@ -109,20 +125,25 @@ def best_match(
     threshold: float = 95,
     *,
     block_on: Mapping[str, str] | None = None,
-    row_id: str = "row_id",
-    master_row: str = "master_row",
+    row_id: str | None = "row_id",
+    master_row: str | None = "master_row",
     customer_id: str = "customer_id",
 ) -> DataFrame:
     """For each incoming row, the most similar master text that reaches ``threshold``, without any cleaning.
 
     ``block_on`` maps incoming columns to master columns that must hold the same text. The result
     has ``row_id``, ``best_match``, ``match_score``, ``customer_id`` and ``is_matched``.
+    For a table without a key, pass None as its name: its rows are then numbered from 1 as they lie.
     """
+    if not row_id:
+        incoming, row_id = with_position(incoming, [], _ORDER), _ORDER
+    if not master_row:
+        master, master_row = with_position(master, [], _ORDER), _ORDER
     block_on = block_on or {}
     block = tuple(f"block{number}" for number in range(len(block_on)))
 
     def bound(table: DataFrame, side: str, ids: Mapping[str, str], texts: Sequence[str]) -> DataFrame:
-        require_columns(table, [*ids.values(), *texts], side)
+        require_columns(table.columns, [*ids.values(), *texts], side)
         values = [*map(column, ids.values()), *(F.make_valid_utf8(column(name).cast("string")) for name in texts)]
         return table.select(*values).toDF(*ids, "text", *block)
 
@@ -139,10 +160,10 @@ def best_match(
     )
 
 
-def _working_names(names: Sequence[str], roles: LocationColumns) -> dict[str, str]:
+def _working_names(names: Sequence[str], roles: LocationColumns, keep_raw: bool) -> dict[str, str]:
     """What each of the caller's columns is called while matching: after its role, or so that it clashes with none."""
-    standard = {roles.row: "row_id", roles.zip: "zip", roles.name: "name", roles.address: "address"}
-    standard |= {roles.lat: "lat", roles.lon: "lon"}
+    cleaned = {roles.zip: "zip", roles.name: "name", roles.address: "address", roles.lat: "lat", roles.lon: "lon"}
+    standard = {roles.row: "row_id"} | ({} if keep_raw else cleaned)
     return {name: standard.get(name, f"{_PASSING}{number}") for number, name in enumerate(names)}
 
 

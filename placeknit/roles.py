@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import astuple, dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -16,7 +16,7 @@ class LocationColumns:
     """The column that plays each role in one table.
 
     ``row`` is a unique, non-null key. In a master table the lowest ``row`` also wins ties, and
-    ``customer`` names the id that matching hands out.
+    ``customer`` names the id that matching hands out. Without ``row``, the order of the rows stands in for it.
     """
 
     zip: str
@@ -24,11 +24,11 @@ class LocationColumns:
     address: str | None = None
     lat: str | None = None
     lon: str | None = None
-    row: str = "row_id"
+    row: str | None = None
     customer: str | None = None
 
     def __post_init__(self) -> None:
-        for role in ("zip", "name", "row"):
+        for role in ("zip", "name"):
             if not getattr(self, role):
                 raise ColumnRoleError(f"the {role} role must name a column")
 
@@ -46,8 +46,8 @@ class LocationColumns:
             lon=self.lon if coordinates else None,
         )
 
-    def check(self, table: DataFrame, side: str) -> None:
-        require_columns(table, filter(None, astuple(self)), side)
+    def check(self, present: list[str], side: str) -> None:
+        require_columns(present, filter(None, astuple(self)), side)
 
 
 MASTER_COLUMNS = LocationColumns(
@@ -60,7 +60,12 @@ MASTER_COLUMNS = LocationColumns(
     customer="customer_id",
 )
 INCOMING_COLUMNS = LocationColumns(
-    zip="postal_code", name="customer_desc", address="street_address_line_1", lat="latitude", lon="longitude"
+    zip="postal_code",
+    name="customer_desc",
+    address="street_address_line_1",
+    lat="latitude",
+    lon="longitude",
+    row="row_id",
 )
 
 
@@ -69,9 +74,8 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def require_columns(table: DataFrame, names: Iterable[str], side: str) -> None:
+def require_columns(present: list[str], names: Iterable[str], side: str) -> None:
     """Fail before any work starts unless every name is that of exactly one column."""
-    present = table.columns
     faulty = [name for name in names if present.count(name) != 1]
     if faulty:
         raise ColumnRoleError(f"the {side} table needs exactly one column for each of {faulty}; it has {present}")

@@ -1,12 +1,14 @@
 """CSV files with a header and RFC 4180 quoting, read and written without changing a character."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import csv
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placeknit.operators.lineage import checkpoint
-from placeknit.operators.ranking import with_position
-from placeknit.roles import column
+from placeknit.operators.lineage import computed_once, scratch_table
+from placeknit.sources.csv_records import LENIENT_FIELD, QUOTED_TEXT, numbered_lines, text_lines
 from placeknit.sources.folders import Folder
 
 # What spreadsheets, databases and data frame libraries write for a missing value.
@@ -42,9 +44,9 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
 }
 
-# One field. The quantifiers are possessive, which keeps matching linear and off the stack for long records.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,\r\n]*+)'
-_IRREGULAR = "_irregular_record"
+_FIELD = rf'(?:"{QUOTED_TEXT}"|(?!")[^,\r\n]*+)'
+# The header, with any blank lines before it, is looked for in so many lines.
+_HEADER_LINES = 100
 
 
 def is_well_formed(record: Column) -> Column:
@@ -52,9 +54,9 @@ def is_well_formed(record: Column) -> Column:
     return record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
-def split_fields(record: Column) -> Column:
+def split_fields(record: Column, field: str = _FIELD) -> Column:
     """The fields of a well-formed record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({field})"), 1)
 
 
 def unquote(field: Column) -> Column:
@@ -66,25 +68,69 @@ def null_if_missing(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
-def read_csv(spark: SparkSession, path: str, *, multiline: bool = True, position: str | None = None) -> DataFrame:
-    """Read a file or folder as text, so that ZIPs keep their zeros, with null for the ``MISSING_TOKENS``.
+class CsvFiles:
+    """A file, or a folder of files with equal headers. Lines may end with LF or CRLF, mixed in any way.
 
-    A file whose values may hold line breaks cannot be split among tasks: deliver large inputs as
-    many files, or turn ``multiline`` off. ``position`` names a further column that numbers the rows
-    by file name and line. Short records are padded with nulls; one with too many fields is an error.
+    Large files are read by many tasks, even if their values hold line breaks. Those stay exactly as they are.
     """
-    reader = _reader(spark, path, multiline).options(enforceSchema=False, columnNameOfCorruptRecord=_IRREGULAR)
-    header = reader.csv(path).schema
-    table = reader.csv(path, StructType(list(header)).add(_IRREGULAR, "string"))
-    is_too_long = F.array_size(split_fields(F.col(_IRREGULAR))) > len(header)
-    complaint = F.raise_error(F.concat(F.lit(f"a record of {path} has more fields than the header: "), _IRREGULAR))
-    table = table.where(F.when(is_too_long, complaint).otherwise(True))
-    values = [null_if_missing(column(name)).alias(name) for name in header.names]
-    if position is None:
-        return table.select(*values)
-    file = table.metadataColumn("_metadata")
-    place = F.struct(file["file_path"], file["file_block_start"], F.monotonically_increasing_id())
-    return with_position(checkpoint(table.select(*values, place.alias(position))), [position], position)
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path, self._lines = path, text_lines(spark, path)
+        first = self._lines.where(F.col("start") == 0).take(_HEADER_LINES)
+        records = csv.reader(f"{row.line}\n" for row in first)
+        self._header = next((fields for fields in records if ",".join(fields).strip()), [])
+        uses = Counter(name.lower() for name in self._header)
+        self.columns = [
+            name if name and uses[name.lower()] == 1 else f"{name or '_c'}{place}"
+            for place, name in enumerate(self._header)
+        ]
+
+    def read(self, position: str | None = None) -> DataFrame:
+        """Parse all records once, as text, so that ZIPs keep their zeros, with null for the ``MISSING_TOKENS``.
+
+        ``position`` names a further column that numbers the rows from 1, by file name and line. Blank lines
+        are passed over. Short records are padded with nulls; one with too many fields is an error.
+        """
+        lines, has_pieces = numbered_lines(self._lines)
+        is_piece, line = F.col("piece").isNotNull(), F.col("line")
+        kept_line = F.when(is_piece, line).alias("line")
+        stored = scratch_table(self._parsed(lines, F.when(~is_piece, line), "piece", kept_line))
+        table = stored.where(~is_piece).drop("piece", "line")
+        if has_pieces:
+            pieces = F.sort_array(F.collect_list(F.struct("piece", "line"))).alias("pieces")
+            long_records = stored.where(is_piece).groupBy("record").agg(pieces)
+            table = table.union(scratch_table(self._parsed(long_records, F.array_join("pieces.line", "\n"))))
+        values = (F.col(f"value{place}").alias(name) for place, name in enumerate(self.columns))
+        number = [F.col("record").alias(position)] if position else []
+        return table.where(F.col("record") > 0).select(*values, *number)
+
+    def _parsed(self, records: DataFrame, text: Column, *keep: str | Column) -> DataFrame:
+        def lenient_unquote(field: Column) -> Column:
+            inner, rest = (F.regexp_extract(field, f'(?s)"({QUOTED_TEXT})"(.*)', group) for group in (1, 2))
+            unquoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+            return F.when(field.startswith('"'), unquoted).otherwise(field)
+
+        def complain(fault: str) -> Column:
+            return F.raise_error(F.concat(F.lit(f"{fault}: "), bare))
+
+        bare, fields = F.col("bare"), F.col("fields")
+        records = records.withColumn("bare", F.rtrim(text, F.lit("\r")))
+        unquoted = F.transform(split_fields(bare, LENIENT_FIELD), lenient_unquote)
+        records = records.withColumn("fields", F.when(bare.contains('"'), unquoted).otherwise(F.split(bare, ",")))
+        is_other_header = (F.col("record") < 0) & (fields != F.lit(self._header))
+        is_too_long = F.size(fields) > len(self._header)
+        checked = (
+            F.when(is_other_header, complain(f"the files of {self._path} have different headers"))
+            .when(is_too_long, complain(f"a record of {self._path} has more fields than the header"))
+            .otherwise(fields)
+        )
+        values = (null_if_missing(F.get(fields, place)).alias(f"value{place}") for place in range(len(self._header)))
+        return records.withColumn("fields", computed_once(checked)).select("record", *values, *keep)
+
+
+def read_csv(spark: SparkSession, path: str, *, position: str | None = None) -> DataFrame:
+    """The rows of :class:`CsvFiles`."""
+    return CsvFiles(spark, path).read(position)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -96,12 +142,3 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files, each with a header, in place of any earlier result."""
     options = {**_DIALECT, "lineSep": "\n", "emptyValue": ""}
     Folder(rows.sparkSession, path).replace(rows.write.options(**options).csv)
-
-
-def _reader(spark: SparkSession, path: str, multiline: bool) -> DataFrameReader:
-    """Left to guess the line end, the parser would also rewrite the line breaks inside quotes."""
-    reader = spark.read.options(**_DIALECT, multiLine=multiline)
-    if not multiline:
-        return reader
-    header = spark.read.text(path, lineSep="\n").first()
-    return reader.option("lineSep", "\r\n" if header and header[0].endswith("\r") else "\n")
