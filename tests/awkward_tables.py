@@ -53,6 +53,14 @@ RECORDS = [
     ",,,,,,,,,",
     '00901,"' + 'a""b,' * 20_000 + '"',
 ]
+LABELLED_ADDRESSES = [
+    ("Suite 4, 100 Main St ring twice", "100", "Main St", "Suite 4", "ring twice"),
+    ("7 7th Ave 7", "7", "7th Ave", "7", None),
+    ("7 Oak Ave", "7", "Oka Ave", None, None),
+    ("7 Oak Ave", None, None, None, None),
+    (None, "7", "Oak Ave", None, None),
+    ("", None, None, None, None),
+]
 AREAS = [
     ("99901", "Tenten", "TE", "Tenland", 10.0, 10.0),
     ("99902", "Twin", "TE", "Tenland", 10.0, 10.0),
@@ -149,5 +157,6 @@ def awkward_rows(seed, size=120):
             for n, feed in enumerate(["odd/feed", "twice_named", "unknown", "standard_export"])
             for m, raw in enumerate(RECORDS)
         ],
+        "labelled_addresses": [(first + n, *row) for n, row in enumerate(LABELLED_ADDRESSES)],
         "postal_areas": AREAS,
     }

@@ -1,6 +1,7 @@
 """What the approximate and learned queries promise. Each function asserts it of a query's rows."""
 
 import math
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import timedelta
@@ -146,6 +147,10 @@ def learned_address_fields(data, rows):
     assert sorted(row[:2] for row in rows) == sorted(expected)
     for _, _, address, *fields, _ in rows:
         assert " ".join(filter(None, fields)).replace(",", "").split() == (address or "").replace(",", "").split()
+    plain = (row for row in rows if re.fullmatch(r"\d+ [A-Z][a-z]+ (St|Street|Ave|Road) Suite \d+", row[2] or ""))
+    for _, _, address, *fields, _ in plain:
+        number, *street, marker, unit = address.split()
+        assert fields == [number, " ".join(street), f"{marker} {unit}", None]
 
 
 def match_core_addresses(data, rows):

@@ -4,7 +4,7 @@ from collections import Counter
 from itertools import combinations
 from types import SimpleNamespace
 
-from tests.brute_force.data import accepted, best, by_zip, cleaned, duplicate, link
+from tests.brute_force.data import accepted, best, by_zip, changed, cleaned, duplicate, link
 from tests.brute_force.profiles import sightings
 from tests.brute_force.values import distinct, grouped
 
@@ -141,3 +141,57 @@ def crosswalk_upsert(data):
         r, m = max(pairs, key=lambda pair: (pair[0].observed_at is not None, pair[0].observed_at, pair[0].row_id))
         result.append((*key, m.customer, m.score, r.row_id, r.observed_at, len(pairs)))
     return result
+
+
+def clusters_of(rows, identity):
+    return components(map(identity, rows), ((identity(a), identity(b)) for a, b, _ in duplicates(rows)))
+
+
+def customer_clusters_over_time(data):
+    """Each customer's cluster in the starting state, and in the final one."""
+    before = [log[0] for log in logs(data).values() if log[0].change_id is None]
+    after = [log[-1] for log in logs(data).values() if not log[-1].is_deleted]
+    return [clusters_of(state, lambda row: row.customer_id) for state in (before, after)]
+
+
+def recluster_after_changes(data):
+    def spans_several(members, clusters):
+        return len({min(clusters[member]) for member in members if member in clusters}) > 1
+
+    old, new = customer_clusters_over_time(data)
+    both = ((customer, old.get(customer, ()), new.get(customer, ())) for customer in old | new)
+    return [
+        (customer, min(was, default=None), min(now, default=None), spans_several(now, old), spans_several(was, new))
+        for customer, was, now in both
+        if was != now
+    ]
+
+
+def onboard_new_customers(data):
+    loads = grouped(data.incoming, lambda r: r.observed_at.strftime("%Y-%m") if r.observed_at else "last")
+    customers, founders, waiting, result = data.candidates, [], [], []
+    for number, month in enumerate(sorted(loads), start=1):
+        founders.sort(key=lambda founder: founder.row_id)
+        linked = link(waiting + loads[month], customers + founders)
+        result += [(r.row_id, m.customer, getattr(m.master, "row_id", None), m.tier, number) for r, m in linked if m]
+        left = {r.row_id: r for r, m in linked if not m}
+        clusters = clusters_of(left.values(), lambda r: r.row_id)
+        founded = {n: min(ids) for n, ids in clusters.items() if len(distinct(left[i].source_system for i in ids)) > 1}
+        result += [(row_id, None, founder, "founded", number) for row_id, founder in founded.items()]
+        founders += [changed(left[founder], customer_id=None) for founder in set(founded.values())]
+        waiting = [row for row_id, row in left.items() if row_id not in founded]
+    return result + [(r.row_id, None, None, None, None) for r in waiting]
+
+
+def apply_review_verdicts(data):
+    decided = (pair for pair in data.reviewed if pair[2] is not None and pair[1].customer_id is not None)
+    by_row, result = grouped(decided, lambda pair: pair[0].row_id), []
+    for r, usual in data.linked:
+        judged = [(m.customer_id, verdict) for _, m, verdict in by_row.get(r.row_id, [])]
+        if confirmed := {customer for customer, verdict in judged if verdict}:
+            final = usual.customer if usual.customer in confirmed else min(confirmed), "review"
+        else:
+            ((_, match),) = link([r], [m for m in data.zips.get(r.zip, []) if m.customer_id not in dict(judged)])
+            final = match.customer, match.tier
+        result.append((r.row_id, usual.customer, *final))
+    return result

@@ -2,6 +2,7 @@
 
 import importlib
 import math
+import uuid
 from contextlib import contextmanager
 
 import duckdb
@@ -64,3 +65,15 @@ def configured(spark, settings):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def counting_jobs(spark):
+    """Gives a list that afterwards holds the ids of the Spark jobs that this thread has started meanwhile."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "counted")
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from statistics import fmean
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from placeknit.jobs.model_training import train_pair_model
 from placeknit.learning import zones
-from placeknit.learning.address_fields import FIELDS, AddressModel
+from placeknit.learning.address_fields import FIELDS, AddressModel, tidy_labels
 from placeknit.learning.learned_matching import pairs_to_review
 from placeknit.learning.pair_model import PairModel, comparable, with_features
 from placeknit.learning.rules import is_held_out
@@ -18,6 +19,7 @@ from placeknit.operators.lineage import checkpoint
 from placeknit.operators.profiling import estimate_distinct_locations
 from placeknit.operators.reporting import estimate_match_rates
 from placeknit.plans import inputs, learned
+from placeknit.sources.tables import read_table
 from tests.awkward_tables import write_tables
 from tests.brute_force.data import Data
 from tests.brute_force.guarantees import roc_area
@@ -67,11 +69,47 @@ def test_address_fields_are_found_without_the_punctuation_that_taught_them(frame
         " ".join(filter(None, (*parts[:3], parts[3] and f"({parts[3]})"))) for parts in (address() for _ in range(500))
     ]
     unseen = {" ".join(filter(None, parts)): parts for parts in (address() for _ in range(300))}
-    model = AddressModel.fit(frame([(text,) for text in [*tidy, None, ""]], "text string"), "text")
+    model = AddressModel.fit(tidy_labels(frame([(text,) for text in [*tidy, None, ""]], "text string"), "text"))
     found = rows_of(model.split(frame([(text,) for text in unseen], "text string"), "text").select("text", *FIELDS))
     assert fmean(unseen[text] == tuple(fields) for text, *fields in found) >= 0.95
 
 
+def test_address_fields_of_held_out_labels_with_and_without_punctuation(spark, data_root):
+    labels = read_table(spark, str(data_root / "sf0.01"), "labelled_addresses")
+    is_tested = F.xxhash64("street_address") % 4 == 0
+    model, tested = AddressModel.fit(labels.where(~is_tested)), labels.where(is_tested).dropna(subset="street")
+    forms = F.array("street_address", F.regexp_replace("street_address", r"\p{Punct}", ""))
+    cases = tested.select(F.posexplode(forms).alias("form", "text"), F.array(*FIELDS).alias("truth"))
+    found = rows_of(model.split(cases, "text").select("form", "truth", F.array(*FIELDS)))
+
+    def letters(parts):
+        return [re.sub(r"\W", "", part or "") for part in parts]
+
+    whole, bare = (fmean(letters(a) == letters(b) for form, a, b in found if form == wanted) for wanted in (0, 1))
+    assert whole > 0.9 and bare > 0.8
+
+
+def test_the_address_model_keeps_every_word_that_it_has_seen(spark):
+    # Made-up street names, each of which occurs once.
+    street = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    parts = {name: F.lit(None).cast("string") for name in FIELDS} | {"street_address": street, "street": street}
+    assert AddressModel.fit(spark.range(120_000).withColumns(parts)).emissions.rows.count() > 120_000
+
+
+def test_a_fixed_rule_in_place_of_the_model_is_reported(spark, reviewed, tmp_path, caplog):
+    train_pair_model(reviewed.where("verdict"), str(tmp_path))
+    assert "a fixed rule stands in" in caplog.text
+    assert json.loads(spark.read.text(str(tmp_path / "quality")).first()[0])["is_learned"] is False
+
+
+def test_one_remote_point_among_many_gets_a_zone_of_its_own(spark):
+    number = F.col("id")
+    lat, lon = F.when(number == 777, 70.0).otherwise(40 + number % 200 / 1e4), -90 + F.floor(number / 200) / 1e4
+    columns = {"master_row": number, "region": F.lit("A"), "point": F.struct(lat.alias("lat"), lon.alias("lon"))}
+    found = zones.delivery_zones(spark.range(30_000).withColumns(columns), zones=2)
+    assert sorted(count for _, count in found.groupBy("zone").count().collect()) == [1, 29_999]
+
+
 def test_zones_recover_from_poor_first_centers(spark, data_root, tmp_path, monkeypatch):
     monkeypatch.setattr(zones, "_SEED_POINTS", 8)
     draw = random.Random(0)

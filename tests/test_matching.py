@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from placeknit import ColumnRoleError, LocationColumns, MatchSettings, best_match, match_locations
-from tests.support import rows_of
+from tests.support import counting_jobs, rows_of
 
 FIELDS = "ZIP string, NAME string, `Street Address` string, `geo.lat` double, `geo.lon` double"
 INCOMING = LocationColumns("ZIP", "NAME", "Street Address", "geo.lat", "geo.lon", row="line")
@@ -96,13 +96,38 @@ def test_zip_and_name_alone_match_only_on_request(outcomes):
     assert outcomes(masters, rows, ONLY_NAMES, settings=MatchSettings(name_threshold=75)) == [("a", 100.0, "name-zip")]
 
 
-def test_in_zip_order_a_zip_whose_rows_were_all_taken_is_skipped(outcomes):
+@pytest.mark.parametrize("length", [5, 300])
+def test_in_zip_order_a_zip_whose_rows_were_all_taken_is_skipped(spark, outcomes, length):
     # Each ZIP's only row is also wanted by the ZIP before it, so every second ZIP is skipped.
-    names = [letter * 12 for letter in "abcdef"]
-    masters = [(str(n), *place(str(n), names[n + step], "")) for n in range(5) for step in (0, 1)]
-    rows = [place(str(n), names[n], "") for n in range(5)]
+    names = [chr(0x4E00 + n) * 12 for n in range(length + 1)]
+    masters = [(str(n), *place(str(n), names[n + step], "")) for n in range(length) for step in (0, 1)]
+    rows = [place(str(n), names[n], "") for n in range(length)]
+    with counting_jobs(spark) as jobs:
+        found = outcomes(masters, rows, settings=MatchSettings(zip_order=True))
+    assert [customer for customer, *_ in found] == [str(n - n % 2) for n in range(length)]
+    assert len(jobs) < 50
+
+
+def test_in_zip_order_a_row_passes_any_number_of_skipped_zips(outcomes):
+    # Only the last two ZIPs have rows of their own.
+    masters = [(str(n), *place(str(n))) for n in range(1, 23)]
+    rows = [place(None), place("21", "Beta Bistro", "7 Oak Ave"), place("22")]
     found = outcomes(masters, rows, settings=MatchSettings(zip_order=True))
-    assert [customer for customer, *_ in found] == ["0", "0", "2", "2", "4"]
+    assert found == [("21", 100.0, "address-zip"), MISS, ("21", 100.0, "address-zip")]
+
+
+def test_a_skipped_tier_is_logged(outcomes, caplog):
+    outcomes([("a", *place())], [place()], replace(INCOMING, address=None))
+    assert "address-zip is skipped" in caplog.text and "lat-long" not in caplog.text
+
+
+def test_tables_need_no_keys(tables):
+    masters, rows = [(name, *place()) for name in "zab"], [place(name="Other"), place(), place()]
+    master, incoming = (side.drop("line") for side in tables(masters, rows))
+    result = match_locations(master, incoming, replace(MASTER, row=None), replace(INCOMING, row=None), keep_raw=True)
+    assert rows_of(result) == [(*place(), "alpha cafe", 100.0, "z", True, "lat-long")] * 2
+    found = best_match(master, incoming, "NAME", "NAME", row_id=None, master_row=None, customer_id="ID")
+    assert sorted(rows_of(found.select("row_id", "customer_id"))) == [(1, None), (2, "z"), (3, "z")]
 
 
 def test_other_columns_pass_through_unchanged(frame, tables):

@@ -1,23 +1,26 @@
 """Jobs and streams that are stopped in the middle of a write, started again, or given a load twice."""
 
 from contextlib import contextmanager
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from placeknit.jobs.feed_linkage import result_folder
-from placeknit.jobs.row_identity import link_without_key
+from placeknit.jobs.row_identity import link_without_key, store_with_ids
 from placeknit.plans import files, inputs, streams, upkeep
 from placeknit.sources.folders import Folder
-from placeknit.sources.loads import split_into_loads
+from placeknit.sources.loads import deliver_loads, split_into_loads
 from placeknit.sources.stored import KeyedTable
-from placeknit.streaming.linkage import MatchStream
+from placeknit.sources.tables import SCHEMAS
+from placeknit.streaming.linkage import MatchStream, PendingMatchStream
 from placeknit.streaming.runner import arriving_files
-from tests.awkward_tables import awkward_rows, write_tables
+from tests.awkward_tables import START, awkward_rows, write_tables
 from tests.brute_force.data import Data
 from tests.brute_force.files import bind_columns, csv_scan
 from tests.brute_force.linkage import attach_matches
+from tests.brute_force.upkeep import customer_clusters_over_time, master_duplicate_clusters
 from tests.support import assert_same_rows, check_query, rows_of
 
 
@@ -66,17 +69,82 @@ def test_a_keyed_table_takes_each_load_once_and_hides_unfinished_ones(spark, fra
     assert_same_rows(rows_of(table.read(before="d")), [("x", 2), ("y", 1), (None, 2)])
 
 
-def test_only_new_rows_are_loaded_once_a_table_has_grown(spark):
-    first = split_into_loads(spark.range(-3, 7), "id", 3)
-    later = split_into_loads(spark.range(-3, 9), "id", 3, first)
-    assert [sorted(row.id for row in load.collect()) for load in (first | later).values()] == [
-        [-3, -2, -1],
-        [0, 1, 2],
-        [3, 4, 5, 6],
-        [7],
-        [8],
-    ]
-    assert split_into_loads(spark.range(-3, 9), "id", 3, later) == {}
+def test_only_new_rows_are_loaded_once_a_table_has_grown(spark, tmp_path):
+    def loads(table):
+        delivered = deliver_loads(table, "id", 3, str(tmp_path / "landing"))
+        return [sorted(row.id for row in load.collect()) for load in delivered.values()]
+
+    first = [[-3, -2, -1], [0, 2], [3, 4, 5, 6]]
+    assert loads(spark.range(-3, 7).where("id != 1")) == first
+    assert loads(spark.range(-3, 9)) == loads(spark.range(-3, 9)) == [*first, [1], [7, 8]]
+
+
+@pytest.fixture(scope="module")
+def earlier(data_root, tmp_path_factory):
+    """The same tables before some rows with low ids had arrived."""
+    rows = awkward_rows(seed=4)
+    for table in ("incoming_locations", "master_changes", "feed_records"):
+        rows[table] = [row for row in rows[table] if not 2**40 + 3 < row[0] < 2**40 + 90]
+    return str(write_tables(data_root / "sf0.001", tmp_path_factory.mktemp("tables"), rows))
+
+
+@pytest.mark.parametrize(
+    "query", [upkeep.merge_master_changes, upkeep.crosswalk_upsert, streams.stream_match_rates, files.feed_linkage_job]
+)
+def test_late_rows_with_low_ids_count_exactly_once(spark, data, earlier, tmp_path, query):
+    with pytest.raises(AssertionError):
+        check_query(query, data, rows_of(query(spark, earlier, str(tmp_path))))
+    check_query(query, data, rows_of(query(spark, data.folder, str(tmp_path))))
+
+
+def test_a_folder_with_the_ids_of_other_rows_is_refused(spark, tmp_path):
+    store_with_ids(spark.range(3), str(tmp_path / "ids"), "new_id")
+    with pytest.raises(FileExistsError, match="other rows"):
+        store_with_ids(spark.range(10), str(tmp_path / "ids"), "new_id")
+
+
+def test_onboarding_resumes_with_unique_new_ids_and_refuses_other_input(spark, data, earlier, tmp_path):
+    with stopped_at("links/batch=2"):
+        upkeep.onboard_new_customers(spark, data.folder, str(tmp_path))
+    links = rows_of(upkeep.onboard_new_customers(spark, data.folder, str(tmp_path)))
+    check_query(upkeep.onboard_new_customers, data, links)
+    founded = spark.read.parquet(str(tmp_path / "onboarding" / "master")).dropna(subset="founder_row_id").collect()
+    assert sorted((c.founder_row_id, c.batch) for c in founded) == sorted((r[0], r[4]) for r in links if r[0] == r[2])
+    assert len({c.customer_id for c in founded} - {m.customer_id for m in data.master}) == len(founded) > 0
+    with pytest.raises(FileExistsError, match="other input"):
+        upkeep.onboard_new_customers(spark, earlier, str(tmp_path))
+
+
+def test_the_side_tables_of_queries(spark, data, tmp_path):
+    def stored(query, table, *columns):
+        query(spark, data.folder, str(tmp_path))
+        return rows_of(spark.read.parquet(str(tmp_path / table)).select(*columns))
+
+    final = [(customer, min(members)) for customer, members in customer_clusters_over_time(data)[1].items()]
+    assert_same_rows(stored(upkeep.recluster_after_changes, "clusters", "customer_id", "cluster_id"), final)
+    assert_same_rows(stored(upkeep.golden_records, "id_map", "*"), master_duplicate_clusters(data))
+    raw = {record.record_id: record.record_text for record in data.table("feed_records", "record_id")}
+    malformed = [(row[0], raw[row[0]]) for row in csv_scan(data) if row[2] == "malformed"]
+    assert_same_rows(stored(files.csv_scan, "quarantine", "record_id", "record_text"), malformed)
+    assert set(stored(files.bind_columns, "invalid_feeds", "feed")) == {("no_number",), ("too_fine",), ("twice_named",)}
+
+
+def test_a_batch_of_pending_matches_reads_only_the_weeks_that_it_touches(spark, frame, data, tmp_path):
+    def batch(weeks, first_id):
+        moments = list(enumerate((START + timedelta(weeks=week) for week in weeks), first_id))
+        rows = [(n, "00001", "New Place", "1 A St", None, None, None, None, moment) for n, moment in moments]
+        changes = [(n, 5, moment, False, "00001", "New Place", "1 A St", None, None, None) for n, moment in moments]
+        return job.combine(frame(rows, SCHEMAS["incoming_locations"]), frame(changes, SCHEMAS["master_changes"]))
+
+    job = PendingMatchStream(inputs.candidates(spark, data.folder), str(tmp_path))
+    job.process(batch([0, 10, 20], 0), 0)
+    # The files of the middle week are corrupted on purpose, so that reading them would fail.
+    for table in ("pending", "changes"):
+        for file in sorted((tmp_path / table / "batch=0").glob("week=*"))[1].glob("*.parquet"):
+            file.write_bytes(b"unreadable")
+    job.process(batch([0, 20], 10), 1)
+    expected = [(1, 1), *((a, b) for ids in ((0, 10), (2, 11)) for a in ids for b in ids)]
+    assert_same_rows(rows_of(job.result().select("row_id", "change_id")), expected)
 
 
 @pytest.mark.parametrize(

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from statistics import median
 
 import pyarrow as pa
@@ -10,14 +11,18 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from placeknit.operators import tiling
+from placeknit.operators import assignment, text_search, tiling
 from placeknit.operators.assignment import match_one_to_one
+from placeknit.operators.duplicates import duplicate_pairs
 from placeknit.operators.graph import connected_components
-from placeknit.operators.joins import BROADCAST_BYTES_SETTING, look_up, salted_join
+from placeknit.operators.joins import BROADCAST_BYTES_SETTING, look_up, salted_join, with_key_totals
+from placeknit.operators.lineage import removing_scratch_tables, scratch_table
+from placeknit.operators.near_copies import cross_zip_duplicates
 from placeknit.operators.ranking import exact_medians, with_position
 from placeknit.operators.similarity_join import Tier, best_matches, similar_pairs
 from placeknit.operators.text_search import TextIndex, index_that_pays
 from placeknit.plans import cleaning, inputs, linkage
+from placeknit.sources.folders import Folder
 from tests.awkward_tables import awkward_rows, variants, write_tables
 from tests.brute_force.data import Data
 from tests.brute_force.upkeep import components
@@ -78,6 +83,79 @@ def test_a_look_up_broadcasts_only_a_table_that_is_small(spark, plan_of, limit,
     assert_same_rows(rows_of(found), rows_of(rows.join(table, "key", "left")))
 
 
+def test_a_table_of_many_rows_is_not_broadcast_however_well_it_compresses(spark, plan_of):
+    table = spark.range(2_000_000, numPartitions=1).select(F.lit(1).cast("bigint").alias("key"))
+    assert re.search(r"\w+Join", plan_of(look_up(skewed(spark, 30, "a"), table, ["key"])))[0] == "SortMergeJoin"
+
+
+def test_key_totals_keep_a_hot_key_out_of_the_window(spark):
+    rows, totals = skewed(spark, 3_000, "a"), {"n": F.count("*"), "last": F.max("a")}
+    with configured(spark, {tiling.TILE_ROWS_SETTING: "100", **SEPARATE_PARTITIONS}):
+        found = rows_of(with_key_totals(rows, "key", totals).select("*", F.spark_partition_id()))
+    expected = rows.join(rows.groupBy("key").agg(*totals.values()), "key")
+    assert_same_rows([row[:-1] for row in found], rows_of(expected))
+    assert len({row[-1] for row in found if row[0] == 0}) > 1
+
+
+def test_a_job_removes_its_own_scratch_tables_and_not_those_of_another_thread(spark):
+    with removing_scratch_tables(), ThreadPoolExecutor() as pool:
+        own, other = scratch_table(spark.range(3)), pool.submit(scratch_table, spark.range(3)).result()
+    assert [Folder(spark, table.inputFiles()[0]).exists() for table in (own, other)] == [False, True]
+
+
+def copies(spark, count, **columns):
+    """Cleaned rows that all show the same made-up place, each under its own ids."""
+    place = {"zip": "1", "lat": 1.0, "lon": 1.0, "name": "alpha", "address": "1 a st", "match_key": "alpha 1 a st"}
+    ids = {"row_id": F.col("id"), "master_row": F.col("id"), "customer_id": -F.col("id"), "source_system": F.lit("a")}
+    return spark.range(count).withColumns({**{name: F.lit(value) for name, value in place.items()}, **ids, **columns})
+
+
+def test_the_pairs_of_two_large_groups_of_copies_are_made_by_all_tasks(spark):
+    half = F.col("id") % 2
+    rows = copies(spark, 2_000, zip=half.cast("string"), customer_id=half)
+    made = [count for _, count in cross_zip_duplicates(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(made) == 1_000**2 and max(made) < 1.5 * sum(made) / min(5, spark.sparkContext.defaultParallelism)
+    assert duplicate_pairs(copies(spark, 600, customer_id=half)).count() == 300**2
+
+
+@pytest.mark.parametrize(("limit", "passes"), [(200_000, 0), (100, 1)])
+def test_equal_rows_take_equal_customers_in_bulk(spark, monkeypatch, limit, passes):
+    in_bulk, link_counts = assignment._certain_pairs, []
+    monkeypatch.setattr(assignment, "_certain_pairs", lambda c: link_counts.append(c.links.count()) or in_bulk(c))
+    found = match_one_to_one(copies(spark, 2_010), copies(spark, 2_000), links_per_task=limit)
+    assert sorted(rows_of(found)) == [(n, "a", -n, 100.0, "lat-long") for n in range(2_000)]
+    assert link_counts == [2] * passes
+
+
+@pytest.mark.parametrize("query", [linkage.best_match, linkage.match_locations_zip_order])
+def test_queries_are_right_through_the_gram_index(spark, data_root, tmp_path, monkeypatch, query):
+    def always(left, right, tier):
+        used.append(tier)
+        return TextIndex.of_rare_grams(tier, right)
+
+    data, used = Data(write_tables(data_root / "sf0.001", tmp_path, awkward_rows(seed=6))), []
+    monkeypatch.setattr(text_search, "index_that_pays", always)
+    with configured(spark, {tiling.TILE_ROWS_SETTING: "40"}):
+        check_query(query, data, rows_of(query(spark, data.folder)))
+    assert used
+
+
+def test_close_texts_are_settled_by_the_index_and_only_the_rest_is_screened(spark, frame, monkeypatch):
+    def if_close(left, right, tier, *_):
+        return TextIndex.of_rare_grams(tier, right) if tier.threshold > 90 else None
+
+    texts, tier, screened, cut = variants(2, 200, 60), Tier("text", "text", 85), [], text_search.in_bands
+    left = frame(enumerate(texts * 2), "row int, text string")
+    right = frame(enumerate(texts[::3]), "id int, text string")
+    monkeypatch.setattr(text_search, "index_that_pays", if_close)
+    monkeypatch.setattr(text_search, "in_bands", lambda rest, *more: screened.extend(rows_of(rest)) or cut(rest, *more))
+    winners = best_matches(left, right, [tier], ["row"], ["id"])
+    with configured(spark, {tiling.TILE_ROWS_SETTING: "20"}):
+        found = rows_of(text_search.search_best(left, right, tier, ["row"], ["id"]).select(winners.columns))
+    assert_same_rows(found, rows_of(winners))
+    assert sorted(screened) == sorted({(text,) for _, text, _, _, score, _ in found if (score or 0) < 93})
+
+
 def test_blocks_that_a_small_batch_does_not_touch_stay_out_of_the_shuffle(spark):
     batch, master = spark.range(1, 3).toDF("key"), skewed(spark, 3000, "b")
     with configured(spark, {tiling.TILE_ROWS_SETTING: "100"}):
@@ -93,7 +171,8 @@ def test_the_gram_index_finds_what_the_tiles_find(frame, threshold):
     index = TextIndex.of_rare_grams(tier, right)
     winners, pairs = best_matches(left, right, [tier], ["row"], ["id"]), similar_pairs(left, right, [tier], ["id"])
     assert_same_rows(rows_of(index.best_matches(left, right, ["id"]).select(winners.columns)), rows_of(winners))
-    assert_same_rows(rows_of(index.similar_pairs(left, right, ["id"])), rows_of(pairs))
+    *filed, by_key = index.blocked(left, right)
+    assert_same_rows(rows_of(similar_pairs(*filed, [by_key], ["id"]).drop("_key").distinct()), rows_of(pairs))
 
 
 def test_large_tables_are_searched_through_the_index_only_if_it_spares_pairs(spark):

@@ -50,7 +50,7 @@ def test_screening_for_the_best_keeps_all_that_tie_for_it():
     probes, targets = variants(1, 60, 80), [*variants(2, 400, 40), "abc" * 100]
     texts = sorted({*probes, *targets})
     left, right = (np.array([texts.index(text) for text in side]) for side in (probes, targets))
-    batches = Screen(TextBatch(pa.array(texts)), 0, best_only=True).accepted(left, 0 * left, right, 0 * right)
+    batches = Screen(TextBatch(pa.array(texts)), 0, best=1).accepted(left, 0 * left, right, 0 * right)
     found = {pair for batch in batches for pair in zip(*batch)}
     for i, probe in enumerate(probes):
         scores = [score(probe, target) for target in targets]
@@ -58,6 +58,23 @@ def test_screening_for_the_best_keeps_all_that_tie_for_it():
     assert len(found) < len(probes) * len(targets) / 2
 
 
+@pytest.mark.parametrize("best", [1, 3])
+def test_in_a_hot_block_few_pairs_are_scored_for_texts_with_close_partners(monkeypatch, best):
+    texts = sorted({text for seed in range(60) for text in variants(seed, 60, 50) if len(text) > 15})
+    probes, targets = np.arange(0, len(texts), 40), np.arange(len(texts))
+    batch, scored = TextBatch(pa.array(texts)), []
+    for name in ("scores", "score_grid"):
+        scorer = getattr(batch, name)
+        monkeypatch.setattr(batch, name, lambda a, b, scorer=scorer: scored.append(found := scorer(a, b)) or found)
+    batches = Screen(batch, 0, best).accepted(probes, 0 * probes, targets, 0 * targets, targets // 2)
+    found = {pair for batch in batches for pair in zip(*batch)}
+    assert sum(scores.size for scores in scored) < 0.15 * len(probes) * len(targets)
+    for i, probe in enumerate(probes):
+        scores = [score(texts[probe], target) for target in texts]
+        least = sorted(max(scores[j : j + 2]) for j in targets[::2])[-best]
+        assert {(i, j, value) for j, value in enumerate(scores) if value >= least} <= found
+
+
 def test_known_scores(frame):
     cases = [
         ("alpha cafe", "alpah cafe", 90.0),
