@@ -4,11 +4,14 @@ Documents with equal shingles are set aside as copies of the first. An LSH fores
 documents that met there are packed into blocks of bounded size. Two blocks that share a subtree form a tile,
 which one task verifies exactly. So a text is shipped once and not once per partner, each pair belongs to one
 tile, and a large family of near copies spreads over many tasks without its pairs becoming rows.
+
+Counting the links of such a family still takes time in proportion to their number. Removing duplicates needs only
+the classes, so it first connects each large family at linear cost, and then leaves out the tiles within it.
 """
 
 import hashlib
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -42,14 +45,10 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest(), shingle_words
     A text shorter than a shingle is linked to texts of the same words; so are null and empty ones to each other.
     Rows without an id are left out, and of rows that share an id the one whose text sorts last counts.
     """
-    members, tiles = _members_and_tiles(docs, forest, shingle_words)
-    summarise = partial(_link_summaries, forest.threshold, shingle_words)
-    found = scratch_table(tiles.mapInArrow(summarise, "node bigint, lowest bigint, n_links bigint"))
-    components = scratch_table(connected_components(found.select("node", "lowest")))
-    names = components.groupBy("component").agg(F.min("node").alias("class_id"))
-    links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = look_up(components, names, ["component"]).join(links, "node").withColumnRenamed("node", "first_copy")
-    return look_up(members.select("doc_id", "first_copy", "n_copies"), linked, ["first_copy"], "left").select(
+    search = _Search(docs, forest, shingle_words)
+    found = search.link_summaries(search.seats(search.homes))
+    linked = _class_names(found).join(found.groupBy("first_copy").agg(F.sum("n_links").alias("n_links")), "first_copy")
+    return look_up(search.members, linked, ["first_copy"], "left").select(
         "doc_id",
         F.coalesce("class_id", "first_copy").alias("class_id"),
         (F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"),
@@ -62,49 +61,107 @@ def similar_pairs(docs: DataFrame, forest: Forest = Forest(), shingle_words: int
 
     Of documents with equal shingles only the first has all its links listed. The others are linked to it, at 1.
     """
-    members, tiles = _members_and_tiles(docs, forest, shingle_words)
+    search = _Search(docs, forest, shingle_words)
     list_pairs = partial(_link_pairs, forest.threshold, shingle_words)
-    copies = members.where(F.col("doc_id") != F.col("first_copy")).select("first_copy", "doc_id", F.lit(1.0))
+    tiles = search.tiles(search.seats(search.homes))
+    copies = search.members.where(F.col("doc_id") != F.col("first_copy")).select("first_copy", "doc_id", F.lit(1.0))
     return tiles.mapInArrow(list_pairs, "doc_id bigint, other_id bigint, jaccard double").union(copies)
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Keep one row, with all its columns, of each of the :func:`similarity_classes`: that with the lowest id."""
-    later = similarity_classes(docs, forest, shingle_words).where(F.col("doc_id") != F.col("class_id"))
-    return without(one_row_per_id(docs), F.col("doc_id"), later.select("doc_id"))
-
+    return without(one_row_per_id(docs), F.col("doc_id"), _later_duplicates(docs, forest, shingle_words))
 
-def _members_and_tiles(docs: DataFrame, forest: Forest, shingle_words: int) -> tuple[DataFrame, DataFrame]:
-    """Every document with its first copy; and the texts to verify, sorted into tiles."""
-    texts = identified_texts(docs)
-    schema = f"doc_id bigint, fingerprint binary, n_shingles bigint, prefixes {PREFIXES}"
-    members = with_first_copy(scratch_table(texts.mapInArrow(partial(_sketches, forest, shingle_words), schema)))
-    originals = members.where(F.col("doc_id") == F.col("first_copy"))
 
-    met = shared_subtrees(originals.select("doc_id", "prefixes"))
-    placed = scratch_table(look_up(met.drop("first_doc"), _blocks(met, originals), ["doc_id"]))
-    neighbours = placed.select("subtree", F.col("block").alias("other")).distinct()
-    seats = look_up(placed, neighbours, ["subtree"]).select(
-        "doc_id",
-        "n_copies",
-        F.least("block", "other").alias("left_block"),
-        F.greatest("block", "other").alias("right_block"),
-        (F.col("block") > F.col("other")).alias("is_right"),
-    )
-    # The number is given so that Spark does not merge partitions by their bytes, which say little about their work.
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = look_up(texts, seats.distinct(), ["doc_id"]).repartition(partitions, "left_block", "right_block")
-    return members, tiles.sortWithinPartitions("left_block", "right_block", "is_right", "doc_id")
-
-
-def _blocks(met: DataFrame, originals: DataFrame) -> DataFrame:
-    """Give a ``block`` to each document that met another. Those with the same lowest neighbour go together."""
-    homes = met.groupBy("doc_id").agg(F.min("first_doc").alias("home"))
-    fill = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
-    homes = scratch_table(homes.join(originals.select("doc_id", "n_copies", fill.alias("fill")), "doc_id"))
-    crowded = homes.groupBy("home").agg(F.ceil(F.sum("fill")).alias("n_blocks")).where(F.col("n_blocks") > 1)
-    block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.coalesce("n_blocks", F.lit(1))))
-    return look_up(homes, crowded, ["home"], "left").select("doc_id", "n_copies", block.alias("block"))
+@stores_result
+def _later_duplicates(docs: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
+    search = _Search(docs, forest, shingle_words)
+    homes, found = search.homes, []
+    if not (crowded := homes.where(F.col("n_blocks") > 1)).isEmpty():
+        found.append(search.link_summaries(_seats_at_first_block(crowded)))
+        homes = _rehomed(homes, _class_names(found[0]))
+    found.append(search.link_summaries(search.seats(homes)))
+    named = look_up(search.members, _class_names(reduce(DataFrame.union, found)), ["first_copy"], "left")
+    return named.where(F.col("doc_id") != F.coalesce("class_id", "first_copy")).select("doc_id")
+
+
+class _Search:
+    """A corpus after its pass through the forest."""
+
+    members: DataFrame
+    """Every ``doc_id`` with its ``first_copy`` and ``n_copies``."""
+    homes: DataFrame
+    """The first copies that met another, packed into blocks. Those with the same lowest neighbour share a home."""
+
+    def __init__(self, docs: DataFrame, forest: Forest, shingle_words: int):
+        self._texts, self._summarise = identified_texts(docs), partial(_link_summaries, forest.threshold, shingle_words)
+        schema = f"doc_id bigint, fingerprint binary, n_shingles bigint, prefixes {PREFIXES}"
+        sketches = scratch_table(self._texts.mapInArrow(partial(_sketches, forest, shingle_words), schema))
+        sketches = with_first_copy(sketches)
+        originals = sketches.where(F.col("doc_id") == F.col("first_copy"))
+        self.members = sketches.select("doc_id", "first_copy", "n_copies")
+        self._met = shared_subtrees(originals.select("doc_id", "prefixes"))
+
+        homes = self._met.groupBy("doc_id").agg(F.min("first_doc").alias("home"), F.lit(False).alias("is_connected"))
+        fill = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
+        self.homes = _packed(homes.join(originals.select("doc_id", "n_copies", fill.alias("fill")), "doc_id"))
+
+    def seats(self, homes: DataFrame) -> DataFrame:
+        """A document's seat in the tile of its block with each block that it meets, unless those are connected."""
+        block = F.xxhash64("home", "is_connected", "part").alias("block")
+        blocks = homes.select("doc_id", "n_copies", block, F.when(F.col("is_connected"), F.col("home")).alias("family"))
+        placed = scratch_table(look_up(self._met.drop("first_doc"), blocks, ["doc_id"]))
+        neighbours = placed.select("subtree", "block", "family").toDF("subtree", "other", "other_family").distinct()
+        # With one row per family, a document passes over all the blocks of its own at once.
+        neighbours = neighbours.groupBy("subtree", "other_family").agg(F.collect_list("other").alias("other"))
+        is_settled = F.coalesce(F.col("family") == F.col("other_family"), F.lit(False))
+        meetings = look_up(placed, neighbours, ["subtree"]).where(~is_settled).withColumn("other", F.explode("other"))
+        tile = F.least("block", "other").alias("left_block"), F.greatest("block", "other").alias("right_block")
+        is_right = (F.col("block") > F.col("other")).alias("is_right")
+        return meetings.select("doc_id", "n_copies", *tile, is_right).distinct()
+
+    def tiles(self, seats: DataFrame) -> DataFrame:
+        """The seats with their texts, sorted into tiles."""
+        # The number is given so that Spark does not merge partitions by their bytes, which say little about their work.
+        partitions = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tiles = look_up(self._texts, seats, ["doc_id"]).repartition(partitions, "left_block", "right_block")
+        return tiles.sortWithinPartitions("left_block", "right_block", "is_right", "doc_id")
+
+    def link_summaries(self, seats: DataFrame) -> DataFrame:
+        schema = "first_copy bigint, lowest bigint, n_links bigint"
+        return scratch_table(self.tiles(seats).mapInArrow(self._summarise, schema))
+
+
+def _packed(homes: DataFrame) -> DataFrame:
+    """Add the ``n_blocks`` that each home fills, and in ``part`` which of them a document goes to."""
+    homes, key = scratch_table(homes), ["home", "is_connected"]
+    crowded = homes.groupBy(*key).agg(F.ceil(F.sum("fill")).alias("n_blocks")).where(F.col("n_blocks") > 1)
+    packed = look_up(homes, crowded, key, "left").fillna(1, "n_blocks")
+    return packed.withColumn("part", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
+
+
+def _seats_at_first_block(homes: DataFrame) -> DataFrame:
+    """Seats that bring every further block of a home together with its first."""
+    part = F.col("part")
+    tiles = F.when(part == 0, F.sequence(F.lit(1), F.col("n_blocks") - 1)).otherwise(F.array(part))
+    tile = F.col("home").alias("left_block"), F.explode(tiles).alias("right_block")
+    return homes.select("doc_id", "n_copies", *tile, (part > 0).alias("is_right"))
+
+
+def _rehomed(homes: DataFrame, classes: DataFrame) -> DataFrame:
+    """Give each known class that fills more than a block a home of its own, which ``is_connected``."""
+    known = scratch_table(homes.join(classes.withColumnRenamed("first_copy", "doc_id"), "doc_id", "left"))
+    large = known.dropna(subset="class_id").groupBy("class_id").agg((F.sum("fill") > 1).alias("is_connected"))
+    marked = look_up(known.drop("is_connected"), large, ["class_id"], "left").fillna(False, "is_connected")
+    home = F.when(F.col("is_connected"), F.col("class_id")).otherwise(F.col("home"))
+    return _packed(marked.select("doc_id", "n_copies", "fill", "is_connected", home.alias("home")))
+
+
+def _class_names(summaries: DataFrame) -> DataFrame:
+    """The ``class_id`` of each ``first_copy`` that has a link."""
+    components = scratch_table(connected_components(summaries.select("first_copy", "lowest")))
+    names = components.groupBy("component").agg(F.min("node").alias("class_id"))
+    return look_up(components, names, ["component"]).select(F.col("node").alias("first_copy"), "class_id")
 
 
 def _sketches(forest: Forest, shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,8 +206,8 @@ def _link_summaries(
     for tile, a, b, _ in _verified_tiles(threshold, shingle_words, batches):
         ids, copies = tile["doc_id"].to_numpy(), tile["n_copies"].to_numpy()
         links = (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
-        summary = pa.record_batch({"node": ids, "lowest": ids[lowest_connected(a, b, len(ids))], "n_links": links})
-        yield summary.filter(links > 0)
+        lowest = ids[lowest_connected(a, b, len(ids))]
+        yield pa.record_batch({"first_copy": ids, "lowest": lowest, "n_links": links}).filter(links > 0)
 
 
 def _link_pairs(threshold: float, shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

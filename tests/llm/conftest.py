@@ -1,3 +1,4 @@
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -21,6 +22,19 @@ def sample(sample_dir):
     return read
 
 
+@pytest.fixture(scope="session")
+def by_sql(sample_dir):
+    """The rows that DuckDB gives for a statement over the sample tables."""
+
+    def run(statement):
+        with duckdb.connect() as database:
+            for table in ("documents", "benchmark"):
+                database.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
+            return database.sql(statement).fetchall()
+
+    return run
+
+
 @pytest.fixture
 def large_cluster(spark):
     """Plan as for large tables: nothing measured is small enough to broadcast, and a few rows make a key hot."""

@@ -2,6 +2,7 @@ import pytest
 
 from placeknit.llm.decontamination import drop_contaminated, find_contamination
 from placeknit.llm.queries import benchmark_leaks
+from placeknit.llm.statements import BENCHMARK_LEAKS_SQL
 from tests.llm.brute_force import contamination
 from tests.llm.corpus import DOCS, ODD_TEXTS, assert_native, edited, prose, text, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -9,10 +10,11 @@ from tests.support import assert_same_rows, rows_of
 ITEMS = "item_id bigint, text string"
 
 
-def test_the_sample_equals_brute_force_without_python(spark, sample, sample_dir):
+def test_the_sample_equals_brute_force_without_python(spark, sample, sample_dir, by_sql):
     expected = contamination(sample("documents", "doc_id", "text"), sample("benchmark", "item_id", "text"))
     assert expected
     assert_native(spark, lambda: assert_same_rows(benchmark_leaks(spark, sample_dir).collect(), expected))
+    assert_same_rows(by_sql(BENCHMARK_LEAKS_SQL), expected)
 
 
 def test_items_of_all_sizes_in_documents_of_all_sizes(frame, large_cluster):

@@ -12,15 +12,17 @@ from placeknit.llm.jaccard_join import drop_near_duplicates, similar_pairs, simi
 from placeknit.llm.lsh_forest import Forest
 from placeknit.llm.queries import near_duplicate_classes
 from placeknit.llm.shingles import intersection_sizes, shingle_sets
+from placeknit.llm.statements import NEAR_DUPLICATE_CLASSES_SQL
 from tests.llm.brute_force import jaccard_classes, jaccard_links, shingles
 from tests.llm.corpus import DOCS, ODD_TEXTS, edited, prose, text, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
 
-def test_the_sample_equals_brute_force(spark, sample, sample_dir):
+def test_the_sample_equals_brute_force(spark, sample, sample_dir, by_sql):
     expected = jaccard_classes(sample("documents", "doc_id", "text"))
     assert any(links for *_, links in expected)
     assert_same_rows(rows_of(near_duplicate_classes(spark, sample_dir)), expected)
+    assert_same_rows(by_sql(NEAR_DUPLICATE_CLASSES_SQL), expected)
 
 
 def test_hot_families_are_tiled_and_lose_no_link(frame, large_cluster, monkeypatch):
@@ -40,6 +42,17 @@ def test_hot_families_are_tiled_and_lose_no_link(frame, large_cluster, monkeypat
     assert_same_rows(rows_of(similarity_classes(frame(docs, DOCS).repartition(5))), jaccard_classes(docs))
 
 
+def test_removal_skips_the_tiles_within_a_connected_family_and_loses_no_class(frame, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 16)
+    shipped, to_tiles = [], jaccard_join._Search.tiles
+    monkeypatch.setattr(jaccard_join._Search, "tiles", lambda *args: shipped.append(args[1].count()) or to_tiles(*args))
+    edits = [1] * 590 + [3, 4, 5, 6, 9] * 3
+    docs = list(enumerate(text(edited(prose(1, 150), count, seed)) for seed, count in enumerate(edits)))
+    classes = {class_id for _, class_id, _ in jaccard_classes(docs)}
+    assert sorted(row[0] for row in rows_of(drop_near_duplicates(frame(docs, DOCS)))) == sorted(classes)
+    assert len(classes) > 3 and sum(shipped) < 6 * len(docs)
+
+
 def test_pairs_at_the_threshold_are_linked_and_copies_only_to_the_first(frame):
     words = prose(5, 104)
     docs = [(1, text(words)), (2, text(words[:84])), (3, text(words[:83])), (4, text(words)), (5, text(words))]
