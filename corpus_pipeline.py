@@ -3,8 +3,11 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from placeknit import build_session
 from placeknit.llm.decontamination import drop_contaminated
 from placeknit.llm.fragments import tokenizer_file
 from placeknit.llm.jaccard_join import drop_near_duplicates
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         for _, stage in STAGES[:-1]:
             docs = stores_result(stage)(spark, docs, sf_dir)
         return encode(spark, docs, sf_dir, output)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the token files")
+    options = parser.parse_args()
+    written = run(build_session(), options.data, options.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
