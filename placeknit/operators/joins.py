@@ -48,11 +48,11 @@ class LookupTable:
         limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.rows, size = measured_scratch_table(table)
         self._key = list(key)
-        self._is_small = size <= limit and self.rows.count() * _LEAST_ROW_BYTES <= limit
+        self.is_small = size <= limit and self.rows.count() * _LEAST_ROW_BYTES <= limit
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table. A large table has their keys read twice, so those should be cheap or stored."""
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self.rows), self._key, how)
         hot = F.broadcast(_hot_keys(rows, self._key))
         parts = F.coalesce("_parts", F.lit(1))
