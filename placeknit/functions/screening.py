@@ -24,6 +24,8 @@ _ROWS_PER_GRID = 64
 _WIDE_WINDOW = 128
 # The cost of scoring a pair in a grid, as a share of the cost of scoring it from a list.
 _GRID_COST = 0.2
+# Among fewer partners than this, looking for the promising ones takes longer than scoring them all.
+_BOUNDED_WINDOW = 1_000
 _TRIALS_PER_PLACE = 16
 
 Pairs = tuple[np.ndarray, np.ndarray]
@@ -105,9 +107,13 @@ class Screen:
 
         A text that keeps many partners even so is scored against all as a grid, which is cheaper per pair.
         """
-        bounds = self._upper_bounds(a[:, None], b)
-        floors = self._floors(a, b, owners, bounds)
-        is_close, lengths = bounds >= floors, self.texts.lengths[a]
+        if self.best and len(b) >= max(_BOUNDED_WINDOW, 2 * _TRIALS_PER_PLACE * self.best):
+            bounds = self._upper_bounds(a[:, None], b)
+            floors = self._floors(a, b, owners, bounds)
+            is_close = bounds >= floors
+        else:
+            floors, is_close = np.full((len(a), 1), self.threshold), np.ones((len(a), len(b)), bool)
+        lengths = self.texts.lengths[a]
         crowded = np.flatnonzero((is_close.mean(axis=1) > _GRID_COST) & (lengths > 0) & (lengths <= WORD_BITS))
         if len(crowded):
             gridded = np.searchsorted(self.texts.lengths[b], 4 * WORD_BITS)
@@ -118,8 +124,6 @@ class Screen:
 
     def _floors(self, a: np.ndarray, b: np.ndarray, owners: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Per text, the score below which a pair is of no use. Its most promising partners are scored to find it."""
-        if not self.best or _TRIALS_PER_PLACE * self.best >= len(b):
-            return np.full((len(a), 1), self.threshold)
         trials = np.argpartition(-bounds, _TRIALS_PER_PLACE * self.best, axis=1)[:, : _TRIALS_PER_PLACE * self.best]
         scores = self.texts.scores(a.repeat(trials.shape[1]), b[trials].ravel()).reshape(trials.shape)
         for _ in range(self.best - 1):
