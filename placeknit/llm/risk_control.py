@@ -5,14 +5,19 @@ stratum, an exact binomial test on the labelled good rows decides which candidat
 of all good rows. With Bonferroni's correction over all candidates and strata, these verdicts hold together at the
 stated confidence. So any choice among the certified candidates keeps the guarantee.
 
+The correction is weighted. Candidates that use one rule get as much of the error budget as those that use two, and
+so on. There are few simple candidates, so they need the fewest labels.
+
 Everything here is a built-in Spark expression.
 """
 
 import math
 import operator
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,11 +42,11 @@ def certified_cutoffs(holdout: DataFrame, rules: Mapping[str, Sequence[float]],
 
     ``holdout`` is a random sample of rows with ``stratum``, ``is_good`` and one column per rule. ``rules`` gives
     each rule's possible cutoffs, and a value above the chosen one rejects the row. A null cutoff rejects nothing.
-    A stratum with too few good rows to certify anything has no row. ``n_good``, ``most_good_rejected``,
+    All are null for a stratum with too few good rows to certify anything. ``n_good``, ``most_good_rejected``,
     ``n_good_rejected`` and ``n_bad_rejected`` are the evidence for each choice.
     """
     ladders = {name: [None, *sorted(map(float, cutoffs), reverse=True)] for name, cutoffs in rules.items()}
-    n_candidates = math.prod(map(len, ladders.values()))
+    by_rules_used = Counter(len(rules) - candidate.count(None) for candidate in product(*ladders.values()))
 
     # Rows that pass the same steps of every ladder fare alike under all candidates, so only their numbers go on.
     passed = [sum((F.col(name) <= cutoff).cast("int") for cutoff in ladders[name][1:]).alias(name) for name in ladders]
@@ -49,13 +54,15 @@ def certified_cutoffs(holdout: DataFrame, rules: Mapping[str, Sequence[float]],
     cells = scratch_table(holdout.groupBy("stratum", *passed).agg(*counts))
 
     strata = cells.groupBy("stratum").agg(F.sum("good").alias("n_good"))
-    level = (1 - limit.confidence) / (n_candidates * max(1, strata.count()))
-    most = most_failures(F.col("n_good"), limit.false_rejection, level)
-    strata = strata.withColumn("most_good_rejected", computed_once(most)).where(F.col("most_good_rejected") >= 0)
+    budget = (1 - limit.confidence) / (len(rules) * max(1, strata.count()))
+    levels = [budget / by_rules_used[used] for used in range(1, len(rules) + 1)]
+    # The candidate without any rule rejects nothing, and needs no test.
+    allowances = F.array(F.lit(0), *(most_failures(F.col("n_good"), limit.false_rejection, level) for level in levels))
+    strata = strata.withColumn("allowances", computed_once(allowances))
 
     steps = _steps(F.col("candidate"), {name: len(ladder) for name, ladder in ladders.items()})
     rejects = reduce(operator.or_, (step > F.col(name) for name, step in steps.items()))
-    candidates = F.explode(F.sequence(F.lit(0), F.lit(n_candidates - 1)))
+    candidates = F.explode(F.sequence(F.lit(0), F.lit(by_rules_used.total() - 1)))
     trials = cells.join(strata, "stratum").withColumn("candidate", candidates)
     outcomes = trials.groupBy(*strata.columns, "candidate").agg(
         *(F.sum(F.when(rejects, F.col(kind)).otherwise(0)).alias(f"n_{kind}_rejected") for kind in ("good", "bad"))
@@ -63,9 +70,10 @@ def certified_cutoffs(holdout: DataFrame, rules: Mapping[str, Sequence[float]],
 
     cutoffs = F.struct(*(F.lit(ladders[name])[step].alias(name) for name, step in steps.items())).alias("cutoffs")
     merit = F.struct(F.col("n_good_rejected") - F.col("n_bad_rejected"), sum(steps.values()), "candidate")
-    choice = F.min_by(F.struct("n_good_rejected", "n_bad_rejected", cutoffs), merit).alias("choice")
-    certified = outcomes.where(F.col("n_good_rejected") <= F.col("most_good_rejected"))
-    return certified.groupBy(*strata.columns).agg(choice).select(*strata.columns, "choice.*")
+    choice = F.min_by(F.struct("most_good_rejected", "n_good_rejected", "n_bad_rejected", cutoffs), merit)
+    allowed = F.col("allowances")[sum((step > 0).cast("int") for step in steps.values())]
+    certified = outcomes.withColumn("most_good_rejected", allowed).where(F.col("n_good_rejected") <= allowed)
+    return certified.groupBy("stratum", "n_good").agg(choice.alias("choice")).select("stratum", "n_good", "choice.*")
 
 
 def most_failures(trials: Column, rate: float, level: float) -> Column:

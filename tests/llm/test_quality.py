@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from placeknit.llm.quality import judge_quality, keep_quality
-from placeknit.llm.queries import quality_verdicts
+from placeknit.llm.queries import corpus_table, quality_verdicts
 from placeknit.llm.risk_control import RiskLimit, certified_cutoffs, most_failures
 from tests.llm.brute_force import base_signals
 from tests.llm.corpus import ODD_TEXTS, assert_native, prose, text, with_clashing_columns
@@ -23,6 +23,15 @@ def test_the_sample_equals_brute_force_without_python(spark, sample, sample_dir)
     assert_native(spark, lambda: assert_same_rows(quality_verdicts(spark, sample_dir)[BASE].collect(), expected))
 
 
+def test_cutoffs_from_half_the_labels_sort_the_other_half(spark, data_root):
+    docs, labels = (corpus_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
+    is_known = F.col("doc_id") % 2 == 0
+    verdicts = judge_quality(docs.where("lang = 'en'"), labels.where(is_known)).where(~F.col("base_failed"))
+    held_out = verdicts.join(labels.where(~is_known), "doc_id")
+    kept = dict(held_out.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
+    assert kept[1] > 0.99 and kept[0] < 0.05
+
+
 def test_odd_texts_without_labels_meet_only_the_base_rules(frame):
     dice, chorus = random.Random(0), prose(1, 15)
     texts = [
