@@ -47,7 +47,7 @@ def find_contamination(
     safety = math.log(2 / miss_rate)
     smallest = dict(known.rows.groupBy("width").agg(F.min("partition_needs")).collect()) or {shingle_words: 1}
     searches = (_candidates(texts, known.rows, width, needs, safety) for width, needs in smallest.items())
-    suspects = scratch_table(look_up(texts, reduce(DataFrame.union, searches).distinct(), ["doc_id"]))
+    suspects = scratch_table(reduce(DataFrame.unionByName, searches))
 
     n_shared = F.size(F.array_intersect(_shingles(_words("text"), F.col("width")), "shingles"))
     checked = known.attach(suspects).withColumn("n_shared", computed_once(n_shared))
@@ -103,20 +103,27 @@ def _shingled_items(items: DataFrame, threshold: float, shingle_words: int) -> D
 
 
 def _candidates(texts: DataFrame, items: DataFrame, width: int, least_needs: int, safety: float) -> DataFrame:
-    """``doc_id`` and ``item`` wherever the signatures of a document and an item of this shingle width meet."""
+    """``doc_id``, ``text`` and ``item`` wherever the signatures of a document and an item of this width meet.
+
+    If the index is small enough to broadcast, each text stays beside its signature, and only those of candidates
+    are ever shuffled. Otherwise the signatures are shuffled alone, and the texts are fetched afterwards.
+    """
     size, needs = F.size("shingles"), F.col("needs")
     # A signature with more values than a match may lack is sure to hold a shared one.
     item_length = F.least(size - needs + 1, F.ceil(safety * size / needs)).cast("int")
     item_values = F.explode(F.slice(_signature(F.col("words"), width), 1, item_length))
     index = items.where(F.col("width") == width).select("item", "partition_needs", item_values.alias("value"))
+    index = LookupTable(index.distinct(), ["value"])
 
     def length_for(partition_needs: Column) -> Column:
         return F.least(F.ceil(safety * F.col("partition_size") / partition_needs), F.col("partition_size")).cast("int")
 
-    signed = texts.select("doc_id", computed_once(_signature(_words("text"), width)).alias("signature"))
+    signed = texts.withColumn("signature", computed_once(_signature(_words("text"), width)))
     sized = signed.withColumn("partition_size", F.pow(2, F.ceil(F.log2(F.size("signature")))))
     values = F.posexplode_outer(F.slice("signature", 1, length_for(F.lit(least_needs)))).alias("rank", "value")
-    met = look_up(sized.select("doc_id", "partition_size", values), index.distinct(), ["value"])
+    document = texts.columns if index.is_small else ["doc_id"]
+    met = index.attach(sized.select(*document, "partition_size", values))
     partition_needs = F.col("partition_needs")
     is_searched = (F.col("partition_size") >= partition_needs) & (F.col("rank") < length_for(partition_needs))
-    return met.where(is_searched).select("doc_id", "item")
+    found = met.where(is_searched).select(*document, "item").distinct()
+    return found if index.is_small else look_up(texts, found, ["doc_id"])
