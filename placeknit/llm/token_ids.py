@@ -1,9 +1,9 @@
 """Token ids of whole texts, from a tokenizer of the ``tokenizers`` library."""
 
-import os
+import codecs
+import re
 from array import array
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,8 @@ from placeknit.llm.fragments import map_fragments, worker_memo
 
 # The bytes with which the white space beyond ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_FRAGMENTS_PER_CALL = 1_000
+# A word of Latin, Greek or Cyrillic letters, which a byte-level tokenizer does not split before merging.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
 
 
 class TextEncoder:
@@ -39,7 +40,8 @@ class TextEncoder:
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(t.lstrip or t.rstrip or t.single_word or set(t.content) & set(" \n.,") for t in added)
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+            and not any(token.content.isalpha() or set(token.content) & set(" \n.,") for token in added)
         )
         # White space is split in another way before an added token, as it is before more white space.
         self._doubtful_bytes = {*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)}
@@ -55,11 +57,15 @@ class TextEncoder:
         return ids, offsets[bounds] // ids.itemsize
 
     def _encode_each(self, fragments: list[str]) -> Iterator[bytes]:
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for some in batched(fragments, _FRAGMENTS_PER_CALL):
-            for encoding in self._tokenizer.value.encode_batch_fast(list(some), add_special_tokens=False):
-                yield array(self._id_type, encoding.ids).tobytes()
+        """Plain words go straight to the library's merging step, which takes a third of the time."""
+        tokenizer, alphabet = self._tokenizer.value, _byte_alphabet()
+        merge = tokenizer.model.tokenize
+        for fragment in fragments:
+            if self._cuts_texts and _PLAIN_WORD.fullmatch(fragment):
+                ids = [token.id for token in merge(codecs.charmap_decode(fragment.encode(), "strict", alphabet)[0])]
+            else:
+                ids = tokenizer.encode(fragment, add_special_tokens=False).ids
+            yield array(self._id_type, ids).tobytes()
 
     def _may_cut(self, data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
         """Before the space or line break ahead of a word, after that line break, and between a letter and . or ,"""
@@ -77,3 +83,10 @@ class TextEncoder:
             cuts[:-1] = ends_line | word_follows & (byte == ord(" "))
             cuts[1:] |= ends_line | is_letter & ((following == ord(".")) | (following == ord(",")))
         return cuts
+
+
+def _byte_alphabet() -> str:
+    """The character that stands for each byte in a byte-level vocabulary: itself, or the next from U+0100 on."""
+    characters = sorted(ByteLevel.alphabet())
+    substitutes = (character for character in characters if ord(character) > 255)
+    return "".join(chr(byte) if chr(byte) in characters else next(substitutes) for byte in range(256))

@@ -51,7 +51,7 @@ def test_without_an_order_rows_stay_as_they_come(spark, frame, tmp_path, docs):
 def test_cutting_texts_and_a_full_memo_change_no_id(spark, monkeypatch, model):
     monkeypatch.setattr(fragments, "MEMO_FRAGMENTS", 500)
     dice = random.Random(0)
-    atoms = [*"   \n\n\t\r.,'asZ1é<!\x1c\x85\xa0  　日", "'ll", "the", "<|endoftext|>"]
+    atoms = [*"   \n\n\t\r.,'asZ1é×÷ɏώҁ҂<!\x1c\x85\xa0  　日", "'ll", "the", "<|endoftext|>"]
     encoder = TextEncoder(spark, tokenizer_file(model))
     for _ in range(3):
         texts = ["".join(dice.choices(atoms, k=dice.randrange(14))) for _ in range(3_000)]
