@@ -5,8 +5,11 @@ documents that met there are packed into blocks of bounded size. Two blocks that
 which one task verifies exactly. So a text is shipped once and not once per partner, each pair belongs to one
 tile, and a large family of near copies spreads over many tasks without its pairs becoming rows.
 
-Counting the links of such a family still takes time in proportion to their number. Removing duplicates needs only
-the classes, so it first connects each large family at linear cost, and then leaves out the tiles within it.
+A long passage that many documents share also fills subtrees, without making them similar. So the documents below
+crowded roots stay only if enough of their shingles occur in any of the others.
+
+Counting the links of a family of near copies takes time in proportion to their number. Removing duplicates needs
+only the classes, so it first connects each large family at linear cost, and then leaves out the tiles within it.
 """
 
 import hashlib
@@ -25,7 +28,7 @@ from placeknit.llm.documents import identified_texts, one_row_per_id, with_first
 from placeknit.llm.lsh_forest import PREFIXES, Forest, shared_subtrees
 from placeknit.llm.shingles import intersection_sizes, shingle_sets
 from placeknit.operators.graph import connected_components
-from placeknit.operators.joins import look_up
+from placeknit.operators.joins import look_up, with_key_totals
 from placeknit.operators.lineage import scratch_table, stores_result
 
 SHINGLE_WORDS = 5
@@ -94,13 +97,13 @@ class _Search:
     """The first copies that met another, packed into blocks. Those with the same lowest neighbour share a home."""
 
     def __init__(self, docs: DataFrame, forest: Forest, shingle_words: int):
-        self._texts, self._summarise = identified_texts(docs), partial(_link_summaries, forest.threshold, shingle_words)
+        self._texts, self._threshold, self._shingle_words = identified_texts(docs), forest.threshold, shingle_words
         schema = f"doc_id bigint, fingerprint binary, n_shingles bigint, prefixes {PREFIXES}"
         sketches = scratch_table(self._texts.mapInArrow(partial(_sketches, forest, shingle_words), schema))
         sketches = with_first_copy(sketches)
         originals = sketches.where(F.col("doc_id") == F.col("first_copy"))
         self.members = sketches.select("doc_id", "first_copy", "n_copies")
-        self._met = shared_subtrees(originals.select("doc_id", "prefixes"))
+        self._met = self._thinned(shared_subtrees(originals.select("doc_id", "prefixes")))
 
         homes = self._met.groupBy("doc_id").agg(F.min("first_doc").alias("home"), F.lit(False).alias("is_connected"))
         fill = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
@@ -110,15 +113,16 @@ class _Search:
         """A document's seat in the tile of its block with each block that it meets, unless those are connected."""
         block = F.xxhash64("home", "is_connected", "part").alias("block")
         blocks = homes.select("doc_id", "n_copies", block, F.when(F.col("is_connected"), F.col("home")).alias("family"))
-        placed = scratch_table(look_up(self._met.drop("first_doc"), blocks, ["doc_id"]))
-        neighbours = placed.select("subtree", "block", "family").toDF("subtree", "other", "other_family").distinct()
+        placed = scratch_table(look_up(self._met.select("doc_id", "subtree"), blocks, ["doc_id"]))
         # With one row per family, a document passes over all the blocks of its own at once.
-        neighbours = neighbours.groupBy("subtree", "other_family").agg(F.collect_list("other").alias("other"))
+        neighbours = placed.groupBy("subtree", F.col("family").alias("other_family"))
+        neighbours = neighbours.agg(F.sort_array(F.collect_set("block")).alias("others"))
         is_settled = F.coalesce(F.col("family") == F.col("other_family"), F.lit(False))
-        meetings = look_up(placed, neighbours, ["subtree"]).where(~is_settled).withColumn("other", F.explode("other"))
+        meetings = look_up(placed, neighbours, ["subtree"]).where(~is_settled).groupBy("doc_id", "n_copies", "block")
+        meetings = meetings.agg(F.explode(F.array_distinct(F.flatten(F.collect_set("others")))).alias("other"))
         tile = F.least("block", "other").alias("left_block"), F.greatest("block", "other").alias("right_block")
         is_right = (F.col("block") > F.col("other")).alias("is_right")
-        return meetings.select("doc_id", "n_copies", *tile, is_right).distinct()
+        return meetings.select("doc_id", "n_copies", *tile, is_right)
 
     def tiles(self, seats: DataFrame) -> DataFrame:
         """The seats with their texts, sorted into tiles."""
@@ -128,8 +132,21 @@ class _Search:
         return tiles.sortWithinPartitions("left_block", "right_block", "is_right", "doc_id")
 
     def link_summaries(self, seats: DataFrame) -> DataFrame:
-        schema = "first_copy bigint, lowest bigint, n_links bigint"
-        return scratch_table(self.tiles(seats).mapInArrow(self._summarise, schema))
+        summarise = partial(_link_summaries, self._threshold, self._shingle_words)
+        return scratch_table(self.tiles(seats).mapInArrow(summarise, "first_copy long, lowest long, n_links long"))
+
+    def _thinned(self, met: DataFrame) -> DataFrame:
+        """Take from the crowded roots each document with too many shingles that no other document there has."""
+        is_crowded = F.col("root_docs") > BLOCK_DOCUMENTS
+        if met.where(is_crowded).isEmpty():
+            return met
+        texts = look_up(self._texts, met.where(is_crowded).select("doc_id").distinct(), ["doc_id"])
+        sets = texts.mapInArrow(partial(_with_shingles, self._shingle_words), "doc_id bigint, shingles array<bigint>")
+        shingles = scratch_table(sets).select("doc_id", F.explode("shingles").alias("shingle"))
+        held = with_key_totals(shingles, "shingle", {"holders": F.count("*")})
+        shares = held.groupBy("doc_id").agg((F.count_if(F.col("holders") > 1) / F.count("*")).alias("shared"))
+        loners = shares.where(F.col("shared") < self._threshold)
+        return look_up(met, loners, ["doc_id"], "left").where(~is_crowded | F.col("shared").isNull())
 
 
 def _packed(homes: DataFrame) -> DataFrame:
@@ -178,16 +195,17 @@ def _sketches(forest: Forest, shingle_words: int, batches: Iterator[pa.RecordBat
         )
 
 
+def _with_shingles(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        shingles, bounds = shingle_sets(batch["text"], shingle_words)
+        yield batch.drop_columns("text").append_column("shingles", list_array(bounds, shingles.view(np.int64)))
+
+
 def _verified_tiles(
     threshold: float, shingle_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
     """Each tile that has links, with the two row numbers and the similarity of every link."""
-
-    def with_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
-        shingles, bounds = shingle_sets(batch["text"], shingle_words)
-        return batch.drop_columns("text").append_column("shingles", list_array(bounds, shingles))
-
-    for tile in whole_groups(map(with_shingles, text_slices(batches)), "left_block", "right_block"):
+    for tile in whole_groups(_with_shingles(shingle_words, batches), "left_block", "right_block"):
         n_left = tile["is_right"].false_count
         # A tile without right rows holds one block, to be compared with itself.
         first_right = n_left % tile.num_rows

@@ -92,9 +92,9 @@ class Forest:
 def shared_subtrees(sets: DataFrame) -> DataFrame:
     """The candidates among rows of ``doc_id`` and ``prefixes``, as groups and not as pairs.
 
-    Returns ``doc_id``, ``subtree`` and that subtree's ``first_doc`` for every document that lies below a
-    searched prefix together with another. The prefixes are counted before they are sorted, so the documents
-    of a crowded root never meet in one task.
+    Returns ``doc_id``, ``subtree``, its ``first_doc`` and the number of ``root_docs`` around it, for every document
+    that lies below a searched prefix together with another. The prefixes are counted before they are sorted, so
+    the documents of a crowded root never meet in one task.
     """
     entries = sets.select("doc_id", F.inline("prefixes"))
     shared_roots = entries.groupBy("root").count().where(F.col("count") > 1).select("root")
@@ -109,6 +109,7 @@ def shared_subtrees(sets: DataFrame) -> DataFrame:
         *prefix,
         F.xxhash64("root", "top").alias("subtree"),
         F.min("first_doc").over(subtree).alias("first_doc"),
+        F.sum("n_docs").over(Window.partitionBy("root")).alias("root_docs"),
         F.sum("n_docs").over(subtree).alias("n_docs"),
     )
-    return look_up(entries, subtrees.where(F.col("n_docs") > 1), prefix).select("doc_id", "subtree", "first_doc")
+    return look_up(entries, subtrees.where(F.col("n_docs") > 1).drop("n_docs"), prefix).drop(*prefix)

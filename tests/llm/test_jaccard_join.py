@@ -42,10 +42,23 @@ def test_hot_families_are_tiled_and_lose_no_link(frame, large_cluster, monkeypat
     assert_same_rows(rows_of(similarity_classes(frame(docs, DOCS).repartition(5))), jaccard_classes(docs))
 
 
-def test_removal_skips_the_tiles_within_a_connected_family_and_loses_no_class(frame, monkeypatch):
+@pytest.fixture
+def shipped(monkeypatch):
+    """With small blocks, the number of texts that each verification sends to its tiles."""
+    counts, to_tiles = [], jaccard_join._Search.tiles
     monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 16)
-    shipped, to_tiles = [], jaccard_join._Search.tiles
-    monkeypatch.setattr(jaccard_join._Search, "tiles", lambda *args: shipped.append(args[1].count()) or to_tiles(*args))
+    monkeypatch.setattr(jaccard_join._Search, "tiles", lambda *args: counts.append(args[1].count()) or to_tiles(*args))
+    return counts
+
+
+def test_a_passage_in_all_documents_makes_few_of_them_candidates(frame, shipped):
+    bodies = [prose(0, 100) + prose(seed, 40) for seed in range(1, 600)]
+    docs = list(enumerate(map(text, [*bodies, *(edited(body, 1, 0) for body in bodies[:5])])))
+    assert_same_rows(rows_of(similar_pairs(frame(docs, DOCS))), jaccard_links(docs))
+    assert 10 <= sum(shipped) < len(docs)
+
+
+def test_removal_skips_the_tiles_within_a_connected_family_and_loses_no_class(frame, shipped):
     edits = [1] * 590 + [3, 4, 5, 6, 9] * 3
     docs = list(enumerate(text(edited(prose(1, 150), count, seed)) for seed, count in enumerate(edits)))
     classes = {class_id for _, class_id, _ in jaccard_classes(docs)}
