@@ -7,6 +7,7 @@ from placeknit.functions.similarity import indel_score
 from placeknit.functions.text import first_word, non_empty
 from placeknit.operators.cascade import link
 from placeknit.operators.cleaning import MATCH_FIELDS
+from placeknit.operators.joins import look_up
 from placeknit.operators.lineage import checkpoint
 from placeknit.operators.totals import both_sides, rows_per_side, total, with_groups
 
@@ -22,9 +23,8 @@ def verdicts(reviews: DataFrame) -> DataFrame:
 
 def with_both_rows(pairs: DataFrame, incoming: DataFrame, master: DataFrame) -> DataFrame:
     """The pairs whose two rows exist, with those rows as the structs ``incoming`` and ``master``."""
-    return pairs.join(incoming.select("row_id", F.struct("*").alias("incoming")), "row_id").join(
-        master.select("master_row", F.struct("*").alias("master")), "master_row"
-    )
+    with_master = look_up(pairs, master.select("master_row", F.struct("*").alias("master")), ["master_row"])
+    return with_master.join(incoming.select("row_id", F.struct("*").alias("incoming")), "row_id")
 
 
 def field_score(name: str) -> Column:

@@ -45,8 +45,8 @@ _DIALECT = {
 }
 
 _FIELD = rf'(?:"{QUOTED_TEXT}"|(?!")[^,\r\n]*+)'
-# The header, with any blank lines before it, is looked for in so many lines.
-_HEADER_LINES = 100
+# The header, with any blank lines before it, is looked for in so many lines of up to so many characters.
+_HEADER_LINES, _HEADER_CHARS = 100, 2**20
 
 
 def is_well_formed(record: Column) -> Column:
@@ -71,14 +71,16 @@ def null_if_missing(text: Column) -> Column:
 class CsvFiles:
     """A file, or a folder of files with equal headers. Lines may end with LF or CRLF, mixed in any way.
 
-    Large files are read by many tasks, even if their values hold line breaks. Those stay exactly as they are.
+    If the header ends with a bare CR, all lines must. Large files are read by many tasks, even if their values
+    hold line breaks. Those stay exactly as they are.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path, self._lines = path, text_lines(spark, path)
-        first = self._lines.where(F.col("start") == 0).take(_HEADER_LINES)
-        records = csv.reader(f"{row.line}\n" for row in first)
-        self._header = next((fields for fields in records if ",".join(fields).strip()), [])
+        self._path = path
+        try:
+            self._read_header(spark, "\n")
+        except csv.Error:
+            self._read_header(spark, "\r")
         uses = Counter(name.lower() for name in self._header)
         self.columns = [
             name if name and uses[name.lower()] == 1 else f"{name or '_c'}{place}"
@@ -99,11 +101,17 @@ class CsvFiles:
         if has_pieces:
             pieces = F.sort_array(F.collect_list(F.struct("piece", "line"))).alias("pieces")
             long_records = stored.where(is_piece).groupBy("record").agg(pieces)
-            table = table.union(scratch_table(self._parsed(long_records, F.array_join("pieces.line", "\n"))))
+            table = table.union(scratch_table(self._parsed(long_records, F.array_join("pieces.line", self._line_end))))
         values = (F.col(f"value{place}").alias(name) for place, name in enumerate(self.columns))
         number = [F.col("record").alias(position)] if position else []
         return table.where(F.col("record") > 0).select(*values, *number)
 
+    def _read_header(self, spark: SparkSession, line_end: str) -> None:
+        self._line_end, self._lines = line_end, text_lines(spark, self._path, line_end)
+        first = self._lines.where(F.col("start") == 0).select(F.substring("line", 1, _HEADER_CHARS))
+        records = csv.reader(line + line_end for (line,) in first.take(_HEADER_LINES))
+        self._header = next((fields for fields in records if ",".join(fields).strip()), [])
+
     def _parsed(self, records: DataFrame, text: Column, *keep: str | Column) -> DataFrame:
         def lenient_unquote(field: Column) -> Column:
             inner, rest = (F.regexp_extract(field, f'(?s)"({QUOTED_TEXT})"(.*)', group) for group in (1, 2))

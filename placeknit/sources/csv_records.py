@@ -23,9 +23,9 @@ LENIENT_FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,]*+'
 _ENDS_IN_QUOTES = rf'\A(?:{LENIENT_FIELD},)*+"{QUOTED_TEXT}\z'
 
 
-def text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` up to its line feed, with its ``file`` and the ``start`` of its split."""
-    lines = spark.read.text(path, lineSep="\n")
+def text_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
+    """Each ``line`` up to the character ``line_end``, with its ``file`` and the ``start`` of its split."""
+    lines = spark.read.text(path, lineSep=line_end)
     return lines.select("value", "_metadata.file_path", "_metadata.file_block_start").toDF("line", "file", "start")
 
 

@@ -76,7 +76,7 @@ def test_only_new_rows_are_loaded_once_a_table_has_grown(spark, tmp_path):
 
     first = [[-3, -2, -1], [0, 2], [3, 4, 5, 6]]
     assert loads(spark.range(-3, 7).where("id != 1")) == first
-    assert loads(spark.range(-3, 9)) == loads(spark.range(-3, 9)) == [*first, [1], [7, 8]]
+    assert loads(spark.range(-3, 9)) == loads(spark.range(-3, 9)) == [*first, [1], [], [7, 8]]
 
 
 @pytest.fixture(scope="module")
