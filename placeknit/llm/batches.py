@@ -45,6 +45,11 @@ def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def binary_array(bounds: np.ndarray, data: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of ``data`` from ``bounds[k]`` up to ``bounds[k + 1]``, without a copy."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
 def list_array(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """The lists ``values[bounds[k]:bounds[k + 1]]``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -2,6 +2,9 @@
 
 Texts are cut where no token can reach across, which is mostly between words. Nearly all of the fragments
 have been seen before, so a worker remembers their results. That saves time and changes no result.
+
+The memo is a table of fixed size. A fragment's hash picks its slot, which holds the fragment itself and its result
+until another fragment needs it.
 """
 
 import os
@@ -9,14 +12,18 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-# A memo starts afresh when it has so many fragments, and holds none that is longer: under 200 MB in all.
-MEMO_FRAGMENTS = 1_300_000
-MEMO_FRAGMENT_BYTES = 30
+from placeknit.llm.batches import binary_array, joined_bytes
+from placeknit.llm.words import scrambled
+
+# With two cells to a slot, that is 72 MB. A fragment or a result that does not fit its cell is not remembered.
+MEMO_SLOTS = 1_500_000
+_CELL_BYTES = 24
 # Text to take at once. More of it means fewer look-ups in the memo, and more memory.
-SLICE_BYTES = 2**22
+SLICE_BYTES = 2**21
 
 
 def tokenizer_file(name: str) -> str:
@@ -25,19 +32,18 @@ def tokenizer_file(name: str) -> str:
 
 
 def worker_memo(spark: SparkSession) -> Broadcast:
-    """An empty dictionary, of which each Python worker keeps a copy of its own from one task to the next."""
-    return spark.sparkContext.broadcast({})
+    """An empty list to hold the memo. Each Python worker keeps a copy of its own from one task to the next."""
+    return spark.sparkContext.broadcast([])
 
 
 def map_fragments(
     data: np.ndarray,
     text_starts: np.ndarray,
     may_cut: np.ndarray,
-    compute: Callable[[list[str]], Iterable],
-    memo: dict,
-    kind: pa.DataType,
-) -> tuple[pa.Array, np.ndarray]:
-    """The result of ``compute`` for every fragment of the texts, and the bounds of each text's fragments.
+    compute: Callable[[list[str]], Iterable[bytes]],
+    memo: list[np.ndarray],
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that ``compute`` gives for every fragment of the texts, in a row, and each text's bounds in them.
 
     ``data`` and ``text_starts`` are the texts as :func:`joined_bytes`. ``may_cut`` marks the bytes that begin a
     fragment, beside the first of each text.
@@ -45,16 +51,42 @@ def map_fragments(
     begins = np.append(may_cut, True)
     begins[text_starts] = True
     cuts = np.flatnonzero(begins)
-    fragments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    encoded = fragments.dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-
-    results = list(map(memo.get, distinct))
-    unseen = [place for place, result in enumerate(results) if result is None]
-    if len(memo) + len(unseen) > MEMO_FRAGMENTS:
-        memo.clear()
-    for place, result in zip(unseen, compute([distinct[place].decode() for place in unseen]), strict=True):
-        results[place] = result
-        if len(distinct[place]) <= MEMO_FRAGMENT_BYTES:
-            memo[distinct[place]] = result
-    return pa.array(results, kind).take(encoded.indices), np.searchsorted(cuts, text_starts)
+    encoded = binary_array(cuts, data).dictionary_encode()
+    results, offsets = joined_bytes(_results(encoded.dictionary, compute, memo).take(encoded.indices))
+    return results, offsets[np.searchsorted(cuts, text_starts)]
+
+
+def _results(fragments: pa.Array, compute: Callable[[list[str]], Iterable[bytes]], memo: list[np.ndarray]) -> pa.Array:
+    if not memo:
+        memo.append(np.zeros((MEMO_SLOTS, 2, _CELL_BYTES // 8), np.uint64))
+    keys, hashes = _to_cells(fragments), np.zeros(len(fragments), np.uint64)
+    for column in keys.T:
+        hashes = scrambled(hashes + column)
+    slots = (hashes % len(memo[0])).astype(np.intp)
+    held, fits = memo[0].take(slots, axis=0), keys[:, -1] != 0
+    is_known = fits & (held[:, 0] == keys).all(axis=1)
+
+    unseen = np.flatnonzero(~is_known)
+    computed = pa.array(compute(fragments.take(unseen).cast(pa.string()).to_numpy(False).tolist()), pa.large_binary())
+    entries = np.stack([keys[unseen], _to_cells(computed)], axis=1)
+    kept = entries[:, :, -1].all(axis=1)
+    used, first = np.unique(slots[unseen[kept]], return_index=True)
+    memo[0][used] = entries[kept][first]
+
+    places = np.where(is_known, len(unseen) + np.cumsum(is_known), np.cumsum(~is_known)) - 1
+    return pa.concat_arrays([computed, _from_cells(held[is_known, 1])]).take(places)
+
+
+def _to_cells(values: pa.Array) -> np.ndarray:
+    """Each value as a row of integers whose last byte is its length. One that is too long is all zeros."""
+    fits = pc.less(pc.binary_length(values), _CELL_BYTES)
+    data, offsets = joined_bytes(pc.if_else(fits, values, b""))
+    cells, lengths = np.zeros((len(values), _CELL_BYTES), np.uint8), np.diff(offsets).astype(np.uint8)
+    cells[np.arange(_CELL_BYTES, dtype=np.uint8) < lengths[:, None]], cells[:, -1] = data, lengths
+    return cells.view(np.uint64)
+
+
+def _from_cells(cells: np.ndarray) -> pa.Array:
+    cells = cells.view(np.uint8)
+    data = cells[np.arange(_CELL_BYTES, dtype=np.uint8) < cells[:, -1:]]
+    return binary_array(np.append(0, np.cumsum(cells[:, -1], dtype=np.int64)), data)

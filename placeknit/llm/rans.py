@@ -30,7 +30,8 @@ _CHECKPOINT = np.dtype([("place", "<u4"), ("crc", "<u4"), ("states", "<u8", LANE
 
 def frequency_table(ids: np.ndarray) -> bytes:
     """The counts of all ``ids``, scaled to a fixed total with at least 1 for each that occurs, and deflated."""
-    counts = np.bincount(ids)
+    size = int(ids.max()) + 1
+    counts = sum(np.bincount(some, minlength=size) for some in np.array_split(ids, 1 + len(ids) // (8 * BLOCK_IDS)))
     spare = _TOTAL - np.count_nonzero(counts)
     if spare < 0:
         raise ValueError(f"one table holds at most {_TOTAL} different ids")
@@ -44,7 +45,7 @@ def encode(table: bytes, ids: np.ndarray) -> list[bytes]:
     frequencies, starts = _read_table(table)
     # The last block is filled up with a symbol of probability 1, which leaves a state as it is.
     blocks, steps = -(-len(ids) // BLOCK_IDS), -(-min(len(ids), BLOCK_IDS) // LANES)
-    symbols = np.full((blocks, steps, LANES), len(frequencies), ID)
+    symbols = np.full((blocks, steps, LANES), len(frequencies), np.min_scalar_type(len(frequencies)))
     symbols.reshape(-1)[: len(ids)] = ids
     frequencies, starts = np.append(frequencies, np.uint64(_TOTAL)), np.append(starts, np.uint64(0))
 
@@ -108,7 +109,7 @@ def _pack_block(ids: np.ndarray, checkpoints: np.ndarray, words: np.ndarray, is_
     starts = range(0, len(ids), STRETCH_IDS)
     checkpoints = checkpoints[: len(starts)]
     checkpoints["place"] = [np.count_nonzero(is_written[: start // LANES]) for start in starts]
-    checkpoints["crc"] = [zlib.crc32(ids[start : start + STRETCH_IDS]) for start in starts]
+    checkpoints["crc"] = [zlib.crc32(ids[start : start + STRETCH_IDS].astype(ID)) for start in starts]
     body = struct.pack("<I", len(ids)) + checkpoints.tobytes() + words[is_written].tobytes()
     return struct.pack("<I", zlib.crc32(body)) + body
 

@@ -1,5 +1,6 @@
 """Exact token counts under a byte-pair encoding, without ever making the token ids."""
 
+import struct
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from heapq import heapify, heappop, heappush
@@ -60,13 +61,16 @@ def count_pieces(ranks: Mapping[str, int], text: str) -> int:
 
 
 def _count_batches(ranks: Broadcast, memo: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    never_merged, count_each = _never_merged(ranks.value), partial(map, partial(count_pieces, ranks.value))
+    def count_each(fragments: list[str]) -> Iterator[bytes]:
+        return (struct.pack("=I", count_pieces(own_ranks, fragment)) for fragment in fragments)
+
+    own_ranks, never_merged = ranks.value, _never_merged(ranks.value)
     for batch in text_slices(batches, SLICE_BYTES):
         data, starts = joined_bytes(batch["text"])
         may_cut = never_merged[np.roll(data, 1).astype(np.uint16) << 8 | data]
-        counts, bounds = map_fragments(data, starts, may_cut, count_each, memo.value, pa.int64())
-        totals = np.append(0, np.cumsum(counts.to_numpy()))
-        yield batch.select(["doc_id", "n_bytes"]).append_column("n_tokens", pa.array(np.diff(totals[bounds])))
+        counts, bounds = map_fragments(data, starts, may_cut, count_each, memo.value)
+        totals = np.append(0, np.cumsum(counts.view(np.uint32), dtype=np.int64))[bounds // 4]
+        yield batch.select(["doc_id", "n_bytes"]).append_column("n_tokens", pa.array(np.diff(totals)))
 
 
 def _never_merged(pieces: Iterable[str]) -> np.ndarray:

@@ -8,6 +8,7 @@ part starts. With a table per frame, the corpus is tokenized once and its raw id
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placeknit.llm import rans
-from placeknit.llm.batches import list_array, text_slices
+from placeknit.llm.batches import binary_array, list_array, text_slices
 from placeknit.llm.documents import whole_text
 from placeknit.llm.fragments import SLICE_BYTES
 from placeknit.llm.token_ids import TextEncoder
@@ -95,7 +96,8 @@ def _encode_frames(encoder: TextEncoder, end_id: int, batches: Iterator[pa.Recor
     pending, offset, position = [], 0, 0
     for batch in text_slices(batches, SLICE_BYTES):
         ids, bounds = encoder.encode(batch["text"])
-        pending.append((batch["doc_id"], np.diff(bounds) + 1, np.insert(ids.astype(rans.ID), bounds[1:], end_id)))
+        ids = ids.astype(np.promote_types(ids.dtype, np.min_scalar_type(end_id)), copy=False)
+        pending.append((batch["doc_id"].to_pylist(), np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id)))
         position += len(ids) + batch.num_rows
         if position - offset >= FRAME_IDS:
             yield _frame(offset, *zip(*pending))
@@ -105,9 +107,9 @@ def _encode_frames(encoder: TextEncoder, end_id: int, batches: Iterator[pa.Recor
 
 
 def _frame(
-    offset: int, doc_ids: Sequence[pa.Array], lengths: Sequence[np.ndarray], ids: Sequence[np.ndarray]
+    offset: int, doc_ids: Sequence[list], lengths: Sequence[np.ndarray], ids: Sequence[np.ndarray]
 ) -> pa.RecordBatch:
-    doc_ids, lengths, ids = pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(ids)
+    doc_ids, lengths, ids = pa.array(chain(*doc_ids), pa.int64()), np.concatenate(lengths), np.concatenate(ids)
     table, whole = rans.frequency_table(ids), np.array([0, len(lengths)])
     return pa.record_batch(
         {
@@ -128,11 +130,10 @@ def _decode_frames(start: int, stop: int, batches: Iterator[pa.RecordBatch]) ->
         if first < last:
             ids = rans.decode(frame["frequencies"].as_py(), frame["blocks"].as_py(), bounds[first], bounds[last])
             places = (bounds[first : last + 1] - bounds[first]) * rans.ID.itemsize
-            buffers = [None, pa.py_buffer(places), pa.py_buffer(ids)]
             yield pa.record_batch(
                 {
                     "doc_id": frame["doc_ids"].values[first:last],
                     "start": offset + bounds[first:last],
-                    "ids": pa.Array.from_buffers(pa.large_binary(), last - first, buffers).cast(pa.binary()),
+                    "ids": binary_array(places, ids).cast(pa.binary()),
                 }
             )

@@ -49,12 +49,9 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text in it."""
         data, starts = joined_bytes(texts)
-        packed, bounds = map_fragments(
-            data, starts, self._may_cut(data, starts), self._encode_each, self._memo.value, pa.large_binary()
-        )
-        ids, offsets = joined_bytes(packed)
-        ids = ids.view(self._id_type)
-        return ids, offsets[bounds] // ids.itemsize
+        packed, bounds = map_fragments(data, starts, self._may_cut(data, starts), self._encode_each, self._memo.value)
+        ids = packed.view(self._id_type)
+        return ids, bounds // ids.itemsize
 
     def _encode_each(self, fragments: list[str]) -> Iterator[bytes]:
         """Plain words go straight to the library's merging step, which takes a third of the time."""

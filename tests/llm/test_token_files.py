@@ -49,7 +49,7 @@ def test_without_an_order_rows_stay_as_they_come(spark, frame, tmp_path, docs):
 
 @pytest.mark.parametrize("model", [ENCODING_MODEL, "word_bpe_49k.json"])
 def test_cutting_texts_and_a_full_memo_change_no_id(spark, monkeypatch, model):
-    monkeypatch.setattr(fragments, "MEMO_FRAGMENTS", 500)
+    monkeypatch.setattr(fragments, "MEMO_SLOTS", 500)
     dice = random.Random(0)
     atoms = [*"   \n\n\t\r.,'asZ1é×÷ɏώҁ҂<!\x1c\x85\xa0  　日", "'ll", "the", "<|endoftext|>"]
     encoder = TextEncoder(spark, tokenizer_file(model))
