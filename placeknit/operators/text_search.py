@@ -35,8 +35,8 @@ _SAMPLE_TEXTS = 50_000
 _CLOSE_SCORE, _CLOSE_SHARE = 93, 0.1
 _MAX_BANDS = 64
 
-# Texts that barely score 85 share about 55% of their trigrams. They meet in 19 of 20 cases with these.
-BANDS, BAND_SIZE = 32, 4
+# Texts that barely score 85 share about 55% of their trigrams, and short ones 40%. With these, 99% and 88% meet.
+BANDS, BAND_SIZE = 32, 3
 
 
 @dataclass(frozen=True)
