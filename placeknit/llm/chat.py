@@ -15,7 +15,7 @@ from placeknit.llm.chat_template import CHATML, ChatTemplate
 from placeknit.llm.documents import whole_text
 from placeknit.operators.joins import LookupTable, look_up
 from placeknit.operators.lineage import scratch_table
-from placeknit.operators.ranking import with_position
+from placeknit.operators.ranking import with_rank
 
 PART_TURNS = 1_000
 
@@ -38,8 +38,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML, part
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``: ``conv_id``, ``part``, ``segments`` and the verdict.
 
     Each segment has a ``text`` and a ``loss`` flag. A conversation is one row, part 0, unless it has more than
-    ``part_turns`` turns; then its parts are made by many tasks. ``final_state`` is where the template's state machine
-    ends after the whole conversation, and ``is_valid`` whether it may end there. Invalid conversations are
+    ``part_turns`` turns; then its ``n_parts`` are made by many tasks. ``final_state`` is where the template's state
+    machine ends after the whole conversation, and ``is_valid`` whether it may end there. Invalid conversations are
     formatted all the same, so the caller decides about them.
 
     Turns go by ``turn`` with nulls last, then by role and text. Repeated rows are repeated turns. A null role or
@@ -51,13 +51,14 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML, part
     long = LookupTable(rows.groupBy("key").count().where(F.col("count") > part_turns).select("key"), ["key"])
 
     parts = _gathered(long.attach(rows, "left_anti").withColumn("part", F.lit(0).cast("long")))
-    parts = parts.withColumn("final_state", _state_after(template, template.start_state))
+    parts = parts.withColumns({"n_parts": F.lit(1), "final_state": _state_after(template, template.start_state)})
     if not long.rows.isEmpty():
         parts = parts.unionByName(_long_parts(long.attach(rows, "left_semi"), template, part_turns))
     segments = F.flatten(F.transform("turns", lambda turn: template.segments(turn["role"], turn["text"])))
     return parts.select(
         F.col("key")[0].alias("conv_id"),
         "part",
+        "n_parts",
         segments.alias("segments"),
         F.col("final_state").isin(*template.final_states).alias("is_valid"),
         "final_state",
@@ -71,15 +72,14 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = CHATML) -
     segments. ``loss_chars`` and ``loss_sha256`` are of the unescaped text under the loss flags. A digest cannot be
     split, so the parts of a conversation stream through one task, which holds a few of them at a time.
     """
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    texts = ordered.select(
-        "conv_id",
-        "is_valid",
-        "final_state",
-        F.concat_ws("", "segments.text").alias("text"),
-        F.concat_ws("", F.filter("segments", lambda segment: segment["loss"])["text"]).alias("trained"),
-    )
-    return texts.mapInArrow(partial(_audit, template), from_arrow_schema(_DIGEST))
+    joined = {
+        "text": F.concat_ws("", "segments.text"),
+        "trained": F.concat_ws("", F.filter("segments", lambda segment: segment["loss"])["text"]),
+    }
+    texts, is_whole = formatted.withColumns(joined).drop("segments"), F.col("n_parts") == 1
+    in_parts = texts.where(~is_whole).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    audit, schema = partial(_audit, template), from_arrow_schema(_DIGEST)
+    return texts.where(is_whole).mapInArrow(audit, schema).union(in_parts.mapInArrow(audit, schema))
 
 
 def _gathered(rows: DataFrame) -> DataFrame:
@@ -92,10 +92,8 @@ def _state_after(template: ChatTemplate, state: str) -> Column:
 
 def _long_parts(rows: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
     """Number the turns by a distributed sort. Each part is run from every state, and these effects are composed."""
-    numbered = with_position(rows, ["key", "turn", F.spark_partition_id()], "position")
-    firsts = numbered.groupBy("key").agg(F.min("position").alias("first"))
-    part = F.floor((F.col("position") - F.col("first")) / part_turns)
-    parts = scratch_table(_gathered(look_up(numbered, firsts, ["key"]).withColumn("part", part)))
+    numbered = with_rank(rows, "key", ["turn", F.spark_partition_id()])
+    parts = scratch_table(_gathered(numbered.withColumn("part", F.floor(F.col("rank") / part_turns))))
 
     states = list(template.transitions)
     effect = F.struct("part", F.array(*(_state_after(template, state) for state in states)).alias("targets"))
@@ -104,7 +102,8 @@ def _long_parts(rows: DataFrame, template: ChatTemplate, part_turns: int) -> Dat
         return F.coalesce(F.try_element_at(F.map_from_arrays(F.lit(states), step["targets"]), state), state)
 
     final_state = F.aggregate(F.sort_array(F.collect_list(effect)), F.lit(template.start_state), follow)
-    return look_up(parts, parts.groupBy("key").agg(final_state.alias("final_state")), ["key"])
+    totals = parts.groupBy("key").agg(F.count("*").cast("int").alias("n_parts"), final_state.alias("final_state"))
+    return look_up(parts, totals, ["key"])
 
 
 def _audit(template: ChatTemplate, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
