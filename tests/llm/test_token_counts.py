@@ -48,6 +48,7 @@ def test_odd_rows_equal_the_library(frame, library, ranks, model_file):
 
 
 def test_bytes_that_are_not_utf8_are_replaced(spark, library, model_file):
+    # A text that is corrupted on purpose.
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.unhex(F.lit("61FF62")).cast("string").alias("text"))
     assert rows_of(count_tokens(docs, model_file)) == counted(library, [(0, "a�b")])
 
