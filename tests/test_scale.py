@@ -156,6 +156,20 @@ def test_close_texts_are_settled_by_the_index_and_only_the_rest_is_screened(spar
     assert sorted(screened) == sorted({(text,) for _, text, _, _, score, _ in found if (score or 0) < 93})
 
 
+def test_approximate_matches_follow_the_bands_and_not_the_number_of_rows(spark, frame):
+    def found(targets, **bands):
+        result = text_search.search_approximately(left, targets, Tier("text", "text", 85), ["id"], **bands)
+        return set(rows_of(result.dropna().select("row", "id")))
+
+    texts = variants(2, 300, 60)
+    left = frame(enumerate(texts[1::2]), "row int, text string")
+    right = frame(enumerate(texts[::2]), "id bigint, text string")
+    unrelated = spark.range(1_000, 700_000).select("id", F.col("id").cast("string"))
+    few = found(right, bands=2, band_size=3)
+    assert few == found(right.union(unrelated), bands=2, band_size=3)
+    assert 0 < len(few) < len(found(right))
+
+
 def test_blocks_that_a_small_batch_does_not_touch_stay_out_of_the_shuffle(spark):
     batch, master = spark.range(1, 3).toDF("key"), skewed(spark, 3000, "b")
     with configured(spark, {tiling.TILE_ROWS_SETTING: "100"}):
