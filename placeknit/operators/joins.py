@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from placeknit.operators.lineage import measured_scratch_table, scratch_table
 from placeknit.operators.tiling import TILE, plan_tiles, tile_rows
+from placeknit.roles import column
 
 BROADCAST_BYTES_SETTING = "spark.placeknit.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 8 * 2**20
@@ -56,7 +57,7 @@ class LookupTable:
             return rows.join(F.broadcast(self.rows), self._key, how)
         hot = F.broadcast(_hot_keys(rows, self._key))
         parts = F.coalesce("_parts", F.lit(1))
-        numbers = [name for name, kind in rows.dtypes if kind in ("int", "bigint", "double")]
+        numbers = [column(name) for name, kind in rows.dtypes if kind in ("int", "bigint", "double")]
         left = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *numbers)).join(hot, self._key, "left")
         left = left.withColumn("_salt", F.pmod("_salt", parts)).drop("_parts")
         right = self.rows.join(hot, self._key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
@@ -93,5 +94,5 @@ def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return scratch_table(counted.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(_MAX_HOT_KEYS))
 
 
-def _hashable_columns(rows: DataFrame) -> list[str]:
-    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+def _hashable_columns(rows: DataFrame) -> list[Column]:
+    return [column(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]

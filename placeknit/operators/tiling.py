@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from placeknit.operators.lineage import checkpoint
+from placeknit.roles import column
 
 TILE_ROWS_SETTING = "spark.placeknit.tileRows"
 DEFAULT_TILE_ROWS = 65_536
@@ -49,7 +50,7 @@ class Tiling:
     buckets: int
     partitions: int
 
-    def assign(self, rows: DataFrame, side: Literal["left", "right"], salt: Sequence[str]) -> DataFrame:
+    def assign(self, rows: DataFrame, side: Literal["left", "right"], salt: Sequence[str | Column]) -> DataFrame:
         """Add the tile number. ``salt`` picks a row's part of its own side; it meets all parts of the other."""
         keyed = rows.withColumn("_block", _block_hash(self.block))
         if side == "right" and self.wanted is not None:
@@ -60,14 +61,14 @@ class Tiling:
             cases = " ".join(f"WHEN {block}L THEN array({left}L, {right}L)" for block, (left, right) in self.grids)
             keyed = keyed.withColumn("_parts", F.expr(f"CASE _block {cases} END"))
         else:
-            return keyed.select(*rows.columns, F.lit(0).cast("long").alias(TILE))
+            return keyed.select(*map(column, rows.columns), F.lit(0).cast("long").alias(TILE))
 
         left_parts, right_parts = (F.coalesce(F.get("_parts", place), F.lit(1)) for place in (0, 1))
         own_parts, other_parts = (left_parts, right_parts) if side == "left" else (right_parts, left_parts)
         own, other = F.pmod(F.xxhash64(*salt), own_parts), F.col("_other")
-        row, column = (own, other) if side == "left" else (other, own)
+        left_part, right_part = (own, other) if side == "left" else (other, own)
         copies = keyed.withColumn("_other", F.explode(F.sequence(F.lit(0), other_parts - 1)))
-        return copies.select(*rows.columns, (row * right_parts + column).alias(TILE))
+        return copies.select(*map(column, rows.columns), (left_part * right_parts + right_part).alias(TILE))
 
     def apply(self, left: DataFrame, right: DataFrame, function: TileFunction, schema: StructType) -> DataFrame:
         """Shuffle both assigned sides once, and stream the columns that ``function`` yields for each bucket.

@@ -83,6 +83,13 @@ def test_a_look_up_broadcasts_only_a_table_that_is_small(spark, plan_of, limit,
     assert_same_rows(rows_of(found), rows_of(rows.join(table, "key", "left")))
 
 
+@pytest.mark.parametrize("join", [look_up, salted_join])
+def test_salting_takes_columns_whose_names_need_quoting(spark, join):
+    rows, table = skewed(spark, 300, "a").withColumnRenamed("a", "geo.lat"), spark.range(20).selectExpr("id as key")
+    with configured(spark, {tiling.TILE_ROWS_SETTING: "20", BROADCAST_BYTES_SETTING: "0"}):
+        assert_same_rows(rows_of(join(rows, table, ["key"])), rows_of(rows.join(table, "key")))
+
+
 def test_a_table_of_many_rows_is_not_broadcast_however_well_it_compresses(spark, plan_of):
     table = spark.range(2_000_000, numPartitions=1).select(F.lit(1).cast("bigint").alias("key"))
     assert re.search(r"\w+Join", plan_of(look_up(skewed(spark, 30, "a"), table, ["key"])))[0] == "SortMergeJoin"
