@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeknit.llm.documents import let, whole_text, without
-from placeknit.operators.joins import LookupTable, look_up
+from placeknit.llm.sparse_joins import sparse_look_up
+from placeknit.operators.joins import LookupTable
 from placeknit.operators.lineage import computed_once, scratch_table, stores_result
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -126,4 +127,4 @@ def _candidates(texts: DataFrame, items: DataFrame, width: int, least_needs: int
     partition_needs = F.col("partition_needs")
     is_searched = (F.col("partition_size") >= partition_needs) & (F.col("rank") < length_for(partition_needs))
     found = met.where(is_searched).select(*document, "item").distinct()
-    return found if index.is_small else look_up(texts, found, ["doc_id"])
+    return found if index.is_small else sparse_look_up(texts, found, "doc_id")

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeknit.operators.joins import look_up
+from placeknit.llm.sparse_joins import sparse_look_up
 
 
 def whole_text(name: str = "text") -> Column:
@@ -44,7 +44,7 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 def with_first_copy(rows: DataFrame) -> DataFrame:
     """Add ``first_copy``, the lowest ``doc_id`` with the row's ``fingerprint``, and their number, ``n_copies``."""
     groups = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_copy"), F.count("*").alias("n_copies"))
-    joined = look_up(rows, groups.where(F.col("n_copies") > 1), ["fingerprint"], "left")
+    joined = sparse_look_up(rows, groups.where(F.col("n_copies") > 1), "fingerprint", "left")
     alone = {"first_copy": F.coalesce("first_copy", "doc_id"), "n_copies": F.coalesce("n_copies", F.lit(1))}
     return joined.withColumns(alone).drop("fingerprint")
 
@@ -52,4 +52,4 @@ def with_first_copy(rows: DataFrame) -> DataFrame:
 def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows, unchanged, whose ``key`` is not in the one column of ``unwanted``."""
     packed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return look_up(packed, unwanted.toDF("key").distinct(), ["key"], "left_anti").select("row.*")
+    return sparse_look_up(packed, unwanted.toDF("key").distinct(), "key", "left_anti").select("row.*")

@@ -27,6 +27,7 @@ from placeknit.llm.batches import list_array, text_slices, whole_groups
 from placeknit.llm.documents import identified_texts, one_row_per_id, with_first_copy, without
 from placeknit.llm.lsh_forest import PREFIXES, Forest, shared_subtrees
 from placeknit.llm.shingles import intersection_sizes, shingle_sets
+from placeknit.llm.sparse_joins import sparse_look_up
 from placeknit.operators.graph import connected_components
 from placeknit.operators.joins import look_up, with_key_totals
 from placeknit.operators.lineage import scratch_table, stores_result
@@ -128,7 +129,7 @@ class _Search:
         """The seats with their texts, sorted into tiles."""
         # The number is given so that Spark does not merge partitions by their bytes, which say little about their work.
         partitions = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tiles = look_up(self._texts, seats, ["doc_id"]).repartition(partitions, "left_block", "right_block")
+        tiles = sparse_look_up(self._texts, seats, "doc_id").repartition(partitions, "left_block", "right_block")
         return tiles.sortWithinPartitions("left_block", "right_block", "is_right", "doc_id")
 
     def link_summaries(self, seats: DataFrame) -> DataFrame:
@@ -140,7 +141,7 @@ class _Search:
         is_crowded = F.col("root_docs") > BLOCK_DOCUMENTS
         if met.where(is_crowded).isEmpty():
             return met
-        texts = look_up(self._texts, met.where(is_crowded).select("doc_id").distinct(), ["doc_id"])
+        texts = sparse_look_up(self._texts, met.where(is_crowded).select("doc_id").distinct(), "doc_id")
         sets = texts.mapInArrow(partial(_with_shingles, self._shingle_words), "doc_id bigint, shingles array<bigint>")
         shingles = scratch_table(sets).select("doc_id", F.explode("shingles").alias("shingle"))
         held = with_key_totals(shingles, "shingle", {"holders": F.count("*")})

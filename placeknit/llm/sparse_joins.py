@@ -1,0 +1,62 @@
+"""Joins of wide rows, such as texts, with a table that is too large to broadcast and yet matches few of them.
+
+A plain join would shuffle the whole corpus to fetch or drop a small part of it. Here a split-block Bloom filter of
+the table's keys (Putze, Sanders and Singler, WEA 2007) is broadcast, and only the rows that pass it are shuffled.
+Those are joined exactly, so no result depends on the filter. Everything here is a built-in Spark expression.
+"""
+
+import math
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from placeknit.operators.joins import LookupTable
+from placeknit.operators.lineage import scratch_table
+
+KEY_FILTER_BYTES_SETTING = "spark.placeknit.keyFilterBytes"
+DEFAULT_KEY_FILTER_BYTES = 32 * 2**20
+
+# A key sets one bit in each 64-bit word of its block.
+_BLOCK_WORDS = 8
+# With the usual load one in 500 other keys passes the filter, and with the highest one in three.
+_KEYS_PER_BLOCK = 32
+_MAX_KEYS_PER_BLOCK = 128
+
+
+def sparse_look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """The ``inner``, ``left`` or ``left_anti`` join on ``key``. ``rows`` are read more than once.
+
+    If even the largest filter allowed would pass too many other keys, all rows are joined.
+    """
+    known = LookupTable(table, [key])
+    if known.is_small or not (n_blocks := _filter_blocks(known.rows)):
+        return known.attach(rows, how)
+
+    # Equal values of different types hash differently.
+    value = F.col(key).cast(known.rows.schema[key].dataType)
+    block, bits = F.pmod(F.xxhash64(value), F.lit(n_blocks)).alias("_block"), _bits(value)
+    blocks = scratch_table(known.rows.groupBy(block).agg(F.array(*map(F.bit_or, bits)).alias("_words")))
+    tested = rows.select("*", block).join(F.broadcast(blocks), "_block", "left")
+    are_set = (F.col("_words")[word].bitwiseAND(bit) != 0 for word, bit in enumerate(bits))
+    passes = F.coalesce(reduce(operator.and_, are_set), F.lit(False))
+
+    joined = known.attach(tested.where(passes).drop(*blocks.columns), how)
+    unmatched = tested.where(~passes).drop(*blocks.columns)
+    return joined if how == "inner" else joined.unionByName(unmatched, allowMissingColumns=True)
+
+
+def _filter_blocks(table: DataFrame) -> int:
+    """How many blocks the filter of a stored table gets; 0 if the size limit leaves too few to be of use."""
+    limit = int(table.sparkSession.conf.get(KEY_FILTER_BYTES_SETTING, str(DEFAULT_KEY_FILTER_BYTES)))
+    n_keys = table.count()
+    n_blocks = min(max(1, math.ceil(n_keys / _KEYS_PER_BLOCK)), limit // (8 * _BLOCK_WORDS))
+    return n_blocks if n_keys <= n_blocks * _MAX_KEYS_PER_BLOCK else 0
+
+
+def _bits(value: Column) -> list[Column]:
+    """A key's bit in each word, chosen by six bits apiece of a hash other than that of its block."""
+    hashed = F.xxhash64(F.lit("bits"), value)
+    places = (F.shiftrightunsigned(hashed, 6 * word).bitwiseAND(63).cast("int") for word in range(_BLOCK_WORDS))
+    return [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]

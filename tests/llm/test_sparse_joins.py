@@ -1,0 +1,39 @@
+import pytest
+from pyspark.sql import functions as F
+
+from placeknit.llm.sparse_joins import KEY_FILTER_BYTES_SETTING, sparse_look_up
+from placeknit.operators.joins import LookupTable
+from tests.llm.corpus import assert_native
+from tests.support import assert_same_rows, configured, rows_of
+
+# For 1,000 keys: the usual filter, the fullest one, and a limit too small for any.
+ROOMY, FULL, TOO_SMALL = "1000000", "512", "448"
+
+
+@pytest.mark.parametrize("limit", [ROOMY, FULL, TOO_SMALL])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_the_result_is_that_of_a_plain_join(spark, large_cluster, how, limit):
+    key = "int(CASE WHEN id % 3 = 0 THEN 0 WHEN id % 50 > 0 THEN id - 1000 END) AS key"
+    rows = spark.range(6_000).selectExpr(key, "id DIV 6 AS `a.b`")
+    table = spark.range(1_000).selectExpr("nullif(id DIV 2 * 5 - 500, 5) AS key", "id AS found")
+    with configured(spark, {KEY_FILTER_BYTES_SETTING: limit}):
+        joined = sparse_look_up(rows, table, "key", how)
+    expected = rows.join(table, "key", how)
+    assert joined.dtypes == expected.dtypes
+    assert_same_rows(rows_of(joined), rows_of(expected))
+
+
+@pytest.mark.parametrize("limit, least, most", [(ROOMY, 1_000, 1_500), (FULL, 20_000, 40_000), (TOO_SMALL, 1e5, 1e5)])
+def test_only_rows_that_pass_the_filter_are_shuffled(spark, large_cluster, monkeypatch, limit, least, most):
+    shuffled, attach = [], LookupTable.attach
+    monkeypatch.setattr(LookupTable, "attach", lambda *args: shuffled.append(args[1].count()) or attach(*args))
+    rows = spark.range(100_000).select(F.struct("id", F.lit("content")).alias("key"))
+    with configured(spark, {KEY_FILTER_BYTES_SETTING: limit}):
+        assert_native(spark, lambda: sparse_look_up(rows, rows.where("key.id % 100 = 0"), "key", "left_anti").count())
+    assert least <= sum(shuffled) <= most
+
+
+def test_empty_sides(spark, large_cluster):
+    some, none = spark.range(3), spark.range(0)
+    assert sorted(rows_of(sparse_look_up(some, none, "id", "left_anti"))) == [(0,), (1,), (2,)]
+    assert rows_of(sparse_look_up(some, none, "id")) == rows_of(sparse_look_up(none, some, "id", "left")) == []
