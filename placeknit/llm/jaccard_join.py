@@ -27,7 +27,7 @@ from placeknit.llm.batches import list_array, text_slices, whole_groups
 from placeknit.llm.documents import identified_texts, one_row_per_id, with_first_copy, without
 from placeknit.llm.lsh_forest import PREFIXES, Forest, shared_subtrees
 from placeknit.llm.shingles import intersection_sizes, shingle_sets
-from placeknit.llm.sparse_joins import sparse_look_up
+from placeknit.llm.sparse_joins import narrowed_for_look_ups, sparse_look_up
 from placeknit.operators.graph import connected_components
 from placeknit.operators.joins import look_up, with_key_totals
 from placeknit.operators.lineage import scratch_table, stores_result
@@ -98,13 +98,13 @@ class _Search:
     """The first copies that met another, packed into blocks. Those with the same lowest neighbour share a home."""
 
     def __init__(self, docs: DataFrame, forest: Forest, shingle_words: int):
-        self._texts, self._threshold, self._shingle_words = identified_texts(docs), forest.threshold, shingle_words
-        schema = f"doc_id bigint, fingerprint binary, n_shingles bigint, prefixes {PREFIXES}"
-        sketches = scratch_table(self._texts.mapInArrow(partial(_sketches, forest, shingle_words), schema))
-        sketches = with_first_copy(sketches)
+        texts, self._threshold, self._shingle_words = identified_texts(docs), forest.threshold, shingle_words
+        sketches = _sketched(texts, forest, shingle_words)
         originals = sketches.where(F.col("doc_id") == F.col("first_copy"))
         self.members = sketches.select("doc_id", "first_copy", "n_copies")
-        self._met = self._thinned(shared_subtrees(originals.select("doc_id", "prefixes")))
+        met = shared_subtrees(originals.select("doc_id", "prefixes"))
+        self._texts = narrowed_for_look_ups(texts, met, "doc_id")
+        self._met = self._thinned(met)
 
         homes = self._met.groupBy("doc_id").agg(F.min("first_doc").alias("home"), F.lit(False).alias("is_connected"))
         fill = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
@@ -150,6 +150,13 @@ class _Search:
         return look_up(met, loners, ["doc_id"], "left").where(~is_crowded | F.col("shared").isNull())
 
 
+@stores_result
+def _sketched(texts: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
+    """Every ``doc_id`` with its ``n_shingles``, ``prefixes``, ``first_copy`` and ``n_copies``."""
+    schema = f"doc_id bigint, fingerprint binary, n_shingles bigint, prefixes {PREFIXES}"
+    return with_first_copy(scratch_table(texts.mapInArrow(partial(_sketches, forest, shingle_words), schema)))
+
+
 def _packed(homes: DataFrame) -> DataFrame:
     """Add the ``n_blocks`` that each home fills, and in ``part`` which of them a document goes to."""
     homes, key = scratch_table(homes), ["home", "is_connected"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from placeknit.llm.batches import list_array
 from placeknit.llm.words import scrambled
 from placeknit.operators.joins import look_up
-from placeknit.operators.lineage import scratch_table
+from placeknit.operators.lineage import scratch_table, stores_result
 
 PREFIXES = "array<struct<root: bigint, low: int, high: int>>"
 # The labels below a root share so many bits, which bounds its trie however many sets hang in it.
@@ -89,6 +89,7 @@ class Forest:
         return [depth for depth in depths if (1 - self.threshold**depth) ** self.trees <= 1 - self.target_recall]
 
 
+@stores_result
 def shared_subtrees(sets: DataFrame) -> DataFrame:
     """The candidates among rows of ``doc_id`` and ``prefixes``, as groups and not as pairs.
 

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeknit.operators.joins import LookupTable
+from placeknit.operators.joins import LookupTable, look_up
 from placeknit.operators.lineage import scratch_table
 
 KEY_FILTER_BYTES_SETTING = "spark.placeknit.keyFilterBytes"
@@ -31,7 +31,7 @@ def sparse_look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inne
     If even the largest filter allowed would pass too many other keys, all rows are joined.
     """
     known = LookupTable(table, [key])
-    if known.is_small or not (n_blocks := _filter_blocks(known.rows)):
+    if known.is_small or not (n_blocks := _filter_blocks(known.rows, key)):
         return known.attach(rows, how)
 
     # Equal values of different types hash differently.
@@ -47,10 +47,20 @@ def sparse_look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inne
     return joined if how == "inner" else joined.unionByName(unmatched, allowMissingColumns=True)
 
 
-def _filter_blocks(table: DataFrame) -> int:
+def narrowed_for_look_ups(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A stand-in for ``rows`` in any number of inner :func:`sparse_look_up` calls with keys of a stored ``table``.
+
+    If those keys are too many for a filter, their rows are fetched once and stored, so that no call shuffles the rest.
+    """
+    if _filter_blocks(table, key):
+        return rows
+    return scratch_table(look_up(rows, table.select(key).distinct(), [key]))
+
+
+def _filter_blocks(table: DataFrame, key: str) -> int:
     """How many blocks the filter of a stored table gets; 0 if the size limit leaves too few to be of use."""
     limit = int(table.sparkSession.conf.get(KEY_FILTER_BYTES_SETTING, str(DEFAULT_KEY_FILTER_BYTES)))
-    n_keys = table.count()
+    n_keys = table.agg(F.approx_count_distinct(F.xxhash64(key), 0.02)).first()[0]
     n_blocks = min(max(1, math.ceil(n_keys / _KEYS_PER_BLOCK)), limit // (8 * _BLOCK_WORDS))
     return n_blocks if n_keys <= n_blocks * _MAX_KEYS_PER_BLOCK else 0
 

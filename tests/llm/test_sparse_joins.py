@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from placeknit.llm.sparse_joins import KEY_FILTER_BYTES_SETTING, sparse_look_up
+from placeknit.llm.sparse_joins import KEY_FILTER_BYTES_SETTING, narrowed_for_look_ups, sparse_look_up
 from placeknit.operators.joins import LookupTable
 from tests.llm.corpus import assert_native
 from tests.support import assert_same_rows, configured, rows_of
@@ -33,6 +33,14 @@ def test_only_rows_that_pass_the_filter_are_shuffled(spark, large_cluster, monke
     assert least <= sum(shuffled) <= most
 
 
+@pytest.mark.parametrize("limit, step", [(ROOMY, 1), (TOO_SMALL, 10)])
+def test_rows_are_narrowed_beforehand_only_if_no_filter_would_do(spark, limit, step):
+    wanted = spark.range(3_000).selectExpr("id DIV 3 * 10 AS id")
+    with configured(spark, {KEY_FILTER_BYTES_SETTING: limit}):
+        rows = narrowed_for_look_ups(spark.range(10_000), wanted, "id")
+    assert sorted(key for (key,) in rows_of(rows)) == list(range(0, 10_000, step))
+
+
 def test_empty_sides(spark, large_cluster):
     some, none = spark.range(3), spark.range(0)
     assert sorted(rows_of(sparse_look_up(some, none, "id", "left_anti"))) == [(0,), (1,), (2,)]
