@@ -46,6 +46,20 @@ def edit_distance(a, b):
     return row[-1]
 
 
+def shares_passage(a, b):
+    """Whether 50 or more words of ``a`` align in ``b`` with equal ends and at most one edit in five words."""
+    for start, source_start in ((x, y) for x in range(len(a) - 49) for y in range(len(b)) if a[x] == b[y]):
+        rest = b[source_start:]
+        row = list(range(len(rest) + 1))
+        for length, x in enumerate(a[start:], 1):
+            above, row = row, [length]
+            for y, diagonal, up in zip(rest, above, above[1:]):
+                row.append(min(diagonal + (x != y), up + 1, row[-1] + 1))
+                if x == y and length >= 50 and 5 * diagonal <= length:
+                    return True
+    return False
+
+
 def contamination(docs, items, threshold=0.8):
     def words(text):
         return re.findall(r"[^\W_]+", (text or "").lower())
