@@ -1,4 +1,6 @@
-"""The customary notices and opening words of common public licences, by SPDX identifier."""
+"""The customary notices, opening words and full texts of common public licences, by SPDX identifier."""
+
+from importlib.resources import files
 
 
 def _gnu(name: str, short_name: str, version: str) -> tuple[str, ...]:
@@ -70,11 +72,35 @@ _WORDINGS = {
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
 
+_AFFERO_CLAUSE = (
+    "13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any other provision of "
+    "this License, if you modify the Program, your modified version must prominently offer all users interacting with "
+    "it remotely through a computer network (if your version supports such interaction) an opportunity to receive the "
+    "Corresponding Source of your version by providing access to the Corresponding Source from a network server at no "
+    "charge, through some standard or customary means of facilitating copying of software."
+)
+
+
+def _full_texts() -> dict[str, tuple[str]]:
+    """Each text as one line."""
+    paths = (files("placeknit.llm") / "license_texts").iterdir()
+    texts = {path.name.removesuffix(".txt"): " ".join(path.read_text("utf-8").split()) for path in paths}
+    # The Affero licence has the terms of the GPL and one more clause. Without this it would be taken for the GPL.
+    terms = texts["GPL-3.0"].partition("TERMS AND CONDITIONS")[2].partition("END OF TERMS")[0]
+    texts["AGPL-3.0"] = terms.replace("GNU General", "GNU Affero General") + _AFFERO_CLAUSE
+    return {name: (text,) for name, text in texts.items()}
+
+
+_FULL_TEXTS = _full_texts()
+
 # Not a licence, and often said above one, so any licence in the same file goes before it.
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 TEMPLATES = {
-    **{name: (*wordings, f"SPDX-License-Identifier: {name}") for name, wordings in _WORDINGS.items()},
+    **{
+        name: (*_WORDINGS.get(name, ()), f"SPDX-License-Identifier: {name}", *_FULL_TEXTS.get(name, ()))
+        for name in sorted({*_WORDINGS, *_FULL_TEXTS})
+    },
     ALL_RIGHTS_RESERVED: ("All rights reserved.", "Copyright (c). All rights reserved."),
 }
 

@@ -37,8 +37,9 @@ def scan_licenses(
     """Every row's ``doc_id`` and ``path``, with its ``license``, ``score``, ``origin`` and ``license_path``.
 
     A notice is any line or paragraph with one of the lower-case ``cues``, at the head of ``text`` or anywhere else.
-    A licence file, such as ``LICENSE`` or ``COPYING``, is also compared as a whole. The template with the highest
-    cosine of at least ``threshold`` names the licence; ties go to the first name in the alphabet.
+    A licence file, such as ``LICENSE`` or ``COPYING``, is also compared as a whole, and a licence that matches so
+    goes before those of its notices. The template with the highest cosine of at least ``threshold`` names the
+    licence; ties go to the first name in the alphabet.
 
     ``origin`` is ``notice`` or ``license_file`` for a verdict on the file's own text, ``inherited`` for one on the
     licence file at ``license_path``, and null where there is neither. A licence file that matches nothing, even
@@ -46,8 +47,8 @@ def scan_licenses(
     A file without a path inherits nothing. Null texts are empty, and null or repeated ids come back as they are.
     """
     described = scratch_table(_described(files, cues))
-    notices = described.where(F.size("notices") > 0).select("notices_key", "notices").dropDuplicates(["notices_key"])
-    matches = _best_matches(notices, templates, threshold)
+    notices = described.where(F.size("notices") > 0).select("notices_key", "is_license_file", "notices")
+    matches = _best_matches(notices.dropDuplicates(["notices_key"]), templates, threshold)
     unrecognised = F.struct(F.lit(UNRECOGNISED).alias("license"), F.lit(0.0).alias("score"))
     fallback = F.when(F.col("is_license_file"), unrecognised)
     judged = look_up(described.drop("notices"), matches, ["notices_key"], "left")
@@ -66,7 +67,10 @@ def scan_licenses(
 
 
 def _described(files: DataFrame, cues: Sequence[str]) -> DataFrame:
-    """Each file's ``directory`` as an array of names, whether it ``is_license_file``, and its ``notices``."""
+    """Each file's ``directory`` as an array of names, whether it ``is_license_file``, and its ``notices``.
+
+    The first notice of a licence file is its whole text.
+    """
 
     def has_cue(text: Column) -> Column:
         return let(F.lower(text), lambda lower: reduce(operator.or_, map(lower.contains, cues)))
@@ -80,9 +84,9 @@ def _described(files: DataFrame, cues: Sequence[str]) -> DataFrame:
         "path",
         F.slice("names", 1, F.greatest(F.size("names") - 1, F.lit(0))).alias("directory"),
         is_license_file.alias("is_license_file"),
-        F.array_union(F.when(has_cue(text), pieces).otherwise(F.array()), whole).alias("notices"),
+        F.array_union(whole, F.when(has_cue(text), pieces).otherwise(F.array())).alias("notices"),
     )
-    return described.withColumn("notices_key", F.unhex(F.sha2(F.to_json("notices"), 256)))
+    return described.withColumn("notices_key", F.unhex(F.sha2(F.to_json(F.struct("is_license_file", "notices")), 256)))
 
 
 def _term_weights(texts: DataFrame) -> DataFrame:
@@ -109,8 +113,10 @@ def _vocabulary(spark: SparkSession, templates: Mapping[str, Sequence[str]]) ->
 
 def _best_matches(files: DataFrame, templates: Mapping[str, Sequence[str]], threshold: float) -> DataFrame:
     """The best ``match`` for each ``notices_key``."""
-    notice = ["notices_key", "notice"]
-    terms = _term_weights(files.select("notices_key", F.posexplode("notices").alias("notice", "text")))
+    notice = ["notices_key", "notice", "is_whole"]
+    texts = files.select("notices_key", "is_license_file", F.posexplode("notices").alias("notice", "text"))
+    is_whole = F.col("is_license_file") & (F.col("notice") == 0)
+    terms = _term_weights(texts.withColumn("is_whole", is_whole).select(*notice, "text"))
     # A term that no template has is as rare as can be. It adds to the length of a notice and to no product.
     weight = F.col("tf") * F.coalesce("idf", F.lit(1 + math.log(1 + len(templates))))
     known = F.when(F.col("postings").isNotNull(), F.struct(weight.alias("weight"), "postings"))
@@ -120,12 +126,13 @@ def _best_matches(files: DataFrame, templates: Mapping[str, Sequence[str]], thre
     # Rounded, so that the order of a sum decides no tie.
     cosine = F.round(F.sum(F.col("weight") * F.col("unit") / F.col("length")), 9)
     scores = shared.groupBy(*notice, "license", "wording").agg(cosine.alias("score")).where(F.col("score") >= threshold)
-    return scores.groupBy("notices_key").agg(F.min_by(F.struct("license", "score"), _precedence()).alias("match"))
+    best = F.min_by(F.struct("license", "score"), _precedence(~F.col("is_whole")))
+    return scores.groupBy("notices_key").agg(best.alias("match"))
 
 
-def _precedence() -> Column:
-    license_name = F.col("license")
-    return F.struct(license_name == UNRECOGNISED, license_name == ALL_RIGHTS_RESERVED, -F.col("score"), license_name)
+def _precedence(*before_score: Column) -> Column:
+    name = F.col("license")
+    return F.struct(name == UNRECOGNISED, name == ALL_RIGHTS_RESERVED, *before_score, -F.col("score"), name)
 
 
 def _inherited(files: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from importlib import resources
 
 from placeknit.llm.license_templates import ALL_RIGHTS_RESERVED, CUES, TEMPLATES
 from placeknit.llm.licenses import UNRECOGNISED, scan_licenses
@@ -93,5 +94,21 @@ def test_the_nearest_licence_file_is_inherited(frame, large_cluster):
     assert_same_rows(rows_of(found), [(path, *verdict) for path, _, *verdict in cases])
 
 
+def test_a_full_licence_file_is_named_after_its_whole_text(frame):
+    paths = (resources.files("placeknit.llm") / "license_texts").iterdir()
+    bodies = {path.name.removesuffix(".txt"): path.read_text("utf-8") for path in paths}
+    assert {"MPL-2.0", "CC0-1.0", "BSD-2-Clause", "BSD-3-Clause"} <= set(bodies)
+    # Made up for the test: a holder, and a line that on its own matches another licence perfectly.
+    head, aside = "Copyright (c) 2020 A. Nonymous\nAll rights reserved.\n\n", "\nIcons:\nLicensed under CC BY 4.0.\n"
+    rows = [
+        (0, f"{name}/{number}/{file}", content)
+        for name, body in bodies.items()
+        for number, whole in enumerate([body, head + body + aside])
+        for file, content in [("LICENSE", whole), ("src/main.c", "")]
+    ]
+    found = scan_licenses(frame(rows, FILES))["path", "license"]
+    assert_same_rows(rows_of(found), [(path, path.split("/")[0]) for _, path, _ in rows])
+
+
 def test_an_empty_table(frame):
     assert rows_of(scan_licenses(frame([], FILES))) == []
