@@ -1,6 +1,6 @@
 """Re-cutting the Arrow batches of a task, so that its memory does not depend on how Spark cut them."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from placeknit.functions.arrays import in_batches
+from placeknit.functions.arrays import in_batches, run_starts
 
 # What a row counts as beside its text, which keeps the slices of tiny texts short as well.
 _ROW_BYTES = 256
@@ -22,6 +22,22 @@ def text_slices(batches: Iterable[pa.RecordBatch], budget: int = 2**20) -> Itera
             yield batch.slice(rows[0], len(rows))
 
 
+def regrouped(
+    batches: Iterable[pa.RecordBatch], sizes: Callable[[pa.RecordBatch], np.ndarray], budget: int
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut and joined into batches whose ``sizes`` add up to about ``budget``, however they came."""
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        filled = 0
+        for batch in filter(len, batches):
+            starts = filled + np.append(0, np.cumsum(sizes(batch)))
+            numbers, filled = starts[:-1] // budget, starts[-1]
+            for start, stop in pairwise([*run_starts(numbers), batch.num_rows]):
+                yield numbers[start], batch.slice(start, stop - start)
+
+    return (pa.concat_batches([piece for _, piece in group]) for _, group in groupby(pieces(), itemgetter(0)))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
     """One batch for each run of rows that agree in the integer columns ``keys``."""
 

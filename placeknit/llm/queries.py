@@ -1,6 +1,7 @@
-"""Ready-made corpus queries. Each takes a session and a folder with ``documents``, ``labels`` and ``benchmark``."""
+"""Ready-made corpus queries. Each takes a session and a folder with the Parquet tables that it names."""
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeknit.llm.decontamination import find_contamination
@@ -9,9 +10,13 @@ from placeknit.llm.jaccard_join import similarity_classes
 from placeknit.llm.mixing import mix_sources
 from placeknit.llm.passages import repeated_passages
 from placeknit.llm.quality import judge_quality
+from placeknit.llm.search import ranked_search
 from placeknit.llm.sharding import shard_manifest
 from placeknit.llm.token_counts import count_tokens
 from placeknit.llm.token_files import token_file_index, write_token_files
+from placeknit.llm.toxicity import fit_toxicity
+from placeknit.llm.whitening import whiten
+from placeknit.operators.lineage import computed_once
 from placeknit.sources.folders import work_folder
 from placeknit.sources.tables import read_parquet
 
@@ -20,6 +25,10 @@ CONTEXT_TOKENS = 4096
 SHARDS = 16
 ENCODING_MODEL = "byte_bpe_50k.json"
 END_ID = 0
+HITS_PER_ITEM = 20
+COMPONENTS = 16
+GRID_STEPS, GRID_OFFSET = 64, 1_000_000
+HOLD_OUT_ONE_IN = 5
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,3 +85,62 @@ def token_stream(spark: SparkSession, data_dir: str, output: str | None = None)
     output = output or work_folder(spark, "tokens")
     write_token_files(corpus_table(spark, data_dir, "documents"), output, tokenizer_file(ENCODING_MODEL), END_ID)
     return token_file_index(spark, output)
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by BM25, to see where its wording turns up."""
+    items = corpus_table(spark, data_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    hits = ranked_search(corpus_table(spark, data_dir, "documents"), items, HITS_PER_ITEM)
+    return hits.withColumnRenamed("query_id", "item_id")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's first 16 whitened components, a row for each, fitted on the distinct vectors.
+
+    Entries are first put on a grid of whole numbers, which makes near copies equal. A vector that leaves 64 bits there
+    is dropped. ``n`` counts the distinct vectors. ``deviation`` is the squared distance from their mean times ``n``
+    squared, which is a whole number; it is null beyond 64 bits.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        scaled = entry.cast("double") * GRID_STEPS
+        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + GRID_OFFSET)
+
+    gridded = computed_once(F.transform("embedding", on_grid)).alias("embedding")
+    result = whiten(corpus_table(spark, data_dir, "embeddings").select("vec_id", gridded), COMPONENTS)
+    n = result.distinct.count()
+    measured = result.rows.select("vec_id", _scaled_deviation(result.distinct, n).alias("deviation"), "whitened")
+    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(result.model.explained)[F.col("place")].alias("explained"),
+        F.lit(result.identity_error).alias("identity_error"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. The labels of a fifth of them are held out, to measure the model by."""
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    held_out = F.coalesce(checksum % HOLD_OUT_ONE_IN == 0, F.lit(True))
+    docs = corpus_table(spark, data_dir, "documents")
+    scored = fit_toxicity(docs, corpus_table(spark, data_dir, "labels").where(~held_out)).score(docs)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def _scaled_deviation(distinct: DataFrame, n: int) -> Column:
+    """The sum of (n x - S)² over the entries x of ``embedding``, where S sums up that entry of the distinct vectors."""
+    entries = distinct.select(F.posexplode("embedding").alias("place", "entry"))
+    sums = sorted(entries.groupBy("place").agg(F.sum(F.col("entry").cast("decimal(28, 0)"))).collect())
+    # With S = n q + r, no step is larger than the result.
+    quotients, remainders = np.array([divmod(int(total), n) for _, total in sums], np.int64).reshape(-1, 2).T
+
+    def add_square(total: Column, difference: Column) -> Column:
+        return F.try_add(total, F.try_multiply(difference, difference))
+
+    scaled = F.zip_with("embedding", F.lit(quotients), lambda x, q: F.try_multiply(F.try_subtract(x, q), F.lit(n)))
+    differences = F.zip_with(scaled, F.lit(remainders), lambda product, r: F.try_subtract(product, r))
+    return F.aggregate(differences, F.lit(0).cast("long"), add_square)

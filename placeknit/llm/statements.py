@@ -1,4 +1,4 @@
-"""What two of the queries return, stated for DuckDB by comparing everything. The tests hold the queries to them."""
+"""What three of the queries return, stated for DuckDB by comparing everything. The tests hold them to it."""
 
 NEAR_DUPLICATE_CLASSES_SQL = r"""
 WITH RECURSIVE worded AS (
@@ -48,3 +48,27 @@ FROM held JOIN (SELECT *, count(*) OVER (PARTITION BY item_id) AS n_shingles FRO
 GROUP BY doc_id, item_id, n_shingles
 HAVING 5 * count(*) >= 4 * n_shingles
 """
+
+BENCHMARK_NEIGHBOURS_SQL = r"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+), terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS n,
+        count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM postings
+), scores AS (
+    SELECT id AS item_id, doc_id,
+        sum(floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+            * ((1000000000 * tf) // (1000 * tf + 12 * (75 + (25 * n * n_docs) // n_terms))))::BIGINT AS score
+    FROM terms JOIN postings USING (term), corpus WHERE is_item GROUP BY id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""

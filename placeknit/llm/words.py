@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from placeknit.functions.arrays import expand_ranges
-from placeknit.llm.batches import joined_bytes
+from placeknit.llm.batches import binary_array, joined_bytes
 
 _BASE = 0x9E3779B97F4A7C15
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
@@ -21,6 +21,20 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def split_terms(texts: pa.Array, spelling: bytes) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+    """The terms of all texts in a row, and each text's bounds among them.
+
+    ``spelling`` gives the byte that each of the 256 is read as, or 0 for one that parts terms.
+    """
+    data, text_starts = joined_bytes(texts)
+    spelled = np.frombuffer(data.tobytes().translate(spelling), np.uint8)
+    is_inside, follows_gap = spelled != 0, np.append(True, spelled == 0)
+    follows_gap[text_starts] = True
+    begins, letters = is_inside & follows_gap[:-1], spelled[is_inside]
+    terms = binary_array(np.append(np.flatnonzero(begins[is_inside]), len(letters)), letters)
+    return terms, np.searchsorted(np.flatnonzero(begins), text_starts)
+
+
 class Words:
     """Words are parted by ASCII spaces and control characters, and numbered through all texts of the batch.
 
