@@ -3,14 +3,18 @@
 A pair can reach a threshold only if the two lengths are close, and if the texts hold nearly the
 same characters. The second test uses bitmaps, after Sandes, Teodoro and Melo (2020): each bit says
 "has this character more than k times", so every differing bit costs an insertion or a deletion.
+
+Bitmaps reject little at low scores. There, texts are split into strands by sets of letters. A common subsequence
+splits likewise, so the strands' common lengths add up to a bound that respects order, and short strands are cheap.
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 
 from placeknit.functions.arrays import expand_ranges, in_batches, in_groups, sparse_nonzero
-from placeknit.functions.similarity import WORD_BITS, TextBatch
+from placeknit.functions.similarity import GRID_LENGTH, WORD_BITS, TextBatch
 
 # From this threshold on, the bitmaps reject most pairs.
 SELECTIVE_THRESHOLD = 70
@@ -19,14 +23,13 @@ _SYMBOL_CLASSES = 64
 _DEEPEST_COUNT = 16
 _BITMAP_BITS = 192
 _PAIRS_AT_ONCE = 262_144
-_ROWS_PER_GRID = 64
+_ROWS_PER_GRID = 128
 # Left texts with more possible partners than this are compared with all of them at once.
 _WIDE_WINDOW = 128
 # The cost of scoring a pair in a grid, as a share of the cost of scoring it from a list.
 _GRID_COST = 0.2
-# Among fewer partners than this, looking for the promising ones takes longer than scoring them all.
-_BOUNDED_WINDOW = 1_000
-_TRIALS_PER_PLACE = 16
+_TRIALS_PER_PLACE = 4
+_STRANDS = 4
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -84,10 +87,9 @@ class Screen:
 
         is_dense = is_wide & (self.threshold < SELECTIVE_THRESHOLD)
         for same_block in in_groups(np.flatnonzero(is_dense), left_block):
-            for rows in in_batches(same_block, 1, _ROWS_PER_GRID):
-                window = order[start[rows].min() : stop[rows].max()]
-                owner, place = self._close_by_score(left[rows], right[window], owners[window])
-                yield rows[owner], window[place]
+            window = order[start[same_block].min() : stop[same_block].max()]
+            for owner, place in self._close_by_strands(left[same_block], right[window], owners[window]):
+                yield same_block[owner], window[place]
 
         for same_window in in_groups(np.flatnonzero(is_wide & ~is_dense), left_block * stride + lengths):
             window = order[start[same_window[0]] : stop[same_window[0]]]
@@ -102,21 +104,45 @@ class Screen:
             owner, place = sparse_nonzero(np.bitwise_count(self.bitmaps[0, a[rows], None] ^ theirs) <= allowed)
             yield rows[owner], place
 
+    def _close_by_strands(self, a: np.ndarray, b: np.ndarray, owners: np.ndarray) -> Iterator[Pairs]:
+        """Texts go together by their longest strand, since that decides how wide the machine words must be."""
+        longest = np.maximum.reduce([strand.lengths[a] for strand in self._strands])
+        for rows in in_batches(np.argsort(longest), 1, max(_ROWS_PER_GRID, _PAIRS_AT_ONCE // (2 * len(b)))):
+            owner, place = self._close_by_score(a[rows], b, owners)
+            yield rows[owner], place
+
+    @cached_property
+    def _strands(self) -> list[TextBatch]:
+        return self.texts.strands(_STRANDS)
+
+    def _strand_bounds(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The score of every ``a`` with every ``b`` if their strands' subsequences, and all that is unread, fitted."""
+        common = np.zeros((len(b), len(a)), np.uint8)
+        for strand in self._strands:
+            common += strand.common_grid(a, b)
+        ours, theirs = (
+            sum((strand.lengths[texts] - read).clip(min=0) for strand in self._strands)
+            for texts, read in ((a, WORD_BITS), (b, GRID_LENGTH))
+        )
+        # The small margins outweigh all rounding.
+        bounds = np.add.outer(np.float32(ours + 1e-3), np.float32(theirs))
+        bounds += np.ascontiguousarray(common.T)
+        bounds /= np.add.outer(*(np.float32(self.texts.lengths[texts] / 200.001 + 1e-9) for texts in (a, b)))
+        return bounds
+
     def _close_by_score(self, a: np.ndarray, b: np.ndarray, owners: np.ndarray) -> Pairs:
         """Where the threshold rejects little: the pairs whose upper bound reaches what the text is sure to get.
 
         A text that keeps many partners even so is scored against all as a grid, which is cheaper per pair.
         """
-        if self.best and len(b) >= max(_BOUNDED_WINDOW, 2 * _TRIALS_PER_PLACE * self.best):
-            bounds = self._upper_bounds(a[:, None], b)
+        bounds, floors = self._strand_bounds(a, b), np.full((len(a), 1), self.threshold)
+        if self.best and len(b) >= 2 * _TRIALS_PER_PLACE * self.best:
             floors = self._floors(a, b, owners, bounds)
-            is_close = bounds >= floors
-        else:
-            floors, is_close = np.full((len(a), 1), self.threshold), np.ones((len(a), len(b)), bool)
+        is_close = bounds >= floors
         lengths = self.texts.lengths[a]
         crowded = np.flatnonzero((is_close.mean(axis=1) > _GRID_COST) & (lengths > 0) & (lengths <= WORD_BITS))
         if len(crowded):
-            gridded = np.searchsorted(self.texts.lengths[b], 4 * WORD_BITS)
+            gridded = np.searchsorted(self.texts.lengths[b], GRID_LENGTH)
             scores = self.texts.score_grid(a[crowded], b[:gridded])
             highest = scores.max(axis=1, keepdims=True, initial=0) if self.best == 1 else 0
             is_close[crowded, :gridded] = scores >= np.maximum(floors[crowded], highest)
@@ -124,7 +150,8 @@ class Screen:
 
     def _floors(self, a: np.ndarray, b: np.ndarray, owners: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Per text, the score below which a pair is of no use. Its most promising partners are scored to find it."""
-        trials = np.argpartition(-bounds, _TRIALS_PER_PLACE * self.best, axis=1)[:, : _TRIALS_PER_PLACE * self.best]
+        count = _TRIALS_PER_PLACE * self.best
+        trials = np.argpartition(bounds, -count, axis=1)[:, -count:]
         scores = self.texts.scores(a.repeat(trials.shape[1]), b[trials].ravel()).reshape(trials.shape)
         for _ in range(self.best - 1):
             leader = np.take_along_axis(owners[trials], scores.argmax(axis=1, keepdims=True), axis=1)

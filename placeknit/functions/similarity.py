@@ -4,6 +4,8 @@ Spark's ``levenshtein`` is a different measure and would accept different pairs,
 lengths are computed on Arrow batches, with the bit-parallel method of Hyyrö (2004).
 """
 
+from copy import copy
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -14,6 +16,8 @@ from placeknit.functions.arrays import expand_ranges, in_batches
 
 # One bit of each 64-bit word is left free for the carry.
 WORD_BITS = 63
+GRID_LENGTH = 4 * WORD_BITS
+_GRID_BYTES = 2**17
 _FULL_WORD = np.uint64(2**WORD_BITS - 1)
 _WORDS_AT_ONCE = 8_192
 _MASKS_AT_ONCE = 2_000_000
@@ -49,17 +53,42 @@ class TextBatch:
         return np.divide(200.0 * common, total, out=np.full(len(a), 100.0), where=total > 0)
 
     def score_grid(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """The similarity of every ``a``, of 1 to ``WORD_BITS`` characters, with every ``b``, given shortest first."""
-        masks, first_mask = self._masks(self.starts[a], self.lengths[a])
-        by_symbol = masks[np.arange(self.alphabet)[:, None] + first_mask]
-        scores = np.empty((len(a), len(b)))
-        for columns in in_batches(np.arange(len(b)), len(a), 2 * _WORDS_AT_ONCE):
-            starts, lengths = self.starts[b[columns]], self.lengths[b[columns]]
-            states = np.full((len(columns), len(a)), _FULL_WORD)
-            for step, ended in enumerate(np.searchsorted(lengths, np.arange(lengths[-1]), "right")):
-                _advance(states[ended:], by_symbol.take(self.symbols[starts[ended:] + step], axis=0))
-            scores[:, columns] = (200.0 * _matched(states) / (lengths[:, None] + self.lengths[a])).T
-        return scores
+        """The similarity of every ``a``, of 1 to ``WORD_BITS`` characters, with every ``b`` of up to ``GRID_LENGTH``."""
+        return 200.0 * self.common_grid(a, b).T / (self.lengths[a, None] + self.lengths[b])
+
+    def common_grid(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """A row per ``b`` of its common lengths with every ``a``, within the limits of :meth:`score_grid`.
+
+        Characters beyond those are not read. The shorter all ``a`` are, the narrower and faster are the machine words.
+        """
+        pattern_lengths, lengths = self.lengths[a].clip(max=WORD_BITS), self.lengths[b].clip(max=GRID_LENGTH)
+        word = np.min_scalar_type(2 ** int(pattern_lengths.max()) - 1)
+        pattern, place = expand_ranges(np.zeros_like(a), pattern_lengths)
+        used, symbol = np.unique(self.symbols[self.starts[a][pattern] + place], return_inverse=True)
+        masks, mask_of = np.zeros((len(used) + 1, len(a)), word), np.full(self.alphabet, len(used))
+        np.add.at(masks.reshape(-1), symbol * len(a) + pattern, (1 << place).astype(word))
+        mask_of[used] = np.arange(len(used))
+
+        common = np.empty((len(b), len(a)), np.uint8)
+        for rows in in_batches(np.argsort(lengths.astype(np.uint8), kind="stable"), masks[0].nbytes, _GRID_BYTES):
+            starts, states = self.starts[b[rows]], np.full((len(rows), len(a)), np.iinfo(word).max, word)
+            for step, ended in enumerate(np.searchsorted(lengths[rows], np.arange(lengths[rows[-1]]), "right")):
+                _advance(states[ended:], masks.take(mask_of.take(self.symbols[starts[ended:] + step]), axis=0))
+            common[rows] = np.bitwise_count(~states)
+        return common
+
+    def strands(self, count: int) -> list["TextBatch"]:
+        """Deal the alphabet into equally frequent sets, and reduce all texts to each of them in turn."""
+        frequency, loads, sets = np.bincount(self.symbols), [0] * count, np.zeros(self.alphabet, np.uint8)
+        for symbol in np.argsort(-frequency):
+            sets[symbol] = loads.index(min(loads))
+            loads[sets[symbol]] += frequency[symbol]
+        dealt, strands = sets[self.symbols], [copy(self) for _ in range(count)]
+        for number, strand in enumerate(strands):
+            kept = np.flatnonzero(dealt == number)
+            strand.symbols, strand.starts = self.symbols[kept], np.searchsorted(kept, self.starts)
+            strand.lengths = np.diff(strand.starts, append=len(kept))
+        return strands
 
     def _common_lengths(self, pattern: np.ndarray, scanned: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Step through all scanned texts together, longest first, with one state word per piece of a pattern.
