@@ -8,52 +8,10 @@ from pyspark.sql.types import ArrayType, LongType
 
 from placeknit.functions.arrays import expand_ranges
 
-FREQUENCY_SLOTS = 2**20
-
 _KEYS = ArrayType(LongType())
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
-def gram_hashes(text: Column, width: int) -> Column:
-    """A hash for each run of ``width`` code points of a text that is padded at both ends."""
-
-    @F.arrow_udf(_KEYS)
-    def hash_grams(texts: pa.Array) -> pa.Array:
-        return _as_lists(*_hashed_grams(texts, width, width - 1))
-
-    return hash_grams(text)
-
-
-def widest_shared_gram(threshold: float) -> int:
-    """The width, up to 4, of the longest grams of which any two texts that reach ``threshold`` share some."""
-    return max(width for width in range(1, 5) if _shared_per_character(threshold, width) >= 0)
-
-
-def rare_grams(text: Column, threshold: float, width: int, frequency: np.ndarray) -> Column:
-    """Gram hashes of which two texts that reach ``threshold`` always share one.
-
-    Texts of summed length S with a common subsequence of length L share at least
-    ``(2 width - 1) L - (width - 1)(S - 1)`` padded grams. So all but one of that many can be left out
-    at the frequent end of any fixed order (Chaudhuri, Ganti and Kaushik, 2006). ``frequency`` gives
-    the order by hash slot; it affects only the cost.
-    """
-    shared_per_character = _shared_per_character(threshold, width)
-    if width < 2 or shared_per_character < 0:
-        raise ValueError(f"texts that score {threshold} need not share a run of {width} characters")
-
-    @F.arrow_udf(_KEYS)
-    def pick_rare_grams(texts: pa.Array) -> pa.Array:
-        hashes, counts = _hashed_grams(texts, width, width - 1)
-        least_total_length = (counts - (width - 1)) * 200 / (200 - threshold)
-        shared = np.ceil(least_total_length * shared_per_character - 1e-6).astype(np.int64) + width - 1
-        owner, place = expand_ranges(np.zeros_like(counts), counts)
-        rarest_first = np.lexsort((hashes, frequency[hashes % FREQUENCY_SLOTS], owner))
-        kept = counts - shared + 1
-        return _as_lists(hashes[rarest_first][place < kept[owner]], kept)
-
-    return pick_rare_grams(text)
-
-
 def minhash_bands(text: Column, width: int, padding: int, bands: int, band_size: int) -> Column:
     """One key per band. Texts whose grams have Jaccard similarity J share each with chance ``J ** band_size``."""
     multipliers = np.random.default_rng(0).integers(2**64, size=(bands, band_size), dtype=np.uint64) | np.uint64(1)

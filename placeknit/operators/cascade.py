@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from placeknit.operators.cleaning import CELL
 from placeknit.operators.lineage import checkpoint
-from placeknit.operators.similarity_join import MATCH_SCHEMA, Tier, best_matches
-from placeknit.operators.text_search import search_best
+from placeknit.operators.similarity_join import MATCH_SCHEMA, Tier
+from placeknit.operators.text_search import search_best, search_blocks
 
 GEO_CELL = Tier("lat-long", "name", 80, CELL)
 ADDRESS_IN_ZIP = Tier("address-zip", "match_key", 85, ("zip",))
@@ -39,7 +39,7 @@ def link(
 
     blocked = list(takewhile(lambda tier: tier.block, tiers))
     if blocked:
-        linked = best_matches(incoming, candidates, blocked, ["row_id"], carry)
+        linked = search_blocks(incoming, candidates, blocked, ["row_id"], carry)
     else:
         linked = search_best(incoming, candidates, tiers[0], ["row_id"], carry)
     linked = linked.withColumn("is_matched", F.col("match_type").isNotNull())

@@ -92,7 +92,13 @@ def best_matches(
     The first tier that accepts anything decides, and later tiers never see the row. Within a tier
     the highest score wins, then the lowest value of the first column in ``carry``.
     """
-    right, tiling = _plan_winners(left, right, tiers, carry)
+    return planned_winners(left, *plan_winners(left, right, tiers, carry), tiers, key, carry)
+
+
+def planned_winners(
+    left: DataFrame, right: DataFrame, tiling: Tiling, tiers: Sequence[Tier], key: Sequence[str], carry: Sequence[str]
+) -> DataFrame:
+    """:func:`best_matches` for a right side and a tiling from :func:`plan_winners`."""
     winners = _join(tiling, left, key, right, carry, partial(_cascade, tiers, carry))
     return _merge_winners(winners, tiers, key, carry) if tiling.splits_right else winners
 
@@ -101,7 +107,7 @@ def best_per_tier(
     left: DataFrame, right: DataFrame, tiers: Sequence[Tier], key: Sequence[str], carry: Sequence[str]
 ) -> DataFrame:
     """Like :func:`best_matches`, but every tier sees every row: one result per row and tier with a winner."""
-    right, tiling = _plan_winners(left, right, tiers, carry)
+    right, tiling = plan_winners(left, right, tiers, carry)
     winners = _join(tiling, left, key, right, carry, partial(_each_tier, tiers, carry, 1))
     return _merge_winners(winners, tiers, [*key, "match_type"], carry) if tiling.splits_right else winners
 
@@ -132,7 +138,7 @@ def earliest_matches(left: DataFrame, right: DataFrame, tier: Tier, carry: Seque
     return _join(_plan(left, right, [tier]), left, left.columns, right, carry, partial(_earliest, tier, carry, count))
 
 
-def _common_block(tiers: Sequence[Tier]) -> list[str]:
+def common_block(tiers: Sequence[Tier]) -> list[str]:
     return [name for name in tiers[0].block if all(name in tier.block for tier in tiers)]
 
 
@@ -142,17 +148,17 @@ def _compared(tiers: Sequence[Tier]) -> list[str]:
 
 def _right_side(right: DataFrame, tiers: Sequence[Tier], carry: Sequence[str]) -> DataFrame:
     right = right.select(*dict.fromkeys([*_compared(tiers), *carry]))
-    for name in _common_block(tiers):
+    for name in common_block(tiers):
         right = right.where(F.col(name).isNotNull())
     return right
 
 
 def _plan(left: DataFrame, right: DataFrame, tiers: Sequence[Tier]) -> Tiling:
     selective = min(tier.threshold for tier in tiers) >= SELECTIVE_THRESHOLD
-    return plan_tiles(left, right, _common_block(tiers), _SCREENING_COST if selective else _SCORING_COST)
+    return plan_tiles(left, right, common_block(tiers), _SCREENING_COST if selective else _SCORING_COST)
 
 
-def _plan_winners(
+def plan_winners(
     left: DataFrame, right: DataFrame, tiers: Sequence[Tier], carry: Sequence[str]
 ) -> tuple[DataFrame, Tiling]:
     """Every further right tile costs a copy of its block's left rows, so rows that cannot win go first."""

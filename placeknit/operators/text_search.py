@@ -1,179 +1,183 @@
-"""Similarity search by text alone, where no ZIP or cell narrows it.
+"""Similarity search where no ZIP or cell narrows it enough: across all ZIPs, and within a very large one.
 
-Each text is filed under a few keys, and only texts that share a key are compared. Its rarest grams
-are keys that lose no match; MinHash bands are far more selective, but lose a few.
-
-Filing copies a text once per key, so the exact searches estimate first whether it pays. Where it does
-not, the right side is cut into bands, and a text is screened against those that can hold its partner.
+Such a search is turned into an equi-join. Right texts are filed under their segments, and each left text asks for
+the segments that a partner must have, so no match is lost. At thresholds too low for segments to be rare, a
+text goes to the bands of fitting length instead. MinHash bands are far more selective, but lose a few matches.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeknit.functions.grams import FREQUENCY_SLOTS, gram_hashes, minhash_bands, rare_grams, widest_shared_gram
-from placeknit.operators.joins import look_up
+from placeknit.functions.grams import minhash_bands
+from placeknit.functions.segments import probing_keys, segment_keys
+from placeknit.operators.joins import LookupTable, look_up
 from placeknit.operators.lineage import checkpoint, scratch_table
 from placeknit.operators.ranking import first_per_key
-from placeknit.operators.similarity_join import Tier, best_matches, best_per_tier
-from placeknit.operators.tiling import tile_rows
-
-# Screening so many pairs costs as much as filing one text under one key.
-_PAIRS_PER_FILING = 10_000
-# No index has fewer keys per text than about this, which rules one out for small tables.
-_FEWEST_KEYS = 5
-# Longer texts share a single key, because they would be copied hundreds of times.
-_LONGEST_INDEXED = 256
-_SAMPLE_TEXTS = 50_000
-
-# From this score on, rare grams are selective. About this share of the searched texts is expected to reach it.
-_CLOSE_SCORE, _CLOSE_SHARE = 93, 0.1
+from placeknit.operators.similarity_join import (
+    Tier,
+    best_matches,
+    best_per_tier,
+    common_block,
+    plan_winners,
+    planned_winners,
+    similar_pairs,
+)
+from placeknit.operators.tiling import DEFAULT_TILE_ROWS, tile_rows
+
+# A block with more right rows than this is searched like a table of its own.
+LARGE_BLOCK_ROWS = DEFAULT_TILE_ROWS
+# Partners from the first score on are found with very few keys. Below the second, segments are too short to be rare.
+CLOSE_SCORE, _LEAST_INDEXED = 95.0, 85.0
 _MAX_BANDS = 64
 
 # Texts that barely score 85 share about 55% of their trigrams, and short ones 40%. With these, 99% and 88% meet.
 BANDS, BAND_SIZE = 32, 3
 
-
-@dataclass(frozen=True)
-class TextIndex:
-    """Runs a tier on the pairs of texts for which the expression ``keys`` gives a common key."""
-
-    tier: Tier
-    keys: Column
-
-    @classmethod
-    def of_rare_grams(cls, tier: Tier, sample: DataFrame) -> "TextIndex":
-        """An index that loses nothing. ``sample`` tells which grams are rare; one count per hash slot is collected."""
-        text, width = F.col(tier.text), widest_shared_gram(tier.threshold)
-        grams = sample.select(F.explode(gram_hashes(text, width)).alias("gram"))
-        slots = grams.groupBy(F.pmod("gram", F.lit(FREQUENCY_SLOTS)).alias("slot")).count().toArrow()
-        frequency = np.zeros(FREQUENCY_SLOTS, np.int32)
-        frequency[slots["slot"].to_numpy()] = slots["count"].to_numpy()
-
-        is_short = F.length(text) <= _LONGEST_INDEXED
-        may_match_long = F.length(text) * (200 - tier.threshold) >= _LONGEST_INDEXED * tier.threshold
-        own_keys = F.when(is_short, rare_grams(F.when(is_short, text), tier.threshold, width, frequency))
-        long_key = F.when(may_match_long, F.lit([0]))
-        return cls(tier, F.concat(own_keys.otherwise(F.array()), long_key.otherwise(F.array())))
-
-    @classmethod
-    def of_minhash_bands(cls, tier: Tier, bands: int, band_size: int) -> "TextIndex":
-        """An index in which texts whose trigrams have the Jaccard similarity J share a band with chance J ** size."""
-        return cls(tier, minhash_bands(F.col(tier.text), width=3, padding=1, bands=bands, band_size=band_size))
-
-    def best_matches(self, left: DataFrame, right: DataFrame, carry: Sequence[str]) -> DataFrame:
-        """Every left row with its winner or with nulls. Each distinct left text is searched once."""
-        text = [self.tier.text]
-        probes = left.select(*text).dropna().distinct()
-        filed, targets, tier = self.blocked(probes, right)
-        per_key = best_per_tier(filed, targets, [tier], text, carry).drop("_key")
-        return look_up(left, first_per_key(per_key, text, [-F.col("match_score"), carry[0]]), text, "left")
-
-    def blocked(self, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, Tier]:
-        """Both sides with a row per ``_key``, and the tier with that as its block."""
-        return self._filed(left), self._filed(right), replace(self.tier, block=("_key",))
-
-    def cost(self, sample: DataFrame) -> tuple[float, float]:
-        """The number of keys per text, and how often two texts meet on average."""
-        texts = sample.count()
-        per_key = sample.select(F.explode(F.array_distinct(self.keys)).alias("key")).groupBy("key").count()
-        filings, meetings = per_key.agg(F.sum("count"), F.sum(F.col("count") * (F.col("count") - 1))).first()
-        return filings / texts, meetings / texts**2
-
-    def _filed(self, texts: DataFrame) -> DataFrame:
-        return checkpoint(texts.withColumn("_key", F.array_distinct(self.keys))).withColumn("_key", F.explode("_key"))
+Search = tuple[DataFrame, DataFrame, Tier]
 
 
 def search_best(left: DataFrame, right: DataFrame, tier: Tier, key: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    """The exact result of :func:`best_matches` for a tier without a block.
+    """The exact result of :func:`best_matches` for a tier whose blocks are large, or that has none.
 
     Once the right texts outgrow a tile, each distinct left text is settled by the cheapest means that proves its
-    winner: an equal text, then an index that holds all close ones, and only then the bands of fitting lengths.
+    winner: an equal text, or else a close one. Any lower hit on the way raises the text's own threshold for the full
+    search, which then needs fewer keys or lengths.
     """
-    right, text = _first_per_text(right, tier, carry), [tier.text]
-    if right.count() <= tile_rows(left.sparkSession):
+    right, values, text = _first_per_text(right, tier, carry), list(tier.left_columns), F.col(tier.text)
+    if _tiles_per_block(right, tier) <= 1:
         return best_matches(left, right, [tier], key, carry)
-    probes, found = scratch_table(left.select(*text).dropna().distinct()), []
-
-    def settle(winners: DataFrame) -> DataFrame:
-        found.append(scratch_table(winners.dropna(subset="match_type")))
-        return scratch_table(probes.join(found[-1], text, "left_anti"))
-
-    equal = {"match_type": F.lit(tier.label), "best_match": F.col(tier.text), "match_score": F.lit(100.0)}
-    probes = settle(probes.join(right, text).select(*text, *(v.alias(name) for name, v in equal.items()), *carry))
-    if index := index_that_pays(probes, right, tier):
-        rest = index.best_matches(probes, right, carry).dropna(subset="match_type")
-    else:
-        close = replace(tier, threshold=_CLOSE_SCORE)
-        if tier.threshold < close.threshold and (index := index_that_pays(probes, right, close, _CLOSE_SHARE)):
-            probes = settle(index.best_matches(probes, right, carry))
-        length, ratio = F.length(tier.text), max(tier.threshold / (200 - tier.threshold) - 1e-9, 1e-12)
-        probes, targets, banded = in_bands(probes, right, tier, length, (length * ratio, (length + 1e-3) / ratio))
-        per_band = best_per_tier(probes, targets, [banded], text, carry).drop("_key")
-        rest = first_per_key(per_band, text, [-F.col("match_score"), carry[0]])
-    return look_up(left, reduce(DataFrame.unionByName, [*found, rest]), text, "left")
+    probes, score = scratch_table(left.select(*values).dropna().distinct()), F.col("match_score")
+    outcome = {"match_type": F.lit(tier.label), "best_match": text, "match_score": F.lit(100.0)}
+    equal = probes.join(right, values).withColumns(outcome).select(*values, *outcome, *carry)
+    probes = scratch_table(probes.join(right, values, "left_anti"))
+
+    close = max(tier.threshold, CLOSE_SCORE)
+    keys = probing_keys(text, close, F.lit(close)), segment_keys(text, close)
+    hits = scratch_table(_winners(_keyed(probes, right, tier, *keys), values, carry))
+    found = [equal, hits.where(score >= close)]
+    if tier.threshold < close:
+        floors = probes.join(hits, values, "left").select(*values, F.coalesce(score, F.lit(tier.threshold)))
+        unsettled = floors.toDF(*values, "_floor").where(F.col("_floor") < close)
+        found.append(_winners(_by_text(unsettled, right, tier, F.col("_floor")), values, carry).drop("_floor"))
+    return look_up(left, reduce(DataFrame.unionByName, found), values, "left")
+
+
+def search_blocks(
+    left: DataFrame, right: DataFrame, tiers: Sequence[Tier], key: Sequence[str], carry: Sequence[str]
+) -> DataFrame:
+    """The result of :func:`best_matches`, for which the rows of very large blocks go through :func:`search_best`."""
+    right, tiling = plan_winners(left, right, tiers, carry)
+    if not (tiling.splits_right and (large := _large_blocks(right, common_block(tiers)))):
+        return planned_winners(left, right, tiling, tiers, key, carry)
+    (ordinary, waiting), (ordinary_right, crowded_right) = _parted(left, large), _parted(right, large)
+    found, is_matched = [best_matches(ordinary, ordinary_right, tiers, key, carry)], F.col("match_type").isNotNull()
+    for tier in tiers:
+        tried = scratch_table(search_best(waiting.select(*left.columns), crowded_right, tier, key, carry))
+        found.append(tried.where(is_matched))
+        waiting = tried.where(~is_matched)
+    return reduce(DataFrame.unionByName, [*found, waiting])
+
+
+def search_pairs(left: DataFrame, right: DataFrame, tier: Tier, carry: Sequence[str] = ()) -> DataFrame:
+    """The result of :func:`similar_pairs` for stored tables of distinct rows, with keys inside very large blocks."""
+    if not (large := _large_blocks(right, tier.block)):
+        return similar_pairs(left, right, [tier], carry)
+    ordinary, crowded = zip(_parted(left, large), _parted(right, large))
+    *filed, keyed_tier = _by_text(*crowded, tier, F.lit(tier.threshold))
+    by_keys = similar_pairs(*filed, [keyed_tier], carry).drop("_key").distinct()
+    return similar_pairs(*ordinary, [tier], carry).unionByName(by_keys)
 
 
-def narrowed(
-    left: DataFrame, right: DataFrame, tier: Tier, measure: Column, span: tuple[Column, Column]
-) -> tuple[DataFrame, DataFrame, Tier]:
-    """A search without a block as one with a block, losing no pair: by rare grams, or else :func:`in_bands`."""
-    if right.count() <= tile_rows(left.sparkSession):
-        return left, right, tier
-    index = index_that_pays(left, right, tier)
-    return index.blocked(left, right) if index else in_bands(left, right, tier, measure, span)
+def search_approximately(
+    left: DataFrame, right: DataFrame, tier: Tier, carry: Sequence[str], bands: int = BANDS, band_size: int = BAND_SIZE
+) -> DataFrame:
+    """Like :func:`search_best`, but far cheaper. No pair is false, and a few borderline ones are missed.
 
+    Whether two texts meet depends on them, on ``bands`` and on ``band_size``, and on no other row. Each further hash
+    in a band makes chance meetings about ten times rarer, and needs 1.8 times the bands for the same recall.
+    """
+    values = list(tier.left_columns)
+    keys = minhash_bands(F.col(tier.text), width=3, padding=1, bands=bands, band_size=band_size)
+    search = _keyed(left.select(*values).dropna().distinct(), _first_per_text(right, tier, carry), tier, keys, keys)
+    return look_up(left, _winners(search, values, carry), values, "left")
 
-def in_bands(
-    left: DataFrame, right: DataFrame, tier: Tier, measure: Column, span: tuple[Column, Column]
-) -> tuple[DataFrame, DataFrame, Tier]:
-    """Cut the right rows into bands of their ``measure``, and send each left row to those that its ``span`` touches.
 
-    A null end leaves a span open. Returns both sides with the band as ``_key``, and the tier with that block.
+def narrowed(
+    left: DataFrame,
+    right: DataFrame,
+    tier: Tier,
+    measure: Column,
+    span: tuple[Column, Column],
+    floor: Column | None = None,
+) -> Search:
+    """Both sides with a row per ``_key``, and the tier with that in its block, if the right side outgrows a tile.
+
+    A left row meets every right one whose ``measure`` lies in its ``span``, and with which it scores its ``floor``, by
+    default the threshold. A null end leaves a span open. Its keys are segments or, if its floor is too low for them,
+    the bands of the measure that its span touches.
     """
-    bands = min(math.ceil(right.count() / (0.8 * tile_rows(left.sparkSession))), _MAX_BANDS)
-    quantiles = F.percentile_approx(measure, [step / bands for step in range(1, bands)] or [1.0])
-    edges = F.lit(sorted(set(right.agg(quantiles).first()[0] or [0])))
+    if (tiles := _tiles_per_block(right, tier)) <= 1:
+        return left, right, tier
+    bands = min(math.ceil(tiles / 0.8), _MAX_BANDS)
+    quantiles = F.percentile_approx(measure, [step / bands for step in range(1, bands)])
+    edges = F.lit(sorted(set(right.agg(quantiles).first()[0])))
 
     def band(value: Column) -> Column:
-        return F.size(F.filter(edges, lambda edge: edge < value))
+        return F.size(F.filter(edges, lambda edge: edge < value)) + 1
 
-    touched = F.sequence(band(span[0]), F.when(span[1].isNull(), F.size(edges)).otherwise(band(span[1])))
-    sides = left.withColumn("_key", F.explode(touched)), right.withColumn("_key", band(measure))
-    return *sides, replace(tier, block=("_key",))
+    touched = F.sequence(band(span[0]), F.when(span[1].isNull(), F.size(edges) + 1).otherwise(band(span[1])))
+    text, indexed = F.col(tier.text), max(tier.threshold, _LEAST_INDEXED)
+    floor = F.lit(tier.threshold) if floor is None else floor
+    asked = F.when(floor >= indexed, probing_keys(text, indexed, floor)).otherwise(touched)
+    return _keyed(left, right, tier, asked, F.array_append(segment_keys(text, indexed), band(measure).cast("long")))
 
 
-def search_approximately(
-    left: DataFrame, right: DataFrame, tier: Tier, carry: Sequence[str], bands: int = BANDS, band_size: int = BAND_SIZE
-) -> DataFrame:
-    """Like :func:`search_best`, but far cheaper. No pair is false, and a few borderline ones are missed.
+def _by_text(left: DataFrame, right: DataFrame, tier: Tier, floor: Column) -> Search:
+    length, ratio = F.length(tier.text), F.greatest(floor / (200 - floor) - 1e-9, F.lit(1e-12))
+    return narrowed(left, right, tier, length, (length * ratio, (length + 1e-3) / ratio), floor)
 
-    Whether two texts meet depends on them, on ``bands`` and on ``band_size``, and on no other row. Each further hash
-    in a band makes chance meetings about ten times rarer, and needs 1.8 times the bands for the same recall.
-    """
-    index = TextIndex.of_minhash_bands(tier, bands, band_size)
-    return index.best_matches(left, _first_per_text(right, tier, carry), carry)
+
+def _keyed(left: DataFrame, right: DataFrame, tier: Tier, left_keys: Column, right_keys: Column) -> Search:
+    """The keys are stored, since they are read once to size the blocks and once to fill them."""
+    sides = (
+        scratch_table(rows.withColumn("_key", F.array_distinct(keys))).withColumn("_key", F.explode("_key"))
+        for rows, keys in ((_spread(left, tier), left_keys), (_spread(right, tier), right_keys))
+    )
+    return *sides, replace(tier, block=(*tier.block, "_key"))
+
+
+def _spread(rows: DataFrame, tier: Tier) -> DataFrame:
+    """Texts are few bytes for the work of making their keys, so Spark would give that to few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), tier.text)
+
+
+def _winners(search: Search, values: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    probes, targets, tier = search
+    per_key = best_per_tier(probes, targets, [tier], values, carry).drop("_key")
+    return first_per_key(per_key, values, [-F.col("match_score"), carry[0]])
 
 
 def _first_per_text(right: DataFrame, tier: Tier, carry: Sequence[str]) -> DataFrame:
-    texts = right.select(tier.text, *carry).where(F.col(tier.text).isNotNull())
-    return checkpoint(first_per_key(texts, [tier.text], carry[:1]))
-
-
-def index_that_pays(left: DataFrame, right: DataFrame, tier: Tier, share: float = 1.0) -> TextIndex | None:
-    """An index of rare grams, if the pairs that it spares for this ``share`` of the left texts outweigh its copies."""
-    too_few = _FEWEST_KEYS * _PAIRS_PER_FILING
-    if widest_shared_gram(tier.threshold) < 2:
-        return None
-    if (targets := right.count()) <= too_few or (probes := left.count()) <= too_few:
-        return None
-    screening_cost = share * probes * targets / _PAIRS_PER_FILING
-    sample = checkpoint(right.select(tier.text).sample(min(1.0, _SAMPLE_TEXTS / targets), seed=0))
-    index = TextIndex.of_rare_grams(tier, sample)
-    keys_per_text, meetings_per_pair = index.cost(sample)
-    return index if keys_per_text * (probes + targets) < (1 - meetings_per_pair) * screening_cost else None
+    values = list(tier.right_columns)
+    return checkpoint(first_per_key(right.select(*values, *carry).dropna(subset=values), values, carry[:1]))
+
+
+def _tiles_per_block(right: DataFrame, tier: Tier) -> float:
+    """How many tiles the largest block fills."""
+    largest = right.groupBy(*tier.block).count().agg(F.max("count")).first()[0]
+    return (largest or 0) / tile_rows(right.sparkSession)
+
+
+def _large_blocks(right: DataFrame, block: Sequence[str]) -> LookupTable | None:
+    large = right.groupBy(*block).count().where(F.col("count") > LARGE_BLOCK_ROWS).select(*block)
+    return LookupTable(large, block) if block and not large.isEmpty() else None
+
+
+def _parted(rows: DataFrame, large: LookupTable) -> tuple[DataFrame, ...]:
+    """The rows of ordinary blocks, and those of large ones."""
+    return tuple(large.attach(rows, how).select(*rows.columns) for how in ("left_anti", "left_semi"))

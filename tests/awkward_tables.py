@@ -80,6 +80,20 @@ def write_tables(sample, target, rows, keep_sample=False):
     return target
 
 
+def places(seed, count):
+    """Distinct match keys of made-up businesses, which share trades and street words but are otherwise unrelated."""
+    draw, found = random.Random(seed), {}
+
+    def word():
+        return "".join(draw.choice("bcdfghklmnprstvwz") + draw.choice("aeiouy") for _ in range(draw.randint(2, 5)))
+
+    trades = "cafe|garden center|motel|bakery|auto repair|pharmacy|grill|dental clinic|market|car wash".split("|")
+    while len(found) < count:
+        street = f"{draw.randrange(1, 9_000)} {word()} {draw.choice(['st', 'ave', 'road', 'lane', 'dr'])}"
+        found[f"{word()} {draw.choice(trades)} {street}"] = None
+    return list(found)
+
+
 def variants(seed, count, longest):
     """Distinct texts that are a few random edits away from some common originals."""
     draw = np.random.default_rng(seed)

@@ -3,6 +3,7 @@
 import importlib
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import duckdb
@@ -43,6 +44,12 @@ def check_query(query, data, rows):
         assert_same_rows(rows, getattr(twins, query.__name__)(data))
 
 
+def in_parallel(work, cases):
+    """The results of the work for all cases, done side by side, since one small query leaves most cores idle."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return list(pool.map(work, cases))
+
+
 def run_sql(statement, folder):
     """The Arrow table that DuckDB gives for a statement over the tables of a data folder."""
     with duckdb.connect() as database:

@@ -10,10 +10,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from placeknit import indel_score
-from placeknit.functions.grams import FREQUENCY_SLOTS, rare_grams
 from placeknit.functions.screening import Screen
+from placeknit.functions.segments import probing_keys, segment_keys
 from placeknit.functions.similarity import TextBatch
-from tests.awkward_tables import variants
+from tests.awkward_tables import places, variants
 from tests.brute_force.values import lcs, score, textbook_lcs
 from tests.support import rows_of
 
@@ -75,6 +75,34 @@ def test_in_a_hot_block_few_pairs_are_scored_for_texts_with_close_partners(monke
         assert {(i, j, value) for j, value in enumerate(scores) if value >= least} <= found
 
 
+@pytest.mark.parametrize(("threshold", "best"), [(0, 1), (60, 3)])
+def test_the_share_of_pairs_scored_falls_as_a_block_grows(monkeypatch, threshold, best):
+    def share_scored(size):
+        batch, scored = TextBatch(pa.array(strangers + known[:size])), []
+        probes, targets = np.split(np.arange(len(strangers) + size), [len(strangers)])
+        every = batch.scores(probes.repeat(size), np.tile(targets, len(probes))).reshape(-1, size)
+        for name in ("scores", "score_grid"):
+            scorer = getattr(batch, name)
+            monkeypatch.setattr(batch, name, lambda a, b, scorer=scorer: scored.append(found := scorer(a, b)) or found)
+        batches = Screen(batch, threshold, best).accepted(probes, 0 * probes, targets, 0 * targets)
+        needed = every >= np.sort(every)[:, [-best]].clip(min=threshold)
+        assert set(zip(*np.nonzero(needed))) <= {pair for i, j, _ in batches for pair in zip(i, j)}
+        return sum(scores.size for scores in scored) / every.size
+
+    strangers, known = places(1, 50), places(2, 8_000)
+    small, middling, large = map(share_scored, (500, 2_000, 8_000))
+    assert small > middling > large and large < 0.05
+
+
+@given(st.lists(TEXTS, min_size=1, max_size=4, unique=True), st.integers(1, 9))
+@settings(deadline=None, max_examples=30, database=None)
+def test_strands_never_promise_less_than_the_score(texts, repeats):
+    texts = [*texts, texts[0] * repeats]
+    numbers = np.arange(len(texts))
+    bounds = Screen(TextBatch(pa.array(texts)), 0)._strand_bounds(numbers, numbers)
+    assert all(bounds[i, j] >= np.float64(score(texts[i], texts[j])) for i, j in product(numbers, repeat=2))
+
+
 def test_known_scores(frame):
     cases = [
         ("alpha cafe", "alpah cafe", 90.0),
@@ -92,9 +120,16 @@ def test_known_scores(frame):
     assert rows_of(scored) == cases
 
 
-@pytest.mark.parametrize(("threshold", "width"), [(80, 3), (90, 3), (93, 4), (100, 4)])
-def test_similar_texts_share_a_rare_gram(frame, threshold, width):
-    frequency = np.random.default_rng(0).integers(5, size=FREQUENCY_SLOTS, dtype=np.int8)
-    table = frame([(text,) for text in variants(3, 300, 40)], "text string")
-    keys = dict(rows_of(table.select("text", rare_grams(F.col("text"), threshold, width, frequency))))
-    assert all(set(keys[a]) & set(keys[b]) for a, b in product(keys, repeat=2) if score(a, b) >= threshold)
+@pytest.mark.parametrize(("threshold", "floor"), [(80, 80), (85, 85), (85, 92.5), (90, 90), (95, 95), (100, 100)])
+def test_similar_texts_meet_under_a_segment(frame, threshold, floor):
+    # With no character twice, and edits at even distances, no segment is shared by chance.
+    letters = "".join(map(chr, range(0x4E00, 0x4E00 + 120)))
+    thinned = (
+        "".join(letter for place, letter in enumerate(letters[:size]) if place % step != first)
+        for size, step, first in product((7, 23, 46, 92, 120), (4, 5, 7, 11, 20, 200), (0, 2))
+    )
+    texts = frame([(text,) for text in {*variants(3, 300, 40), *thinned}], "text string")
+    text = F.col("text")
+    keyed = rows_of(texts.select(text, segment_keys(text, threshold), probing_keys(text, threshold, F.lit(floor))))
+    for (a, filed, _), (b, _, probing) in product(keyed, repeat=2):
+        assert score(a, b) < floor or not set(filed).isdisjoint(probing), (a, b)
