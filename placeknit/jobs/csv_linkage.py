@@ -1,6 +1,7 @@
 """The file-to-file job: link a CSV of incoming locations to a CSV of known customers."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,6 +11,7 @@ from placeknit.operators.cleaning import DEFAULT_DECIMALS
 from placeknit.operators.matching import MatchSettings, match_locations
 from placeknit.roles import LocationColumns, column
 from placeknit.sources.csv_files import CsvFiles, read_written_csv, write_csv
+from placeknit.sources.progress import Progress, files_fingerprint
 
 logger = logging.getLogger(__name__)
 
@@ -32,15 +34,20 @@ class CsvInput:
         if not self.columns.row:
             raise ValueError("the row role must name the file's key, or the column that is to number its rows")
 
-    def read(self, spark: SparkSession, side: str) -> DataFrame:
-        """Check the roles against the header, and parse the text once for all later passes."""
+    def read(self, spark: SparkSession, side: str, progress: Progress) -> DataFrame:
+        """Check the roles against the header, and parse the text once for all later passes and attempts."""
+
+        def store(step: str, parse: Callable[[], DataFrame]) -> DataFrame:
+            return progress.table(f"{side}_{step}_{version}", parse)
+
         key, files = self.columns.row, CsvFiles(spark, self.path)
         (self.columns if self.has_key else replace(self.columns, row=None)).check(files.columns, side)
+        version = files_fingerprint(spark, self.path)
         if self.has_key:
-            return files.read().withColumn(key, column(key).cast("bigint"))
+            return files.read(None, store).withColumn(key, column(key).cast("bigint"))
         if key.lower() in map(str.lower, files.columns):
             raise ValueError(f"the {side} file already has a column {key}; declare it as the key or rename it")
-        return files.read(key)
+        return files.read(key, store)
 
 
 def link_csv_files(
@@ -59,11 +66,14 @@ def link_csv_files(
     """Link the two inputs, write the result as CSV in place of any earlier one, and return it as read back.
 
     ``lat_long_tolerance``, cut to a whole number, is the number of decimals of a geo cell. The number
-    of matches is logged and the first rows are printed.
+    of matches is logged and the first rows are printed. The parsed inputs are kept until the result is written, so
+    a job that was stopped parses only the inputs that it had not finished, or whose files have changed since.
     """
+    logger.info("Addresses are compared %s", _reach(settings))
+    progress = Progress(spark, "csv_linkage", output)
     result = match_locations(
-        master.read(spark, "master"),
-        incoming.read(spark, "incoming"),
+        master.read(spark, "master", progress),
+        incoming.read(spark, "incoming", progress),
         master.columns,
         incoming.columns,
         decimals=int(lat_long_tolerance),
@@ -75,12 +85,21 @@ def link_csv_files(
     )
     counts, matched = Observation(), F.count_if(column(prefix + "is_matched"))
     write_csv(result.observe(counts, matched.alias("matched"), F.count("*").alias("written")), output)
+    progress.release()
     logger.info("Matched %(matched)d rows; wrote %(written)d rows to %(output)s", {**counts.get, "output": output})
     written = read_written_csv(spark, output, result.schema)
     first_rows(written, incoming.columns.row).show(truncate=40)
     return written
 
 
+def _reach(settings: MatchSettings) -> str:
+    if settings.zip_order:
+        return "ZIP by ZIP with all unmatched rows, and the first hit is kept"
+    if settings.cross_zip:
+        return "within each ZIP, and then across all ZIPs"
+    return "within each ZIP only; for the links of a ZIP-by-ZIP matcher that reaches across ZIPs, choose zip_order"
+
+
 def first_rows(result: DataFrame, key: str = "row_id", count: int = PREVIEW_ROWS) -> DataFrame:
     """A preview of a result: its rows with the lowest keys."""
     return result.orderBy(column(key)).limit(count)

@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,9 @@ _FIELD = rf'(?:"{QUOTED_TEXT}"|(?!")[^,\r\n]*+)'
 # The header, with any blank lines before it, is looked for in so many lines of up to so many characters.
 _HEADER_LINES, _HEADER_CHARS = 100, 2**20
 
+# Gives the stored result of a named step, which it may have to compute first.
+Store = Callable[[str, Callable[[], DataFrame]], DataFrame]
+
 
 def is_well_formed(record: Column) -> Column:
     """Whether a record's quoting is in order. Spark's own parser would repair it silently."""
@@ -87,21 +91,27 @@ class CsvFiles:
             for place, name in enumerate(self._header)
         ]
 
-    def read(self, position: str | None = None) -> DataFrame:
+    def read(self, position: str | None = None, store: Store = lambda _, step: scratch_table(step())) -> DataFrame:
         """Parse all records once, as text, so that ZIPs keep their zeros, with null for the ``MISSING_TOKENS``.
 
         ``position`` names a further column that numbers the rows from 1, by file name and line. Blank lines
         are passed over. Short records are padded with nulls; one with too many fields is an error.
         """
-        lines, has_pieces = numbered_lines(self._lines)
         is_piece, line = F.col("piece").isNotNull(), F.col("line")
-        kept_line = F.when(is_piece, line).alias("line")
-        stored = scratch_table(self._parsed(lines, F.when(~is_piece, line), "piece", kept_line))
-        table = stored.where(~is_piece).drop("piece", "line")
-        if has_pieces:
+
+        def parse_lines() -> DataFrame:
+            kept_line = F.when(is_piece, line).alias("line")
+            return self._parsed(numbered_lines(self._lines), F.when(~is_piece, line), "piece", kept_line)
+
+        def parse_long_records() -> DataFrame:
             pieces = F.sort_array(F.collect_list(F.struct("piece", "line"))).alias("pieces")
             long_records = stored.where(is_piece).groupBy("record").agg(pieces)
-            table = table.union(scratch_table(self._parsed(long_records, F.array_join("pieces.line", self._line_end))))
+            return self._parsed(long_records, F.array_join("pieces.line", self._line_end))
+
+        stored = store("lines", parse_lines)
+        table = stored.where(~is_piece).drop("piece", "line")
+        if not stored.where(is_piece).isEmpty():
+            table = table.union(store("long_records", parse_long_records))
         values = (F.col(f"value{place}").alias(name) for place, name in enumerate(self.columns))
         number = [F.col("record").alias(position)] if position else []
         return table.where(F.col("record") > 0).select(*values, *number)

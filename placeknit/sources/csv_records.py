@@ -1,8 +1,10 @@
 """Find the records of CSV files that are read in splits, although a value may hold line breaks.
 
-A task cannot know whether its split begins inside quotes. So a first pass works out, for both cases, how each split
-ends and how many records begin in it. Chaining these few figures tells every split where it stands, and a second
-pass gives each line the number of its record.
+Where no value does, counting the lines of each split is enough, and all is done by built-in expressions.
+
+Otherwise a task cannot know whether its split begins inside quotes. So a further pass works out, for both cases, how
+each split ends and how many records begin in it. Chaining these few figures tells every split where it stands, and a
+last pass gives each line the number of its record.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,9 +15,12 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from placeknit.operators.joins import look_up
+from placeknit.operators.lineage import scratch_table
+
 # The quantifiers are possessive, which keeps matching linear and off the stack for long records.
 QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 # A quote counts only at the start of a field. What follows the closing one belongs to the value as well.
@@ -29,8 +34,8 @@ def text_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
     return lines.select("value", "_metadata.file_path", "_metadata.file_block_start").toDF("line", "file", "start")
 
 
-def numbered_lines(lines: DataFrame) -> tuple[DataFrame, bool]:
-    """The :func:`text_lines` with their ``record``, and whether any record has several lines.
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """The :func:`text_lines` with their ``record``.
 
     Records count from 1 through all files in the order of their names. Each file's header has a negative number
     of its own. Blank lines between records are left out. ``piece`` is null for a line that is a whole record, and
@@ -47,33 +52,58 @@ def numbered_lines(lines: DataFrame) -> tuple[DataFrame, bool]:
             "stays_open": ~has_quote | F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES),
         }
     )
+    # Both passes read the same splits in the same tasks, so they give a line the same ``place``.
+    filled = marked.where(~F.col("is_blank")).withColumn("place", F.monotonically_increasing_id())
+    figures = F.min("place").alias("first"), F.count("*").alias("n_lines"), F.bool_or("opens").alias("opens")
+    splits = scratch_table(filled.groupBy("file", "start", "split").agg(*figures))
+    return _number_single_lines(filled, splits) if splits.where("opens").isEmpty() else _number_any_lines(marked)
+
+
+def _number_single_lines(filled: DataFrame, splits: DataFrame) -> DataFrame:
+    """The windows here have one row per split."""
+    in_file = F.sum("n_lines").over(Window.partitionBy("file").orderBy("start")) - F.col("n_lines")
+    splits = splits.withColumn("has_header", in_file == 0)
+    so_far = Window.orderBy("file", "start")
+    files, earlier_lines = F.count_if("has_header").over(so_far), F.sum("n_lines").over(so_far) - F.col("n_lines")
+    entries = splits.select(
+        "split",
+        F.when(F.col("has_header"), F.col("first")).alias("header_place"),
+        files.alias("file_no"),
+        (earlier_lines - files + 1 - F.col("first")).alias("shift"),
+    )
+    place = F.col("place")
+    record = F.when(place == F.col("header_place"), -F.col("file_no")).otherwise(place + F.col("shift"))
+    placed = look_up(filled.select("split", "place", "line"), entries, ["split"])
+    return placed.select("line", record.alias("record"), F.lit(None).cast("long").alias("piece"))
+
+
+def _number_any_lines(marked: DataFrame) -> DataFrame:
     schema = "file string, start bigint, split bigint, outcomes array<array<bigint>>"
     splits = sorted(marked.drop("line").mapInArrow(_split_outcomes, schema).collect())
 
-    entries, earlier_records, continued_lines = {}, 0, 0
+    entries, earlier_records = {}, 0
     for number, (file, own_splits) in enumerate(groupby(splits, itemgetter(0)), 1):
         is_inside, begun = 0, 0
         for split in own_splits:
             entries[split.split] = is_inside, begun, earlier_records, -number
-            is_inside, records, continued = split.outcomes[is_inside]
-            begun, continued_lines = begun + records, continued_lines + continued
+            is_inside, records = split.outcomes[is_inside]
+            begun += records
         if is_inside:
             raise ValueError(f"{file} ends inside a quoted value")
         earlier_records += max(begun - 1, 0)
 
-    number_lines = partial(_number_lines, lines.sparkSession.sparkContext.broadcast(entries))
-    numbered = marked.drop("file").mapInArrow(number_lines, "line string, record bigint, piece bigint")
-    return numbered, continued_lines > 0
+    number_lines = partial(_number_lines, marked.sparkSession.sparkContext.broadcast(entries))
+    return marked.drop("file").mapInArrow(number_lines, "line string, record bigint, piece bigint")
 
 
 def _split_outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For a start outside quotes and one inside: whether the split ends inside, its records and its continued lines."""
+    """For a start outside quotes and one inside: whether the split ends inside, and how many records begin in it."""
     for _, runs in _by_split(batches):
-        outcomes = [(0, 0, 0), (1, 0, 0)]
+        outcomes = [(0, 0), (1, 0)]
         for run in runs:
-            for case, (is_inside, records, continued) in enumerate(outcomes):
+            for case, (is_inside, records) in enumerate(outcomes):
                 inside, begins = _walk(run, is_inside)
-                outcomes[case] = int(inside[-1]), records + int(begins.sum()), continued + int(inside[:-1].sum())
+                outcomes[case] = int(inside[-1]), records + int(begins.sum())
         yield run.select(["file", "start", "split"])[:1].append_column("outcomes", pa.array([outcomes]))
 
 

@@ -23,6 +23,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """The folder above this session's own, which later sessions with the same setting see too."""
+    return shared_folder(spark).rsplit("/", 1)[0]
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
@@ -68,16 +73,23 @@ class Folder:
             write(draft.path)
             draft.move_to(self)
 
+    def add_mark(self, name: str) -> None:
+        """Put an empty file in the folder."""
+        self._files.create(self._path.suffix(f"/{name}")).close()
+
+    def source(self) -> str | None:
+        """The name that the folder notes for its input, if any."""
+        return next((name.removeprefix(_SOURCE_MARK) for name in self.names() if name.startswith(_SOURCE_MARK)), None)
+
     def was_made_from(self, source: str) -> bool:
-        """Whether the folder notes this name for its input."""
-        return _SOURCE_MARK + source in self.names()
+        return self.source() == source
 
     def reserve_for(self, source: str) -> None:
         """Note the name of a job's input in its folder, and refuse a folder that was begun with other input."""
-        if not self.was_made_from(source):
-            if any(name.startswith(_SOURCE_MARK) for name in self.names()):
-                raise FileExistsError(f"{self.path} was begun with other input; use a new folder")
-            self._files.create(self._path.suffix(f"/{_SOURCE_MARK}{source}")).close()
+        if (noted := self.source()) is None:
+            self.add_mark(_SOURCE_MARK + source)
+        elif noted != source:
+            raise FileExistsError(f"{self.path} was begun with other input; use a new folder")
 
     def replace(self, write: Callable[[str], None], source: str | None = None) -> None:
         """Let ``write`` fill this folder anew, and note the name of its input if ``source`` gives one.
@@ -100,7 +112,7 @@ class Folder:
 class ScratchFolder(Folder):
     """A folder made under a new random name. It cannot stand for a path from outside, so it alone can be removed.
 
-    At the latest, that happens when the application ends.
+    At the latest, that happens when the application ends, unless the folder is kept.
     """
 
     def __init__(self, spark: SparkSession):
@@ -108,6 +120,13 @@ class ScratchFolder(Folder):
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+    def keep_as(self, label: str) -> None:
+        """Let the folder outlive the application, in the :func:`lasting_folder`, under a label and a random ending."""
+        kept = Folder(self._spark, f"{lasting_folder(self._spark)}/{label}-{uuid.uuid4().hex}")
+        self.move_to(kept)
+        self._files.cancelDeleteOnExit(self._path)
+        self._path, self.path = kept._path, kept.path
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
