@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 
 from placeknit.operators.cascade import ADDRESS_IN_ZIP, GEO_CELL, MATCH_COLUMNS, WINNER, link
 from placeknit.operators.cleaning import clean_locations, geo_cell
-from placeknit.operators.lineage import checkpoint, scratch_folder
+from placeknit.operators.lineage import checkpoint
 from placeknit.sources.feeds import (
     FEED_COLUMNS,
+    WRITES_AT_ONCE,
     bind_columns,
     check_feeds,
+    distinct_names,
     invalid_settings,
+    of_feed,
     parse_records,
     rejected_records,
+    stored_by_feed,
 )
 from placeknit.sources.folders import Folder
 from placeknit.sources.loads import fingerprint, row_checksum
@@ -26,9 +30,6 @@ from placeknit.sources.stored import save_table
 
 logger = logging.getLogger(__name__)
 
-# Each feed's result has its own columns, and so needs a write of its own. So many of these run side by side.
-_WRITES_AT_ONCE = 16
-
 _RESULT_COLUMNS = ("record_id", "feed", *MATCH_COLUMNS)
 
 
@@ -56,12 +57,12 @@ def link_feeds(feeds: DataFrame, records: DataFrame, candidates: DataFrame, outp
         linked = _link_together(unfinished, feeds, records, candidates)
 
         def store(feed: Row) -> None:
-            own = (F.col("field_values")[place].alias(name) for place, name in enumerate(_own_names(feed.header)))
-            rows = linked.where((F.col("feed_hash") == F.xxhash64(F.lit(feed.feed))) & (F.col("feed") == feed.feed))
-            result = rows.select("record_id", "feed", *own, *MATCH_COLUMNS)
+            names = distinct_names(feed.header, _RESULT_COLUMNS)
+            own = (F.col("field_values")[place].alias(name) for place, name in enumerate(names))
+            result = of_feed(linked, feed.feed).select("record_id", "feed", *own, *MATCH_COLUMNS)
             targets[feed.feed].replace(result.write.parquet, feed.source)
 
-        with ThreadPoolExecutor(_WRITES_AT_ONCE) as writers:
+        with ThreadPoolExecutor(WRITES_AT_ONCE) as writers:
             list(writers.map(store, unfinished))
 
     folders = [target.path for target in targets.values()]
@@ -103,18 +104,4 @@ def _link_together(group: Sequence[Row], feeds: DataFrame, records: DataFrame, c
     rows = rows.withColumnRenamed("record_id", "row_id")
     rows = rows.select("row_id", "feed", "field_values", "keep_all", "zip", "name", match_key, *cells)
     linked = link(rows, candidates, [*tiers, ADDRESS_IN_ZIP]).where(F.col("is_matched") | F.col("keep_all"))
-    linked = linked.withColumnRenamed("row_id", "record_id").select(*_RESULT_COLUMNS, "field_values")
-    linked, stored = linked.withColumn("feed_hash", F.xxhash64("feed")), scratch_folder(linked)
-    linked.write.mode("append").partitionBy("feed_hash").parquet(stored.path)
-    return linked.sparkSession.read.schema(linked.schema).parquet(stored.path)
-
-
-def _own_names(header: Sequence[str]) -> list[str]:
-    """The header's names, with ``feed_`` before those that would clash, whatever their case."""
-    taken, names = {"", *_RESULT_COLUMNS}, []
-    for name in header:
-        while name.lower() in taken:
-            name = f"feed_{name}"
-        taken.add(name.lower())
-        names.append(name)
-    return names
+    return stored_by_feed(linked.withColumnRenamed("row_id", "record_id").select(*_RESULT_COLUMNS, "field_values"))

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeknit.operators.cascade import WINNER, link
-from placeknit.operators.cleaning import MATCH_FIELDS
+from placeknit.operators.cleaning import MATCH_FIELDS, clean_locations
 from placeknit.operators.drift import changed_clusters, changed_links
 from placeknit.operators.duplicates import customer_clusters, golden_records
 from placeknit.operators.history import RECORD_FIELDS, deciding_changes, starting_state
+from placeknit.operators.identities import places_of_shared_ids
 from placeknit.operators.joins import LookupTable
 from placeknit.operators.lineage import checkpoint, scratch_table
+from placeknit.roles import MASTER_COLUMNS
 from placeknit.sources.folders import Folder
 from placeknit.sources.loads import fingerprint
 from placeknit.sources.stored import KeyedTable, save_table
@@ -60,28 +62,27 @@ class StoredLinks:
         if START not in self._table.loads():
             self._table.upsert(START, _links(incoming, self._customers_at(START, customers)))
 
-    def update(self, load: str, customers: DataFrame) -> DataFrame:
-        """Follow the master to a new state, and return the rows whose customer changes.
+    def update(self, state: str, customers: DataFrame) -> DataFrame:
+        """Follow the master to a named state, and return the rows whose customer is not the one they started with.
 
         No tier looks beyond a ZIP. So only the ZIPs in which a customer's cleaned record came or
         went are linked again, and only the links that differ are written.
         """
-        finished = self._table.loads()
-        if load not in finished:
-            before, after = (self._customers_at(name, customers) for name in (finished[-1], load))
+        if load := _load_towards(self._table, state):
+            before, after = (self._customers_at(name, customers) for name in (self._table.loads()[-1], load))
             touched = _touched_zips(before, after)
             outcome = F.struct("customer_id", "match_score", "match_type")
             stale = _in_zips(self.read(), touched).withColumn("stored", outcome)
             fresh = _links(stale, _in_zips(after, touched), "stored")
             self._table.upsert(load, fresh.where(outcome != F.col("stored")).drop("stored"))
-        return changed_links(self._table.read(before=load), self.read())
+        return changed_links(self._table.read_first(), self.read())
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def _customers_at(self, load: str, customers: DataFrame) -> DataFrame:
         """The customers as stored with a load. If the load is new, the given ones are stored first."""
-        folder = Folder(self._spark, f"{self._folder}/customers/at-{quote(load, safe='')}")
+        folder = Folder(self._spark, f"{self._folder}/customers/{quote(load, safe='')}-state")
         folder.publish(customers.write.parquet)
         return self._spark.read.schema(customers.schema).parquet(folder.path)
 
@@ -93,24 +94,32 @@ class StoredClusters:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
+        self._folder, self._table = Folder(spark, path), KeyedTable(spark, path, ["customer_id"])
 
     def start(self, customers: DataFrame) -> None:
-        """Cluster all customers, who have one record each, in place of any earlier table."""
-        save_table(_clustered(scratch_table(customers)), self._path)
+        """Cluster all customers, who have one record each, once. A table begun with other customers refuses them."""
+        customers = scratch_table(customers)
+        self._folder.reserve_for(fingerprint(customers))
+        if START not in self._table.loads():
+            self._table.upsert(START, _clustered(customers))
 
-    def update(self, customers: DataFrame) -> DataFrame:
-        """Follow the master to a new state, and return the customers whose cluster has other members now.
+    def update(self, state: str, customers: DataFrame) -> DataFrame:
+        """Follow the master to a named state, and return the customers whose cluster has other members than at first.
 
         With one record per customer, no cluster spans two ZIPs. So only the ZIPs in which a cleaned
-        record came or went are clustered again.
+        record came or went are clustered again, and only their customers are written.
         """
-        stored, customers = self._spark.read.parquet(self._path), scratch_table(customers)
-        touched = _touched_zips(stored.drop("cluster_id"), customers)
-        before = scratch_table(_in_zips(stored, touched))
-        after = scratch_table(_clustered(_in_zips(customers, touched)))
-        save_table(_in_zips(stored, touched, "left_anti").unionByName(after), self._path)
-        return changed_clusters(before, after)
+        if load := _load_towards(self._table, state):
+            customers = scratch_table(customers)
+            touched = _touched_zips(self.read().drop("cluster_id"), customers)
+            after = scratch_table(_clustered(_in_zips(customers, touched)))
+            gone = _in_zips(self.read(), touched).select("customer_id").join(after, "customer_id", "left_anti")
+            self._table.upsert(load, after.unionByName(gone, allowMissingColumns=True))
+        return changed_clusters(self._table.read_first(), scratch_table(self.read().select("customer_id", "cluster_id")))
+
+    def read(self) -> DataFrame:
+        """The customers that are present."""
+        return self._table.read().dropna(subset="cluster_id")
 
 
 def deduplicate_master(candidates: DataFrame, output: str) -> DataFrame:
@@ -120,6 +129,34 @@ def deduplicate_master(candidates: DataFrame, output: str) -> DataFrame:
     return save_table(golden_records(candidates, clusters), f"{output}/golden_records")
 
 
+def split_shared_ids(master: DataFrame, incoming: DataFrame, output: str) -> DataFrame:
+    """The :func:`places_of_shared_ids` of a raw master, each row with the ``n_links`` that it wins among cleaned rows.
+
+    Below ``output``, ``master`` holds all master rows with the new ids, and ``moved_links`` each ``row_id`` whose
+    customer id changes, with ``old_customer_id`` and ``new_customer_id``.
+    """
+    candidates = clean_locations(master.dropna(subset="customer_id"), MASTER_COLUMNS, WINNER)
+    candidates = scratch_table(candidates.select(*WINNER, *MATCH_FIELDS))
+    places = places_of_shared_ids(candidates)
+    new_ids = LookupTable(places.select("master_row", "new_customer_id"), ["master_row"])
+    corrected = new_ids.attach(master, "left").withColumn("customer_id", F.coalesce("new_customer_id", "customer_id"))
+    save_table(corrected.select(*master.columns), f"{output}/master")
+
+    # Ids decide no match, so one linkage gives every row's old customer and its new one.
+    winners = link(incoming.select("row_id", *MATCH_FIELDS), candidates).where("is_matched")
+    won = new_ids.attach(scratch_table(winners.select("row_id", *WINNER)))
+    moved = won.select("row_id", F.col("customer_id").alias("old_customer_id"), "new_customer_id")
+    save_table(moved.where(F.col("old_customer_id") != F.col("new_customer_id")), f"{output}/moved_links")
+    counted = places.join(won.groupBy("master_row").agg(F.count("*").alias("n_links")), "master_row", "left")
+    return counted.fillna(0, "n_links").select(*WINNER, "place_no", "n_links", "new_customer_id")
+
+
+def _load_towards(table: KeyedTable, state: str) -> str | None:
+    """The name of the load that takes a table to a state, even one that it has been in before; None if it is there."""
+    loads = table.loads()
+    return None if loads[-1] == f"{state}_as_update_{len(loads) - 1}" else f"{state}_as_update_{len(loads)}"
+
+
 def _links(rows: DataFrame, customers: DataFrame, *keep: str) -> DataFrame:
     linked = link(rows.select("row_id", *MATCH_FIELDS, *keep), customers, carry=["customer_id"])
     return linked.drop("best_match", "is_matched")

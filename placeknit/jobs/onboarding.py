@@ -9,6 +9,7 @@ from placeknit.functions.times import utc_day
 from placeknit.operators.cascade import link
 from placeknit.operators.cleaning import MATCH_FIELDS
 from placeknit.operators.duplicates import location_clusters
+from placeknit.operators.identities import unused_id_range
 from placeknit.operators.lineage import scratch_folder, scratch_table
 from placeknit.operators.ranking import with_position
 from placeknit.sources.folders import Folder
@@ -23,8 +24,7 @@ _CUSTOMERS = (
     "name string, match_key string, address string, exact_lat double, exact_lon double"
 )
 _LINKS = "row_id bigint, customer_id bigint, founder_row_id bigint, match_type string, load_no int"
-# New customers are numbered within one range of 2 to this power ids, in which the master has none.
-_ID_RANGE_BITS = 36
+_NO_MONTH = 2**31 - 1
 
 
 def onboard_customers(incoming: DataFrame, candidates: DataFrame, output: str, least_sources: int = 2) -> DataFrame:
@@ -35,28 +35,36 @@ def onboard_customers(incoming: DataFrame, candidates: DataFrame, output: str, l
     rows left over founds a customer if it has ``least_sources`` senders. Its lowest row gives the record.
 
     Below ``output``, ``master`` holds the customers and ``links`` the links, each with one batch per load. A restart
-    goes on after the last finished load. A folder that was begun with other input is refused.
+    goes on after the last finished load, and so does a run with further months. Only the rows without a time are then
+    linked again, as they stay last. A folder whose master or finished months differ from the input is refused.
     """
     spark = incoming.sparkSession
     incoming = incoming.select("row_id", "source_system", "observed_at", *_RECORD)
     known = scratch_table(candidates.select("customer_id", "master_row", _no("founder_row_id"), *_RECORD))
-    Folder(spark, output).reserve_for(f"{fingerprint(incoming, known)}-{least_sources}")
+    Folder(spark, output).reserve_for(f"{fingerprint(known)}-{least_sources}")
     master, links = BatchTable(spark, f"{output}/master", _CUSTOMERS), BatchTable(spark, f"{output}/links", _LINKS)
     master.append(0, known)
-    last_taken_id, waiting = _unused_range(known), incoming.limit(0)
 
-    for number, load in enumerate(_monthly_loads(incoming), 1):
+    loads = dict(_monthly_loads(incoming))
+    for number, source in enumerate([*loads, None], 1):
+        stored = links.source(number)
+        if stored not in (None, source) and not stored.startswith(f"{_NO_MONTH}_"):
+            raise FileExistsError(f"load {number} of {output} was made from other input; use a new folder")
+
+    last_taken_id, waiting = unused_id_range(known), incoming.limit(0)
+    for number, (source, load) in enumerate(loads.items(), 1):
         waiting = waiting.unionByName(load)
-        if not links.has(number):
+        if links.source(number) != source:
+            waiting = scratch_table(waiting.join(links.read(before=number), "row_id", "left_anti"))
             customers = master.read(before=number)
             found, founders = _link_load(waiting, customers, least_sources)
             founded_before = customers.where(F.col("founder_row_id").isNotNull()).count()
             new_id = (F.col("position") + last_taken_id + founded_before).alias("customer_id")
             numbered = with_position(founders, ["founder_row_id"], "position")
-            master.append(number, numbered.select(new_id, _no("master_row"), "founder_row_id", *_RECORD))
-            links.append(number, found.withColumn("load_no", F.lit(number)))
-        waiting = scratch_table(waiting.join(links.read().where(F.col("load_no") == number), "row_id", "left_anti"))
-    return links.read().unionByName(waiting.select("row_id"), allowMissingColumns=True)
+            master.replace(number, numbered.select(new_id, _no("master_row"), "founder_row_id", *_RECORD), source)
+            links.replace(number, found.withColumn("load_no", F.lit(number)), source)
+    linked = links.read(before=len(loads) + 1)
+    return linked.unionByName(waiting.select("row_id").join(linked, "row_id", "left_anti"), allowMissingColumns=True)
 
 
 def _link_load(rows: DataFrame, customers: DataFrame, least_sources: int) -> tuple[DataFrame, DataFrame]:
@@ -76,20 +84,14 @@ def _link_load(rows: DataFrame, customers: DataFrame, least_sources: int) -> tup
     return DataFrame.union(*found), left_over.join(members.where("row_id = founder_row_id"), "row_id")
 
 
-def _monthly_loads(rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows are stored by month once, so that each load reads only its own."""
+def _monthly_loads(rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """Each load with a name for its month and content. The rows are stored by month, so each reads only its own."""
     month = F.unix_date(F.trunc(utc_day(F.col("observed_at")), "month"))
-    dated, folder = rows.withColumn("month", F.coalesce(month, F.lit(2**31 - 1))), scratch_folder(rows)
+    dated, folder = rows.withColumn("month", F.coalesce(month, F.lit(_NO_MONTH))), scratch_folder(rows)
     dated.write.mode("append").partitionBy("month").parquet(folder.path)
     for number in sorted(int(name.removeprefix("month=")) for name in folder.names() if name.startswith("month=")):
-        yield rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/month={number}")
-
-
-def _unused_range(customers: DataFrame) -> int:
-    """The start of the lowest range of positive ids that no customer has."""
-    used = customers.select(F.shiftright("customer_id", _ID_RANGE_BITS).alias("id")).where("id >= 0").distinct()
-    following = used.select(F.col("id") + 1)
-    return customers.sparkSession.range(1).union(following).subtract(used).agg(F.min("id")).first()[0] << _ID_RANGE_BITS
+        load = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/month={number}")
+        yield f"{number}_{fingerprint(load)}", load
 
 
 def _no(name: str) -> Column:

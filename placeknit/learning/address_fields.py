@@ -85,9 +85,9 @@ class AddressModel:
         return cls(_learn_steps(tagged), emissions, np.log(kinds / (seen + kinds)).tolist())
 
     def split(self, rows: DataFrame, address: str) -> DataFrame:
-        """Add the ``FIELDS``, null where absent, and ``core_address``: number and street, cleaned for scoring.
+        """Add the ``FIELDS``, null where absent, and ``core_address``: number and street together.
 
-        Addresses that differ only in their numbers and their case are decoded once.
+        Each word goes to one field, unchanged. Addresses that differ only in their numbers and their case are decoded once.
         """
         decode = partial(_viterbi, self.steps)
 
@@ -95,11 +95,11 @@ class AddressModel:
         def likeliest_states(weights: pa.Array) -> pa.Array:
             return decode(weights)
 
-        def field(name: str) -> Column:
+        def joined(*names: str) -> Column:
             def belongs(_: Column, place: Column) -> Column:
-                return F.floor(F.get("_states", place) / _PLACES) == _STATE_FIELDS.index(name)
+                return F.floor(F.get("_states", place) / _PLACES).isin(*map(_STATE_FIELDS.index, names))
 
-            return non_empty(F.rtrim(F.array_join(F.filter("_words", belongs), " "), F.lit(",")))
+            return non_empty(F.array_join(F.filter("_words", belongs), " "))
 
         worded = rows.withColumn("_words", words(F.col(address))).withColumn("_terms", F.flatten(_terms("_words")))
         worded = scratch_table(worded.withColumn("_form", F.unhex(F.md5(F.array_join("_terms", " ")))))
@@ -108,8 +108,8 @@ class AddressModel:
         forms = self.emissions.attach(terms, "left").groupBy("_form").agg(F.collect_list(weighed).alias("terms"))
         paths = forms.select("_form", likeliest_states(F.sort_array("terms")["weights"]).alias("_states"))
 
-        parsed = look_up(worded, paths, ["_form"], "left").select(*rows.columns, *(field(n).alias(n) for n in FIELDS))
-        return parsed.withColumn("core_address", clean_address(F.concat_ws(" ", "house_number", "street")))
+        parts = *(joined(name).alias(name) for name in FIELDS), joined("house_number", "street").alias("core_address")
+        return look_up(worded, paths, ["_form"], "left").select(*rows.columns, *parts)
 
 
 def link_core_addresses(incoming: DataFrame, candidates: DataFrame, address: str, model: AddressModel) -> DataFrame:
@@ -117,8 +117,8 @@ def link_core_addresses(incoming: DataFrame, candidates: DataFrame, address: str
 
     Both cleaned tables also hold their raw ``address``, whose punctuation helps the model.
     """
-    core_key = match_key(F.col("name"), F.col("core_address"))
-    core_key = F.when((F.col("name") != "") & (F.col("core_address") != ""), core_key).alias("core_key")
+    name, core = F.col("name"), clean_address(F.col("core_address"))
+    core_key = F.when((name != "") & (core != ""), match_key(name, core)).alias("core_key")
     sides = (
         checkpoint(model.split(rows.select(*kept, address), address).select(*kept, core_key))
         for rows, kept in ((incoming, ("row_id", *MATCH_FIELDS)), (candidates, (*WINNER, *MATCH_FIELDS)))

@@ -113,4 +113,4 @@ def review_sample(linked: DataFrame, per_stratum: int = 20, band_width: int = 5)
     stratum = ["match_type", "score_band"]
     drawn = top_per_key(matches, stratum, [F.sha2(F.col("row_id").cast("string"), 256)], per_stratum)
     sizes = matches.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
-    return drawn.join(sizes, stratum).select(*matches.columns, "stratum_rows")
+    return look_up(drawn, sizes, stratum).select(*matches.columns, "stratum_rows")

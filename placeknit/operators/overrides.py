@@ -15,6 +15,9 @@ from placeknit.operators.similarity_join import tier_number, top_matches
 
 CONFIRMED = "review"
 
+# Rows are searched together if their lists have about the same length: the next power of this number.
+_DEPTH_BASE = 8
+
 
 def apply_verdicts(incoming: DataFrame, candidates: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every row with the ``cascade_customer_id``, and the ``customer_id`` and ``match_type`` after the verdicts.
@@ -48,10 +51,14 @@ def apply_verdicts(incoming: DataFrame, candidates: DataFrame, reviews: DataFram
 
 
 def _next_best(rows: DataFrame, candidates: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The ``second`` link of each row. It is among the best customers, one more of them than any row has rejected."""
-    depth = 1 + (rows.agg(F.max("n_rejected")).first()[0] or 0)
-    probes = rows.select("row_id", *MATCH_FIELDS)
-    lists = (top_matches(probes, candidates, tier, ["row_id"], *WINNER, depth) for tier in STANDARD_TIERS)
+    """The ``second`` link of each row. It is among the best customers, one more of them than the row has rejected."""
+    depth = F.pow(_DEPTH_BASE, F.length(F.conv("n_rejected", 10, _DEPTH_BASE)))
+    deepest = dict(rows.groupBy(depth).agg(F.max("n_rejected") + 1).collect()) or {0: 1}
+    lists = (
+        top_matches(rows.where(depth == own).select("row_id", *MATCH_FIELDS), candidates, tier, ["row_id"], *WINNER, n)
+        for own, n in deepest.items()
+        for tier in STANDARD_TIERS
+    )
     allowed = reduce(DataFrame.union, lists).join(rejected, ["row_id", "customer_id"], "left_anti")
     best = first_per_key(allowed.drop(*MATCH_FIELDS), ["row_id"], [tier_number(STANDARD_TIERS), "rank"])
     return best.select("row_id", F.struct("customer_id", "match_type").alias("second"))

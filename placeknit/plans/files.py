@@ -5,6 +5,7 @@ They write their side results below ``output``, or else in a new folder under th
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placeknit.jobs.feed_intake import take_on_feeds
 from placeknit.jobs.feed_linkage import link_feeds, report_invalid_feeds
 from placeknit.operators.lineage import checkpoint
 from placeknit.plans import inputs, linkage
@@ -39,6 +40,12 @@ def feed_linkage_job(spark: SparkSession, data_dir: str, output: str | None = No
     return link_feeds(settings, records, inputs.candidates(spark, data_dir), output or work_folder(spark, "feeds"))
 
 
+def infer_feed_layouts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The type and the location role of each feed's columns, judged by their values; feeds are stored as typed tables."""
+    master = read_table(spark, data_dir, "master_locations")
+    return take_on_feeds(*_feeds(spark, data_dir), master, output or work_folder(spark, "feeds"))
+
+
 def export_matches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole linkage result written as CSV, and returned as a reader of those files sees it."""
     result, path = linkage.match_locations(spark, data_dir), f"{output or work_folder(spark, 'export')}/matches"

@@ -1,6 +1,7 @@
 """Queries that learn from the reviewed pairs or from the locations themselves."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placeknit.jobs.model_training import train_pair_model
 from placeknit.learning import agreement, learned_matching, rules, zones
@@ -55,8 +56,9 @@ def agreement_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_address_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every address of both tables split into house number, street, unit and delivery notes."""
-    return _address_model(spark, data_dir).split(_addresses(spark, data_dir), "street_address")
+    """Every address of the master, the reports and the labels, split into house number, street, unit and notes."""
+    labelled = read_table(spark, data_dir, "labelled_addresses").select(F.lit("labelled"), "label_id", "street_address")
+    return _address_model(spark, data_dir).split(_addresses(spark, data_dir).union(labelled), "street_address")
 
 
 def match_core_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,8 @@ def _addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _address_model(spark: SparkSession, data_dir: str) -> AddressModel:
-    by_people = read_table(spark, data_dir, "labelled_addresses").drop("label_id")
+    """Every fifth label is held out, to measure the model by."""
+    by_people = read_table(spark, data_dir, "labelled_addresses").where(F.col("label_id") % 5 != 0).drop("label_id")
     return AddressModel.fit(by_people.unionByName(tidy_labels(_addresses(spark, data_dir), "street_address")))
 
 

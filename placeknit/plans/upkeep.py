@@ -6,6 +6,7 @@ Queries that store tables do so below ``output``, or else in a new folder under
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeknit.jobs import master_upkeep
 from placeknit.jobs.crosswalk import Crosswalk
 from placeknit.jobs.master_upkeep import StoredClusters, StoredLinks, StoredMaster, deduplicate_master
 from placeknit.jobs.onboarding import onboard_customers
@@ -14,7 +15,7 @@ from placeknit.operators.cascade import left_unmatched
 from placeknit.operators.lineage import checkpoint
 from placeknit.plans import inputs
 from placeknit.sources.folders import work_folder
-from placeknit.sources.loads import deliver_loads
+from placeknit.sources.loads import deliver_loads, fingerprint
 from placeknit.sources.stored import save_table
 from placeknit.sources.tables import read_table
 
@@ -36,6 +37,12 @@ def golden_records(spark: SparkSession, data_dir: str, output: str | None = None
     return deduplicate_master(inputs.candidates(spark, data_dir), output or work_folder(spark, "golden"))
 
 
+def split_shared_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The places that share a customer id, each with an id of its own; the corrected master and moved links are stored."""
+    sides = read_table(spark, data_dir, "master_locations"), inputs.incoming(spark, data_dir)
+    return master_upkeep.split_shared_ids(*sides, f"{output or work_folder(spark, 'upkeep')}/split_ids")
+
+
 def approx_cross_zip_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-identical customer records under different or missing ZIPs, which ZIP blocking never pairs."""
     return near_copies.cross_zip_duplicates(inputs.candidates(spark, data_dir))
@@ -78,9 +85,8 @@ def rematch_after_changes(spark: SparkSession, data_dir: str, output: str | None
     start = checkpoint(history.starting_state(master))
     links = StoredLinks(spark, output or work_folder(spark, "upkeep"))
     links.start(inputs.incoming(spark, data_dir), history.as_candidates(start))
-    size, last = changes.agg(F.count("*"), F.max("change_id")).first()
     final = history.deciding_changes(start.unionByName(changes))
-    return links.update(f"{size}_changes_up_to_{last}", history.as_candidates(final))
+    return links.update(fingerprint(changes), history.as_candidates(final))
 
 
 def crosswalk_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -98,7 +104,8 @@ def recluster_after_changes(spark: SparkSession, data_dir: str, output: str | No
     start = checkpoint(history.starting_state(master))
     clusters = StoredClusters(spark, f"{output or work_folder(spark, 'upkeep')}/clusters")
     clusters.start(history.as_candidates(start))
-    return clusters.update(history.as_candidates(history.deciding_changes(start.unionByName(changes))))
+    final = history.deciding_changes(start.unionByName(changes))
+    return clusters.update(fingerprint(changes), history.as_candidates(final))
 
 
 def onboard_new_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,10 +1,13 @@
 """Raw CSV records of many feeds, each with its own header and column roles, parsed in one pass."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeknit.operators.cleaning import DEFAULT_DECIMALS
 from placeknit.operators.joins import look_up
+from placeknit.operators.lineage import scratch_folder
 from placeknit.roles import LocationColumns
 from placeknit.sources.csv_files import is_well_formed, null_if_missing, split_fields, unquote
 
@@ -18,6 +21,8 @@ ROLES = {
 }
 FEED_COLUMNS = LocationColumns(*ROLES.values(), row="record_id")
 MAX_TOLERANCE = 10
+# Each feed's table has its own columns, and so needs a write of its own. So many of these run side by side.
+WRITES_AT_ONCE = 16
 
 
 def check_feeds(feeds: DataFrame) -> DataFrame:
@@ -88,6 +93,28 @@ def bind_columns(parsed: DataFrame, *keep: str) -> DataFrame:
     return good.select("record_id", "feed", *values, others.alias("other_values"), *keep)
 
 
+def stored_by_feed(rows: DataFrame) -> DataFrame:
+    """A scratch table from which :func:`of_feed` reads one feed and skips the others."""
+    hashed, folder = rows.withColumn("feed_hash", F.xxhash64("feed")), scratch_folder(rows)
+    hashed.write.mode("append").partitionBy("feed_hash").parquet(folder.path)
+    return rows.sparkSession.read.schema(hashed.schema).parquet(folder.path)
+
+
+def of_feed(stored: DataFrame, feed: str) -> DataFrame:
+    return stored.where((F.col("feed_hash") == F.xxhash64(F.lit(feed))) & (F.col("feed") == feed))
+
+
+def distinct_names(header: Sequence[str], reserved: Sequence[str]) -> list[str]:
+    """The header's names, with ``feed_`` before those that would clash, whatever their case."""
+    taken, names = {"", *reserved}, []
+    for name in header:
+        while name.lower() in taken:
+            name = f"feed_{name}"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
 def rejected_records(parsed: DataFrame, reason: str, *values: str) -> DataFrame:
     """The records, with their raw text, whose column ``reason`` has one of the given values."""
     rejected = parsed.where(F.col(reason).isin(*values))

@@ -35,10 +35,17 @@ class BatchTable:
         self._spark, self._path, self._schema, self._split_by = spark, path, schema, list(split_by)
 
     def append(self, batch: int, rows: DataFrame) -> None:
-        Folder(self._spark, f"{self._path}/batch={batch}").publish(rows.write.partitionBy(self._split_by).parquet)
+        self._folder(batch).publish(rows.write.partitionBy(self._split_by).parquet)
+
+    def replace(self, batch: int, rows: DataFrame, source: str) -> None:
+        """Write a batch in place of any earlier one, and note the name of its input."""
+        self._folder(batch).replace(rows.write.partitionBy(self._split_by).parquet, source)
+
+    def source(self, batch: int) -> str | None:
+        return self._folder(batch).source()
 
     def has(self, batch: int) -> bool:
-        return Folder(self._spark, f"{self._path}/batch={batch}").exists()
+        return self._folder(batch).exists()
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before the given one."""
@@ -47,6 +54,9 @@ class BatchTable:
         rows = self._spark.read.schema(f"{self._schema}, batch bigint").parquet(self._path)
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
+    def _folder(self, batch: int) -> Folder:
+        return Folder(self._spark, f"{self._path}/batch={batch}")
+
 
 class _Write(NamedTuple):
     number: str
@@ -74,6 +84,10 @@ class KeyedTable:
         """The table as it is now, or as it was before the named load."""
         return self._read(self._writes[: self.loads().index(before)] if before else self._writes)
 
+    def read_first(self) -> DataFrame:
+        """The table as its first load left it."""
+        return self._read(self._writes[:1])
+
     def upsert(self, load: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Apply a load of one row per key, unless that has been done before.
 

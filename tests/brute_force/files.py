@@ -1,10 +1,11 @@
 """Parsing and linking of raw feeds."""
 
+import re
 from types import SimpleNamespace
 
 from tests.brute_force.data import best, by_address, by_geo, by_zip, cleaned
 from tests.brute_force.linkage import match_locations
-from tests.brute_force.values import grouped
+from tests.brute_force.values import NUMBER, grouped
 
 MISSING = set(
     ",NA,N/A,n/a,NULL,null,None,NaN,nan,-NaN,-nan,<NA>,#NA,#N/A,#N/A N/A,1.#IND,-1.#IND,1.#QNAN,-1.#QNAN".split(",")
@@ -78,5 +79,26 @@ def feed_linkage_job(data):
     return result
 
 
+def feed_columns(data):
+    """Each column of each feed with its values, their profile, and the role that the feed's settings give it."""
+    tests = {
+        "boolean": lambda value: value.lower() in ("true", "false"),
+        "bigint": lambda value: re.fullmatch("[+-]?[0-9]+", value.strip()) and -(2**63) <= int(value) < 2**63,
+        "double": lambda value: bool(NUMBER.fullmatch(value.strip())),
+    }
+    texts, columns = grouped(data.table("feed_records", "record_id"), lambda record: record.feed), []
+    for name, feed in feeds(data).items():
+        own = (record.record_text for record in texts.get(name, []) if record.record_text != feed.header_line)
+        records = [fields for text in own if (fields := scan(text, len(feed.header))[1])]
+        roles = dict(zip(feed.roles, ("zip", "name", "address", "lat", "lon")))
+        for place, title in enumerate(feed.header):
+            values = [fields[place] for fields in records if fields[place] is not None]
+            kind = next((kind for kind, fits in tests.items() if values and all(map(fits, values))), "string")
+            profile = name, place + 1, title, len(values), sum(map(tests["double"], values)), kind
+            is_telling = feed.is_valid and len(records) >= 50
+            columns.append(SimpleNamespace(values=values, profile=profile, role=roles.get(title), is_telling=is_telling))
+    return columns
+
+
 def export_matches(data):
     return [tuple(None if value == "" else value for value in row) for row in match_locations(data)]

@@ -11,10 +11,12 @@ from statistics import fmean
 import pytest
 
 from tests.brute_force.data import best, by_address
+from tests.brute_force.files import feed_columns
 from tests.brute_force.learned import f1
 from tests.brute_force.linkage import anywhere
 from tests.brute_force.reports import confusion
-from tests.brute_force.values import grouped, score
+from tests.brute_force.upkeep import places_of_shared_ids
+from tests.brute_force.values import clean_text, grouped, score
 
 
 def approx_cross_zip_match(data, rows):
@@ -142,11 +144,43 @@ def review_next_pairs(data, rows):
     assert [row[-1] for row in sorted(rows)] == sorted((row[-1] for row in rows), reverse=True)
 
 
+def infer_feed_layouts(data, rows):
+    rows, expected = sorted(rows, key=lambda row: row[:2]), feed_columns(data)
+    assert [row[:-1] for row in rows] == [column.profile for column in expected]
+    assert max(Counter((row[0], row[-1]) for row in rows if row[-1]).values(), default=1) == 1
+    judged = [row[-1] == column.role for row, column in zip(rows, expected) if column.is_telling]
+    assert sum(judged) >= 0.9 * len(judged)
+
+
+def split_shared_ids(data, rows):
+    assert sorted(row[:-1] for row in rows) == places_of_shared_ids(data)
+    ids = {(customer, place_no, new_id) for _, customer, place_no, _, new_id in rows}
+    assert len(ids) == len({place[:2] for place in ids}) == len({place[2] for place in ids})
+    taken = {None, *(m.customer_id for m in data.master)}
+    assert all(new_id == customer if place_no == 1 else new_id not in taken for customer, place_no, new_id in ids)
+
+
 def learned_address_fields(data, rows):
+    labels = {label.label_id: label for label in data.table("labelled_addresses", "label_id")}
     expected = [("master", m.master_row) for m in data.master] + [("incoming", r.row_id) for r in data.incoming]
-    assert sorted(row[:2] for row in rows) == sorted(expected)
-    for _, _, address, *fields, _ in rows:
-        assert " ".join(filter(None, fields)).replace(",", "").split() == (address or "").replace(",", "").split()
+    assert sorted(row[:2] for row in rows) == sorted(expected + [("labelled", number) for number in labels])
+
+    def plain_words(*texts):
+        return [(clean_text(text) or "").split() for text in texts]
+
+    outcomes = []
+    for side, number, address, *fields, core in rows:
+        assert sorted(" ".join(filter(None, fields)).split()) == sorted((address or "").split())
+        assert sorted(" ".join(filter(None, fields[:2])).split()) == sorted((core or "").split())
+        for part in filter(None, [*fields, core]):
+            rest = iter(address.split())
+            assert all(word in rest for word in part.split(" "))
+        if side == "labelled" and number % 5 == 0:
+            label = labels[number]
+            marked = plain_words(label.house_number, label.street, label.unit, label.notes)
+            if [] != sorted(sum(marked, [])) == sorted(*plain_words(address)):
+                outcomes.append(marked == plain_words(*fields))
+    assert len(outcomes) < 100 or fmean(outcomes) >= (0.88 if len(outcomes) < 1_000 else 0.95)
     plain = (row for row in rows if re.fullmatch(r"\d+ [A-Z][a-z]+ (St|Street|Ave|Road) Suite \d+", row[2] or ""))
     for _, _, address, *fields, _ in plain:
         number, *street, marker, unit = address.split()

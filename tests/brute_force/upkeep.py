@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 from tests.brute_force.data import accepted, best, by_zip, changed, cleaned, duplicate, link
 from tests.brute_force.profiles import sightings
-from tests.brute_force.values import distinct, grouped
+from tests.brute_force.values import distinct, grouped, score
 
 RECORD = ("postal_code", "customer_desc", "street_address", "latitude_coordinate", "longitude_coordinate", "region")
 
@@ -39,6 +39,20 @@ def master_duplicate_clusters(data):
     return [(customer, min(cluster), len(cluster)) for customer, cluster in sets.items()]
 
 
+def places_of_shared_ids(data):
+    def agree(a, b):
+        same_cell = None not in (a.lat, a.lon) and (a.lat, a.lon) == (b.lat, b.lon)
+        return score(a.key, b.key) >= 85 or same_cell and score(a.name, b.name) >= 80
+
+    wins, found = Counter(match.master.master_row for _, match in data.matched), []
+    for customer, rows in grouped((m for m in data.candidates if m.name), lambda m: m.customer_id).items():
+        edges = ((a.master_row, b.master_row) for a, b in combinations(rows, 2) if agree(a, b))
+        firsts = {row: min(place) for row, place in components((m.master_row for m in rows), edges).items()}
+        if len(order := sorted(set(firsts.values()))) > 1:
+            found += [(row, customer, order.index(first) + 1, wins[row]) for row, first in firsts.items()]
+    return sorted(found)
+
+
 def golden_records(data):
     def majority(values, blank=""):
         counts = Counter(value for value in values if value not in (None, blank))

@@ -7,7 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from placeknit.jobs import onboarding
+from placeknit.jobs.feed_intake import typed_table_folder
 from placeknit.jobs.feed_linkage import result_folder
+from placeknit.jobs.master_upkeep import StoredClusters
 from placeknit.jobs.row_identity import link_without_key, store_with_ids
 from placeknit.plans import files, inputs, streams, upkeep
 from placeknit.sources.folders import Folder
@@ -21,7 +24,7 @@ from tests.brute_force.data import Data
 from tests.brute_force.files import bind_columns, csv_scan
 from tests.brute_force.linkage import attach_matches
 from tests.brute_force.upkeep import customer_clusters_over_time, master_duplicate_clusters
-from tests.support import assert_same_rows, check_query, rows_of
+from tests.support import assert_same_rows, check_query, in_parallel, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -115,13 +118,68 @@ def test_onboarding_resumes_with_unique_new_ids_and_refuses_other_input(spark, d
         upkeep.onboard_new_customers(spark, earlier, str(tmp_path))
 
 
+def test_onboarding_takes_a_further_month_without_linking_the_finished_ones(spark, data, data_root, tmp_path, monkeypatch):
+    rows = awkward_rows(seed=4)
+    april = [(-n, *row[1:-1], START + timedelta(40)) for n, row in enumerate(awkward_rows(seed=7)["incoming_locations"], 1)]
+    rows["incoming_locations"] += april
+    (tmp_path / "tables").mkdir()
+    grown, output = Data(write_tables(data_root / "sf0.001", tmp_path / "tables", rows)), str(tmp_path / "out")
+    assert {row[-1] for row in rows_of(upkeep.onboard_new_customers(spark, data.folder, output))} == {None, 1, 2}
+    linked, link_load = [], onboarding._link_load
+    monkeypatch.setattr(onboarding, "_link_load", lambda load, *rest: linked.append(load) or link_load(load, *rest))
+    check_query(upkeep.onboard_new_customers, grown, rows_of(upkeep.onboard_new_customers(spark, grown.folder, output)))
+    # April, and then the rows without a time.
+    assert len(linked) == 2
+
+
+def test_stored_links_and_clusters_follow_any_change_of_the_log_and_its_undoing(spark, data, data_root, tmp_path):
+    rows = awkward_rows(seed=4)
+    rows["master_changes"] = [(*row[:3], row[0] % 3 == 0, *row[4:]) for row in rows["master_changes"]]
+    other = Data(write_tables(data_root / "sf0.001", tmp_path, rows))
+
+    def follow(query):
+        for tables in (data, other, data):
+            check_query(query, tables, rows_of(query(spark, tables.folder, str(tmp_path / query.__name__))))
+
+    in_parallel(follow, [upkeep.rematch_after_changes, upkeep.recluster_after_changes])
+
+
+def test_splitting_ids_writes_the_corrected_master_and_the_links_that_move(spark, data, tmp_path):
+    new_ids = {row[0]: row[-1] for row in rows_of(upkeep.split_shared_ids(spark, data.folder, str(tmp_path)))}
+    master, moved = (rows_of(spark.read.parquet(f"{tmp_path}/split_ids/{name}")) for name in ("master", "moved_links"))
+    raw = rows_of(inputs.raw_locations(spark, data.folder)[0])
+    assert_same_rows(master, [(row, new_ids.get(row, customer), *rest) for row, customer, *rest in raw])
+    links = [(r.row_id, m.customer, new_ids.get(m.master.master_row, m.customer)) for r, m in data.matched]
+    assert_same_rows(moved, [link for link in links if link[1] != link[2]])
+    assert moved
+
+
+def test_an_unknown_feed_is_stored_with_inferred_types_and_its_zip_as_text(spark, data_root, tmp_path):
+    # The records are made up.
+    header, known = "a,b,c,d,e,f,A,", Data(data_root / "sf0.001").master[:60]
+    fields = [(m.zip or "00501", f" +{n}", "TRUE" if n else "false", f"{n}e-1", 2**63 + n, f"x{n}", "NA") for n, m in enumerate(known)]
+    texts = [header, '"open', *(",".join(map(str, record)) for record in fields)]
+    rows = {"feeds": [("new", header, *"zn", *[None] * 5)], "feed_records": [(-n, "new", raw) for n, raw in enumerate(texts, 1)]}
+    folder = write_tables(data_root / "sf0.001", tmp_path, rows, keep_sample=True)
+    layouts = files.infer_feed_layouts(spark, str(folder), f"{tmp_path}/out").where("feed = 'new'").orderBy("column_no")
+    assert rows_of(layouts.select("value_type", "inferred_role"))[:2] == [("bigint", "zip"), ("bigint", None)]
+    table = spark.read.parquet(typed_table_folder(f"{tmp_path}/out", "new")).drop("record_id")
+    assert table.schema.simpleString() == (
+        "struct<a:string,b:bigint,c:boolean,d:double,e:double,f:string,feed_A:string,feed_:string>"
+    )
+    expected = [(record[0], n, n > 0, n / 10, 2.0**63, f"x{n}", None, None) for n, record in enumerate(fields)]
+    assert_same_rows(rows_of(table), expected)
+
+
 def test_the_side_tables_of_queries(spark, data, tmp_path):
     def stored(query, table, *columns):
         query(spark, data.folder, str(tmp_path))
         return rows_of(spark.read.parquet(str(tmp_path / table)).select(*columns))
 
     final = [(customer, min(members)) for customer, members in customer_clusters_over_time(data)[1].items()]
-    assert_same_rows(stored(upkeep.recluster_after_changes, "clusters", "customer_id", "cluster_id"), final)
+    upkeep.recluster_after_changes(spark, data.folder, str(tmp_path))
+    clusters = StoredClusters(spark, str(tmp_path / "clusters")).read()
+    assert_same_rows(rows_of(clusters.select("customer_id", "cluster_id")), final)
     assert_same_rows(stored(upkeep.golden_records, "id_map", "*"), master_duplicate_clusters(data))
     raw = {record.record_id: record.record_text for record in data.table("feed_records", "record_id")}
     malformed = [(row[0], raw[row[0]]) for row in csv_scan(data) if row[2] == "malformed"]
@@ -152,7 +210,7 @@ def test_a_batch_of_pending_matches_reads_only_the_weeks_that_it_touches(spark,
     [
         (upkeep.merge_master_changes, f"change_id_up_to_{2**40 + 79}"),
         (upkeep.crosswalk_upsert, f"row_id_up_to_{2**40 + 279}"),
-        (upkeep.rematch_after_changes, f"patch-138_changes_up_to_{2**40 + 119}"),
+        (upkeep.rematch_after_changes, "_as_update_1"),
         (streams.stream_match_locations, "matches/batch=1"),
         (streams.stream_pending_matches, "fits/batch=1"),
     ],
