@@ -27,7 +27,6 @@ from placeknit.llm.batches import list_array, text_slices, whole_groups
 from placeknit.llm.documents import identified_texts, one_row_per_id, with_first_copy, without
 from placeknit.llm.lsh_forest import PREFIXES, Forest, shared_subtrees
 from placeknit.llm.shingles import intersection_sizes, shingle_sets
-from placeknit.llm.sparse_joins import narrowed_for_look_ups, sparse_look_up
 from placeknit.operators.graph import connected_components
 from placeknit.operators.joins import look_up, with_key_totals
 from placeknit.operators.lineage import scratch_table, stores_result
@@ -48,6 +47,7 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest(), shingle_words
 
     A text shorter than a shingle is linked to texts of the same words; so are null and empty ones to each other.
     Rows without an id are left out, and of rows that share an id the one whose text sorts last counts.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     search = _Search(docs, forest, shingle_words)
     found = search.link_summaries(search.seats(search.homes))
@@ -103,7 +103,8 @@ class _Search:
         originals = sketches.where(F.col("doc_id") == F.col("first_copy"))
         self.members = sketches.select("doc_id", "first_copy", "n_copies")
         met = shared_subtrees(originals.select("doc_id", "prefixes"))
-        self._texts = narrowed_for_look_ups(texts, met, "doc_id")
+        # The texts of the candidates are fetched once, so that no later join shuffles the rest of the corpus.
+        self._texts = scratch_table(look_up(texts, met.select("doc_id").distinct(), ["doc_id"]))
         self._met = self._thinned(met)
 
         homes = self._met.groupBy("doc_id").agg(F.min("first_doc").alias("home"), F.lit(False).alias("is_connected"))
@@ -129,7 +130,7 @@ class _Search:
         """The seats with their texts, sorted into tiles."""
         # The number is given so that Spark does not merge partitions by their bytes, which say little about their work.
         partitions = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tiles = sparse_look_up(self._texts, seats, "doc_id").repartition(partitions, "left_block", "right_block")
+        tiles = look_up(self._texts, seats, ["doc_id"]).repartition(partitions, "left_block", "right_block")
         return tiles.sortWithinPartitions("left_block", "right_block", "is_right", "doc_id")
 
     def link_summaries(self, seats: DataFrame) -> DataFrame:
@@ -141,7 +142,7 @@ class _Search:
         is_crowded = F.col("root_docs") > BLOCK_DOCUMENTS
         if met.where(is_crowded).isEmpty():
             return met
-        texts = sparse_look_up(self._texts, met.where(is_crowded).select("doc_id").distinct(), "doc_id")
+        texts = look_up(self._texts, met.where(is_crowded).select("doc_id").distinct(), ["doc_id"])
         sets = texts.mapInArrow(partial(_with_shingles, self._shingle_words), "doc_id bigint, shingles array<bigint>")
         shingles = scratch_table(sets).select("doc_id", F.explode("shingles").alias("shingle"))
         held = with_key_totals(shingles, "shingle", {"holders": F.count("*")})

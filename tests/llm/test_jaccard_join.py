@@ -12,11 +12,10 @@ from placeknit.llm.jaccard_join import drop_near_duplicates, similar_pairs, simi
 from placeknit.llm.lsh_forest import Forest
 from placeknit.llm.queries import near_duplicate_classes
 from placeknit.llm.shingles import intersection_sizes, shingle_sets
-from placeknit.llm.sparse_joins import KEY_FILTER_BYTES_SETTING
 from placeknit.llm.statements import NEAR_DUPLICATE_CLASSES_SQL
 from tests.llm.brute_force import jaccard_classes, jaccard_links, shingles
 from tests.llm.corpus import DOCS, ODD_TEXTS, edited, prose, text, with_clashing_columns
-from tests.support import assert_same_rows, configured, rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 def test_the_sample_equals_brute_force(spark, sample, sample_dir, by_sql):
@@ -67,11 +66,10 @@ def test_removal_skips_the_tiles_within_a_connected_family_and_loses_no_class(fr
     assert len(classes) > 3 and sum(shipped) < 6 * len(docs)
 
 
-def test_removal_where_the_ids_are_too_many_for_any_filter(spark, frame, large_cluster, monkeypatch):
+def test_removal_where_the_ids_are_too_many_to_broadcast(frame, large_cluster, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 16)
     docs = [(seed, text(edited(prose(max(seed, 40), 150), seed % 5, seed))) for seed in range(60)]
-    with configured(spark, {KEY_FILTER_BYTES_SETTING: "0"}):
-        kept = rows_of(drop_near_duplicates(frame(docs, DOCS)))
+    kept = rows_of(drop_near_duplicates(frame(docs, DOCS)))
     assert sorted(doc_id for doc_id, _ in kept) == sorted({class_id for _, class_id, _ in jaccard_classes(docs)})
 
 
