@@ -8,6 +8,9 @@ Let a document of at most ``u`` shingles share at least ``c`` with an item. The
 the document's first ``k`` values with a chance below ``exp(-k c / u)``, which gives the ``k`` to search. The same
 bound gives the length of the item's signature. Candidates are verified on the shingles themselves.
 
+Items often share a prompt, which says nothing about which of them a document holds. Such shingles stay out of an
+item's signature, and ``c`` is lowered by their number, so a document that only has the prompt is no candidate.
+
 Everything here is a built-in Spark expression.
 """
 
@@ -18,12 +21,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeknit.llm.documents import let, whole_text, without
+from placeknit.llm.documents import let, text_digest, whole_text, without
 from placeknit.operators.joins import LookupTable, look_up
 from placeknit.operators.lineage import computed_once, scratch_table, stores_result
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _ROUNDING = 1e-9
+# A shingle counts as part of a prompt if more items than this hold it.
+_PROMPT_ITEMS = 3
 
 
 @stores_result
@@ -38,25 +43,25 @@ def find_contamination(
     Words are runs of letters and digits, in lower case. An item shorter than a shingle must occur as a whole.
     Texts without words, null ones included, match nothing. Documents without an id are left out, while items
     without one are searched. Where rows repeat an id, the best containment of their texts is given once.
+    Texts of any length are read whole, other columns are ignored, and an empty table on either side gives no rows.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("the threshold must lie in (0, 1] and the miss rate in (0, 1)")
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", whole_text())
-    known = LookupTable(_shingled_items(items, threshold, shingle_words), ["item"])
+    worded = items.select("item_id", _words(whole_text()).alias("words")).distinct().where(F.size("words") > 0)
+    # Items of equal words are searched once, under this key.
+    worded = scratch_table(worded.withColumn("item", F.xxhash64("words")))
+    known = scratch_table(_described_items(worded.drop("item_id").distinct(), threshold, shingle_words))
     # Either signature may lose the lowest shared hash, so each is allowed half the misses.
     safety = math.log(2 / miss_rate)
-    smallest = dict(known.rows.groupBy("width").agg(F.min("partition_needs")).collect()) or {shingle_words: 1}
-    searches = (_candidates(texts, known.rows, width, needs, safety) for width, needs in smallest.items())
-    suspects = scratch_table(reduce(DataFrame.unionByName, searches))
-
-    n_shared = F.size(F.array_intersect(_shingles(_words("text"), F.col("width")), "shingles"))
-    checked = known.attach(suspects).withColumn("n_shared", computed_once(n_shared))
-    figures = F.struct(
-        (F.col("n_shared") / F.size("shingles")).alias("containment"),
-        F.size("shingles").cast("long").alias("n_shingles"),
-        F.col("n_shared").cast("long").alias("n_shared"),
-    )
-    contained = checked.where(F.col("n_shared") >= F.col("needs"))
+    smallest = dict(known.groupBy("width").agg(F.min("partition_needs")).collect()) or {shingle_words: 1}
+
+    def search(width: int) -> DataFrame:
+        own = known.where(F.col("width") == width)
+        return _verified(_candidates(texts, own, width, smallest[width], safety), own, width)
+
+    contained = look_up(reduce(DataFrame.union, map(search, smallest)), worded.drop("words"), ["item"])
+    figures = F.struct((F.col("n_shared") / F.col("n_shingles")).alias("containment"), "n_shingles", "n_shared")
     best = contained.groupBy("doc_id", "item_id").agg(F.max(figures).alias("best"))
     return best.select("doc_id", "item_id", "best.n_shingles", "best.n_shared", "best.containment")
 
@@ -75,9 +80,9 @@ def _shingles(words: Column, width: Column) -> Column:
     return _each_shingle(words, width, lambda shingle: F.array_join(shingle, " "))
 
 
-def _signature(words: Column, width: int) -> Column:
+def _signature(words: Column, width: Column) -> Column:
     """The distinct hashes of all shingles in ascending order. Its first k values are the bottom-k signature."""
-    hashes = _each_shingle(F.transform(words, lambda word: F.xxhash64(word)), F.lit(width), F.xxhash64)
+    hashes = _each_shingle(F.transform(words, lambda word: F.xxhash64(word)), width, F.xxhash64)
     return F.sort_array(F.array_distinct(hashes))
 
 
@@ -89,41 +94,73 @@ def _each_shingle(words: Column, width: Column, value: Callable[[Column], Column
     return let(words, slide)
 
 
-def _shingled_items(items: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    """Items of equal words share the key ``item``.
+def _described_items(items: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """Each ``item`` with its ``width``, its ``shingles``, how many of them a match ``needs``, and its ``signature``.
 
-    A match ``needs`` so many of an item's shingles, and ``partition_needs`` of the smallest in its size partition.
+    A match shares ``signature_needs`` of that, and the smallest item in its size partition ``partition_needs``.
     """
-    worded = items.select("item_id", _words(whole_text()).alias("words")).distinct().where(F.size("words") > 0)
-    worded = worded.withColumns({"item": F.xxhash64("words"), "width": F.least(F.size("words"), F.lit(shingle_words))})
-    shingled = worded.withColumn("shingles", F.array_distinct(_shingles(F.col("words"), F.col("width"))))
-    size = F.size("shingles")
-    bounds = {"needs": size, "partition_needs": F.pow(2, F.floor(F.log2(size)))}
-    return shingled.withColumns({name: F.ceil(bound * threshold - _ROUNDING) for name, bound in bounds.items()})
+    sized = items.withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
+    words, width = F.col("words"), F.col("width")
+    own = {"shingles": F.array_distinct(_shingles(words, width)), "signature": _signature(words, width)}
+    shingled = scratch_table(sized.withColumns(own).drop("words"))
+
+    values = shingled.select("item", F.explode("signature").alias("value"))
+    common = look_up(values, values.groupBy("value").count().where(F.col("count") > _PROMPT_ITEMS), ["value"])
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "value")), asc=False)["value"]
+    prompted = shingled.join(common.groupBy("item").agg(commonest_first.alias("prompt")), "item", "left")
+    needs = F.ceil(F.size("shingles") * threshold - _ROUNDING).cast("int")
+    left_out = F.slice(F.coalesce("prompt", F.array()), 1, needs - 1)
+    return prompted.select(
+        "item",
+        "width",
+        "shingles",
+        needs.alias("needs"),
+        F.array_except("signature", left_out).alias("signature"),
+        (needs - F.size(left_out)).alias("signature_needs"),
+        F.pow(2, F.floor(F.log2(needs - F.size(left_out)))).alias("partition_needs"),
+    )
 
 
-def _candidates(texts: DataFrame, items: DataFrame, width: int, least_needs: int, safety: float) -> DataFrame:
-    """``doc_id``, ``text`` and ``item`` wherever the signatures of a document and an item of this width meet.
+def _candidates(texts: DataFrame, items: DataFrame, width: int, least_needs: float, safety: float) -> DataFrame:
+    """A row of ``doc_id`` and ``item`` wherever their signatures meet, and one more with each such document's ``text``.
 
     If the index is small enough to broadcast, each text stays beside its signature, and only those of candidates
-    are ever shuffled. Otherwise the signatures are shuffled alone, and the texts are fetched afterwards.
+    are ever shuffled, once. Otherwise the signatures are shuffled alone, and the texts are fetched afterwards.
     """
-    size, needs = F.size("shingles"), F.col("needs")
+    size, needs = F.size("signature"), F.col("signature_needs")
     # A signature with more values than a match may lack is sure to hold a shared one.
     item_length = F.least(size - needs + 1, F.ceil(safety * size / needs)).cast("int")
-    item_values = F.explode(F.slice(_signature(F.col("words"), width), 1, item_length))
-    index = items.where(F.col("width") == width).select("item", "partition_needs", item_values.alias("value"))
-    index = LookupTable(index.distinct(), ["value"])
+    item_values = F.explode(F.slice("signature", 1, item_length)).alias("value")
+    index = LookupTable(items.select("item", "partition_needs", item_values), ["value"])
 
     def length_for(partition_needs: Column) -> Column:
         return F.least(F.ceil(safety * F.col("partition_size") / partition_needs), F.col("partition_size")).cast("int")
 
-    signed = texts.withColumn("signature", computed_once(_signature(_words("text"), width)))
+    signed = texts.withColumn("signature", computed_once(_signature(_words("text"), F.lit(width))))
     sized = signed.withColumn("partition_size", F.pow(2, F.ceil(F.log2(F.size("signature")))))
     values = F.posexplode_outer(F.slice("signature", 1, length_for(F.lit(least_needs)))).alias("rank", "value")
     document = texts.columns if index.is_small else ["doc_id"]
     met = index.attach(sized.select(*document, "partition_size", values))
     partition_needs = F.col("partition_needs")
-    is_searched = (F.col("partition_size") >= partition_needs) & (F.col("rank") < length_for(partition_needs))
-    found = met.where(is_searched).select(*document, "item").distinct()
-    return found if index.is_small else look_up(texts, found, ["doc_id"])
+    met = met.where((F.col("partition_size") >= partition_needs) & (F.col("rank") < length_for(partition_needs)))
+    if not index.is_small:
+        pairs = scratch_table(met.select("doc_id", "item").distinct())
+        fetched = look_up(texts, pairs.select("doc_id").distinct(), ["doc_id"]).distinct()
+        return scratch_table(pairs.unionByName(fetched, allowMissingColumns=True))
+    doubled, is_pair = met.withColumn("is_pair", F.explode(F.lit([True, False]))), F.col("is_pair")
+    parts = F.when(is_pair, F.col("item")).alias("item"), F.when(~is_pair, F.col("text")).alias("text")
+    return scratch_table(doubled.select("doc_id", *parts).distinct())
+
+
+def _verified(candidates: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """The candidate pairs that share enough, with ``n_shingles`` and ``n_shared``. Each text is shingled once."""
+    shingles = F.explode_outer(F.array_distinct(_shingles(_words("text"), F.lit(width)))).alias("shingle")
+    suspects = candidates.dropna(subset="text").withColumn("digest", text_digest(F.col("text")))
+    any_item = items.select(F.explode("shingles").alias("shingle")).distinct()
+    held = look_up(suspects.select("doc_id", "digest", shingles), any_item, ["shingle"])
+
+    sized = items.select("item", "needs", "shingles", F.size("shingles").cast("long").alias("n_shingles"))
+    pairs = look_up(candidates.select("doc_id", "item").dropna(), sized, ["item"])
+    wanted = pairs.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    shared = wanted.join(held, ["doc_id", "shingle"]).groupBy("doc_id", "digest", "item", "needs", "n_shingles")
+    return shared.agg(F.count("*").alias("n_shared")).where(F.col("n_shared") >= F.col("needs"))

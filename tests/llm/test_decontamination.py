@@ -1,5 +1,6 @@
 import pytest
 
+from placeknit.llm import decontamination
 from placeknit.llm.decontamination import drop_contaminated, find_contamination
 from placeknit.llm.queries import benchmark_leaks
 from placeknit.llm.statements import BENCHMARK_LEAKS_SQL
@@ -20,6 +21,7 @@ def test_the_sample_equals_brute_force_without_python(spark, sample, sample_dir,
 def test_items_of_all_sizes_in_documents_of_all_sizes(frame, large_cluster):
     questions = [prose(size, size) for size in (3, 5, 9, 14, 54, 300, 2_000)]
     items = [*enumerate(map(text, questions)), (20, None), (21, "?!"), (None, text(questions[3]))]
+    items += [(30 + n, text(questions[4], prose(30 + n, n))) for n in range(1, 6)]
     texts = [
         *(text(prose(7, around), question, prose(8, around)) for question in questions for around in (0, 40, 20_000)),
         *(text(edited(question, n, n), prose(9, 500)) for question in questions[4:] for n in range(1, 90, 4)),
@@ -33,6 +35,18 @@ def test_items_of_all_sizes_in_documents_of_all_sizes(frame, large_cluster):
     assert_same_rows(rows_of(find_contamination(frame(docs * 2, DOCS), frame(items * 2, ITEMS))), expected)
 
 
+def test_a_prompt_that_all_items_share_makes_no_candidates_and_each_text_is_sent_once(frame, monkeypatch):
+    prompt = prose(1, 9)
+    items = [(n, text(prompt, prose(10 + n, 20))) for n in range(500)]
+    docs = [(n, text(prose(1_000 + n, 30), prompt, prose(2_000 + n, 30))) for n in range(200)]
+    docs.append((200, " ".join(body for _, body in items[:50])))
+    sent, verify = [], decontamination._verified
+    monkeypatch.setattr(decontamination, "_verified", lambda rows, *more: sent.extend(rows.collect()) or verify(rows, *more))
+    assert_same_rows(rows_of(find_contamination(frame(docs, DOCS), frame(items, ITEMS))), contamination(docs, items))
+    with_text = [row.doc_id for row in sent if row.text]
+    assert 200 in with_text and len(set(with_text)) == len(with_text) < 50 and len(sent) < 200
+
+
 def test_clean_rows_stay_as_they_are(frame):
     question = text(prose(1, 20))
     rows = [(1, question), (2, "clean"), (2, "clean"), (3, None), (None, question)]
