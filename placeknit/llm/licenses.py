@@ -20,7 +20,16 @@ from placeknit.operators.lineage import scratch_table, stores_result
 
 UNRECOGNISED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying|copyright)([-_][\w.-]*|\.(txt|md|rst|lesser))?$"
+_LICENSE_WORD = "(?:UN)?(?:LICEN[CS]ES?|COPYING[23]?|COPYRIGHT)"
+_QUALIFIED_NAME = rf"^(?:[\w.+-]*[-_.])?{_LICENSE_WORD}(?:[-_.][\w.+-]*)?$"
+_PLAIN_NAME = rf"(?i)^{_LICENSE_WORD}(?:\.(?:txt|md|rst|lesser|lib))?$"
+# The endings of source code, settings, data and images, which no licence file has.
+_OTHER_ENDINGS = (
+    "bat c cc cfg cjs class cmake cpp cs css csv dart ex gif go gradle groovy h hpp hs ini java jpg js json jsx kt lua "
+    "m mjs php pl pm png properties proto ps1 py pyc pyi r rb rs scala sh sql svg swift toml ts tsx vue xml yaml yml"
+)
+# Wording by which a file names its licence, whether or not a template knows that licence.
+_DECLARATION = r"(?i)SPDX-License-Identifier:|\blicen[cs]ed under\b"
 # A word, or a version number without its trailing ".0".
 _TERM = r"(\p{L}+|\d+(?:\.[1-9]\d*)?)(?:\.0)?"
 # A line break and then lines that hold nothing but comment marks.
@@ -41,26 +50,39 @@ def scan_licenses(
     goes before those of its notices. The template with the highest cosine of at least ``threshold`` names the
     licence; ties go to the first name in the alphabet.
 
+    A name such as ``LICENSE.MIT``, ``MIT-LICENSE`` or ``COPYING.LIB`` also marks a licence file, unless it ends like
+    source code or data. With the word in lower case, as in ``driver_license.txt``, its text must match a template too.
+
     ``origin`` is ``notice`` or ``license_file`` for a verdict on the file's own text, ``inherited`` for one on the
     licence file at ``license_path``, and null where there is neither. A licence file that matches nothing, even
-    an empty one, is ``NOASSERTION`` and hides those further up. Of several in a directory, the best match counts.
-    A file without a path inherits nothing. Null texts are empty, and null or repeated ids come back as they are.
+    an empty one, is ``NOASSERTION`` and hides those further up. So is a file that declares a licence without a template.
+    A bare "All rights reserved" gives way to an inherited licence. Of several files in a directory, the best counts.
+
+    A file without a path inherits nothing. Null texts are empty, texts of any length are read whole, and null or
+    repeated ids come back as they are. Other columns are ignored, and an empty table gives no rows.
     """
     described = scratch_table(_described(files, cues))
     notices = described.where(F.size("notices") > 0).select("notices_key", "is_license_file", "notices")
     matches = _best_matches(notices.dropDuplicates(["notices_key"]), templates, threshold)
+    is_named = F.coalesce(F.col("match.license") != ALL_RIGHTS_RESERVED, F.lit(False))
     unrecognised = F.struct(F.lit(UNRECOGNISED).alias("license"), F.lit(0.0).alias("score"))
-    fallback = F.when(F.col("is_license_file"), unrecognised)
-    judged = look_up(described.drop("notices"), matches, ["notices_key"], "left")
-    judged = scratch_table(judged.withColumn("own", F.coalesce("match", fallback)).drop("notices_key", "match"))
-
-    has_own = F.col("own").isNotNull()
+    declared, fallback = (F.when(case, unrecognised) for case in (F.col("declares") & ~is_named, F.col("is_certain")))
+    verdicts = {
+        "own": F.coalesce(declared, "match", fallback),
+        "is_license_file": F.col("is_certain") | F.col("is_license_file") & is_named,
+    }
+    judged = look_up(described.drop("notices"), matches, ["notices_key"], "left").withColumns(verdicts)
+    judged = scratch_table(judged.select("doc_id", "path", "directory", *verdicts))
+
+    is_bare = (F.col("own.license") == ALL_RIGHTS_RESERVED) & ~F.col("is_license_file")
+    gives_way = is_bare & F.coalesce(~F.col("above.license").isin(UNRECOGNISED, ALL_RIGHTS_RESERVED), F.lit(False))
+    has_own = F.col("own").isNotNull() & ~gives_way
     origin = F.when(F.col("is_license_file"), "license_file").when(has_own, "notice")
     return look_up(judged, _inherited(judged), ["directory"], "left").select(
         "doc_id",
         "path",
-        F.coalesce("own.license", "above.license").alias("license"),
-        F.coalesce("own.score", "above.score").alias("score"),
+        F.when(has_own, F.col("own.license")).otherwise(F.col("above.license")).alias("license"),
+        F.when(has_own, F.col("own.score")).otherwise(F.col("above.score")).alias("score"),
         origin.when(F.col("above").isNotNull(), "inherited").alias("origin"),
         F.when(has_own, F.col("path")).otherwise(F.col("above.path")).alias("license_path"),
     )
@@ -69,14 +91,16 @@ def scan_licenses(
 def _described(files: DataFrame, cues: Sequence[str]) -> DataFrame:
     """Each file's ``directory`` as an array of names, whether it ``is_license_file``, and its ``notices``.
 
-    The first notice of a licence file is its whole text.
+    The first notice of a licence file is its whole text. It ``is_certain`` to be one if its name leaves no doubt.
     """
 
     def has_cue(text: Column) -> Column:
         return let(F.lower(text), lambda lower: reduce(operator.or_, map(lower.contains, cues)))
 
     text, names = F.col("text"), F.filter(F.split("path", "/"), lambda name: ~name.isin("", "."))
-    is_license_file = F.coalesce(F.try_element_at("names", F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
+    name = F.coalesce(F.try_element_at("names", F.lit(-1)), F.lit(""))
+    ending = F.lower(F.substring_index(name, ".", -1))
+    is_license_file = name.rlike(f"(?i){_QUALIFIED_NAME}") & ~ending.isin(_OTHER_ENDINGS.split())
     pieces = F.filter(F.concat(F.split(text, "\n"), F.split(text, _PARAGRAPH_BREAK)), has_cue)
     whole = F.when(is_license_file, F.array(text)).otherwise(F.array())
     described = files.select("doc_id", "path", whole_text(), names.alias("names")).select(
@@ -84,9 +108,11 @@ def _described(files: DataFrame, cues: Sequence[str]) -> DataFrame:
         "path",
         F.slice("names", 1, F.greatest(F.size("names") - 1, F.lit(0))).alias("directory"),
         is_license_file.alias("is_license_file"),
+        (is_license_file & (name.rlike(_QUALIFIED_NAME) | name.rlike(_PLAIN_NAME))).alias("is_certain"),
         F.array_union(whole, F.when(has_cue(text), pieces).otherwise(F.array())).alias("notices"),
     )
-    return described.withColumn("notices_key", F.unhex(F.sha2(F.to_json(F.struct("is_license_file", "notices")), 256)))
+    key = F.unhex(F.sha2(F.to_json(F.struct("is_license_file", "notices")), 256))
+    return described.withColumns({"notices_key": key, "declares": F.exists("notices", lambda n: n.rlike(_DECLARATION))})
 
 
 def _term_weights(texts: DataFrame) -> DataFrame:

@@ -51,7 +51,9 @@ def best_line(body):
         for vector in vectors
         for name, template in TEMPLATE_VECTORS
     ]
-    return max((score for score in scores if score[1] >= 0.6), key=lambda score: score[1], default=(None, None))
+    best = max((score for score in scores if score[1] >= 0.6), key=lambda score: score[1], default=(None, None))
+    is_unknown = best[0] in (None, ALL_RIGHTS_RESERVED) and re.search(r"(?i)\blicensed under\b", body)
+    return (UNRECOGNISED, 0.0) if is_unknown else best
 
 
 def test_the_sample_equals_brute_force_without_python(spark, sample, sample_dir):
@@ -83,6 +85,21 @@ def test_the_nearest_licence_file_is_inherited(frame, large_cluster):
         ("a/library/y.c", "", "MIT", "inherited", "a/LICENSE"),
         ("a/closed/LICENSE", None, UNRECOGNISED, "license_file", "a/closed/LICENSE"),
         ("a/closed/z.c", "", UNRECOGNISED, "inherited", "a/closed/LICENSE"),
+        ("a/src/license_utils.py", "def check(): pass", "MIT", "inherited", "a/LICENSE"),
+        ("a/src/LICENSE.java", GPL_HEADER, "GPL-2.0", "notice", "a/src/LICENSE.java"),
+        ("a/src/driver_license.txt", "Renew in May.", "MIT", "inherited", "a/LICENSE"),
+        ("a/src/bare.c", "// Copyright (c) 2020. All rights reserved.", "MIT", "inherited", "a/LICENSE"),
+        ("a/old/COPYING.LIB", TEMPLATES["LGPL-2.1"][-1], "LGPL-2.1", "license_file", "a/old/COPYING.LIB"),
+        ("a/old/z.c", "", "LGPL-2.1", "inherited", "a/old/COPYING.LIB"),
+        *(
+            case
+            for path in ("b/LICENSE.MIT", "c/MIT-LICENSE", "d/license-mit.txt")
+            for case in [(path, mit, "MIT", "license_file", path), (f"{path[0]}/z.c", "", "MIT", "inherited", path)]
+        ),
+        *(
+            (f"a/{name}.c", f"All rights reserved.\n// SPDX-License-Identifier: {name}", UNRECOGNISED, "notice", f"a/{name}.c")
+            for name in ("EPL-2.0", "BUSL-1.1", "SSPL-1.0")
+        ),
         ("ab/z.c", "They lost their driving license under the bridge.", None, None, None),
         ("", "", None, None, None),
         (None, "All rights reserved.", ALL_RIGHTS_RESERVED, "notice", None),
