@@ -43,7 +43,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML, part
     formatted all the same, so the caller decides about them.
 
     Turns go by ``turn`` with nulls last, then by role and text. Repeated rows are repeated turns. A null role or
-    text is empty, and the rows without a ``conv_id`` form one conversation.
+    text is empty, and the rows without a ``conv_id`` form one conversation. Texts of any length stay whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     order = F.col("turn").isNull().alias("is_last"), "turn", whole_text("role"), whole_text("text")
     # As an array, a null id matches itself in joins.

@@ -1,12 +1,44 @@
 """What the corpus operators share: how texts are read, rows told apart, and copies set aside."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeknit.operators.joins import look_up
 
+# By default Spark sends ten thousand texts to Python at once, and keeps shuffle files until it collects its garbage.
+_FRUGAL_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**21),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+
+@contextmanager
+def frugal_settings(spark: SparkSession) -> Iterator[None]:
+    """For the jobs run meanwhile: small Arrow batches, and each query's shuffle files removed when it ends.
+
+    A setting that the session has made itself stays as it is.
+    """
+    unset = [key for key in _FRUGAL_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _FRUGAL_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """The number is given so that Spark does not merge partitions by their bytes, which say little about their work."""
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column with null as the empty text, and U+FFFD for bytes that are not UTF-8."""

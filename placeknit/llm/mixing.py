@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placeknit.llm.documents import spread_by
 from placeknit.operators.joins import LookupTable
 from placeknit.operators.lineage import scratch_table
 
@@ -29,26 +30,31 @@ def mix_sources(
     :func:`repetition_rates`. A row's number of copies is the Poisson quantile at a hash of ``seed`` and its
     ``doc_id``, or of its text if it has no id. So neither partitioning nor retries change the result, a higher
     rate only adds copies, and rows that repeat an id draw alike.
+
+    Texts are copied as they are, however long; null and empty ones weigh one byte. Other columns stay inside
+    ``document``, so no name clashes, and an empty table gives no rows.
     """
     tables = LookupTable(_poisson_tables(repetition_rates(docs, weights, temperature, epochs, size)), ["source"])
-    identity = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    rows = tables.attach(docs.select(_source(), identity.alias("identity"), F.struct("*").alias("document")))
+    rows = tables.attach(docs.select(_source(), _identity(), F.struct("*").alias("document")))
 
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("copies"), F.lit(seed), "identity"), 11) / 2.0**53
     n_copies = F.col("fewest") + F.size(F.filter("cumulative", lambda chance: chance <= F.col("draw")))
     counted = rows.withColumn("draw", draw).select("identity", "document", n_copies.alias("n_copies"))
-    runs = counted.where(F.col("n_copies") > 0).withColumn(
-        "first", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1, F.lit(COPIES_PER_TASK)))
-    )
-    if not tables.rows.where(F.col("fewest") + F.size("cumulative") > COPIES_PER_TASK).isEmpty():
-        runs = runs.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "identity", "first")
-    last = F.least(F.col("first") + COPIES_PER_TASK, "n_copies") - 1
-    copies = runs.withColumn("copy", F.explode(F.sequence("first", last)))
+    has_many = not tables.rows.where(F.col("fewest") + F.size("cumulative") > COPIES_PER_TASK).isEmpty()
+    copies = _copies(counted.withColumn("content", F.xxhash64(F.col("document").cast("string"))), has_many, seed)
+    # The task that made a row decides only among equal rows, so that even those can be parted.
+    ordered = copies.withColumn("origin", F.spark_partition_id()).orderBy("shuffle_key", "content", "origin")
+    return ordered.select("document", "copy", "shuffle_key")
 
-    key = F.xxhash64(F.lit("order"), F.lit(seed), "identity", "copy")
-    # The task that made a row decides last, so that even rows of one id can be parted.
-    keyed = copies.select("document", "copy", key.alias("shuffle_key"), F.spark_partition_id().alias("origin"))
-    return keyed.orderBy("shuffle_key", "origin").drop("origin")
+
+def with_shuffle_keys(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """``doc_id``, ``text`` and ``shuffle_key`` of every row of a mixture that was stored without its keys.
+
+    Sorting by the key restores the order of :func:`mix_sources`, in whatever order the files are read.
+    """
+    has_many = not docs.groupBy("doc_id").count().where(F.col("count") > COPIES_PER_TASK).isEmpty()
+    counted = docs.groupBy("doc_id", "text").agg(F.count("*").alias("n_copies"))
+    return _copies(counted.select("*", _identity()), has_many, seed).select("doc_id", "text", "shuffle_key")
 
 
 def repetition_rates(
@@ -80,6 +86,20 @@ def repetition_rates(
     return weighed.select("source", "size", share.alias("target_share"), rate.alias("rate"))
 
 
+def _identity() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("identity")
+
+
+def _copies(counted: DataFrame, has_many: bool, seed: int) -> DataFrame:
+    """Each row ``n_copies`` times, with its ``copy`` number and ``shuffle_key``."""
+    firsts = F.sequence(F.lit(0), F.col("n_copies") - 1, F.lit(COPIES_PER_TASK))
+    runs = counted.where(F.col("n_copies") > 0).withColumn("first", F.explode(firsts))
+    last = F.least(F.col("first") + COPIES_PER_TASK, "n_copies") - 1
+    runs = spread_by(runs, "identity", "first") if has_many else runs
+    copies = runs.withColumn("copy", F.explode(F.sequence("first", last)))
+    return copies.withColumn("shuffle_key", F.xxhash64(F.lit("order"), F.lit(seed), "identity", "copy"))
+
+
 def _source() -> Column:
     """The source as a join key that also matches null."""
     return F.array(F.col("source").cast("string")).alias("source")

@@ -56,7 +56,8 @@ def judge_quality(
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good, and should cover a random sample. Null labels are ignored,
     and a document with both labels is good. A null stratum is one like any other. Rows with a null or repeated id are
-    judged each on its own, and a repeated row counts once as evidence.
+    judged each on its own, and a repeated row counts once as evidence. Texts of any length are read whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     return _verdicts(docs, labels, stratum, rules, limit).drop("row_key")
 

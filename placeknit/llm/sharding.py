@@ -32,7 +32,8 @@ def shard_manifest(docs: DataFrame, shards: int) -> DataFrame:
 
     The size is the text's UTF-8 bytes plus 1, and a null text is empty. Equal texts share a shard even if together
     they exceed its fair share; the other shards then divide the rest evenly. Slots follow the ids, nulls first.
-    Rows with a null or repeated id get slots like any other. No text is shuffled.
+    Rows with a null or repeated id get slots like any other. No text is shuffled, however long. Other columns are
+    ignored, and an empty table gives no rows.
     """
     checksum = F.crc32(whole_text().cast("binary")).alias("text_crc32")
     rows = scratch_table(docs.select("doc_id", *_group_and_size(), checksum))

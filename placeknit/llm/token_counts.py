@@ -23,6 +23,7 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
 
     Special strings such as ``<s>`` are ordinary text. Null and empty texts have no tokens. Each row is counted on
     its own, so null and repeated ids come back as they are, and nothing is shuffled. Executors need no model file.
+    Texts of any length are counted whole, other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_merge_ranks(model_file))

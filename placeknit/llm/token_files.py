@@ -45,7 +45,8 @@ def write_token_files(
 
     Rows go in ascending ``order`` with nulls first, and ties by a hash of their texts. Without any ``order``
     they stay as they come and are not shuffled. A null or empty text is just the end id. Rows with a null or
-    repeated ``doc_id`` are stored like any other.
+    repeated ``doc_id`` are stored like any other. Texts of any length are encoded whole, other columns are
+    ignored, and an empty table gives files without any document.
     """
     spark, folder = docs.sparkSession, Folder(docs.sparkSession, path)
     if folder.exists():

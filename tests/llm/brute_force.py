@@ -1,11 +1,13 @@
 """The corpus operators as plain Python, with no thought for speed."""
 
+import math
 import re
 import struct
 import zlib
 from collections import Counter
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, count, takewhile
 
+import xxhash
 from tokenizers import Tokenizer
 
 from placeknit.llm.fragments import tokenizer_file
@@ -83,6 +85,31 @@ def base_signals(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
+def spark_hash(*values):
+    """Spark's xxhash64 of values given as bytes, unsigned. Each is hashed with the result so far as its seed."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value, state)
+    return state
+
+
+def mixture(rows, seed=0):
+    """Each copy of rows of id, text and, last, source, with its number and key, in order. Sources weigh their roots."""
+    sizes, copies = Counter(), []
+    for row in rows:
+        sizes[row[-1]] += len((row[1] or "").encode()) + 1
+    for row in rows:
+        rate = sizes.total() / math.sqrt(sizes[row[-1]]) / sum(map(math.sqrt, sizes.values()))
+        identity = spark_hash(*([] if row[1] is None else [row[1].encode()])) if row[0] is None else row[0] % 2**64
+        named = struct.pack("<i", seed), struct.pack("<Q", identity)
+        draw = (spark_hash(b"copies", *named) >> 11) / 2**53
+        chances = accumulate(math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) for k in count())
+        for copy, _ in enumerate(takewhile(lambda chance: chance <= draw, chances)):
+            key = spark_hash(b"order", *named, struct.pack("<q", copy))
+            copies.append((row, copy, key - 2**64 * (key >= 2**63)))
+    return sorted(copies, key=lambda one: one[2])
+
+
 def token_ids(texts, model="byte_bpe_50k.json"):
     tokenizer = Tokenizer.from_file(tokenizer_file(model))
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from placeknit.llm.mixing import mix_sources, repetition_rates
 from placeknit.llm.queries import source_mixture
+from tests.llm.brute_force import mixture as plain_mixture
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -21,6 +22,11 @@ def test_the_sample_gives_whole_documents_in_shuffled_order(spark, sample, sampl
     assert abs(np.corrcoef([row[0] for row in rows], range(len(rows)))[0, 1]) < 0.1
 
 
+def test_the_sample_equals_brute_force(spark, sample, sample_dir):
+    found = rows_of(source_mixture(spark, sample_dir).select("doc_id", "text", "source", "copy", "shuffle_key"))
+    assert found == [(*row, *rest) for row, *rest in plain_mixture(sample("documents", "doc_id", "text", "source"))]
+
+
 def test_copies_are_poisson_and_reach_the_target_weights(frame, large_cluster):
     sources = ["web"] * 20_000 + ["books"] * 4_000 + ["unwanted"] * 999 + [None]
     docs = frame([(number, None, source) for number, source in enumerate(sources)], DOCS)
@@ -47,7 +53,7 @@ def test_only_the_seed_changes_the_mixture_and_more_epochs_only_add(frame):
 
     first = mixed(docs)
     assert {row[:-1] for row in first} <= set(rows_of(docs))
-    assert_same_rows(mixed(docs.repartition(7)), first)
+    assert mixed(docs.repartition(7)) == first
     assert Counter(mixed(docs, seed=1)) != Counter(first) < Counter(mixed(docs, epochs=2))
 
 

@@ -1,10 +1,12 @@
 import pytest
 
 import corpus_pipeline
+from placeknit.llm.mixing import mix_sources
 from placeknit.operators.lineage import scratch_table
-from tests.llm.brute_force import base_signals, contamination, jaccard_classes, token_index
+from placeknit.sources.folders import Folder, lasting_folder
+from tests.llm.brute_force import base_signals, contamination, jaccard_classes, mixture, token_index
 from tests.llm.corpus import ODD_TEXTS, prose, text, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, configured, in_parallel, rows_of
 
 DOCS = "doc_id bigint, text string, lang string, source string"
 
@@ -18,7 +20,7 @@ def outputs(spark, docs, data_dir):
         yield rows_of(docs)
 
 
-def test_the_sample_goes_through_all_stages(spark, sample, sample_dir):
+def test_the_sample_goes_through_all_stages_and_a_stopped_run_resumes(spark, sample, sample_dir, monkeypatch):
     stages = outputs(spark, spark.read.parquet(f"{sample_dir}/documents.parquet"), sample_dir)
     good, distinct, clean, mixed = ([row[:2] for row in next(stages)] for _ in range(4))
     texts = dict(sample("documents", "doc_id", "text"))
@@ -31,18 +33,38 @@ def test_the_sample_goes_through_all_stages(spark, sample, sample_dir):
     assert len(texts) > len(good) > len(distinct) > len(clean) > len(set(mixed))
     assert set(mixed) < set(clean) and len(mixed) > len(set(mixed))
 
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(corpus_pipeline, "encode", lambda *_: 1 / 0)
+        corpus_pipeline.run(spark, sample_dir)
+    assert len([name for name in Folder(spark, lasting_folder(spark)).names() if name.startswith("corpus-")]) == 1
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
     stream = rows_of(corpus_pipeline.run(spark, sample_dir).orderBy("start"))
     order = [row[0] for row in stream]
     assert sorted(row[0] for row in mixed) == sorted(order) != order
     assert stream == token_index([(doc_id, texts[doc_id]) for doc_id in order])
 
 
-@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
-def test_every_stage_takes_odd_rows(spark, frame, sample_dir, stage):
-    long = (50, text(prose(1, 30_000)), "en", "web")
-    rows = [*((number, body, None, None) for number, body in enumerate(ODD_TEXTS)), (None,) * 4, long, long]
-    result = stage(spark, with_clashing_columns(frame(rows, DOCS), "kept", "class_id", "copy", "start"), sample_dir)
-    assert set() < {row[0] for row in rows_of(result)} <= {row[0] for row in rows}
+@pytest.mark.parametrize("partitions", [4, 7])
+def test_the_tokens_keep_the_order_of_the_mixture_however_it_is_read(spark, sample_dir, partitions):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    expected = rows_of(mix_sources(docs).select("document.doc_id"))
+    with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        stored = scratch_table(corpus_pipeline.mix(spark, docs, sample_dir).repartition(partitions))
+        assert rows_of(corpus_pipeline.encode(spark, stored, sample_dir).orderBy("start").select("doc_id")) == expected
+
+
+def test_every_stage_gives_the_stated_rows_for_odd_ones(spark, frame, sample_dir):
+    long, odd = (50, text(prose(1, 30_000)), "en", "web"), list(enumerate(ODD_TEXTS))
+    rows = [*((number, body, None, None) for number, body in odd), (None,) * 4, long, long]
+    docs = with_clashing_columns(frame(rows, DOCS), "kept", "class_id", "copy", "start", "n_copies", "shuffle_key")
+    *kept, index = in_parallel(lambda stage: rows_of(stage[1](spark, docs, sample_dir)), corpus_pipeline.STAGES)
+    assert {row[4:] for own in kept for row in own} == {rows_of(docs)[0][4:]}
+    good, distinct, clean, mixed = ([row[:4] for row in own] for own in kept)
+    assert_same_rows(good, [long, long])
+    assert_same_rows(distinct, [long, *(rows[number] for number in {row[1] for row in jaccard_classes(odd)})])
+    assert_same_rows(clean, [row for row in rows if row[0] is not None])
+    assert mixed == [row for row, *_ in mixture(rows)]
+    assert_same_rows(*([(row[0], *row[2:]) for row in own] for own in (index, token_index([row[:2] for row in rows]))))
 
 
 def test_an_empty_table(spark, frame, sample_dir):

@@ -1,12 +1,13 @@
 import math
 import random
+from collections import Counter
 from fractions import Fraction
-from itertools import accumulate, takewhile
+from itertools import accumulate, product, takewhile
 
 import pytest
 from pyspark.sql import functions as F
 
-from placeknit.llm.quality import judge_quality, keep_quality
+from placeknit.llm.quality import Rule, judge_quality, keep_quality
 from placeknit.llm.queries import corpus_table, quality_verdicts
 from placeknit.llm.risk_control import RiskLimit, certified_cutoffs, most_failures
 from tests.llm.brute_force import base_signals
@@ -65,6 +66,38 @@ def test_each_stratum_gets_its_own_cutoffs(frame, large_cluster):
     assert_same_rows([row[:3] for row in rows_of(kept)], [row for row in rows if row[2] or "|" not in row[1]])
 
 
+def test_cutoffs_and_verdicts_equal_a_trial_of_every_candidate(frame):
+    dice, ladders = random.Random(1), {"symbols": (0.9, 0.7, 0.5, 0.3), "length": (9.0, 8.0, 7.0)}
+    rows, labels = [], []
+    for number in range(1_500):
+        symbols, padding = dice.randrange(30), dice.randrange(90)
+        body = text(prose(number, 28), ["#" * symbols + "x" * padding + "."])
+        rows.append((number, body, dice.choice(["big"] * 20 + ["small"] * 5 + [None])))
+        labels.append((number, int(symbols + padding / 5 + dice.gauss(0, 4) < 24)))
+    values = [((signals := base_signals(body))[2] / signals[0], signals[1] / signals[0]) for _, body, _ in rows]
+    candidates = list(product(*(enumerate([math.inf, *ladder]) for ladder in ladders.values())))
+
+    def rules_used(candidate):
+        return sum(step > 0 for step, _ in candidate)
+
+    def rejects(candidate, number):
+        return any(value > cutoff for value, (_, cutoff) in zip(values[number], candidate))
+
+    def merit(candidate, lang):
+        outcomes = Counter((good, rejects(candidate, number)) for number, good in labels if rows[number][2] == lang)
+        n_good, lost = outcomes[1, True] + outcomes[1, False], outcomes[1, True]
+        tail = sum(math.comb(n_good, k) * 0.1**k * 0.9 ** (n_good - k) for k in range(lost + 1))
+        level = 0.05 / 3 / len(ladders) / sum(rules_used(other) == rules_used(candidate) for other in candidates)
+        steps = [step for step, _ in candidate]
+        return rules_used(candidate) > 0 and tail > level, lost - outcomes[0, True], sum(steps), steps[::-1]
+
+    chosen = {lang: min(candidates, key=lambda candidate: merit(candidate, lang)) for lang in ("big", "small", None)}
+    rules = [Rule(name, count, "n_words", ladders[name]) for name, count in zip(ladders, ("n_symbols", "word_chars"))]
+    verdicts = judge_quality(frame(rows, DOCS), frame(labels, LABELS), rules=rules, limit=RiskLimit(0.1))
+    assert_same_rows(rows_of(verdicts["doc_id", "kept"]), [(n, not rejects(chosen[lang], n)) for n, _, lang in rows])
+    assert rules_used(chosen["big"]) > rules_used(chosen[None]) == 0
+
+
 def test_an_empty_table(frame):
     assert rows_of(judge_quality(frame([], DOCS), frame([(1, 1)], LABELS))) == []
 

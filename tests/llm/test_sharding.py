@@ -37,6 +37,18 @@ def test_the_sample_is_balanced_to_a_few_bytes(spark, sample, sample_dir):
     assert loads[-1] - loads[0] < 30
 
 
+@pytest.mark.parametrize("shards", [2, 3, 7])
+def test_differencing_equals_the_textbook_method(shards):
+    dice = random.Random(shards)
+    for count in range(1, 60):
+        sizes = [dice.randrange(1, 10**12) for _ in range(count)]
+        partitions = [[size] + [0] * (shards - 1) for size in sizes]
+        while len(partitions) > 1:
+            *partitions, second, first = sorted(partitions, key=lambda sums: max(sums) - min(sums))
+            partitions.append([a + b for a, b in zip(sorted(first), sorted(second, reverse=True))])
+        assert loads_of(zip(sizes, largest_differencing(sizes, [0] * shards))) == sorted(filter(None, partitions[0]))
+
+
 def test_odd_rows_and_a_hot_group(spark, frame, large_cluster, tmp_path):
     docs = [*enumerate([*ODD_TEXTS, "long " * 10**5]), *[(7, "copy")] * 50, (None, "copy"), (None, None)]
     table = with_clashing_columns(frame(docs, DOCS), "shard", "size", "group", "position").repartition(3)
