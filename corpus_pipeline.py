@@ -1,6 +1,8 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
+All read texts of any length whole, and give no rows for an empty table. All but the last return whole rows unchanged,
+with any further columns, whatever those are called.
 """
 
 import argparse
@@ -11,38 +13,47 @@ from placeknit import build_session
 from placeknit.llm.decontamination import drop_contaminated
 from placeknit.llm.fragments import tokenizer_file
 from placeknit.llm.jaccard_join import drop_near_duplicates
-from placeknit.llm.mixing import mix_sources
+from placeknit.llm.mixing import mix_sources, with_shuffle_keys
 from placeknit.llm.quality import keep_quality
 from placeknit.llm.queries import ENCODING_MODEL, END_ID, corpus_table
 from placeknit.llm.token_files import token_file_index, write_token_files
-from placeknit.operators.lineage import removing_scratch_tables, stores_result
 from placeknit.sources.folders import work_folder
+from placeknit.sources.progress import Progress, files_fingerprint
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null and empty texts."""
+    """Drop what the quality rules reject, which includes null and empty texts. Each row is judged, whatever its id."""
     return keep_quality(docs, corpus_table(spark, sf_dir, "labels"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near copies, once. Rows without an id cannot be traced, and go."""
+    """Keep the lowest id of each group of near copies, once. Rows without an id cannot be traced, and go.
+
+    Null and empty texts are one such group. Of rows that share an id, the one whose text sorts last counts.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, and any row without an id."""
+    """Drop the documents that hold a benchmark item, and any row without an id. Null and empty texts stay."""
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or skip documents until each source has its weight, and shuffle them. Copies keep their id."""
+    """Repeat or skip documents until each source has its weight, and shuffle them. Copies keep their id.
+
+    Null and empty texts weigh one byte, null is a source like any other, and rows that share an id are repeated alike.
+    """
     return mix_sources(docs).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write every row to token files, unsorted so that the mixture stays shuffled, and list what they hold."""
+    """Write every row to token files, in the shuffled order of the mixture, and list what they hold.
+
+    That order follows from the rows alone. A null or empty text is just the end id, and a null id is kept.
+    """
     output = output or work_folder(spark, "tokens")
-    write_token_files(docs, output, tokenizer_file(ENCODING_MODEL), END_ID, order=())
+    write_token_files(with_shuffle_keys(docs), output, tokenizer_file(ENCODING_MODEL), END_ID, order=["shuffle_key"])
     return token_file_index(spark, output)
 
 
@@ -58,14 +69,24 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Run all stages on the table ``documents``, and list the documents in the token files.
 
-    Each stage is written as Parquet to the shared folder and read back by the next. Only the token files
-    remain: in ``output``, or else in the shared folder.
+    Each stage is written as Parquet to the shared folder and read back by the next, which then releases it. A run on
+    the same files goes on after the last stage that an earlier one finished. The token files go to ``output``, or else
+    to the shared folder.
     """
-    docs = corpus_table(spark, sf_dir, "documents")
-    with removing_scratch_tables():
-        for _, stage in STAGES[:-1]:
-            docs = stores_result(stage)(spark, docs, sf_dir)
-        return encode(spark, docs, sf_dir, output)
+    tables = (f"{sf_dir}/{name}.parquet" for name in ("documents", "labels", "benchmark"))
+    progress = Progress(spark, "corpus", files_fingerprint(spark, *tables), output)
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return corpus_table(spark, sf_dir, "documents")
+        name, stage = STAGES[n_stages - 1]
+        docs = progress.table(name, lambda: stage(spark, after(n_stages - 1), sf_dir))
+        progress.release(keep=name)
+        return docs
+
+    written = encode(spark, after(len(STAGES) - 1), sf_dir, output)
+    progress.release()
+    return written
 
 
 def main() -> None:
