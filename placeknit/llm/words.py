@@ -21,6 +21,15 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def span_hashes(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """One hash for each stretch of ``hashes``, at a cost that is the same for any length."""
+    factors = (np.full(len(hashes) + 1, base, np.uint64) for base in (_BASE, pow(_BASE, -1, 2**64)))
+    powers, inverses = map(np.cumprod, factors)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers[:-1], out=sums[1:])
+    return scrambled((sums[stops] - sums[starts]) * inverses[starts])
+
+
 def split_terms(texts: pa.Array, spelling: bytes) -> tuple[pa.LargeBinaryArray, np.ndarray]:
     """The terms of all texts in a row, and each text's bounds among them.
 
@@ -76,10 +85,5 @@ class Words:
         return hashes
 
     def span_hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        """The hashes of the words from ``starts`` up to ``stops``, at a cost that is the same for any length."""
-        hashes = self.hashes()
-        factors = (np.full(len(hashes) + 1, base, np.uint64) for base in (_BASE, pow(_BASE, -1, 2**64)))
-        powers, inverses = map(np.cumprod, factors)
-        sums = np.zeros(len(hashes) + 1, np.uint64)
-        np.cumsum(hashes * powers[:-1], out=sums[1:])
-        return scrambled((sums[stops] - sums[starts]) * inverses[starts])
+        """The hashes of the words from ``starts`` up to ``stops``."""
+        return span_hashes(self.hashes(), starts, stops)
