@@ -35,7 +35,7 @@ class Lexicon:
     entries: pa.Table
 
     def strengths(self, wording: Wording, folds: np.ndarray) -> np.ndarray:
-        """For each word of the batch, the strength of its strongest term in the fold of its text; 0 if none is listed."""
+        """For each word, the strength of its strongest term in the fold of its text; 0 if none is listed."""
         known = self.entries["term"].combine_chunks()
         table = np.append(pc.list_flatten(self.entries["strengths"]).to_numpy(), np.zeros(UNSEEN + 1))
         table = table.reshape(-1, UNSEEN + 1)

@@ -55,7 +55,7 @@ def scan_licenses(
 
     ``origin`` is ``notice`` or ``license_file`` for a verdict on the file's own text, ``inherited`` for one on the
     licence file at ``license_path``, and null where there is neither. A licence file that matches nothing, even
-    an empty one, is ``NOASSERTION`` and hides those further up. So is a file that declares a licence without a template.
+    an empty one, is ``NOASSERTION`` and hides those further up. So is a file that declares an unknown licence.
     A bare "All rights reserved" gives way to an inherited licence. Of several files in a directory, the best counts.
 
     A file without a path inherits nothing. Null texts are empty, texts of any length are read whole, and null or

@@ -55,7 +55,7 @@ class Whitened:
 def whiten(
     embeddings: DataFrame, n_components: int | None = None, by_count: bool = False, model: Whitening | None = None
 ) -> Whitened:
-    """Project each ``embedding`` on its first ``n_components`` principal axes, or on all, and scale those to variance 1.
+    """Project each ``embedding`` on its first ``n_components`` principal axes, or on all, scaled to variance 1.
 
     With ``by_count`` a vector weighs as many rows as hold it, and otherwise one. A ``model`` of an earlier run is
     applied as it is. Directions without variance give no component, so one distinct vector gives none, and axes of
@@ -78,8 +78,8 @@ def whiten(
     model = model or _principal_axes(*weighted_moments(distinct), n_components)
 
     keyed = distinct.withColumn("key", _key(vector))
-    transformed = keyed.mapInArrow(partial(_transform, model), "weight double, key array<bigint>, whitened array<double>")
-    results = LookupTable(transformed, ["key"])
+    schema = "weight double, key array<bigint>, whitened array<double>"
+    results = LookupTable(keyed.mapInArrow(partial(_transform, model), schema), ["key"])
     _, covariance = weighted_moments(results.rows.select("whitened", "weight"))
     error = np.abs(covariance - np.eye(len(covariance))).max(initial=0.0)
     rows = results.attach(usable.withColumn("key", _key(vector))).select("vec_id", vector, "whitened")

@@ -41,7 +41,7 @@ def test_a_prompt_that_all_items_share_makes_no_candidates_and_each_text_is_sent
     docs = [(n, text(prose(1_000 + n, 30), prompt, prose(2_000 + n, 30))) for n in range(200)]
     docs.append((200, " ".join(body for _, body in items[:50])))
     sent, verify = [], decontamination._verified
-    monkeypatch.setattr(decontamination, "_verified", lambda rows, *more: sent.extend(rows.collect()) or verify(rows, *more))
+    monkeypatch.setattr(decontamination, "_verified", lambda *given: sent.extend(given[0].collect()) or verify(*given))
     assert_same_rows(rows_of(find_contamination(frame(docs, DOCS), frame(items, ITEMS))), contamination(docs, items))
     with_text = [row.doc_id for row in sent if row.text]
     assert 200 in with_text and len(set(with_text)) == len(with_text) < 50 and len(sent) < 200

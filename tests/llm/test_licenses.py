@@ -97,8 +97,8 @@ def test_the_nearest_licence_file_is_inherited(frame, large_cluster):
             for case in [(path, mit, "MIT", "license_file", path), (f"{path[0]}/z.c", "", "MIT", "inherited", path)]
         ),
         *(
-            (f"a/{name}.c", f"All rights reserved.\n// SPDX-License-Identifier: {name}", UNRECOGNISED, "notice", f"a/{name}.c")
-            for name in ("EPL-2.0", "BUSL-1.1", "SSPL-1.0")
+            (f"a/{tag}", f"All rights reserved.\nSPDX-License-Identifier: {tag}", UNRECOGNISED, "notice", f"a/{tag}")
+            for tag in ("EPL-2.0", "BUSL-1.1", "SSPL-1.0")
         ),
         ("ab/z.c", "They lost their driving license under the bridge.", None, None, None),
         ("", "", None, None, None),

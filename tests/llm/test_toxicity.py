@@ -18,6 +18,7 @@ from tests.support import assert_same_rows, rows_of
 
 LABELS = "doc_id bigint, toxic int"
 INSULTS = ["zorkhead", "vexwit", "quibnose", "quibnosed"]
+SIGNS = {"capitals": string.ascii_uppercase, "punctuation": string.punctuation, "exclamations": "!", "questions": "?"}
 SMALL = ToxicitySettings(trees=3)
 
 
@@ -26,7 +27,8 @@ def spellings(body):
 
 
 def plain(word):
-    return re.sub(r"([a-z])\1\1+", r"\1", word.replace("İ", "i").lower()).translate(str.maketrans("013457@$", "oieastas"))
+    unstretched = re.sub(r"([a-z])\1\1+", r"\1", word.replace("İ", "i").lower())
+    return unstretched.translate(str.maketrans("013457@$", "oieastas"))
 
 
 def terms(word):
@@ -42,10 +44,9 @@ def features(body, strength_of):
     distances = [min(abs(k - other) for other in pronouns) for k in graded["weak"] if pronouns]
     masked = [bool(re.search(r"[^\W\d_][013457@$*#]+[^\W\d_]", word)) for word in words]
     stretched = [bool(re.search(r"([a-z])\1\1", word.lower())) for word in words]
-    signs = {"capitals": string.ascii_uppercase, "punctuation": string.punctuation, "exclamations": "!", "questions": "?"}
     per_word = {
         **{f"{grade}_density": len(hits) for grade, hits in graded.items()},
-        **{f"{name}_rate": sum(map(body.count, own)) for name, own in signs.items()},
+        **{f"{name}_rate": sum(map(body.count, own)) for name, own in SIGNS.items()},
         "second_person_rate": len(pronouns),
         "shouted_rate": sum(word.isupper() and len(word) > 1 for word in words),
         "masked_rate": sum(masked),
@@ -111,7 +112,8 @@ def test_each_strength_leaves_out_its_own_fold(frame):
     held = [(fold, is_toxic, set().union(*map(terms, spellings(body)))) for fold, is_toxic, body in rows]
 
     def frequency(term, left_out, label):
-        return np.mean([term in own for fold, is_toxic, own in held if fold != left_out and is_toxic == label]) + 2 / 120
+        holds = [term in own for fold, is_toxic, own in held if fold != left_out and is_toxic == label]
+        return np.mean(holds) + 2 / len(rows)
 
     entries = rows_of(learn_lexicon(frame(rows, "fold int, is_toxic boolean, text string"), 50, ["given"]).entries)
     assert entries[0][0] == "given" and {*INSULTS, "quib-"} <= set(dict(entries)) and len(entries) <= 51
@@ -122,7 +124,7 @@ def test_each_strength_leaves_out_its_own_fold(frame):
 def test_a_stored_model_sees_through_disguises_and_a_family_of_copies(spark, frame, large_cluster, tmp_path):
     harmless = [f"harmless{letter}" for letter in "bcdfghjklm"]
     family = [text(edited(prose(1, 80), 2, seed), harmless, INSULTS[:2]) for seed in range(200)]
-    docs = [*((n, made_up(n)) for n in range(400)), *enumerate(family, 1_000), *enumerate(ODD_TEXTS, 2_000), (None, "x")]
+    docs = [*enumerate(map(made_up, range(400))), *enumerate(family, 1_000), *enumerate(ODD_TEXTS, 2_000), (None, "x")]
     labels = [(doc_id, int(any(word in (body or "") for word in INSULTS))) for doc_id, body in docs]
     sides = frame(docs * 2, DOCS), frame([*labels, (0, 0), (1, None), (5_000, 1)], LABELS)
     model = fit_toxicity(*(with_clashing_columns(side, "label", "fold", "is_toxic") for side in sides), SMALL)
@@ -137,7 +139,8 @@ def test_a_stored_model_sees_through_disguises_and_a_family_of_copies(spark, fra
     unseen = frame([*((1, body) for body in toxic), *((None, body) for body in clean)], DOCS)
     unseen = with_clashing_columns(unseen, "score", "features", "n_words")
     scores = rows_of(ToxicityModel.load(spark, f"{tmp_path}/model").score(unseen).select("doc_id", "score"))
-    assert [(doc_id, score >= 0.5) for doc_id, score in scores] == [(1, True)] * len(toxic) + [(None, False)] * len(clean)
+    expected = [(1, True)] * len(toxic) + [(None, False)] * len(clean)
+    assert [(doc_id, score >= 0.5) for doc_id, score in scores] == expected
     assert scores == rows_of(model.score(unseen).select("doc_id", "score"))
 
 

@@ -28,7 +28,7 @@ def assert_right(result, rows, count):
     whitened, explained = by_svd(fitted, vectors, count)
     deviations = ((len(fitted) * vectors - fitted.sum(axis=0)) ** 2).sum(axis=1)
     found = sorted(rows_of(result))
-    exact = [(vec_id, k + 1, len(fitted), deviation) for vec_id, deviation in zip(ids, deviations) for k in range(count)]
+    exact = [(vec_id, k + 1, len(fitted), own) for vec_id, own in zip(ids, deviations) for k in range(count)]
     assert [row[:4] for row in found] == exact
     assert [row[4] for row in found] == pytest.approx(whitened.ravel(), abs=1e-7)
     assert [row[5] for row in found] == pytest.approx(np.tile(explained, len(ids)))
@@ -61,7 +61,8 @@ def test_counts_as_weights_equal_a_fit_on_all_rows(frame):
     assert np.array(whitened) == pytest.approx(by_svd(vectors, np.array(found), 2)[0], abs=1e-6)
 
     later = whiten(frame([(1, (distinct[0] + 1).tolist()), (2, [1.0])], VECTORS), model=result.model)
-    assert rows_of(later.rows.select("whitened")) == [(pytest.approx(by_svd(vectors, distinct[0] + 1, 2)[0], abs=1e-6),)]
+    expected, _ = by_svd(vectors, distinct[0] + 1, 2)
+    assert rows_of(later.rows.select("whitened")) == [(pytest.approx(expected, abs=1e-6),)]
 
 
 @pytest.mark.parametrize(
