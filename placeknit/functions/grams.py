@@ -41,10 +41,6 @@ def gram_bitmap(text: Column, width: int, words: int) -> Column:
     return set_bits(text)
 
 
-def _shared_per_character(threshold: float, width: int) -> float:
-    return (2 * width - 1) * threshold / 200 - (width - 1)
-
-
 def _mix(values: np.ndarray) -> np.ndarray:
     values = (values + _GOLDEN_RATIO) * _GOLDEN_RATIO
     return values ^ (values >> np.uint64(32))

@@ -53,7 +53,7 @@ class TextBatch:
         return np.divide(200.0 * common, total, out=np.full(len(a), 100.0), where=total > 0)
 
     def score_grid(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """The similarity of every ``a``, of 1 to ``WORD_BITS`` characters, with every ``b`` of up to ``GRID_LENGTH``."""
+        """The similarity of every ``a``, of 1 to ``WORD_BITS`` characters, with every ``b`` up to ``GRID_LENGTH``."""
         return 200.0 * self.common_grid(a, b).T / (self.lengths[a, None] + self.lengths[b])
 
     def common_grid(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:

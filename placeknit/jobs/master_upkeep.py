@@ -115,7 +115,8 @@ class StoredClusters:
             after = scratch_table(_clustered(_in_zips(customers, touched)))
             gone = _in_zips(self.read(), touched).select("customer_id").join(after, "customer_id", "left_anti")
             self._table.upsert(load, after.unionByName(gone, allowMissingColumns=True))
-        return changed_clusters(self._table.read_first(), scratch_table(self.read().select("customer_id", "cluster_id")))
+        current = scratch_table(self.read().select("customer_id", "cluster_id"))
+        return changed_clusters(self._table.read_first(), current)
 
     def read(self) -> DataFrame:
         """The customers that are present."""

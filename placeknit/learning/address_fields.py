@@ -87,7 +87,7 @@ class AddressModel:
     def split(self, rows: DataFrame, address: str) -> DataFrame:
         """Add the ``FIELDS``, null where absent, and ``core_address``: number and street together.
 
-        Each word goes to one field, unchanged. Addresses that differ only in their numbers and their case are decoded once.
+        Each word goes to one field, unchanged. Addresses that differ only in numbers and case are decoded once.
         """
         decode = partial(_viterbi, self.steps)
 

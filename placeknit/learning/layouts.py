@@ -73,7 +73,8 @@ def _traits(values: DataFrame, owner: list[str]) -> DataFrame:
     number_shape = F.concat(F.lit("number "), F.least(F.length(whole), F.lit(20)), value.rlike(r"\.0*+[1-9]"))
     text_shape = F.concat(F.lit("words "), F.least(F.size(own_words), F.lit(3)), value.rlike(r"\A[0-9]"))
     traits = F.when(whole != "", F.array(number_shape, F.concat(F.lit("="), whole)))
-    each = read.select(*owner, F.posexplode(traits.otherwise(F.array_prepend(own_words, text_shape))).alias("at", "trait"))
+    traits = traits.otherwise(F.array_prepend(own_words, text_shape))
+    each = read.select(*owner, F.posexplode(traits).alias("at", "trait"))
     counts = scratch_table(each.groupBy(*owner, (F.col("at") == 0).alias("is_shape"), "trait").count())
     kind = [*owner, "is_shape"]
     totals = counts.groupBy(*kind).agg(F.sum("count").alias("total"))
@@ -96,7 +97,7 @@ def _assigned(resemblances: DataFrame) -> DataFrame:
     """Give out the roles of each feed, the best resemblance first."""
 
     def take_if_free(taken: Column, offer: Column) -> Column:
-        clashes = F.exists(taken, lambda other: (other["role"] == offer["role"]) | (other["column_no"] == offer["column_no"]))
+        clashes = F.array_contains(taken.role, offer.role) | F.array_contains(taken.column_no, offer.column_no)
         return F.when(clashes, taken).otherwise(F.array_append(taken, offer))
 
     offer = F.struct((-F.col("resemblance")).alias("order"), "column_no", "role")

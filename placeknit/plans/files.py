@@ -41,7 +41,7 @@ def feed_linkage_job(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def infer_feed_layouts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The type and the location role of each feed's columns, judged by their values; feeds are stored as typed tables."""
+    """The type and location role of each feed's columns, judged by their values; feeds are stored as typed tables."""
     master = read_table(spark, data_dir, "master_locations")
     return take_on_feeds(*_feeds(spark, data_dir), master, output or work_folder(spark, "feeds"))
 

@@ -4,7 +4,6 @@ Queries that store tables do so below ``output``, or else in a new folder under
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from placeknit.jobs import master_upkeep
 from placeknit.jobs.crosswalk import Crosswalk
@@ -38,7 +37,7 @@ def golden_records(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def split_shared_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The places that share a customer id, each with an id of its own; the corrected master and moved links are stored."""
+    """The places that share a customer id, each with its own new id; the corrected master is stored."""
     sides = read_table(spark, data_dir, "master_locations"), inputs.incoming(spark, data_dir)
     return master_upkeep.split_shared_ids(*sides, f"{output or work_folder(spark, 'upkeep')}/split_ids")
 

@@ -48,7 +48,7 @@ class Progress:
         return self._spark.read.schema(rows.schema).parquet(folder.path)
 
     def release(self, keep: str | None = None) -> None:
-        """Give up all steps but one, or all. Those of earlier attempts are marked, and left for their owner to remove."""
+        """Give up all steps but one, or all. Those of earlier attempts are only marked as used up."""
         for step in [step for step in self._folders if step != keep]:
             if isinstance(folder := self._folders.pop(step), ScratchFolder):
                 folder.remove()

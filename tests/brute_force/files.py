@@ -95,8 +95,8 @@ def feed_columns(data):
             values = [fields[place] for fields in records if fields[place] is not None]
             kind = next((kind for kind, fits in tests.items() if values and all(map(fits, values))), "string")
             profile = name, place + 1, title, len(values), sum(map(tests["double"], values)), kind
-            is_telling = feed.is_valid and len(records) >= 50
-            columns.append(SimpleNamespace(values=values, profile=profile, role=roles.get(title), is_telling=is_telling))
+            role, is_telling = roles.get(title), feed.is_valid and len(records) >= 50
+            columns.append(SimpleNamespace(values=values, profile=profile, role=role, is_telling=is_telling))
     return columns
 
 

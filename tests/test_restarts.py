@@ -118,10 +118,10 @@ def test_onboarding_resumes_with_unique_new_ids_and_refuses_other_input(spark, d
         upkeep.onboard_new_customers(spark, earlier, str(tmp_path))
 
 
-def test_onboarding_takes_a_further_month_without_linking_the_finished_ones(spark, data, data_root, tmp_path, monkeypatch):
+def test_onboarding_takes_a_further_month_and_keeps_the_finished_ones(spark, data, data_root, tmp_path, monkeypatch):
     rows = awkward_rows(seed=4)
-    april = [(-n, *row[1:-1], START + timedelta(40)) for n, row in enumerate(awkward_rows(seed=7)["incoming_locations"], 1)]
-    rows["incoming_locations"] += april
+    further, in_april = awkward_rows(seed=7)["incoming_locations"], START + timedelta(40)
+    rows["incoming_locations"] += [(-n, *row[1:-1], in_april) for n, row in enumerate(further, 1)]
     (tmp_path / "tables").mkdir()
     grown, output = Data(write_tables(data_root / "sf0.001", tmp_path / "tables", rows)), str(tmp_path / "out")
     assert {row[-1] for row in rows_of(upkeep.onboard_new_customers(spark, data.folder, output))} == {None, 1, 2}
@@ -157,9 +157,13 @@ def test_splitting_ids_writes_the_corrected_master_and_the_links_that_move(spark
 def test_an_unknown_feed_is_stored_with_inferred_types_and_its_zip_as_text(spark, data_root, tmp_path):
     # The records are made up.
     header, known = "a,b,c,d,e,f,A,", Data(data_root / "sf0.001").master[:60]
-    fields = [(m.zip or "00501", f" +{n}", "TRUE" if n else "false", f"{n}e-1", 2**63 + n, f"x{n}", "NA") for n, m in enumerate(known)]
+    fields = [
+        (m.zip or "00501", f" +{n}", "TRUE" if n else "false", f"{n}e-1", 2**63 + n, f"x{n}", "NA")
+        for n, m in enumerate(known)
+    ]
     texts = [header, '"open', *(",".join(map(str, record)) for record in fields)]
-    rows = {"feeds": [("new", header, *"zn", *[None] * 5)], "feed_records": [(-n, "new", raw) for n, raw in enumerate(texts, 1)]}
+    records = [(-n, "new", raw) for n, raw in enumerate(texts, 1)]
+    rows = {"feeds": [("new", header, *"zn", *[None] * 5)], "feed_records": records}
     folder = write_tables(data_root / "sf0.001", tmp_path, rows, keep_sample=True)
     layouts = files.infer_feed_layouts(spark, str(folder), f"{tmp_path}/out").where("feed = 'new'").orderBy("column_no")
     assert rows_of(layouts.select("value_type", "inferred_role"))[:2] == [("bigint", "zip"), ("bigint", None)]
