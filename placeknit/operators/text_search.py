@@ -49,7 +49,7 @@ def search_best(left: DataFrame, right: DataFrame, tier: Tier, key: Sequence[str
     search, which then needs fewer keys or lengths.
     """
     right, values, text = _first_per_text(right, tier, carry), list(tier.left_columns), F.col(tier.text)
-    if _tiles_per_block(right, tier) <= 1:
+    if tier.condition or _tiles_per_block(right, tier) <= 1:
         return best_matches(left, right, [tier], key, carry)
     probes, score = scratch_table(left.select(*values).dropna().distinct()), F.col("match_score")
     outcome = {"match_type": F.lit(tier.label), "best_match": text, "match_score": F.lit(100.0)}
