@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from placeknit.functions.arrays import lowest_connected
 from placeknit.llm.batches import list_array, text_slices, whole_groups
-from placeknit.llm.documents import identified_texts, one_row_per_id, with_first_copy, without
+from placeknit.llm.documents import frugal_settings, identified_texts, one_row_per_id, with_first_copy, without
 from placeknit.llm.lsh_forest import PREFIXES, Forest, shared_subtrees
 from placeknit.llm.shingles import intersection_sizes, shingle_sets
 from placeknit.operators.graph import connected_components
@@ -74,7 +74,8 @@ def similar_pairs(docs: DataFrame, forest: Forest = Forest(), shingle_words: int
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest(), shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Keep one row, with all its columns, of each of the :func:`similarity_classes`: that with the lowest id."""
-    return without(one_row_per_id(docs), F.col("doc_id"), _later_duplicates(docs, forest, shingle_words))
+    with frugal_settings(docs.sparkSession):
+        return without(one_row_per_id(docs), F.col("doc_id"), _later_duplicates(docs, forest, shingle_words))
 
 
 @stores_result

@@ -7,6 +7,7 @@ part starts. With a table per frame, the corpus is tokenized once and its raw id
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from functools import partial
 from itertools import chain
 
@@ -17,12 +18,12 @@ from pyspark.sql import functions as F
 
 from placeknit.llm import rans
 from placeknit.llm.batches import binary_array, list_array, text_slices
-from placeknit.llm.documents import whole_text
-from placeknit.llm.fragments import SLICE_BYTES
+from placeknit.llm.documents import frugal_settings, whole_text
 from placeknit.llm.token_ids import TextEncoder
 from placeknit.sources.folders import Folder
 
-FRAME_IDS = 3 * 2**20
+FRAME_IDS = 3 * 2**19
+SLICE_BYTES = 2**20
 
 _FRAME = (
     "offset bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, "
@@ -58,7 +59,8 @@ def write_token_files(
         keyed = docs.select(F.struct(*order).alias("key"), *columns, F.spark_partition_id().alias("origin"))
         keys = [F.col("key")[name] for name in keyed.schema["key"].dataType.names]
         texts = keyed.orderBy(*keys, F.xxhash64("text"), "origin").select("doc_id", "text")
-    frames = texts.mapInArrow(partial(_encode_frames, TextEncoder(spark, tokenizer_file), end_id), _FRAME)
+    encoder = TextEncoder(spark, tokenizer_file)
+    frames = texts.mapInArrow(partial(_encode_frames, encoder, end_id), _FRAME)
 
     def write(draft: str) -> None:
         frames.withColumn("part", F.spark_partition_id()).write.options(**_PARQUET_OPTIONS).parquet(f"{draft}/frames")
@@ -67,7 +69,8 @@ def write_token_files(
         start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
         parts.select("part", start.alias("part_start")).write.parquet(f"{draft}/parts")
 
-    folder.publish(write)
+    with closing(encoder), frugal_settings(spark):
+        folder.publish(write)
 
 
 def read_token_files(spark: SparkSession, path: str, start: int = 0, stop: int = 2**63 - 1) -> DataFrame:

@@ -53,6 +53,11 @@ class TextEncoder:
         ids = packed.view(self._id_type)
         return ids, bounds // ids.itemsize
 
+    def close(self) -> None:
+        """Let the workers drop the tokenizer and their memos."""
+        self._tokenizer.destroy()
+        self._memo.destroy()
+
     def _encode_each(self, fragments: list[str]) -> Iterator[bytes]:
         """Plain words go straight to the library's merging step, which takes a third of the time."""
         tokenizer, alphabet = self._tokenizer.value, _byte_alphabet()
