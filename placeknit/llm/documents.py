@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def window_hashes(words: Column, width: int) -> Column:
+    """A 64-bit hash of every run of ``width`` words, in order. Fewer words give none.
+
+    Each pass hashes two runs into one of up to twice their length, which costs far less than slicing out every run.
+    """
+
+    def widened(runs: Column, step: int) -> Column:
+        return let(runs, lambda bound: F.transform(bound, lambda run, at: F.xxhash64(run, F.get(bound, at + step))))
+
+    steps = [min(2**power, width - 2**power) for power in range(max(width - 1, 1).bit_length())]
+    hashes = reduce(widened, steps, words)
+    return let(hashes, lambda bound: F.slice(bound, 1, F.greatest(F.size(bound) - width + 1, F.lit(0))))
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Leave out rows without a ``doc_id``. Of rows that share one, keep the one whose text sorts last.
 

@@ -3,15 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placeknit.llm.documents import let
+from placeknit.llm.documents import let, window_hashes
 
 REPEAT_WORDS = 8
 
-_SPACE = r"\x20\x09-\x0D"
-_WORD = f"[^{_SPACE}]+"
+# To Java's patterns, white space is the blank and the characters 9 to 13.
+_WORD = r"\S+"
 _SYMBOL = "[#*$%&|<>]"
 _CAPITAL = r"\p{Lu}"
-_NON_LETTER = rf"[^\p{{L}}\p{{M}}{_SPACE}]"
+_NON_LETTER = r"[^\p{L}\p{M}\s]"
+# Most of a text is in none of the three classes above, and is taken out once before they are counted.
+_PLAIN = "[a-z ]+"
 
 
 def text_signals(text: Column) -> Column:
@@ -22,20 +24,21 @@ def text_signals(text: Column) -> Column:
     of ``REPEAT_WORDS`` words that occurs more than once; ``n_capitals``; and ``n_non_letters`` within words.
     """
 
-    def counts(words: Column) -> Column:
+    def counts(words: Column, unusual: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
         fields = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+            "n_symbols": F.regexp_count(unusual, F.lit(_SYMBOL)),
             "n_dup_lines": let(lines, _surplus),
             "n_repeat_words": _repeated_words(words),
-            "n_capitals": F.regexp_count(text, F.lit(_CAPITAL)),
-            "n_non_letters": F.regexp_count(text, F.lit(_NON_LETTER)),
+            "n_capitals": F.regexp_count(unusual, F.lit(_CAPITAL)),
+            "n_non_letters": F.regexp_count(unusual, F.lit(_NON_LETTER)),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in fields.items()))
 
-    return let(F.regexp_extract_all(text, F.lit(_WORD), 0), counts)
+    all_words, not_plain = F.regexp_extract_all(text, F.lit(_WORD), 0), F.regexp_replace(text, _PLAIN, "")
+    return let(all_words, lambda words: let(not_plain, lambda unusual: counts(words, unusual)))
 
 
 def _surplus(values: Column) -> Column:
@@ -46,13 +49,10 @@ def _repeated_words(words: Column) -> Column:
     """Hashes show that most texts repeat no window. The others have their windows sorted and compared as text."""
     starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WORDS + 1)
 
-    def window_hashes(hashes: Column) -> Column:
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start, REPEAT_WORDS)))
-
     def window(start: Column) -> Column:
         return F.struct(F.concat_ws(" ", F.slice(words, start, REPEAT_WORDS)).alias("text"), start.alias("start"))
 
-    equal_hashes = let(let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes), _surplus)
+    equal_hashes = let(window_hashes(words, REPEAT_WORDS), _surplus)
     repeated_starts = let(F.sort_array(F.transform(starts, window)), _starts_with_equal_neighbour)
     is_clean = (F.size(words) <= REPEAT_WORDS) | (equal_hashes == 0)
     return F.when(is_clean, 0).otherwise(let(F.sort_array(repeated_starts), _words_covered))
