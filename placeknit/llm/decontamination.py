@@ -15,13 +15,12 @@ Everything here is a built-in Spark expression.
 """
 
 import math
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeknit.llm.documents import let, text_digest, whole_text, without
+from placeknit.llm.documents import let, text_digest, whole_text, window_hashes, without
 from placeknit.operators.joins import LookupTable, look_up
 from placeknit.operators.lineage import computed_once, scratch_table, stores_result
 
@@ -77,23 +76,18 @@ def _words(text: str | Column) -> Column:
 
 
 def _shingles(words: Column, width: Column) -> Column:
-    return _each_shingle(words, width, lambda shingle: F.array_join(shingle, " "))
-
-
-def _signature(words: Column, width: Column) -> Column:
-    """The distinct hashes of all shingles in ascending order. Its first k values are the bottom-k signature."""
-    hashes = _each_shingle(F.transform(words, lambda word: F.xxhash64(word)), width, F.xxhash64)
-    return F.sort_array(F.array_distinct(hashes))
-
-
-def _each_shingle(words: Column, width: Column, value: Callable[[Column], Column]) -> Column:
     def slide(bound: Column) -> Column:
         starts = F.when(F.size(bound) >= width, F.sequence(F.lit(1), F.size(bound) - width + 1)).otherwise(F.array())
-        return F.transform(starts, lambda start: value(F.slice(bound, start, width)))
+        return F.transform(starts, lambda start: F.array_join(F.slice(bound, start, width), " "))
 
     return let(words, slide)
 
 
+def _signature(words: Column, width: int) -> Column:
+    """The distinct hashes of all shingles in ascending order. Its first k values are the bottom-k signature."""
+    return F.sort_array(F.array_distinct(window_hashes(words, width)))
+
+
 def _described_items(items: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     """Each ``item`` with its ``width``, its ``shingles``, how many of them a match ``needs``, and its ``signature``.
 
@@ -101,7 +95,8 @@ def _described_items(items: DataFrame, threshold: float, shingle_words: int) ->
     """
     sized = items.withColumn("width", F.least(F.size("words"), F.lit(shingle_words)))
     words, width = F.col("words"), F.col("width")
-    own = {"shingles": F.array_distinct(_shingles(words, width)), "signature": _signature(words, width)}
+    signature = F.coalesce(*(F.when(width == each, _signature(words, each)) for each in range(1, shingle_words + 1)))
+    own = {"shingles": F.array_distinct(_shingles(words, width)), "signature": signature}
     shingled = scratch_table(sized.withColumns(own).drop("words"))
 
     values = shingled.select("item", F.explode("signature").alias("value"))
@@ -136,7 +131,7 @@ def _candidates(texts: DataFrame, items: DataFrame, width: int, least_needs: flo
     def length_for(partition_needs: Column) -> Column:
         return F.least(F.ceil(safety * F.col("partition_size") / partition_needs), F.col("partition_size")).cast("int")
 
-    signed = texts.withColumn("signature", computed_once(_signature(_words("text"), F.lit(width))))
+    signed = texts.withColumn("signature", computed_once(_signature(_words("text"), width)))
     sized = signed.withColumn("partition_size", F.pow(2, F.ceil(F.log2(F.size("signature")))))
     values = F.posexplode_outer(F.slice("signature", 1, length_for(F.lit(least_needs)))).alias("rank", "value")
     document = texts.columns if index.is_small else ["doc_id"]
