@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from placeknit import indel_score
+from placeknit.functions import positions, screening, similarity
 from placeknit.functions.screening import Screen
 from placeknit.functions.segments import probing_keys, segment_keys
 from placeknit.functions.similarity import TextBatch
@@ -133,3 +134,36 @@ def test_similar_texts_meet_under_a_segment(frame, threshold, floor):
     keyed = rows_of(texts.select(text, segment_keys(text, threshold), probing_keys(text, threshold, F.lit(floor))))
     for (a, filed, _), (b, _, probing) in product(keyed, repeat=2):
         assert score(a, b) < floor or not set(filed).isdisjoint(probing), (a, b)
+
+
+@pytest.mark.parametrize("threshold", [80, 85, 92.5, 100])
+def test_screening_by_position_loses_no_pair_and_keeps_those_of_a_text_together(monkeypatch, threshold):
+    for name in ("_WIDE_WINDOW", "_INDEXED_ROWS", "_INDEXED_WINDOW"):
+        monkeypatch.setattr(screening, name, 0)
+    monkeypatch.setattr(positions, "_MOST_HELD_PAIRS", 500)
+    # With all edits at the ends, the other characters move as far as they can.
+    letters = "".join(map(chr, range(0x4E00, 0x4E00 + 60)))
+    shifted = (letters[start:stop] for start in range(12) for stop in range(36, 50, 2))
+    texts = sorted({*variants(1, 120, 8), *variants(2, 150, 60), *variants(3, 100, 170), *shifted})
+    numbers = np.arange(len(texts))
+    batches = list(Screen(TextBatch(pa.array(texts)), threshold).accepted(numbers, 0 * numbers, numbers, 0 * numbers))
+    every_pair = ((i, j, score(texts[i], texts[j])) for i, j in product(numbers, repeat=2))
+    expected = [pair for pair in every_pair if pair[2] >= threshold]
+    assert sorted(pair for batch in batches for pair in zip(*batch)) == expected
+    assert sum(1 + np.count_nonzero(np.diff(i)) for i, _, _ in batches) == len(texts)
+
+
+def test_a_large_block_is_not_screened_pair_by_pair(monkeypatch):
+    monkeypatch.delattr(Screen, "_close_by_bitmap")
+    known = [text for text in places(2, 20_000) if 30 <= len(text) <= 36][:6_000]
+    misspelt = [text[: n % 20] + text[n % 20 + 3 :] + "xyz" for n, text in enumerate(known)]
+    left, right = np.split(np.arange(12_000), 2)
+    batches = Screen(TextBatch(pa.array(misspelt + known)), 85).accepted(left, 0 * left, right, 0 * right)
+    assert sum(np.count_nonzero(i == j) for i, j, _ in batches) == 6_000
+
+
+def test_an_alphabet_may_outgrow_a_byte_while_texts_are_read(monkeypatch):
+    monkeypatch.setattr(similarity, "_SYMBOLS_AT_ONCE", 50)
+    texts = ["".join(map(chr, range(start, start + 60))) for start in range(400, 0, -20)]
+    a, b = np.array(list(product(range(len(texts)), repeat=2))).T
+    assert TextBatch(pa.array(texts)).scores(a, b).tolist() == [score(texts[x], texts[y]) for x, y in zip(a, b)]
