@@ -28,10 +28,12 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     and matched from another.
     """
     tiling, keys = plan_tiles(left, right, on, _PAIR_COST), [*on, TILE]
+    # Spark strikes a constant tile from the join's keys, and would shuffle again if it had been dealt by it.
+    dealt_by = on if on and tiling.grids == [] else keys
     # Tiles are hashed to partitions, so it takes spare ones to keep the tiles of a hot key apart.
     partitions = tiling.partitions * (1 if tiling.grids == [] else 8)
     left, right = (
-        tiling.assign(rows, side, _hashable_columns(rows)).repartition(partitions, *keys)
+        tiling.assign(rows, side, _hashable_columns(rows)).repartition(partitions, *dealt_by)
         for side, rows in (("left", left), ("right", right))
     )
     return left.join(right.hint("merge"), keys, how).drop(TILE)

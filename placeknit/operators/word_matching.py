@@ -1,17 +1,23 @@
 """Matching across all ZIPs on whole words: on equal texts, or on shared rare words."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import sys
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeknit.functions.text import words
 from placeknit.operators.cascade import WINNER
 from placeknit.operators.joins import LookupTable, look_up, salted_join
-from placeknit.operators.lineage import checkpoint, scratch_table
+from placeknit.operators.lineage import checkpoint, computed_once, scratch_table
 from placeknit.operators.ranking import first_per_key
 from placeknit.operators.totals import total
 
-# When two texts meet on a word, these next words of the probe are looked up in the other's mask.
-_NEXT_WORDS = range(1, 5)
+# When two texts meet on a key, these next words of the probe are looked up in the other's mask.
+_NEXT_WORDS = range(1, 4)
+_MOST_COUPLED_WORDS = 48
+# Bounds on a cosine are kept in single precision, and this outweighs their rounding.
+_MARGIN = 1e-5
 
 
 def match_exact_keys(incoming: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -38,78 +44,109 @@ def match_exact_keys(incoming: DataFrame, candidates: DataFrame) -> DataFrame:
 def match_weighted_words(incoming: DataFrame, candidates: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Each incoming row's best candidate by the cosine of their words, weighted by rarity among candidates.
 
-    With each text's words ordered rarest first, a cosine is at most the product of what is left of
-    both vectors at their first shared word (Bayardo, Ma and Srikant, 2007). So texts are joined on
-    their leading words only, and trade or street words seldom become join keys. The result is exact.
+    With each text's words ordered rarest first, two texts share at most the first word that they have in common,
+    and what is left of either from the second on (after Bayardo, Ma and Srikant, 2007). So texts are joined on
+    couples of their leading words, which stay rare in tables where every single word is common. The result is exact.
     """
-    rows = checkpoint(incoming.select("row_id", "match_key"))
-    probe_keys = checkpoint(rows.groupBy("match_key").agg(F.min("row_id").alias("probe")))
+    rows = scratch_table(incoming.select("row_id", "match_key"))
+    probe_keys = scratch_table(rows.groupBy("match_key").agg(F.min("row_id").alias("probe")))
     copies = F.count("*").alias("copies")
-    keys = checkpoint(first_per_key(candidates.select("match_key", *WINNER), ["match_key"], ["master_row"], copies))
+    keys = scratch_table(first_per_key(candidates.select("match_key", *WINNER), ["match_key"], ["master_row"], copies))
 
     population = keys.agg(total("copies")).first()[0]
     vocabulary = keys.select(_each_word(), "copies").groupBy("word").agg(F.sum("copies").alias("found_in"))
     counts = LookupTable(vocabulary, ["word"])
-    probes = scratch_table(_with_next_words(_word_shares(probe_keys, "probe", counts, population)))
-    targets = _word_shares(keys, "master_row", counts, population).select("master_row", "word", "mask", "share", "rest")
-    targets = scratch_table(targets.withColumnsRenamed({"share": "their_share", "rest": "their_rest"}))
-
-    cosines = (
-        _promising_pairs(probes, targets, (threshold - 1e-6) ** 2)
-        .join(probes.select("probe", "word", "share"), "probe")
-        .join(targets.select("master_row", "word", "their_share"), ["master_row", "word"])
-        .groupBy("probe", "master_row")
-        .agg(F.least(F.sum(F.sqrt(F.col("share") * F.col("their_share"))), F.lit(1.0)).alias("similarity"))
-    )
+    probes, targets = _vectors(probe_keys, ["probe"], counts, population), _vectors(keys, WINNER, counts, population)
+
+    ours = probes.select("probe", F.col("entries.word").alias("words"), F.col("entries.mass").alias("masses"), "mass")
+    theirs = targets.select(*WINNER, F.col("entries.word").alias("their_words"), F.col("mass").alias("their_mass"))
+    pairs = _promising_pairs(probes, targets, max(threshold - _MARGIN, 0.0) ** 2)
+    shared = F.filter("masses", lambda _, place: F.array_contains("their_words", F.get("words", place)))
+    cosine = F.least(_sum(shared) / F.sqrt(F.col("mass") * F.col("their_mass")), F.lit(1.0))
+    cosines = pairs.join(theirs, "master_row").join(ours, "probe")
+    cosines = cosines.select("probe", *WINNER, computed_once(cosine).alias("similarity"))
     billionths = F.rint(F.col("similarity") * 1e9)
     winners = first_per_key(cosines.where(billionths >= round(threshold * 1e9)), ["probe"], [-billionths, "master_row"])
-    winners = winners.join(probe_keys, "probe").join(keys.select(*WINNER), "master_row")
-    return look_up(rows, winners, ["match_key"]).select("row_id", *WINNER, "similarity")
+    return look_up(rows, winners.join(probe_keys, "probe"), ["match_key"]).select("row_id", *WINNER, "similarity")
 
 
 def _each_word() -> Column:
     return F.explode(F.array_distinct(words(F.col("match_key")))).alias("word")
 
 
-def _rarest_first(text_id: str) -> WindowSpec:
-    return Window.partitionBy(text_id).orderBy("found_in", "word")
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
 
+def _bit(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number)
 
-def _word_shares(keys: DataFrame, text_id: str, counts: LookupTable, population: int) -> DataFrame:
-    """One row per text and word, with these columns:
 
-    ``share``
-        The word's part of the squared length of the text's vector.
-    ``rest``
-        The shares of this word and of all more common ones together.
-    ``bit``, ``mask``
-        One of 64 bits, by the word's hash; and the bits of all the text's words.
+def _vectors(keys: DataFrame, ids: Sequence[str], counts: LookupTable, population: int) -> DataFrame:
+    """One row per text that has words, with its ``ids`` and these columns:
+
+    ``entries``
+        Each ``word``, rarest first, with its squared weight ``mass``, and one of 64 bits by its hash.
+    ``mass``, ``rests``
+        The mass of all words; and for each word, its own together with that of all more common ones.
+    ``mask``
+        The bits of all the text's words.
     """
     weight = 1 + F.log((1 + population) / (1 + F.coalesce("found_in", F.lit(0))))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash("word"))
-    entries = counts.attach(keys.select(text_id, _each_word()), "left").withColumns({"mass": weight**2, "bit": bit})
-    so_far = _rarest_first(text_id).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = _rarest_first(text_id).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    mass, all_mass = F.col("mass"), F.sum("mass").over(whole)
-    rest = 1 - (F.sum("mass").over(so_far) - mass) / all_mass
-    return entries.withColumns({"share": mass / all_mass, "rest": rest, "mask": F.bit_or("bit").over(whole)})
+    entry = F.struct("found_in", "word", (weight**2).alias("mass"), F.hash("word").bitwiseAND(63).alias("bit"))
+    # Texts are few bytes for the work on their words, so Spark would give that to few tasks.
+    spread = keys.repartition(int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")), *ids)
+    weighed = counts.attach(spread.select(*ids, _each_word()), "left")
+    texts = weighed.groupBy(*ids).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    masses, no_bits = F.col("entries.mass"), F.lit(0).cast("long")
+    summaries = {
+        "mass": _sum(masses),
+        "rests": F.transform(masses, lambda _, place: _sum(F.slice(masses, place + 1, F.size("entries")))),
+        "mask": F.aggregate("entries.bit", no_bits, lambda mask, number: mask.bitwiseOR(_bit(number))),
+    }
+    return scratch_table(texts.withColumns(summaries))
+
+
+def _couples(vectors: DataFrame, text_id: str, least_square: float, long_mass: float) -> DataFrame:
+    """A row per ``key`` under which a text can meet a partner, with the ``most`` mass that they can then share.
+
+    A key stands for the first and the second shared word, or for the only one. Long texts have too many couples.
+    They, and all texts heavy enough to match one of ``long_mass``, meet under the first word coupled with itself.
+    """
+    first, second, size = F.col("first"), F.col("second"), F.size("entries")
+    needed = F.col("mass") * least_square
 
+    def entry(place: Column) -> Column:
+        return F.get("entries", place)
 
-def _with_next_words(probes: DataFrame) -> DataFrame:
+    nearest = F.when(F.col("mass") >= least_square * long_mass, first).otherwise(first + 1)
+    furthest = F.when(size > _MOST_COUPLED_WORDS, first).otherwise(size)
+    leading = vectors.select("*", F.posexplode("rests").alias("first", "rest")).where(F.col("rest") >= needed)
+    most = F.when(second > first, entry(first)["mass"]).otherwise(0.0) + F.coalesce(F.get("rests", second), F.lit(0.0))
     following = (
-        F.lead(name, step).over(_rarest_first("probe")).alias(f"{name}{step}")
+        entry(second + step)[name].cast(kind).alias(f"{name}{step}")
         for step in _NEXT_WORDS
-        for name in ("bit", "share")
+        for name, kind in (("bit", "int"), ("mass", "float"))
     )
-    return probes.select("probe", "word", "share", "rest", *following)
+    key = F.xxhash64(entry(first)["word"], entry(second)["word"]).alias("key")
+    couples = leading.withColumn("second", F.explode(F.sequence(nearest, furthest))).where(most >= needed)
+    masses = most.cast("float").alias("most"), F.col("mass").cast("float").alias("mass")
+    return couples.select(text_id, key, *masses, "mask", *following)
 
 
 def _promising_pairs(probes: DataFrame, targets: DataFrame, least_square: float) -> DataFrame:
     """The ids of the pairs whose squared cosine can reach ``least_square``."""
-    possible_share = F.col("rest")
+    long_texts = (side.where(F.size("rests") > _MOST_COUPLED_WORDS).select("mass") for side in (probes, targets))
+    long_mass = DataFrame.union(*long_texts).agg(F.min("mass")).first()[0] or sys.float_info.max
+    ours = _couples(probes, "probe", least_square, long_mass).drop("mask")
+    theirs = _couples(targets, "master_row", least_square, long_mass)
+    theirs = theirs.selectExpr("master_row", "key", "most AS their_most", "mass AS their_mass", "mask")
+
+    possible = F.col("most")
     for step in _NEXT_WORDS:
-        is_absent = F.col(f"bit{step}").bitwiseAND(F.col("mask")) == 0
-        possible_share -= F.when(is_absent, F.col(f"share{step}")).otherwise(0.0)
-    leading = probes.where(F.col("rest") >= least_square), targets.where(F.col("their_rest") >= least_square)
-    met = salted_join(*leading, ["word"]).where(possible_share * F.col("their_rest") >= least_square)
+        is_absent = _bit(F.col(f"bit{step}")).bitwiseAND(F.col("mask")) == 0
+        possible -= F.when(is_absent, F.col(f"mass{step}")).otherwise(0.0)
+    shared = F.least(possible, F.col("their_most"))
+    met = salted_join(ours, theirs, ["key"])
+    met = met.where(shared * shared >= least_square * F.col("mass") * F.col("their_mass"))
     return met.select("probe", "master_row").distinct()
