@@ -32,6 +32,8 @@ MAX_BROADCAST_BLOCKS = 200_000
 _SMALL_BLOCK_COST = 1_000
 # No task is started for less than this.
 _SMALL_TASK_COST = 8_000
+# About so many rows of small blocks go to Python together, however large the tables are.
+BUCKET_ROWS = 32_768
 
 TileFunction = Callable[[pa.Table, pa.Table], Iterator[Sequence[pa.Array | pa.ChunkedArray]]]
 
@@ -85,9 +87,10 @@ class Tiling:
         arrow_schema = to_arrow_schema(schema)
 
         def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = pa.Table.from_batches(batches)
-            sides = (rows[side].drop_null().combine_chunks() for side in ("left", "right"))
-            for columns in function(*map(pa.Table.from_struct_array, sides)):
+            sides = _both_sides(batches)
+            # Arrow would keep what the batches and the last bucket have freed, and numpy cannot reuse it.
+            pa.default_memory_pool().release_unused()
+            for columns in function(*sides):
                 yield from pa.table(list(columns), names=arrow_schema.names).cast(arrow_schema).to_batches()
 
         spread = both.repartitionById(self.partitions, "bucket")
@@ -113,7 +116,7 @@ def plan_tiles(left: DataFrame, right: DataFrame, block: Sequence[str], pair_cos
     sizes, totals, is_bounded = _fixed_with_totals(_block_sizes(left_blocks, right_blocks, limit, pair_cost))
 
     tasks = min(cores, math.ceil((totals["work"] + totals["shuffled"] + 1) / _SMALL_TASK_COST))
-    buckets = tasks * math.ceil((totals["shuffled"] + 1) / (2 * limit * tasks))
+    buckets = tasks * math.ceil((totals["shuffled"] + 1) / (min(2 * limit, scale * BUCKET_ROWS) * tasks))
     mostly_idle = totals["idle"] > max(limit, totals["shuffled"] / 2)
     return Tiling(
         block=tuple(block),
@@ -121,7 +124,7 @@ def plan_tiles(left: DataFrame, right: DataFrame, block: Sequence[str], pair_cos
         wanted=checkpoint(left_blocks.distinct()) if mostly_idle else None,
         splits_right=bool(totals["oversize"]),
         buckets=buckets,
-        partitions=min(buckets, max(4 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))),
+        partitions=min(buckets, scale * max(4 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))),
     )
 
 
@@ -137,6 +140,11 @@ def number_groups(tables: Sequence[pa.Table], columns: Sequence[str]) -> list[np
     return np.split(numbers, ends[:-1])
 
 
+def _both_sides(batches: Iterator[pa.RecordBatch]) -> list[pa.Table]:
+    pieces = zip(*([batch[side].drop_null() for side in ("left", "right")] for batch in batches))
+    return [pa.Table.from_struct_array(pa.concat_arrays(side)) for side in pieces]
+
+
 def _block_hash(block: Sequence[str]) -> Column:
     """Stands for a block in counting and routing. Blocks that collide merely share their tiles."""
     return F.xxhash64(F.lit(0), *block)

@@ -67,6 +67,15 @@ def test_a_hot_block_is_cut_into_bounded_tiles_that_hold_each_pair_once(spark, m
     assert sum(a * b for a, b in sizes) == sum(ours[key] * theirs[key] for key in ours)
 
 
+def test_python_gets_a_bounded_number_of_rows_at_a_time_however_many_small_blocks_there_are(spark):
+    rows = spark.range(600_000).select((F.col("id") % 50_000).alias("key"))
+    plan = tiling.plan_tiles(rows, rows, ["key"], pair_cost=0.001)
+    sides = plan.assign(rows, "left", ["key"]), plan.assign(rows, "right", ["key"])
+    sizes = plan.apply(*sides, lambda a, b: [[pa.array([len(a) + len(b)])]], StructType.fromDDL("size bigint"))
+    largest, total = sizes.agg(F.max("size"), F.sum("size")).first()
+    assert largest < 40_000 and total == 1_200_000
+
+
 def test_a_salted_join_equals_a_plain_one(spark):
     left, right = skewed(spark, 300, "a"), skewed(spark, 150, "b")
     with configured(spark, {tiling.TILE_ROWS_SETTING: "20"}):
