@@ -120,34 +120,44 @@ class Screen:
         """Texts go together by their longest strand, since that decides how wide the machine words must be."""
         longest = np.maximum.reduce([strand.lengths[a] for strand in self._strands])
         for rows in in_batches(np.argsort(longest), 1, max(_ROWS_PER_GRID, _PAIRS_AT_ONCE // (2 * len(b)))):
-            owner, place = self._close_by_score(a[rows], b, owners)
-            yield rows[owner], place
+            # The grid takes a byte per pair. Bounds and scores take dozens, so few are made at a time.
+            common = self._strand_grid(a[rows], b)
+            for some in in_batches(np.arange(len(rows)), len(b), 2 * _CELLS_AT_ONCE):
+                owner, place = self._close_by_score(a[rows[some]], b, owners, common[some])
+                yield rows[some[owner]], place
 
     @cached_property
     def _strands(self) -> list[TextBatch]:
         return self.texts.strands(_STRANDS)
 
-    def _strand_bounds(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """The score of every ``a`` with every ``b`` if their strands' subsequences, and all that is unread, fitted."""
+    @cached_property
+    def _unread(self) -> list[np.ndarray]:
+        """How much of each text's strands a grid leaves out, if it is one of ``a`` and if it is one of ``b``."""
+        reads = WORD_BITS, GRID_LENGTH
+        return [sum((strand.lengths - read).clip(min=0) for strand in self._strands) for read in reads]
+
+    def _strand_grid(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """A row per ``a`` of its strands' summed common lengths with every ``b``."""
         common = np.zeros((len(b), len(a)), np.uint8)
         for strand in self._strands:
             common += strand.common_grid(a, b)
-        ours, theirs = (
-            sum((strand.lengths[texts] - read).clip(min=0) for strand in self._strands)
-            for texts, read in ((a, WORD_BITS), (b, GRID_LENGTH))
-        )
+        return np.ascontiguousarray(common.T)
+
+    def _strand_bounds(self, a: np.ndarray, b: np.ndarray, common: np.ndarray | None = None) -> np.ndarray:
+        """The score of every ``a`` with every ``b`` if their strands' subsequences, and all that is unread, fitted."""
+        ours, theirs = self._unread[0][a], self._unread[1][b]
         # The small margins outweigh all rounding.
         bounds = np.add.outer(np.float32(ours + 1e-3), np.float32(theirs))
-        bounds += np.ascontiguousarray(common.T)
+        bounds += self._strand_grid(a, b) if common is None else common
         bounds /= np.add.outer(*(np.float32(self.texts.lengths[texts] / 200.001 + 1e-9) for texts in (a, b)))
         return bounds
 
-    def _close_by_score(self, a: np.ndarray, b: np.ndarray, owners: np.ndarray) -> Pairs:
+    def _close_by_score(self, a: np.ndarray, b: np.ndarray, owners: np.ndarray, common: np.ndarray) -> Pairs:
         """Where the threshold rejects little: the pairs whose upper bound reaches what the text is sure to get.
 
         A text that keeps many partners even so is scored against all as a grid, which is cheaper per pair.
         """
-        bounds, floors = self._strand_bounds(a, b), np.full((len(a), 1), self.threshold)
+        bounds, floors = self._strand_bounds(a, b, common), np.full((len(a), 1), self.threshold)
         if self.best and len(b) >= 2 * _TRIALS_PER_PLACE * self.best:
             floors = self._floors(a, b, owners, bounds)
         is_close = bounds >= floors

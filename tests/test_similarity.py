@@ -1,5 +1,6 @@
 """The scorer and the screening in front of it."""
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -167,3 +168,15 @@ def test_an_alphabet_may_outgrow_a_byte_while_texts_are_read(monkeypatch):
     texts = ["".join(map(chr, range(start, start + 60))) for start in range(400, 0, -20)]
     a, b = np.array(list(product(range(len(texts)), repeat=2))).T
     assert TextBatch(pa.array(texts)).scores(a, b).tolist() == [score(texts[x], texts[y]) for x, y in zip(a, b)]
+
+
+@pytest.mark.parametrize(("threshold", "best"), [(60, 3), (50, 1)])
+def test_the_closest_texts_in_a_large_block_are_found_in_little_memory(threshold, best):
+    texts = pa.array(places(1, 128) + places(2, 60_000))
+    probes, targets = np.split(np.arange(len(texts)), [128])
+    tracemalloc.start()
+    try:
+        assert list(Screen(TextBatch(texts), threshold, best).accepted(probes, 0 * probes, targets, 0 * targets))
+        assert tracemalloc.get_traced_memory()[1] < 70 * 2**20
+    finally:
+        tracemalloc.stop()
