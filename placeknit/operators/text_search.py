@@ -113,8 +113,15 @@ def search_approximately(
     """
     values = list(tier.left_columns)
     keys = minhash_bands(F.col(tier.text), width=3, padding=1, bands=bands, band_size=band_size)
-    search = _keyed(left.select(*values).dropna().distinct(), _first_per_text(right, tier, carry), tier, keys, keys)
-    return look_up(left, _winners(search, values, carry), values, "left")
+    probes, right = left.select(*values).dropna().distinct(), _first_per_text(right, tier, carry)
+    # A text is shuffled once per band, so it goes in order and without what a winner can fetch later. Its keys are
+    # several times its size, and cheaper to make again than to store.
+    targets = right.select(*dict.fromkeys([*tier.right_columns, carry[0]]))
+    sides = (scratch_table(_in_order(rows, tier)).withColumn("_key", F.explode(keys)) for rows in (probes, targets))
+    winners = scratch_table(_winners((*sides, replace(tier, block=(*tier.block, "_key"))), values, carry[:1]))
+    fetched = right.select(*tier.block, F.col(tier.text).alias("best_match"), *carry)
+    found = look_up(winners, fetched, [*tier.block, "best_match", carry[0]])
+    return look_up(left, found.select(*winners.columns, *carry[1:]), values, "left")
 
 
 def narrowed(
@@ -189,6 +196,12 @@ def _spread(rows: DataFrame, tier: Tier) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), tier.text)
 
 
+def _in_order(rows: DataFrame, tier: Tier) -> DataFrame:
+    """Like :func:`_spread`, with texts that begin alike side by side, where they compress well."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(tasks, tier.text).sortWithinPartitions(tier.text)
+
+
 def _winners(search: Search, values: Sequence[str], carry: Sequence[str]) -> DataFrame:
     probes, targets, tier = search
     per_key = best_per_tier(probes, targets, [tier], values, carry).drop("_key")
