@@ -11,6 +11,7 @@ from placeknit.learning.rules import is_held_out
 from placeknit.operators.cascade import WINNER
 from placeknit.operators.cleaning import CELL
 from placeknit.operators.evaluation import PAIR
+from placeknit.operators.lineage import scratch_table
 from placeknit.operators.ranking import first_per_key, with_position
 from placeknit.operators.similarity_join import Tier, best_per_tier
 from placeknit.operators.spatial import match_within_radius
@@ -40,7 +41,8 @@ def score_nominees(incoming: DataFrame, candidates: DataFrame, model: PairModel)
         columns = {name: None for tier in tiers for name in tier.left_columns}
         nominations.append(best_per_tier(probes.select("row_id", *columns), targets, tiers, ["row_id"], WINNER))
     pairs = reduce(DataFrame.union, (found.select("row_id", *WINNER) for found in nominations)).distinct()
-    return with_features(pairs, incoming, candidates).withColumn("probability", model.probability())
+    # Fetching the rows reads the pairs twice, which would repeat all the searches.
+    return with_features(scratch_table(pairs), incoming, candidates).withColumn("probability", model.probability())
 
 
 def link_by_model(incoming: DataFrame, candidates: DataFrame, model: PairModel) -> DataFrame:

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from placeknit.jobs.model_training import train_pair_model
-from placeknit.learning import zones
+from placeknit.learning import learned_matching, zones
 from placeknit.learning.address_fields import FIELDS, AddressModel, tidy_labels
 from placeknit.learning.learned_matching import pairs_to_review
 from placeknit.learning.pair_model import PairModel, comparable, with_features
 from placeknit.learning.rules import is_held_out
 from placeknit.operators.evaluation import verdicts
+from placeknit.operators.joins import BROADCAST_BYTES_SETTING
 from placeknit.operators.lineage import checkpoint
 from placeknit.operators.profiling import estimate_distinct_locations
 from placeknit.operators.reporting import estimate_match_rates
@@ -24,7 +25,7 @@ from tests.awkward_tables import write_tables
 from tests.brute_force.data import Data
 from tests.brute_force.guarantees import roc_area
 from tests.brute_force.values import grouped
-from tests.support import check_query, rows_of
+from tests.support import check_query, configured, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -137,3 +138,15 @@ def test_a_sample_estimates_the_match_rate_of_a_larger_sender(spark, data_root):
     for sender, size, drawn, rate in rows_of(estimate_match_rates(*sides, sample_size=600)):
         assert (size, drawn) == (len(senders[sender]), min(size, 600))
         assert rate == pytest.approx(fmean(bool(match) for _, match in senders[sender]), abs=0.05)
+
+
+def test_nominees_are_sought_once_where_the_master_is_too_large_to_broadcast(spark, data_root, monkeypatch):
+    folder, seen = str(data_root / "sf0.001"), spark.sparkContext.accumulator(0)
+    incoming = checkpoint(comparable(inputs.incoming(spark, folder), "row_id"))
+    candidates = checkpoint(comparable(inputs.candidates(spark, folder), "master_row", "customer_id"))
+    nearby = checkpoint(learned_matching.match_within_radius(incoming, candidates))
+    counted = nearby.mapInArrow(lambda batches: (seen.add(len(batch)) or batch for batch in batches), nearby.schema)
+    monkeypatch.setattr(learned_matching, "match_within_radius", lambda *_, **__: counted)
+    with configured(spark, {BROADCAST_BYTES_SETTING: "0"}):
+        assert learned_matching.score_nominees(incoming, candidates, PairModel(0.0, {})).count() > 0
+    assert seen.value == nearby.count() > 0
