@@ -66,8 +66,9 @@ def test_the_sample_equals_brute_force_without_python(spark, sample, sample_dir)
 
 def test_every_wording_is_told_from_all_others(frame):
     wordings = [(name, wording) for name, own in TEMPLATES.items() for wording in own]
-    found = scan_licenses(frame([(0, name, wording) for name, wording in wordings], FILES))
-    assert_same_rows(rows_of(found["path", "license", "score"]), [(name, name, 1.0) for name, _ in wordings])
+    # A file named "Unlicense" would be a licence file, from which its neighbours inherit.
+    found = scan_licenses(frame([(0, f"{name}/a", wording) for name, wording in wordings], FILES))
+    assert_same_rows(rows_of(found["path", "license", "score"]), [(f"{name}/a", name, 1.0) for name, _ in wordings])
 
 
 def test_the_nearest_licence_file_is_inherited(frame, large_cluster):
