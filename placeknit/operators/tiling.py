@@ -51,6 +51,8 @@ class Tiling:
     """Whether some left rows go to several tiles, so that their results have to be merged."""
     buckets: int
     partitions: int
+    slice_rows: int
+    """The most left rows that Python compares at a time."""
 
     def assign(self, rows: DataFrame, side: Literal["left", "right"], salt: Sequence[str | Column]) -> DataFrame:
         """Add the tile number. ``salt`` picks a row's part of its own side; it meets all parts of the other."""
@@ -76,25 +78,26 @@ class Tiling:
         """Shuffle both assigned sides once, and stream the columns that ``function`` yields for each bucket.
 
         A bucket holds many whole tiles, which saves a Python call per block. The tiles of one
-        block go to consecutive buckets.
+        block go to consecutive buckets. Only a bucket's right rows are held: its left rows stream
+        past them, so ``function`` gets one slice of those at a time, with all the right rows.
         """
         buckets = F.lit(self.buckets)
         bucket = F.pmod(F.pmod(_block_hash(self.block), buckets) + F.col(TILE), buckets).cast("int").alias("bucket")
         both = left.select(bucket, F.struct("*").alias("left")).unionByName(
             right.select(bucket, F.struct("*").alias("right")), allowMissingColumns=True
         )
-        schema = schema.toNullable()
+        schema, slice_rows = schema.toNullable(), self.slice_rows
         arrow_schema = to_arrow_schema(schema)
 
         def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sides = _both_sides(batches)
-            # Arrow would keep what the batches and the last bucket have freed, and numpy cannot reuse it.
-            pa.default_memory_pool().release_unused()
-            for columns in function(*sides):
-                yield from pa.table(list(columns), names=arrow_schema.names).cast(arrow_schema).to_batches()
+            for sides in _slices(batches, slice_rows):
+                _release_unused()
+                for columns in function(*sides):
+                    yield from pa.table(list(columns), names=arrow_schema.names).cast(arrow_schema).to_batches()
 
         spread = both.repartitionById(self.partitions, "bucket")
-        return spread.groupBy("bucket").applyInArrow(compare_tiles, schema)
+        right_first = spread.sortWithinPartitions("bucket", F.col("right").isNull())
+        return right_first.groupBy("bucket").applyInArrow(compare_tiles, schema)
 
 
 def tile_rows(spark: SparkSession) -> int:
@@ -125,6 +128,7 @@ def plan_tiles(left: DataFrame, right: DataFrame, block: Sequence[str], pair_cos
         splits_right=bool(totals["oversize"]),
         buckets=buckets,
         partitions=min(buckets, scale * max(4 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))),
+        slice_rows=math.ceil(scale * limit / 2),
     )
 
 
@@ -140,9 +144,31 @@ def number_groups(tables: Sequence[pa.Table], columns: Sequence[str]) -> list[np
     return np.split(numbers, ends[:-1])
 
 
-def _both_sides(batches: Iterator[pa.RecordBatch]) -> list[pa.Table]:
-    pieces = zip(*([batch[side].drop_null() for side in ("left", "right")] for batch in batches))
-    return [pa.Table.from_struct_array(pa.concat_arrays(side)) for side in pieces]
+def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[pa.Table]]:
+    """Up to ``size`` of a bucket's left rows at a time, each time with all of its right rows, which arrive first."""
+    left, right, has_begun = [], [], False
+
+    def next_slice() -> list[pa.Table]:
+        ours, theirs = (pa.concat_arrays(side) if len(side) > 1 else side[0] for side in (left, right))
+        left[:], right[:] = [ours[size:]], [theirs]
+        return [pa.Table.from_struct_array(side) for side in (ours[:size], theirs)]
+
+    for batch in batches:
+        if not right or batch["right"].null_count < len(batch):
+            if has_begun:
+                raise RuntimeError("right rows arrived after left rows of their bucket had been compared")
+            right.append(batch["right"].drop_null())
+        left.append(batch["left"].drop_null())
+        while sum(map(len, left)) > size:
+            has_begun = True
+            yield next_slice()
+    yield next_slice()
+
+
+def _release_unused() -> None:
+    """Arrow and numpy allocate apart. Each would keep what earlier rows have freed, and the other cannot reuse it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def _block_hash(block: Sequence[str]) -> Column:
