@@ -180,3 +180,20 @@ def test_the_closest_texts_in_a_large_block_are_found_in_little_memory(threshold
         assert tracemalloc.get_traced_memory()[1] < 70 * 2**20
     finally:
         tracemalloc.stop()
+
+
+def test_screening_by_position_lists_few_pairs_of_unrelated_places(monkeypatch):
+    listed, set_bits = [], positions._set_bits
+    monkeypatch.setattr(positions, "_set_bits", lambda *words: listed.append(set_bits(*words)) or listed[-1])
+    screen = Screen(TextBatch(pa.array(places(1, 3_000) + places(2, 3_000))), 85)
+    list(positions.close_by_position(screen.texts, screen.bitmaps[0], *np.split(np.arange(6_000), 2), 85))
+    assert 0 < sum(map(len, listed)) < 0.003 * 3_000**2
+
+
+def test_planes_of_bits_are_counted_exactly():
+    for size in range(1, 16):
+        planes = np.random.default_rng(size).integers(0, 2**64, (size, 512), np.uint64)
+        totals = np.unpackbits(planes.view(np.uint8), axis=1).sum(axis=0)
+        for count in range(size + 1):
+            found = positions._at_least(list(planes.copy()), count, np.empty_like(planes[0]))
+            assert (np.unpackbits(found.view(np.uint8)) == (totals >= count)).all()
