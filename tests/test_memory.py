@@ -10,6 +10,7 @@ from tests.support import check_query, configured, rows_of
 
 LINKING_QUERIES = [
     "review_next_pairs",
+    "match_repaired_zip",
 ]
 
 
