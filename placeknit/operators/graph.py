@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import batched, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,8 @@ from placeknit.functions.arrays import lowest_connected
 from placeknit.operators.joins import look_up
 from placeknit.operators.lineage import scratch_table
 
-# Arrow batches that a task reduces together; with Spark's default batch size, a million edges.
-_BATCHES_AT_ONCE = 100
+# About so many edges are reduced together, however many a task has and however Arrow batches them.
+_EDGES_AT_ONCE = 2**18
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,8 +52,19 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
 
 def _stars(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     priority = np.random.default_rng(seed).integers(2**63) | 1
-    for chunk in batched(batches, _BATCHES_AT_ONCE):
+    for chunk in _chunks(batches):
         ids = np.concatenate([side.to_numpy() for side in pa.Table.from_batches(chunk).columns])
         _, first, ends = np.unique(ids * priority, return_index=True, return_inverse=True)
         root = lowest_connected(*np.split(ends, 2), len(first))
         yield pa.record_batch({"node": ids[first], "root": ids[first][root]})
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + len(batch)) >= _EDGES_AT_ONCE:
+            yield held
+            held, size = [], 0
+    if size:
+        yield held

@@ -1,8 +1,12 @@
 """What a Python worker holds at a time does not grow with the tables."""
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from placeknit.operators import tiling
+from placeknit.operators import graph, tiling
 from placeknit.plans import catalog
 from tests.awkward_tables import awkward_rows, write_tables
 from tests.brute_force.data import Data
@@ -33,3 +37,14 @@ def test_left_rows_are_compared_half_a_tile_at_a_time(spark, data_root, tmp_path
     with configured(spark, {tiling.TILE_ROWS_SETTING: "40"}):
         check_query(query, data, rows_of(query(spark, data.folder)))
     assert full_slices.exists()
+
+
+def test_a_task_reduces_many_edges_to_stars_in_little_memory():
+    numbers = (np.arange(first, first + 10_000) for first in range(0, 1_200_000, 10_000))
+    batches = (pa.record_batch({"a": some // 2, "b": -some - 1}) for some in numbers)
+    tracemalloc.start()
+    try:
+        assert sum(map(len, graph._stars(0, batches))) == 1_800_000
+        assert tracemalloc.get_traced_memory()[1] < 64 * 2**20
+    finally:
+        tracemalloc.stop()
