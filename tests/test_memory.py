@@ -16,6 +16,7 @@ LINKING_QUERIES = [
     "review_next_pairs",
     "match_repaired_zip",
     "apply_review_verdicts",
+    "stream_match_rates",
 ]
 
 
