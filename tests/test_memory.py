@@ -17,6 +17,7 @@ LINKING_QUERIES = [
     "match_repaired_zip",
     "apply_review_verdicts",
     "stream_match_rates",
+    "crosswalk_upsert",
 ]
 
 
