@@ -18,6 +18,7 @@ LINKING_QUERIES = [
     "apply_review_verdicts",
     "stream_match_rates",
     "crosswalk_upsert",
+    "source_overlap",
 ]
 
 
