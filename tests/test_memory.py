@@ -19,6 +19,7 @@ LINKING_QUERIES = [
     "stream_match_rates",
     "crosswalk_upsert",
     "source_overlap",
+    "stream_match_locations",
 ]
 
 
